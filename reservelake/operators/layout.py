@@ -1,0 +1,199 @@
+"""Rewriting data into files of a good size and order. Sources are always left in place."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reservelake.functions.arithmetic import MB, floor_div
+from reservelake.functions.paths import is_hidden, path_matches
+from reservelake.loading.planning import file_groups
+from reservelake.operators.joins import join_lookup
+from reservelake.operators.ordered import with_running_totals
+from reservelake.session import estimated_bytes, materialize
+from reservelake.sources.filesystem import FileSystem, escape_glob
+from reservelake.sources.stage import Stage
+from reservelake.sources.tables import SnapshotTable
+from reservelake.sources.text_files import write_text_files
+
+RESULT_CLUSTER_KEY = ("valuation_date", "reporting_standard", "cohort_id")
+CASHFLOW_CLUSTER_KEY = ("run_id", "model_point_id")
+LINES_PER_PIECE = 500_000
+# A table too small to fill one file is still cut this often, so that reads can skip most of it.
+SMALL_TABLE_FILES = 8
+# Compaction moves this many neighbouring rows together, which keeps them compressible.
+ROWS_PER_CHUNK = 128
+LINES_PER_BUCKET = 100_000
+
+
+@dataclass(frozen=True)
+class FileSize:
+    """The band, in bytes, in which the size of a file should lie."""
+
+    least: int
+    most: int
+
+    def files_for(self, size: Column) -> Column:
+        """Into how many equal files ``size`` bytes go, aiming at the middle of the band."""
+        middle = (self.least + self.most) / 2
+        return F.greatest(F.lit(1), F.ceil(size / self.most), F.round(size / middle)).cast("int")
+
+
+RECOMMENDED_SIZE = FileSize(100 * MB, 250 * MB)
+
+
+def cluster(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    then_by: Sequence[str] = (),
+    size: FileSize = RECOMMENDED_SIZE,
+) -> SnapshotTable:
+    """Make stored ``rows`` the next version of the table at ``path``, one key range per file.
+
+    The rows of a frequent key spread over neighbouring files: by ``then_by``, which is also their
+    order, then by content, and exact copies by the input partition they come from.
+    """
+    spark = rows.sparkSession
+    stored_bytes = estimated_bytes(rows)
+    if stored_bytes < size.least:
+        files = SMALL_TABLE_FILES
+    else:
+        files = spark.range(1).select(size.files_for(F.lit(stored_bytes))).first()[0]
+    table = SnapshotTable(spark, path, rows.schema)
+    table.write(
+        rows.withColumn("_tie", F.xxhash64(*rows.columns, F.spark_partition_id()))
+        .repartitionByRange(files, *keys, *then_by, "_tie")
+        .sortWithinPartitions(*keys, *then_by)
+    )
+    return table
+
+
+def compact(
+    stage: Stage,
+    pattern: str,
+    target: str,
+    control_totals: Sequence[Column] = (),
+    size: FileSize = RECOMMENDED_SIZE,
+) -> DataFrame:
+    """Merge the staged Parquet files that match ``pattern`` into well-sized files at ``target``.
+
+    Files are merged within their second-level folder, such as ``cashflows/2026-01-31``, and their
+    values are not touched. ``target`` must be new, and appears only once the row counts agree.
+    Returns files and rows per folder, with the aggregates ``control_totals`` of the new files.
+    """
+    spark, file_system = stage.spark, FileSystem(stage.spark, target)
+    target = file_system.qualified(target)
+    rows = _read_by_folder(stage, pattern)
+    before = materialize(_folder_figures(rows), "before-compaction")
+    plan = before.select("source_folder", size.files_for(F.col("bytes")).alias("_pieces"))
+    # Small files overstate their content, so the first result may show that fewer files will do.
+    for is_last_attempt in (False, True):
+        with file_system.scratch_folder(f"{target.rpartition('/')[0]}/_drafts") as draft:
+            _write_pieces(rows, plan, draft)
+            schema = rows.drop("_file", "_file_size", "_row").schema
+            written = _with_file_columns(spark.read.schema(schema).parquet(escape_glob(draft)))
+            after = _folder_figures(written)
+            if control_totals:
+                after = after.join(written.groupBy("source_folder").agg(*control_totals), "source_folder")
+            sources = before.selectExpr("source_folder", "files AS files_before", "row_count AS expected")
+            report = materialize(sources.join(after, "source_folder", "full"), "compaction-report")
+            lost, misfit = report.agg(
+                F.count_if(F.expr("NOT row_count <=> expected")),
+                F.count_if(
+                    (size.files_for(F.col("bytes")) != F.col("files"))
+                    & ~F.expr("bytes / files").between(size.least, size.most)
+                ),
+            ).first()
+            if lost:
+                raise RuntimeError(f"Compaction changed the row count of {lost} folders.")
+            if is_last_attempt or not misfit:
+                file_system.rename(draft, target)
+                break
+            plan = report.select("source_folder", size.files_for(F.col("bytes")).alias("_pieces"))
+    return (
+        report.withColumnRenamed("source_folder", "folder")
+        .withColumn("files_after", F.col("files"))
+        .drop("expected", "bytes", "files")
+    )
+
+
+def rechunk(lines: DataFrame, target: Stage, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """Cut each CSV file of ``lines`` into gzip pieces below ``target`` that all have its header.
+
+    ``results.csv.gz`` becomes ``results_part_00000.csv.gz`` and so on, with lines as they were.
+    Returns one row per piece.
+    """
+    block = floor_div(F.col("line_no"), LINES_PER_BUCKET)
+    ranked = with_running_totals(lines, ["file_path"], "line_no", block, {"position": F.lit(1)})
+    piece_no = floor_div(F.col("position") - 2, lines_per_piece)
+    records = ranked.where("position > 1").withColumn("piece_no", piece_no)
+    headers = lines.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("header"))
+    extents = records.groupBy("file_path", "piece_no").agg(
+        F.count("*").alias("line_count"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+        F.sum(F.octet_length("line_text")).alias("text_bytes"),
+    )
+    pieces = materialize(
+        extents.join(headers, "file_path").select(
+            "file_path", "piece_no", "header", *extents.columns[2:]
+        ),
+        "pieces",
+    )
+    stem = F.regexp_replace("file_path", r"[.]csv[.]gz\z", "")
+    piece_path = F.format_string("%s_part_%05d.csv.gz", stem, "piece_no").alias("file_path")
+    repeated_headers = pieces.select(piece_path, F.col("first_line_no") - 1, "header")
+    write_text_files(
+        records.select(piece_path, "line_no", "line_text").union(repeated_headers), target
+    )
+    return pieces
+
+
+def _read_by_folder(stage: Stage, pattern: str) -> DataFrame:
+    reader = stage.spark.read.option("mergeSchema", True)
+    folder = F.substring_index(stage.source_path(), "/", 2)
+    scans = [
+        _with_file_columns(reader.parquet(*stage.locations(files)).withColumn("source_folder", folder))
+        for files in file_groups(stage.files().where(path_matches(pattern) & ~is_hidden()))
+    ]
+    if not scans:
+        raise FileNotFoundError(f"No file below {stage.root} matches {pattern}")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+
+def _with_file_columns(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_size AS _file_size",
+        "_metadata.row_index AS _row",
+    )
+
+
+def _folder_figures(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("source_folder", "_file", "_file_size")
+        .count()
+        .groupBy("source_folder")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("_file_size").alias("bytes"),
+            F.sum("count").alias("row_count"),
+        )
+    )
+
+
+def _write_pieces(rows: DataFrame, plan: DataFrame, folder: str) -> None:
+    chunks = rows.withColumn("_chunk", F.expr(f"xxhash64(_file, _row div {ROWS_PER_CHUNK})"))
+    (
+        join_lookup(chunks, plan, ["source_folder"], "inner", spread_by=["_chunk"])
+        .withColumn("piece_no", F.pmod("_chunk", "_pieces"))
+        .repartition("source_folder", "piece_no")
+        .sortWithinPartitions("source_folder", "piece_no", "_chunk", "_row")
+        .drop("_file", "_file_size", "_row", "_chunk", "_pieces")
+        .write.partitionBy("source_folder", "piece_no")
+        .parquet(folder)
+    )

@@ -1,0 +1,162 @@
+"""The analytics layer: what clients get to see, as views and as delivered shares."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from reservelake.functions.measures import NET_LIABILITY
+from reservelake.functions.sql_text import identifier
+from reservelake.functions.times import moment, utc_now
+from reservelake.operators.joins import join_lookup
+from reservelake.operators.summary import SUMMARY_COLUMNS, summarize
+from reservelake.schemas import RESULTS, TEXT, TIME, TOTAL, columns
+from reservelake.session import materialize
+from reservelake.sources.filesystem import FileSystem, escape_glob
+from reservelake.sources.tables import Table
+
+SUMMARY_VIEW = "VW_COHORT_SUMMARY"
+DETAIL_VIEW = "VW_RESULTS_DETAIL"
+DETAIL_COLUMNS = (*RESULTS.names, "net_liability", "csm_ratio")
+GRANT_SCOPE = ("reporting_standard", "cohort_id")
+ANY = "*"
+
+MANIFEST = columns(
+    share_name=TEXT,
+    consumer_id=TEXT,
+    view_name=TEXT,
+    row_count=LongType(),
+    total_net_liability=TOTAL,
+    delivered_at=TIME,
+)
+
+
+def publish_view(
+    table: Table, shown: Sequence[str], name: str, database: str | None = None
+) -> DataFrame:
+    """Create a view of the columns ``shown`` that follows every later commit, and read it.
+
+    The view is kept in ``database`` if one is named, and otherwise lasts for the session.
+    """
+    view = ".".join(identifier(part) for part in (database, name) if part)
+    kind = "VIEW" if database else "TEMPORARY VIEW"
+    table.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {table.select_sql(shown)}")
+    return table.spark.table(view)
+
+
+def live_grants(entitlements: DataFrame, consumer: str | None = None) -> DataFrame:
+    """The grants in force, of one consumer or of all. An unknown ``revoked`` grants nothing."""
+    grants = entitlements.where("consumer_id IS NOT NULL AND NOT revoked")
+    return grants if consumer is None else grants.where(F.col("consumer_id") == consumer)
+
+
+def granted_scopes(rows: DataFrame, grants: DataFrame) -> DataFrame:
+    """Resolve grants against the standards and cohorts that occur in ``rows``.
+
+    Each standard and cohort is looked up under the four ways a grant can name it, which turns
+    wildcards into an equality join. A consumer appears once per scope, however grants overlap.
+    """
+    spellings = F.array(
+        *(
+            F.struct(standard.alias("reporting_standard"), cohort.alias("cohort_id"))
+            for standard in (F.col("reporting_standard"), F.lit(ANY))
+            for cohort in (F.col("cohort_id"), F.lit(ANY))
+        )
+    )
+    scopes = rows.select(*GRANT_SCOPE).distinct().withColumn("named", F.explode(spellings))
+    named = grants.dropna(subset=list(GRANT_SCOPE)).select(
+        "consumer_id", F.struct(*GRANT_SCOPE).alias("named")
+    )
+    return materialize(scopes.join(named, "named").drop("named").distinct(), "granted-scopes")
+
+
+def entitled_detail(enriched: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The detail view's rows, once for each consumer whose ``granted_scopes`` cover them."""
+    covered = join_lookup(enriched, scopes, GRANT_SCOPE, "inner", spread_by=["model_point_id"])
+    return covered.select("consumer_id", *DETAIL_COLUMNS)
+
+
+def entitled_summary(summary: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The summary view's rows, once for each consumer whose ``granted_scopes`` cover them."""
+    return summary.join(scopes, list(GRANT_SCOPE)).select("consumer_id", *SUMMARY_COLUMNS)
+
+
+def detail_for_consumer(enriched: DataFrame, entitlements: DataFrame, consumer: str) -> DataFrame:
+    """The detail view as ``consumer`` sees it; empty without a live grant."""
+    scopes = granted_scopes(enriched, live_grants(entitlements, consumer))
+    return entitled_detail(enriched, scopes).drop("consumer_id")
+
+
+def summary_for_consumer(summary: DataFrame, entitlements: DataFrame, consumer: str) -> DataFrame:
+    """The summary view as ``consumer`` sees it; empty without a live grant."""
+    scopes = granted_scopes(summary, live_grants(entitlements, consumer))
+    return entitled_summary(summary, scopes).drop("consumer_id")
+
+
+class Share:
+    """Both views, filtered and copied to one folder per consumer.
+
+    A Spark view hides nothing from someone who can read the files below it, so the copy is what
+    separates consumers: give each access to ``<path>/live/consumer_id=<id>`` only. A new delivery
+    takes the place of the previous one as a whole, which withdraws whatever is no longer granted.
+    The previous one is kept in ``<path>/archive`` as the provider's record of what was shared.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str):
+        self.spark = spark
+        self.name = name
+        self._file_system = FileSystem(spark, path)
+        self.path = self._file_system.qualified(path)
+        self.live = f"{self.path}/live"
+
+    def deliver(self, enriched: DataFrame, entitlements: DataFrame) -> DataFrame:
+        """Deliver both views of the same ``enriched`` rows, and return the manifest."""
+        now = utc_now()
+        grants = live_grants(entitlements)
+        summary = materialize(summarize(enriched), "shared-summary")
+        scopes = granted_scopes(summary, grants)
+        views = {
+            SUMMARY_VIEW: entitled_summary(summary, scopes).hint("rebalance", "consumer_id"),
+            DETAIL_VIEW: entitled_detail(enriched, scopes),
+        }
+        with self._file_system.scratch_folder(f"{self.path}/_drafts") as draft:
+            for view_name, rows in views.items():
+                writer = rows.withColumn("view_name", F.lit(view_name)).write.mode("append")
+                writer.partitionBy("consumer_id", "view_name").parquet(draft)
+            manifest = self._count_delivered(draft, grants).withColumns(
+                {"share_name": F.lit(self.name), "delivered_at": moment(now)}
+            )
+            manifest.to(MANIFEST).write.parquet(f"{draft}/_provider/manifest")
+            if self._file_system.exists(self.live):
+                self._file_system.make_folder(f"{self.path}/archive")
+                self._file_system.rename(self.live, f"{self.path}/archive/{now:%Y%m%dT%H%M%S%f}")
+            self._file_system.rename(draft, self.live)
+        return self.manifest()
+
+    def manifest(self) -> DataFrame:
+        """What each consumer can read now: one row per consumer and view."""
+        return self._read(f"{self.live}/_provider/manifest", MANIFEST)
+
+    def _count_delivered(self, folder: str, grants: DataFrame) -> DataFrame:
+        schema = columns(
+            net_liability=NET_LIABILITY, total_net_liability=TOTAL, consumer_id=TEXT, view_name=TEXT
+        )
+        # A folder name can't tell an empty consumer id from a missing one, and none is missing.
+        delivered = self._read(folder, schema).selectExpr(
+            "coalesce(consumer_id, '') AS consumer_id",
+            "view_name",
+            "1 AS row_count",
+            "coalesce(total_net_liability, net_liability) AS total_net_liability",
+        )
+        offered = grants.select(
+            "consumer_id", F.explode(F.lit([SUMMARY_VIEW, DETAIL_VIEW])), F.lit(0), F.lit(0)
+        )
+        return (
+            delivered.union(offered)
+            .groupBy("consumer_id", "view_name")
+            .agg(*(F.sum(name).alias(name) for name in ("row_count", "total_net_liability")))
+        )
+
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(escape_glob(folder))
