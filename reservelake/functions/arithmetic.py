@@ -4,9 +4,11 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from reservelake.schemas import TOTAL
 
+KB = 1024
 MB = 1024**2
 GB = 1024**3
 TB = 1024**4
@@ -27,13 +29,31 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return floor_div(dividend + divisor - 1, divisor)
 
 
-def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
-    """Divide exact numbers and round half away from zero. The divisor must not be 0.
+def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
+    """Divide two exact SQL expressions, rounding half away from zero; null for a divisor of 0.
 
-    Spark's decimal division already rounds, so rounding its result again can tip a near tie.
-    Whole-number division has no such error.
+    Spark's decimal division is slow and already rounds, so rounding its result again can tip a
+    near tie. Doubles settle all clear cases here, and whole-number division settles the rest.
     """
-    size = F.abs(divisor)
-    units = floor_div(F.abs(dividend) * (2 * 10**places) + size, size * 2)
-    sign = F.when((dividend < 0) == (divisor < 0), 1).otherwise(-1)
-    return units * sign * F.lit(Decimal(1).scaleb(-places))
+    a, b, scale = f"({dividend})", f"({divisor})", 10**places
+    estimate = f"double({a}) / double({b}) * {scale}"
+    is_clear = f"abs({estimate}) < 1e12 AND abs({estimate} - rint({estimate})) < 0.49"
+    magnitude = f"(abs({a}) * {2 * scale} + abs({b})) div (abs({b}) * 2)"
+    units = f"IF({is_clear}, bigint(rint({estimate})), int(sign({estimate})) * ({magnitude}))"
+    return F.expr(f"IF({b} = 0, NULL, {units} * {_last_place(places)})")
+
+
+def double_to_decimal(number: str, target: DecimalType) -> str:
+    """SQL that rounds the shortest decimal form of a double half away from zero, or gives null.
+
+    A cast does that by printing the double. Most values have no surplus digits and are spared it.
+    """
+    units = f"rint({number} * 1e{target.scale})"
+    is_exact = f"abs({units}) < 1e15 AND {units} / 1e{target.scale} = {number}"
+    scaled = f"bigint({units}) * {_last_place(target.scale)}"
+    decimal = target.simpleString()
+    return f"IF({is_exact}, try_cast({scaled} AS {decimal}), try_cast({number} AS {decimal}))"
+
+
+def _last_place(places: int) -> str:
+    return f"{Decimal(1).scaleb(-places):f}"

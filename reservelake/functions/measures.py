@@ -28,9 +28,8 @@ def csm_ratio() -> Column:
 
 def rounded_csm_ratio() -> Column:
     """The margin ratio to 4 places; also null where it is too large for its column."""
-    margin = F.col("contractual_service_margin")
-    present_value = F.col("present_value_future_cashflows")
-    may_fit = F.abs(margin) < F.abs(present_value) * 10_000
+    margin, present_value = "contractual_service_margin", "present_value_future_cashflows"
+    may_fit = F.expr(f"abs({margin}) < abs({present_value}) * 10000")
     return F.when(may_fit, rounded_quotient(margin, present_value, 4)).try_cast(ROUNDED_RATIO)
 
 

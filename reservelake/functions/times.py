@@ -18,22 +18,27 @@ def moment(value: datetime) -> Column:
 
 def day_of(time: str) -> Column:
     """The date of the timestamp column ``time``."""
-    return F.col(time).cast("date")
+    return F.expr(f"date({time})")
 
 
 def month_start(time: str) -> Column:
     """The first day of the month of the timestamp column ``time``."""
-    return F.trunc(day_of(time), "month")
+    return F.expr(f"trunc(date({time}), 'month')")
 
 
 def hour_start(time: str) -> Column:
     """The timestamp column ``time`` cut to the hour."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return F.expr(f"CAST(date({time}) AS timestamp_ntz) + hour({time}) * INTERVAL 1 HOUR")
+
+
+def minute_number(time: str) -> Column:
+    """The whole minutes from 1970 to the timestamp column ``time``."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE")
 
 
 def second_start(time: str) -> Column:
     """The timestamp column ``time`` without its fraction of a second."""
-    return F.col(time) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+    return F.expr(f"{time} - make_dt_interval(0, 0, 0, extract(SECOND FROM {time}) % 1)")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -11,14 +11,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegralType,
     StructField,
     StructType,
     TimestampNTZType,
 )
 
+from reservelake.functions.arithmetic import double_to_decimal
 from reservelake.functions.sql_text import string_literal
 
 DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -71,10 +74,12 @@ def from_text(text: str, field: StructField) -> Conversion:
     return Conversion(f"CASE WHEN {text} RLIKE {whole_text} THEN {_try_cast(text, field)} END")
 
 
-def from_number(number: str, field: StructField) -> Conversion:
+def from_number(number: str, stored: DataType, field: StructField) -> Conversion:
     """Convert a number, rounding half away from zero from its shortest decimal form."""
     if isinstance(field.dataType, IntegralType):
         value = _try_cast(f"try_cast({number} AS decimal({field.metadata['digits']}, 0))", field)
+    elif isinstance(stored, DoubleType) and isinstance(field.dataType, DecimalType):
+        value = double_to_decimal(number, field.dataType)
     else:
         value = _try_cast(number, field)
     is_finite = f"abs(double({number})) < double('Infinity')"
@@ -91,32 +96,32 @@ def convert_records(
 ) -> DataFrame:
     """Convert records that have ``file_path``, ``row_no`` and a ``raw_name`` column per field.
 
-    The result has those two columns, the fields of ``schema``, and two that are null for a good
-    record: ``faults``, in column order, and ``rejected_record``, the expression ``original``.
-    ``record_fault`` is an expression for a fault that makes looking at the values pointless.
+    The result has those two columns, the fields of ``schema``, ``is_rejected``, and two that are
+    null for a good record: ``faults``, in column order, and ``rejected_record``, the expression
+    ``original``. ``record_fault`` is an expression for a fault that makes the values pointless.
     """
-    conversions = {field.name: rule(field) for field in schema}
-    is_faulty, column_faults = [], []
+    values, is_faulty, column_faults = [], [], []
     for field in schema:
-        raw = raw_name(field)
+        raw, conversion = raw_name(field), rule(field)
         test = f"{field.name} IS NULL" + (f" AND {raw} IS NOT NULL" if field.nullable else "")
-        kind = f"IF({raw} IS NULL, '{Fault.MISSING}', {conversions[field.name].fault})"
+        kind = f"IF({raw} IS NULL, '{Fault.MISSING}', {conversion.fault})"
+        values.append(f"{conversion.value} AS {field.name}")
         is_faulty.append(test)
-        column_faults.append(f"CASE WHEN {test} THEN {_fault(repr(field.name), kind)} END")
+        column_faults.append(f"IF({test}, {_fault(string_literal(field.name), kind)}, NULL)")
     faults = f"""
         CASE WHEN record_fault IS NOT NULL THEN array({_fault(NULL_TEXT, "record_fault")})
-             WHEN {" OR ".join(is_faulty)} THEN array_compact(array({", ".join(column_faults)}))
+             WHEN is_rejected THEN array_compact(array({", ".join(column_faults)}))
         END"""
-    values = [f"{conversion.value} AS {name}" for name, conversion in conversions.items()]
     return (
         records.selectExpr("*", *values, f"{record_fault} AS record_fault")
-        .selectExpr("*", f"{faults} AS faults")
+        .selectExpr("*", f"record_fault IS NOT NULL OR {' OR '.join(is_faulty)} AS is_rejected")
         .selectExpr(
             "file_path",
             "row_no",
             *schema.names,
-            "faults",
-            f"CASE WHEN faults IS NOT NULL THEN {original} END AS rejected_record",
+            "is_rejected",
+            f"{faults} AS faults",
+            f"IF(is_rejected, {original}, NULL) AS rejected_record",
         )
     )
 

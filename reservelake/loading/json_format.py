@@ -34,10 +34,9 @@ class JsonFormat:
 
     def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
         """Convert each element of each file. An invalid file gives one reject without a row_no."""
-        texts = stage.spark.read.text(stage.locations(files), wholetext=True)
-        documents = texts.select(
-            stage.source_path().alias("file_path"), _elements(F.col("value")).alias("elements")
-        )
+        reader = stage.spark.read.format("text").option("wholetext", True)
+        texts = stage.read(reader, files, "value")
+        documents = texts.select("file_path", _elements(F.col("value")).alias("elements"))
         elements = documents.selectExpr(
             "file_path",
             "elements IS NULL AS is_invalid",

@@ -1,41 +1,27 @@
 """The bulk loader: pick the pending files, convert them, and commit rows, rejects and ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reservelake.functions.paths import parent_folder
 from reservelake.functions.times import moment, utc_now
 from reservelake.loading.feeds import Feed
-from reservelake.loading.planning import (
-    FILES_PER_GROUP,
-    feed_files,
-    file_groups,
-    select_within_limit,
-    without_entry,
-)
-from reservelake.loading.raw_table import (
-    LEDGER,
-    REJECTS,
-    REJECTS_SCHEMA,
-    WAS_LOADED,
-    RawTable,
-    Status,
-)
+from reservelake.loading.ledger import WAS_LOADED, entries_of, tally
+from reservelake.loading.planning import feed_files, select_within_limit, without_entry
+from reservelake.loading.raw_table import LEDGER, REJECTS, REJECTS_SCHEMA, RawTable
 from reservelake.operators.joins import join_lookup
-from reservelake.sources.filesystem import escape_glob
-from reservelake.sources.stage import Stage, files_frame
+from reservelake.schemas import FLAG, columns
+from reservelake.session import materialize
+from reservelake.sources.stage import FILES_PER_GROUP, Stage, StagedFile, file_groups, files_frame
 from reservelake.sources.tables import ROWS, Draft
 
-# Load ids are counted up from the commit number times this, which keeps them unique and rising.
-LOAD_IDS_PER_COMMIT = 1_000_000
-
 
 class OnError(StrEnum):
     """What a bad record holds back: only itself, its file, or its whole load."""
@@ -47,20 +33,20 @@ class OnError(StrEnum):
 
 def read_records(stage: Stage, feed: Feed) -> DataFrame:
     """All records of a feed's files, good and bad, converted exactly as a load would."""
-    groups = file_groups(feed_files(stage.files(), feed))
+    groups = file_groups(stage.matching(feed.pattern))
     if frames := [feed.file_format.read(stage, files, feed.schema) for files in groups]:
         return reduce(DataFrame.unionByName, frames)
-    nothing = stage.spark.range(0).selectExpr("'' AS file_path", "id AS row_no")
-    return nothing.to(StructType([*REJECTS_SCHEMA, *feed.schema]).toNullable())
+    schema = columns(StructType([*REJECTS_SCHEMA, *feed.schema]), is_rejected=FLAG)
+    return stage.spark.createDataFrame([], schema).drop("loaded_at")
 
 
 @dataclass(frozen=True)
 class Loader:
     """Loads the files of one feed into its raw table, each version of a file once.
 
-    Files are taken in groups of ``files_per_commit``. A group's rows, rejects and ledger entries
-    are one commit, so a load that is stopped goes on with the first group that is not in the
-    ledger. Staged files are read once and their rows are not shuffled.
+    Files are read in groups of ``files_per_group``. A group's rows, rejects and ledger entries are
+    one commit, so a load that is stopped goes on with the first group that is not in the ledger.
+    Under ``OnError.ABORT`` all groups share one commit. Staged files are read once.
 
     With ``load_per_folder`` each folder is a load of its own, with its own id and, under
     ``OnError.ABORT``, its own outcome. Without ``retry_failed`` a file that failed is left alone
@@ -74,161 +60,94 @@ class Loader:
     load_per_folder: bool = False
     retry_failed: bool = True
     pipe_name: str | None = None
-    files_per_commit: int = FILES_PER_GROUP
+    files_per_group: int = FILES_PER_GROUP
 
     def load(
         self, listing: DataFrame | None = None, *, force: bool = False, size_limit: int = 0
-    ) -> "LoadResult":
-        """Load what is pending among the files of ``listing``, or of the whole stage.
+    ) -> DataFrame:
+        """Load what is pending in ``listing``, or in the whole stage; return the ledger entries.
 
         ``force`` also loads files that the ledger knows. ``size_limit`` ends the load with the
         file that reaches that many bytes.
         """
-        listed = feed_files(self.stage.files() if listing is None else listing, self.feed)
-        pending = listed
-        if not force and self.table.has_ledger():
+        files = feed_files(self.stage.files() if listing is None else listing, self.feed)
+        if not force:
             ledger = self.table.ledger()
-            settled = ledger.where(WAS_LOADED) if self.retry_failed else ledger
-            pending = without_entry(listed, settled)
+            files = without_entry(files, ledger.where(WAS_LOADED) if self.retry_failed else ledger)
         if size_limit:
-            pending = select_within_limit(pending, size_limit).where("selected")
-
-        first_commit = self.table.last_commit() + 1
-        groups = file_groups(
-            pending,
-            self.files_per_commit,
-            load_per_folder=self.load_per_folder,
-            whole_loads=self.on_error is OnError.ABORT,
-        )
-        delivery, load_id = None, None
-        for commit_no, files in enumerate(groups, first_commit):
-            load_ids = []
-            for position, file in enumerate(files):
-                if file.delivery != delivery:
-                    delivery, load_id = file.delivery, commit_no * LOAD_IDS_PER_COMMIT + position
-                load_ids.append(load_id)
-            self._commit(commit_no, files, load_ids)
-        return LoadResult(self.table, listed, first_commit * LOAD_IDS_PER_COMMIT)
-
-    def _commit(self, commit_no: int, files: Sequence[Row], load_ids: Sequence[int]) -> None:
-        loaded_at = utc_now()
-        with self.table.committing(commit_no) as draft:
-            self._write_records(draft, files, loaded_at)
-            listing = files_frame(self.stage.spark, files, load_id=load_ids)
-            withheld = Observation()
-            entries = self._ledger_entries(draft, listing, loaded_at)
-            draft.write(entries.observe(withheld, F.expr("sum(good - row_count) AS rows")), LEDGER)
-            if withheld.get["rows"]:
-                _keep_loaded_files_only(draft)
-
-    def _write_records(self, draft: Draft, files: Sequence[Row], loaded_at: datetime) -> None:
-        records = self.feed.file_format.read(self.stage, files, self.feed.schema)
-        records.withColumns(
-            {
-                "row_no": F.expr("IF(faults IS NULL, NULL, row_no)"),
-                "loaded_at": moment(loaded_at),
-                "part": F.expr(f"IF(faults IS NULL, '{ROWS}', '{REJECTS}')"),
-            }
-        ).write.partitionBy("part").parquet(draft.path)
-        for part in (ROWS, REJECTS):
-            self.table.file_system.make_folder(draft.folder(part))
-
-    def _ledger_entries(self, draft: Draft, files: DataFrame, loaded_at: datetime) -> DataFrame:
-        """Count what was written per file, and apply the error policy to the counts."""
-        accepted = draft.read(ROWS).selectExpr("file_path", "1 AS good")
-        rejected = draft.read(REJECTS).selectExpr("file_path", "struct(row_no, faults) AS error")
-        tallies = (
-            accepted.groupBy("file_path")
-            .agg(F.sum("good").alias("good"))
-            .unionByName(rejected, allowMissingColumns=True)
-            .unionByName(files, allowMissingColumns=True)
-            .groupBy("file_path")
-            .agg(
-                F.expr("coalesce(sum(good), 0) AS good"),
-                F.expr("count(error) AS error_count"),
-                F.expr("count(error.row_no) AS bad"),
-                F.expr("min(error) AS first_error"),
-                F.expr("max(load_id) AS load_id"),
-                F.expr("max(size_bytes) AS file_size"),
-                F.expr("max(checksum) AS checksum"),
+            files = select_within_limit(files, size_limit).where("selected")
+
+        earlier_commit, load_id = self.table.last_commit(), self._new_load_id()
+        if self.on_error is OnError.ABORT:
+            files = materialize(files.select(*StagedFile._fields), "pending-files")
+            self._commit(files, file_groups(files, self.files_per_group), load_id)
+        else:
+            for group in file_groups(files, self.files_per_group):
+                self._commit(files_frame(self.stage.spark, group), [group], load_id)
+        return self.table.history(LEDGER).where(f"commit_no > {earlier_commit}").drop("commit_no")
+
+    def _new_load_id(self) -> Column:
+        """The id of a file's load, from its ``file_path``."""
+        scope = parent_folder() if self.load_per_folder else F.lit("")
+        return F.shiftrightunsigned(F.xxhash64(moment(utc_now()), scope), 1)
+
+    def _commit(
+        self, files: DataFrame, groups: Iterable[Sequence[StagedFile]], load_id: Column
+    ) -> None:
+        file_system, loaded_at = self.table.file_system, utc_now()
+        with self.table.committing() as draft, file_system.scratch_folder(draft.path) as folder:
+            parsed = Draft(self.table, folder)
+            self._parse(groups, parsed, loaded_at)
+            has_rejects = file_system.exists(parsed.folder(REJECTS))
+            for part in (ROWS, REJECTS):
+                file_system.make_folder(parsed.folder(part))
+            draft.write(self._ledger_entries(files, parsed, load_id, loaded_at), LEDGER)
+
+            file_system.rename(parsed.folder(REJECTS), draft.folder(REJECTS))
+            if has_rejects and self.on_error is not OnError.CONTINUE:
+                draft.write(_rows_of_loaded_files(parsed.read(), draft.read(LEDGER)))
+            else:
+                file_system.rename(parsed.folder(), draft.folder())
+
+    def _parse(
+        self, groups: Iterable[Sequence[StagedFile]], target: Draft, loaded_at: datetime
+    ) -> None:
+        """Sort the records into the rows and the rejects of ``target``, in one pass."""
+        for files in groups:
+            records = self.feed.file_format.read(self.stage, files, self.feed.schema).withColumns(
+                {
+                    "row_no": F.expr("IF(is_rejected, row_no, NULL)"),
+                    "loaded_at": moment(loaded_at),
+                    "part": F.expr(f"IF(is_rejected, '{REJECTS}', '{ROWS}')"),
+                }
             )
-        )
-        is_withheld = {
-            OnError.CONTINUE: F.lit(False),
-            OnError.SKIP_FILE: F.col("error_count") > 0,
-            OnError.ABORT: F.max("error_count").over(Window.partitionBy("load_id")) > 0,
-        }[self.on_error]
-        status = f"""
-            CASE WHEN is_withheld OR good = 0 AND error_count > 0 THEN '{Status.LOAD_FAILED}'
-                 WHEN error_count > 0 THEN '{Status.PARTIALLY_LOADED}'
-                 ELSE '{Status.LOADED}'
-            END"""
-        return tallies.withColumns(
+            records.drop("is_rejected").write.parquet(target.path, "append", partitionBy="part")
+
+    def _ledger_entries(
+        self, files: DataFrame, parsed: Draft, load_id: Column, loaded_at: datetime
+    ) -> DataFrame:
+        rejects = parsed.read(REJECTS)
+        tallies = tally(files, parsed.read(), rejects).withColumns(
             {
-                "is_withheld": is_withheld,
+                "load_id": load_id,
                 "table_name": F.lit(self.feed.table_name),
                 "pipe_name": F.lit(self.pipe_name),
                 "last_load_time": moment(loaded_at),
             }
-        ).selectExpr(
-            "*",
-            f"{status} AS status",
-            "good + bad AS row_parsed",
-            "IF(is_withheld, 0, good) AS row_count",
-            "coalesce(first_error.faults[0].error_kind, IF(is_withheld, 'LOAD_ABORTED', NULL))"
-            " AS first_error_message",
-            "first_error.row_no AS first_error_line",
-            "first_error.faults[0].column_name AS first_error_column",
         )
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    """What one call of ``Loader.load`` did."""
-
-    table: RawTable
-    listed: DataFrame
-    first_load_id: int
-
-    def entries(self) -> DataFrame:
-        """The ledger entries of this load and of any after it."""
-        return self.table.read_part(LEDGER).where(F.col("load_id") >= self.first_load_id)
-
-    def per_file(self) -> DataFrame:
-        """One row per file of the feed; those that were not read are ``LOAD_SKIPPED``."""
-        counts = ("row_parsed", "row_count", "error_count")
-        return self.listed.join(self.entries(), "file_path", "left").selectExpr(
-            "file_path",
-            f"coalesce(status, '{Status.LOAD_SKIPPED}') AS status",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
-            "first_error_line AS first_error_row",
-        )
-
-    def per_folder(self) -> DataFrame:
-        """One row per folder that was read, for loads that take folders all or nothing."""
-        has_errors = F.col("error_count") > 0
-        return (
-            self.entries()
-            .groupBy(parent_folder().alias("folder"))
-            .agg(
-                F.count("*").alias("file_count"),
-                F.sum("row_parsed").alias("rows_parsed"),
-                F.sum("error_count").alias("bad_rows"),
-                F.when(F.bool_or(has_errors), "ABORTED").otherwise("COMMITTED").alias("outcome"),
-                F.sum("row_count").alias("rows_loaded"),
-                F.min(F.when(has_errors, F.col("file_path"))).alias("first_bad_file"),
-            )
-        )
-
-
-def _keep_loaded_files_only(draft: Draft) -> None:
-    """Rewrite the draft's rows without the files that the error policy holds back.
-
-    Clean deliveries never get here, so they don't pay for a separate validation pass.
-    """
-    table = draft.table
-    loaded = draft.read(LEDGER).where(WAS_LOADED).select("file_path")
-    with table.file_system.scratch_folder(draft.path) as unfiltered:
-        table.file_system.rename(draft.folder(ROWS), unfiltered)
-        rows = table.spark.read.schema(table.schema).parquet(escape_glob(unfiltered))
-        draft.write(join_lookup(rows, loaded, ["file_path"], "left_semi", spread_by=rows.columns))
+        match self.on_error:
+            case OnError.CONTINUE:
+                is_withheld = F.lit(False)
+            case OnError.SKIP_FILE:
+                is_withheld = F.col("error_count") > 0
+            case OnError.ABORT:
+                errors = rejects.groupBy(load_id.alias("load_id")).count()
+                tallies = join_lookup(tallies, errors, ["load_id"], "left", spread_by=["file_path"])
+                is_withheld = F.isnotnull("count")
+        return entries_of(tallies.withColumn("is_withheld", is_withheld))
+
+
+def _rows_of_loaded_files(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Leave out what the error policy holds back. A clean delivery never pays for this pass."""
+    withheld = entries.where(f"NOT {WAS_LOADED}").select("file_path")
+    return join_lookup(rows, withheld, ["file_path"], "left_anti", spread_by=rows.columns)

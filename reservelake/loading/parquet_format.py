@@ -1,23 +1,14 @@
 """Parquet files, bound to the table by column name."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    IntegralType,
-    NumericType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DateType, NumericType, StructField, StructType, TimestampNTZType
 
 from reservelake.loading.conversions import (
     NULL_TEXT,
@@ -28,7 +19,8 @@ from reservelake.loading.conversions import (
     from_text,
     raw_name,
 )
-from reservelake.sources.arrow_io import open_folder, spark_type
+from reservelake.schemas import TEXT, as_delivered
+from reservelake.sources.arrow_io import spark_type
 from reservelake.sources.stage import Stage, StagedFile, files_frame
 
 
@@ -42,7 +34,7 @@ class ParquetFormat:
     def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
         """Convert the files, with one scan for all those that store their columns alike."""
         layouts, unreadable = defaultdict(list), []
-        for file in _inspect_footers(stage, files, schema):
+        for file in _find_layouts(stage, files, schema):
             (layouts[file.layout] if file.problem is None else unreadable).append(file)
         frames = [
             convert_typed_rows(_scan(stage, group, layout), schema)
@@ -61,7 +53,7 @@ def convert_typed_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     def rule(field: StructField) -> Conversion:
         raw, types = raw_name(field), (stored.get(field.name), field.dataType)
         if all(isinstance(data_type, NumericType) for data_type in types):
-            return from_number(raw, field)
+            return from_number(raw, stored[field.name], field)
         if all(isinstance(data_type, temporal) for data_type in types):
             return Conversion(f"CAST({raw} AS {field.dataType.simpleString()})")
         conversion = from_text(f"string({raw})", field)
@@ -79,10 +71,9 @@ def convert_typed_rows(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _scan(stage: Stage, files: Sequence[StagedFile], layout: str) -> DataFrame:
-    rows = stage.spark.read.schema(layout).parquet(*stage.locations(files))
-    return rows.withColumns(
-        {"file_path": stage.source_path(), "row_no": F.expr("_metadata.row_index + 1")}
-    ).toDF(*(name.lower() for name in rows.columns), "file_path", "row_no")
+    reader = stage.spark.read.format("parquet").schema(layout)
+    rows = stage.read(reader, files, "*", "_metadata.row_index + 1 AS row_no")
+    return rows.toDF(*(name.lower() for name in rows.columns))
 
 
 def _reject_files(stage: Stage, files: Sequence[Row], schema: StructType) -> DataFrame:
@@ -101,52 +92,29 @@ def _reject_files(stage: Stage, files: Sequence[Row], schema: StructType) -> Dat
     )
 
 
-def _usual_file_type(field: StructField) -> str:
-    if isinstance(field.dataType, DecimalType):
-        return "double"
-    return "bigint" if isinstance(field.dataType, IntegralType) else "string"
-
-
-def _inspect_footers(stage: Stage, files: Sequence[StagedFile], schema: StructType) -> list[Row]:
-    """Per file, the ``layout`` (a read schema) that fits it, or the ``problem`` with it.
+def _find_layouts(stage: Stage, files: Sequence[StagedFile], schema: StructType) -> list[Row]:
+    """Each of ``files`` with the ``layout`` (a read schema) that fits it, or with its ``problem``.
 
     Spark's reader matches names and fills in missing columns by itself, but one file with another
     stored type or a broken footer would fail the scan for all files.
     """
-    root = stage.root
-    usual_types = {field.name: _usual_file_type(field) for field in schema}
+    usual_types = {field.name: field.dataType.simpleString() for field in as_delivered(schema)}
     keeps_spelling = stage.spark.conf.get("spark.sql.caseSensitive").lower() == "true"
 
-    def layout_of(stored: pa.Schema) -> str:
-        columns = []
+    def layout_of(footer: pq.ParquetFile) -> dict[str, str]:
+        stored = defaultdict(list)
+        for field in footer.schema_arrow:
+            stored[field.name.lower()].append(field)
+        layout = []
         for name, usual_type in usual_types.items():
-            found = [field for field in stored if field.name.lower() == name]
-            if len(found) > 1:
-                raise ValueError(f"Several columns are called {name}")
-            if not found:
-                columns.append(f"{name} {usual_type}")
-            elif not pa.types.is_null(found[0].type):
-                spelling = found[0].name if keeps_spelling else name
-                columns.append(f"{spelling} {spark_type(found[0].type)}")
-        return ", ".join(columns)
-
-    def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_folder(root)
-        findings = pa.schema(dict.fromkeys(["file_path", "layout", "problem"], pa.string()))
-
-        def inspect_file(path: str) -> dict[str, str]:
-            try:
-                with file_system.open_input_file(f"{base}/{path}") as source:
-                    footer = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-                    return {"file_path": path, "layout": layout_of(footer.schema_arrow)}
-            except (OSError, ValueError) as problem:
-                return {"file_path": path, "problem": str(problem)}
-
-        for batch in batches:
-            paths = batch["file_path"].to_pylist()
-            yield pa.RecordBatch.from_pylist([inspect_file(path) for path in paths], findings)
-
-    inspected = files_frame(stage.spark, files).mapInArrow(
-        inspect, "file_path string, layout string, problem string"
-    )
-    return inspected.collect()
+            match stored[name]:
+                case []:
+                    layout.append(f"{name} {usual_type}")
+                case [field] if not pa.types.is_null(field.type):
+                    spelling = field.name if keeps_spelling else name
+                    layout.append(f"{spelling} {spark_type(field.type)}")
+                case [_, _, *_]:
+                    raise ValueError(f"Several columns are called {name}")
+        return {"layout": ", ".join(layout)}
+
+    return stage.inspect_footers(files_frame(stage.spark, files), layout_of, layout=TEXT).collect()

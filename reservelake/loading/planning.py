@@ -1,19 +1,17 @@
 """Deciding what to load from a stage listing and a load ledger, without opening any file."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservelake.functions.paths import is_hidden, parent_folder, path_matches, top_folder
+from reservelake.functions.paths import is_hidden, path_matches, top_folder
 from reservelake.loading.feeds import BULK_FEEDS, LEGACY_RESULTS, Feed
-from reservelake.loading.raw_table import WAS_LOADED
+from reservelake.loading.ledger import WAS_LOADED
 from reservelake.operators.ordered import range_bucket, with_running_totals
 from reservelake.session import materialize
-from reservelake.sources.stage import StagedFile
 
 FILE_VERSION = ["file_path", "table_name", "checksum"]
-FILES_PER_GROUP = 10_000
 
 
 def target_table(feeds: Sequence[Feed]) -> Column:
@@ -91,36 +89,3 @@ def select_within_limit(files: DataFrame, size_limit: int) -> DataFrame:
 def feed_files(listing: DataFrame, feed: Feed) -> DataFrame:
     """The listed files that belong to ``feed``, leaving out hidden, unfinished ones."""
     return loadable_files(listing.where(~is_hidden()), [feed])
-
-
-def file_groups(
-    files: DataFrame,
-    size: int = FILES_PER_GROUP,
-    *,
-    load_per_folder: bool = False,
-    whole_loads: bool = False,
-) -> Iterator[list[Row]]:
-    """Page through ``files`` in path order, since Spark's readers take file names as a list.
-
-    Each file comes with its ``delivery``, the name of its load. With ``whole_loads`` a group runs
-    on to the end of its last delivery.
-    """
-    delivery = parent_folder() if load_per_folder else F.lit("")
-    files = files.select(*StagedFile._fields, delivery.alias("delivery"))
-    remaining = files
-
-    def after(file: Row) -> DataFrame:
-        position = F.struct(
-            F.lit(file.delivery).alias("delivery"), F.lit(file.file_path).alias("file_path")
-        )
-        return files.where(F.struct("delivery", "file_path") > position)
-
-    while group := remaining.orderBy("delivery", "file_path").take(size):
-        is_last = len(group) < size
-        if whole_loads and not is_last:
-            rest = after(group[-1]).where(F.col("delivery") == group[-1].delivery)
-            group += rest.orderBy("file_path").collect()
-        yield group
-        if is_last:
-            return
-        remaining = after(group[-1])

@@ -1,54 +1,23 @@
 """A raw table together with the ledger and the rejects of the loads that filled it."""
 
-from enum import StrEnum
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from reservelake.schemas import TEXT, TIME, columns
+from reservelake.schemas import COUNT, LOAD_LEDGER, TEXT, TIME, columns
 from reservelake.sources.tables import Table
 
 LEDGER = "ledger"
 REJECTS = "rejects"
 
-LEDGER_SCHEMA = columns(
-    load_id=LongType(),
-    file_path=TEXT,
-    table_name=TEXT,
-    pipe_name=TEXT,
-    last_load_time=TIME,
-    status=TEXT,
-    file_size=LongType(),
-    checksum=TEXT,
-    row_parsed=LongType(),
-    row_count=LongType(),
-    error_count=LongType(),
-    first_error_message=TEXT,
-    first_error_line=LongType(),
-    first_error_column=TEXT,
-)
 REJECTS_SCHEMA = columns(
     file_path=TEXT,
-    row_no=LongType(),
+    row_no=COUNT,
     faults=ArrayType(columns(column_name=TEXT, error_kind=TEXT)),
     rejected_record=TEXT,
     loaded_at=TIME,
 )
 
 
-class Status(StrEnum):
-    """How the load of one file ended."""
-
-    LOADED = "LOADED"
-    PARTIALLY_LOADED = "PARTIALLY_LOADED"
-    LOAD_FAILED = "LOAD_FAILED"
-    LOAD_SKIPPED = "LOAD_SKIPPED"
-
-
-# SQL for a ledger entry after which the same version of the file must not be loaded again.
-WAS_LOADED = f"status IN ('{Status.LOADED}', '{Status.PARTIALLY_LOADED}')"
-
-
 class RawTable(Table):
     """Loaded rows: the columns of ``schema``, the load time and the file they came from.
 
@@ -69,7 +38,7 @@ class RawTable(Table):
             spark,
             path,
             columns(schema, loaded_at=TIME, file_path=TEXT),
-            **{LEDGER: LEDGER_SCHEMA, REJECTS: REJECTS_SCHEMA},
+            **{LEDGER: LOAD_LEDGER, REJECTS: REJECTS_SCHEMA},
         )
         self._earlier_rows = earlier_rows
         self._earlier_ledger = earlier_ledger
@@ -77,10 +46,6 @@ class RawTable(Table):
     def read(self) -> DataFrame:
         return _along_with(super().read(), self._earlier_rows)
 
-    def has_ledger(self) -> bool:
-        """Whether any load is on record."""
-        return self._earlier_ledger is not None or not self.is_new()
-
     def ledger(self) -> DataFrame:
         """One entry per load and file."""
         return _along_with(self.read_part(LEDGER), self._earlier_ledger)

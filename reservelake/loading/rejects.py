@@ -1,10 +1,7 @@
 """Looking at bad records: before a load, after it, and in quarantine."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from reservelake.functions.paths import parent_folder, path_matches
 from reservelake.functions.times import moment, utc_now
@@ -14,7 +11,7 @@ from reservelake.loading.loader import read_records
 from reservelake.loading.parquet_format import convert_typed_rows
 from reservelake.loading.raw_table import LEDGER, RawTable
 from reservelake.operators.joins import join_lookup
-from reservelake.schemas import TEXT, TIME, columns
+from reservelake.schemas import COUNT, TEXT, TIME, columns
 from reservelake.sources.stage import Stage
 from reservelake.sources.tables import Table
 
@@ -34,13 +31,14 @@ def dry_run(stage: Stage, feed: Feed) -> DataFrame:
 def past_errors(table: RawTable) -> DataFrame:
     """The stored rejects of all loads with their ``load_id``; ``is_last`` marks the newest load.
 
-    Of a record's faults the first missing value is shown, or else its first fault.
+    Folders that were loaded together count as loaded in the order of their names. Of a record's
+    faults the first missing value is shown, or else its first fault.
     """
-    loads = table.read_part(LEDGER).selectExpr("load_id", "file_path", "last_load_time AS loaded_at")
-    last_load_id = loads.agg(F.max("load_id")).scalar()
-    fault = F.expr(
-        f"coalesce(get(filter(faults, fault -> fault.error_kind = '{Fault.MISSING}'), 0), faults[0])"
-    )
+    ledger = table.read_part(LEDGER)
+    loads = ledger.selectExpr("load_id", "file_path", "last_load_time AS loaded_at")
+    last_load_id = loads.agg(F.max_by("load_id", F.struct("loaded_at", parent_folder()))).scalar()
+    missing = f"filter(faults, fault -> fault.error_kind = '{Fault.MISSING}')"
+    fault = F.expr(f"coalesce(get({missing}, 0), faults[0])")
     rejects = join_lookup(
         table.rejects(), loads, ["file_path", "loaded_at"], "inner", spread_by=["row_no"]
     )
@@ -84,7 +82,7 @@ class Quarantine(Table):
         schema = columns(
             table_name=TEXT,
             file_path=TEXT,
-            row_no=LongType(),
+            row_no=COUNT,
             column_name=TEXT,
             error_kind=TEXT,
             rejected_record=TEXT,
@@ -94,6 +92,5 @@ class Quarantine(Table):
 
     def add(self, values: DataFrame) -> None:
         """Keep those ``faulty_values`` that are not in quarantine yet."""
-        if not self.is_new():
-            values = values.join(self.read(), list(QUARANTINE_KEY), "left_anti")
-        self.write(values.withColumn("quarantined_at", moment(utc_now())))
+        new = values.join(self.read(), list(QUARANTINE_KEY), "left_anti")
+        self.write(new.withColumn("quarantined_at", moment(utc_now())))

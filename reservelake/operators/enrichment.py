@@ -1,14 +1,14 @@
 """The silver layer: results joined to their run's metadata, with derived measures.
 
 Nothing makes run ids unique in the metadata, so a result appears once per metadata row of its
-run, or once if there is none.
+run, or once, *unmatched*, if there is none.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from reservelake.functions.measures import (
     NET_LIABILITY,
@@ -18,52 +18,57 @@ from reservelake.functions.measures import (
     rounded_csm_ratio,
 )
 from reservelake.functions.times import moment, utc_now
-from reservelake.operators.joins import join_lookup, restrict_to
-from reservelake.schemas import RESULT_LABELS, RESULTS, TEXT, TIME, columns
+from reservelake.operators.joins import join_lookup
+from reservelake.operators.ordered import mark_first
+from reservelake.schemas import COUNT, FLAG, RESULT_LABELS, RESULTS, TEXT, TIME, columns
 from reservelake.session import materialize
-from reservelake.sources.tables import ROWS, RevisableTable
+from reservelake.sources.change_stream import RESULTS_STREAM, ChangeStream
+from reservelake.sources.datasets import AppendOnlySource
+from reservelake.sources.tables import RevisableTable
 
 RUN_COLUMNS = ("model_version", "run_status", "run_duration_sec")
 ENRICHED_COLUMNS = (*RESULTS.names, *RUN_COLUMNS, "net_liability", "csm_ratio")
+IS_UNMATCHED = "metadata_loaded_at IS NULL"
+# SQL for a stored row that made the table longer, rather than taking an unmatched row's place.
+# Late metadata changes no amount, so totals stay right by adding up just these rows.
+IS_ADDITION = "NOT (was_unmatched AND is_primary)"
 
 
 class EnrichedTable(RevisableTable):
-    """Stored enriched results, in which the rows of single runs can be revised.
+    """Stored enriched results, whose unmatched rows give way when their metadata arrives.
 
-    Besides ``ENRICHED_COLUMNS`` it keeps what a later revision needs: ``is_primary`` marks one row
-    per raw result, and ``metadata_as_of`` is the load time up to which metadata was looked at.
+    Besides ``ENRICHED_COLUMNS`` and three audit times it keeps two flags. ``is_primary`` marks one
+    row per raw result, and ``was_unmatched`` the rows that late metadata made of an unmatched one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        rounded: bool,
-        extra_columns: dict[str, DataType] | None = None,
-        **side_parts: StructType,
-    ):
+    revisable = IS_UNMATCHED
+    spread_by = ("model_point_id",)
+
+    def __init__(self, spark: SparkSession, path: str, *, rounded: bool, **side_parts: StructType):
         self.rounded = rounded
         schema = columns(
             RESULTS,
             model_version=TEXT,
             run_status=TEXT,
-            run_duration_sec=LongType(),
+            run_duration_sec=COUNT,
             net_liability=NET_LIABILITY,
             csm_ratio=ROUNDED_RATIO if rounded else DoubleType(),
             loaded_at=TIME,
             metadata_loaded_at=TIME,
-            metadata_as_of=TIME,
-            is_primary=BooleanType(),
             processed_at=TIME,
-            **(extra_columns or {}),
+            is_primary=FLAG,
+            was_unmatched=FLAG,
         )
         super().__init__(spark, path, schema, "run_id", **side_parts)
 
-    def results_of(self, runs: DataFrame) -> DataFrame:
-        """The raw results behind the stored rows of ``runs``, each as often as it was loaded."""
-        results = self.read().where("is_primary").select(*RESULTS.names, "loaded_at")
-        return restrict_to(results, runs, "run_id", spread_by=["model_point_id"])
+    def results(self) -> DataFrame:
+        """The results behind the stored rows, each as often as it was loaded."""
+        return (
+            self.read()
+            .where("is_primary")
+            .withColumn("was_unmatched", F.expr(IS_UNMATCHED))
+            .drop(*RUN_COLUMNS, "metadata_loaded_at", "is_primary")
+        )
 
 
 def join_runs(
@@ -75,39 +80,19 @@ def join_runs(
     )
 
 
-def run_details(metadata: DataFrame, *precedence: str) -> DataFrame:
-    """The metadata as enrichment uses it.
+def run_details(metadata: DataFrame) -> DataFrame:
+    """The metadata as enrichment uses it, with each run's first row marked ``is_primary``.
 
-    ``run_duration_sec`` is compute time over all nodes, not wall-clock time. ``is_primary`` marks
-    each run's first row by the columns ``precedence``, which are kept, and then by load time.
+    ``run_duration_sec`` is compute time over all nodes, not wall-clock time.
     """
-    run = Window.partitionBy("run_id")
-    return metadata.select(
+    details = metadata.selectExpr(
         "run_id",
         "model_version",
-        F.col("status").alias("run_status"),
-        F.col("total_compute_seconds").alias("run_duration_sec"),
-        F.col("loaded_at").alias("metadata_loaded_at"),
-        F.max("loaded_at").over(run).alias("metadata_as_of"),
-        (F.row_number().over(run.orderBy(*precedence, "loaded_at")) == 1).alias("is_primary"),
-        *precedence,
-    )
-
-
-def enrich_with_details(
-    results: DataFrame, details: DataFrame, *, rounded: bool, point_in_time: bool = False
-) -> DataFrame:
-    """Like ``enrich``, for metadata that has already been through ``run_details``."""
-    was_known = F.expr("metadata_loaded_at <= loaded_at") if point_in_time else None
-    return join_runs(results, details, "left", was_known).withColumns(
-        {
-            "net_liability": net_liability(),
-            "csm_ratio": rounded_csm_ratio() if rounded else csm_ratio(),
-            "metadata_as_of": F.col("loaded_at" if point_in_time else "metadata_as_of"),
-            "is_primary": F.expr("coalesce(is_primary, true)"),
-            "processed_at": moment(utc_now()),
-        }
+        "status AS run_status",
+        "total_compute_seconds AS run_duration_sec",
+        "loaded_at AS metadata_loaded_at",
     )
+    return mark_first(details, ["run_id"], "metadata_loaded_at", "is_primary")
 
 
 def enrich(
@@ -118,58 +103,65 @@ def enrich(
     ``rounded`` gives the ratio to 4 places instead of as a double. With ``point_in_time`` a result
     only meets metadata that was loaded no later than itself, whenever the job runs.
     """
-    return enrich_with_details(
-        results, run_details(metadata), rounded=rounded, point_in_time=point_in_time
+    was_known = F.expr("metadata_loaded_at <= loaded_at") if point_in_time else None
+    return join_runs(results, run_details(metadata), "left", was_known).withColumns(
+        {
+            "net_liability": net_liability(),
+            "csm_ratio": rounded_csm_ratio() if rounded else csm_ratio(),
+            "processed_at": moment(utc_now()),
+            "is_primary": F.expr("coalesce(is_primary, true)"),
+            "was_unmatched": F.lit(False),
+        }
     )
 
 
-def enriched_until(silver: EnrichedTable) -> datetime | None:
-    """The load time of the newest raw row that has reached ``silver``; None if it is empty."""
-    return silver.read_part(ROWS).agg(F.max("loaded_at")).first()[0]
+def append_new_results(
+    results: AppendOnlySource, metadata: DataFrame, silver: EnrichedTable
+) -> None:
+    """Enrich and append the raw rows that have not reached ``silver`` yet."""
+    stream = ChangeStream(RESULTS_STREAM, results, silver)
+    stream.consume(lambda new_rows: enrich(new_rows, metadata, rounded=silver.rounded))
 
 
-def append_new_results(results: DataFrame, metadata: DataFrame, silver: EnrichedTable) -> None:
-    """Enrich and append the raw rows that were loaded after the newest one in ``silver``."""
-    if not silver.is_new() and (newest := enriched_until(silver)):
-        results = results.where(F.col("loaded_at") > moment(newest))
-        if results.isEmpty():
-            return
-    silver.write(enrich(results, metadata, rounded=silver.rounded))
+def pair_with_late(
+    results: DataFrame, late_details: DataFrame, keys: Sequence[str] = ("run_id",)
+) -> DataFrame:
+    """The rows that further ``run_details`` make of the ``results()`` of an enriched table."""
+    pairs = join_lookup(results, late_details, keys, "inner", spread_by=["model_point_id"])
+    return pairs.withColumn("is_primary", F.expr("is_primary AND was_unmatched"))
 
 
 def heal(silver: EnrichedTable, metadata: DataFrame) -> DataFrame:
-    """Rewrite the runs that have metadata which ``silver`` hasn't seen; return the added pairs.
+    """Pair stored results with the metadata that came after them; return the added rows.
 
-    ``was_unmatched`` tells whether the result had no metadata at all before.
+    Only the affected runs are written to, and their unmatched rows disappear in the same commit.
     """
-    details = run_details(metadata)
-    results = silver.read().where("is_primary")
-    added = join_runs(
-        results.select(
-            *RESULT_LABELS,
-            "net_liability",
-            F.col("metadata_as_of").alias("seen_until"),
-            F.col("metadata_loaded_at").isNull().alias("was_unmatched"),
-        ),
-        details,
-        "inner",
-        F.expr("seen_until IS NULL OR metadata_loaded_at > seen_until"),
+    # Results that were loaded and processed together have seen the same metadata.
+    lot = ("run_id", "loaded_at", "processed_at")
+    seen = silver.read().groupBy(*lot).agg(F.max("metadata_loaded_at").alias("seen_until"))
+    is_late = F.expr("seen_until IS NULL OR metadata_loaded_at > seen_until")
+    missed = join_lookup(
+        seen, run_details(metadata), ["run_id"], "inner", spread_by=lot, condition=is_late
     )
-    stale_runs = materialize(added.select("run_id").distinct(), "stale-runs")
-    if not stale_runs.isEmpty():
+    missed = materialize(missed, "missed-metadata")
+    earlier_commit = silver.last_commit()
+    if not missed.isEmpty():
         with silver.committing() as draft:
-            stale = silver.results_of(silver.supersede(draft, stale_runs))
-            draft.write(enrich_with_details(stale, details, rounded=silver.rounded))
-    return added.select(
-        *RESULT_LABELS, *RUN_COLUMNS, "metadata_loaded_at", "net_liability", "was_unmatched"
-    )
+            draft.write(pair_with_late(silver.results(), missed, lot))
+            silver.supersede(draft, missed.where("seen_until IS NULL"))
+    return silver.history().where(f"commit_no > {earlier_commit}").drop("commit_no")
+
 
+def latest_rows(results: DataFrame, metadata: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` newest enriched rows, taking a result as processed when it was loaded.
 
-def latest_rows(enriched: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` most recently processed rows, in a repeatable order."""
+    They all come from the ``count`` newest results, so only those are joined.
+    """
+    newest = results.orderBy(F.desc("loaded_at"), *RESULT_LABELS, net_liability()).limit(count)
     shown = (*RESULT_LABELS, "run_status", "net_liability")
     return (
-        enriched.select("processed_at", *shown)
+        enrich(newest, metadata)
+        .select(F.col("loaded_at").alias("processed_at"), *shown)
         .orderBy(F.desc("processed_at"), *map(F.asc_nulls_last, shown))
         .limit(count)
     )

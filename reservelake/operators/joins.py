@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reservelake.session import estimated_bytes, size_setting
 
 SALTS = 16
-MAX_FILTER_VALUES = 1000
+MAX_FILTER_VALUES = 100
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -23,15 +23,15 @@ def join_lookup(
     keys: Sequence[str],
     how: str,
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     condition: Column | None = None,
 ) -> DataFrame:
     """Join many facts to a much smaller table on ``keys`` and, if given, ``condition``.
 
     A lookup within the broadcast limit is broadcast, and the facts don't move. A larger one is
-    copied once per salt, and the facts of each key are spread over the salts by the columns
-    ``spread_by``. The salt also gives both sides a shuffle of their own, without which adaptive
-    execution could not split a partition that is still too large.
+    shuffled. If a key can have many facts, name columns that tell them apart in ``spread_by``: the
+    lookup is then copied once per salt and each key's facts are spread over the salts. Adaptive
+    execution splits a partition that is still too large.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(aliases)
@@ -40,14 +40,14 @@ def join_lookup(
         matches.append(condition)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    else:
+    elif spread_by:
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         matches.append(F.pmod(F.hash(*spread_by), SALTS) == F.col("_salt"))
     return facts.join(lookup, matches, how).drop("_salt", *aliases.values())
 
 
 def restrict_to(
-    facts: DataFrame, wanted: DataFrame, key: str, *, spread_by: Sequence[str]
+    facts: DataFrame, wanted: DataFrame, key: str, *, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """The facts whose ``key`` occurs in ``wanted``.
 

@@ -1,13 +1,13 @@
-"""Running totals and predecessors within groups of any size.
+"""Running totals, predecessors and first rows within groups of any size.
 
-A plain window sorts each group in one task. Here a group is cut into slices by a *bucket*, an
-expression that never decreases along the sort order. Windows run within slices, and one row per
-slice carries totals or last values over to the next slice.
+A plain window sorts each group in one task. Here a group is cut into slices, mostly by a *bucket*:
+an expression that never decreases along the sort order. Windows run within slices, and only one or
+two rows per slice meet those of the other slices.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_BUCKETS = 64
@@ -17,11 +17,13 @@ MAX_BUCKETS = 8192
 def range_bucket(frame: DataFrame, column: str) -> Column:
     """A bucket for any sortable column: how many of a sample of its values a value has reached.
 
-    The sample is the values with the least hashes, so it is bounded and the same on every run.
+    The sample is the values with the least hashes, so it is bounded and the same on every run. It
+    only decides how work is divided, never what comes out.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = min(max(4 * partitions, MIN_BUCKETS), MAX_BUCKETS)
     sample = frame.select(column).distinct().orderBy(F.xxhash64(column)).limit(size)
+    # As JSON text, values of any type make one literal that the optimizer folds into an array.
     as_json = sample.agg(F.to_json(F.collect_list(column))).first()[0]
     array_type = f"array<{frame.schema[column].dataType.simpleString()}>"
     bounds = F.sort_array(F.from_json(F.lit(as_json), array_type))
@@ -30,8 +32,8 @@ def range_bucket(frame: DataFrame, column: str) -> Column:
         is_reached = F.get(bounds, reached + step - 1) <= F.col(column)
         return F.when(is_reached, reached + step).otherwise(reached)
 
-    halving_steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(halving_steps, F.lit(0), advance)
+    binary_search_steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
+    return F.aggregate(binary_search_steps, F.lit(0), advance)
 
 
 def with_running_totals(
@@ -46,16 +48,16 @@ def with_running_totals(
     ``<name>_overall`` holds the sum over the whole group. ``order`` must be unique in a group, and
     the summed values must not be null.
     """
-    rows = _sliced(frame, keys, bucket).withColumns(dict(totals))
+    rows = frame.withColumns({"_slice": F.struct(*keys, bucket.alias("_bucket")), **totals})
     slices = rows.groupBy("_slice").agg(*(F.sum(name).alias(name) for name in totals))
-    up_to_slice = _across_slices(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_slices = up_to_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = Window.partitionBy(*(f"_slice.{key}" for key in keys))
+    up_to_slice = group.orderBy("_slice._bucket")
     carried = slices.select(
         "_slice",
         *((F.sum(name).over(up_to_slice) - F.col(name)).alias(f"_{name}") for name in totals),
-        *(F.sum(name).over(all_slices).alias(f"{name}_overall") for name in totals),
+        *(F.sum(name).over(group).alias(f"{name}_overall") for name in totals),
     )
-    up_to_row = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_row = Window.partitionBy("_slice").orderBy(order)
     return (
         rows.join(carried, "_slice")
         .withColumns({name: F.col(f"_{name}") + F.sum(name).over(up_to_row) for name in totals})
@@ -64,32 +66,30 @@ def with_running_totals(
 
 
 def with_previous(frame: DataFrame, keys: Sequence[str], order: str, bucket: Column) -> DataFrame:
-    """Add ``previous``: the group's preceding row as a struct, null for its first row."""
+    """Add ``previous``: the group's preceding row as a struct, null for its first row.
+
+    ``order`` must be unique in a group.
+    """
     row = F.struct(order, *(name for name in frame.columns if name not in (*keys, order)))
-    rows = _sliced(frame, keys, bucket).withColumns(
-        {
-            "previous": F.lag(row).over(_within_slice(order)),
-            "_ends_slice": F.lead(F.lit(True)).over(_within_slice(order)).isNull(),
-        }
+    own_slice = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    rows = frame.withColumn("_bucket", bucket).withColumns(
+        {"previous": F.lag(row).over(own_slice), "_next": F.lead(F.lit(True)).over(own_slice)}
     )
-    starts_slice = F.col("previous").isNull()
-    slice_starts = (
-        rows.where(starts_slice | F.col("_ends_slice"))
-        .withColumn("_carried", F.lag(row).over(_across_slices(keys, then=~starts_slice)))
-        .where(starts_slice)
-        .select(*frame.columns, F.col("_carried").alias("previous"))
+    # The first and last rows of all slices leave theirs and form one without a bucket.
+    is_inner = F.expr("previous IS NOT NULL AND _next IS NOT NULL")
+    return (
+        rows.withColumn("_bucket", F.when(is_inner, F.col("_bucket")))
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(own_slice)))
+        .drop("_bucket", "_next")
     )
-    return rows.where(~starts_slice).select(*frame.columns, "previous").unionByName(slice_starts)
-
-
-def _sliced(frame: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    return frame.withColumn("_slice", F.struct(*keys, bucket.alias("_bucket")))
 
 
-def _within_slice(order: str) -> WindowSpec:
-    return Window.partitionBy("_slice").orderBy(order)
-
-
-def _across_slices(keys: Sequence[str], then: Column | None = None) -> WindowSpec:
-    order = ["_slice._bucket"] if then is None else ["_slice._bucket", then]
-    return Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy(*order)
+def mark_first(frame: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add the flag ``name``, true for exactly one of the rows with a group's least ``order``."""
+    leads = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(order)) == 1
+    return (
+        frame.withColumn("_slice", F.spark_partition_id())
+        .withColumn("_slice", F.when(~leads, F.col("_slice")))
+        .withColumn(name, leads & F.isnull("_slice"))
+        .drop("_slice")
+    )

@@ -8,15 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType
+from pyspark.sql.types import DateType, DecimalType, DoubleType
 
 from reservelake.functions.arithmetic import rounded_quotient, total
-from reservelake.functions.measures import ROUNDED_RATIO, csm_ratio
+from reservelake.functions.measures import ROUNDED_RATIO, csm_ratio, rounded_csm_ratio
 from reservelake.functions.times import moment, utc_now
-from reservelake.operators.enrichment import join_runs
+from reservelake.operators.enrichment import IS_ADDITION, EnrichedTable
 from reservelake.operators.upsert import INSERT, KEPT, UPDATE, upsert
-from reservelake.schemas import COHORT_KEY, COMPLETED, TEXT, TIME, TOTAL, columns
-from reservelake.sources.tables import SnapshotTable
+from reservelake.schemas import COHORT_KEY, COMPLETED, COUNT, TEXT, TIME, TOTAL, columns
+from reservelake.sources.tables import CREATION, SnapshotTable
 
 SUMMED_AMOUNTS = {
     "total_bel": "best_estimate_liability",
@@ -35,6 +35,7 @@ MEASURES = (
     "total_revenue",
     "total_expense",
 )
+ADDITIVE = ("model_point_count", *SUMMED_AMOUNTS, "ratio_sum", "ratio_count")
 SUMMARY_COLUMNS = (*COHORT_KEY, *MEASURES)
 SUMMARY_INPUTS = (*COHORT_KEY, *SUMMED_AMOUNTS.values(), "csm_ratio")
 ROUNDED_RATIO_SUM = DecimalType(26, 4)
@@ -48,29 +49,27 @@ class SummaryTable(SnapshotTable):
             cohort_id=TEXT,
             valuation_date=DateType(),
             reporting_standard=TEXT,
-            model_point_count=LongType(),
+            model_point_count=COUNT,
             **dict.fromkeys([*SUMMED_AMOUNTS, "total_net_liability"], TOTAL),
             avg_csm_ratio=ROUNDED_RATIO if rounded else DoubleType(),
             ratio_sum=ROUNDED_RATIO_SUM if rounded else DoubleType(),
-            ratio_count=LongType(),
+            ratio_count=COUNT,
             last_action=TEXT,
             updated_at=TIME,
         )
         super().__init__(spark, path, schema)
 
-    def merge(self, enriched: DataFrame, step: str | None = None) -> None:
-        """Replace the totals of the keys that occur in ``enriched``; keep all other keys."""
-        self.write(upsert(self.read(), summarize(enriched), COHORT_KEY), step)
+    def merge(self, summary: DataFrame) -> None:
+        """Overwrite or insert the keys that occur in ``summary``; keep all other keys."""
+        self.write(upsert(self.read(), summary, COHORT_KEY))
 
-    def add_increment(self, enriched: DataFrame, name: str) -> None:
-        """Add new rows to the stored totals without reading the earlier rows again.
+    def add_increment(self, summary: DataFrame, name: str) -> None:
+        """Add the ``summary`` of new rows to the stored totals, without reading any earlier row.
 
         An increment whose ``name`` has been added before is ignored.
         """
         stored = self.read().withColumn("is_new", F.lit(False))
-        new = summarize(enriched).withColumns(
-            {"is_new": F.lit(True), "updated_at": moment(utc_now())}
-        )
+        new = summary.withColumns({"is_new": F.lit(True), "updated_at": moment(utc_now())})
         action = F.when(F.bool_and("is_new"), INSERT).when(F.bool_or("is_new"), UPDATE)
         combined = combine(
             stored.unionByName(new, allowMissingColumns=True),
@@ -80,46 +79,68 @@ class SummaryTable(SnapshotTable):
         )
         self.write(combined, name)
 
+    def follow(self, silver: EnrichedTable) -> None:
+        """Add whatever has been committed to ``silver`` since the last call."""
+        done, newest = int(self.position("silver") or CREATION), silver.last_commit()
+        if newest > done:
+            new_rows = silver.history().where(f"commit_no > {done} AND commit_no <= {newest}")
+            self.add_increment(summarize(new_rows.where(IS_ADDITION)), f"silver@{newest}")
+
 
 def summarize(enriched: DataFrame, keys: Sequence[str] = COHORT_KEY) -> DataFrame:
     """Total enriched rows per key. ``model_point_count`` counts rows, not distinct model points."""
-    is_rounded = isinstance(enriched.schema["csm_ratio"].dataType, DecimalType)
-    ratio = F.col("csm_ratio").cast("decimal(16,4)" if is_rounded else "double")
-    sums = enriched.groupBy(*keys).agg(
-        F.count("*").alias("model_point_count"),
-        *(total(amount).alias(name) for name, amount in SUMMED_AMOUNTS.items()),
-        F.sum(ratio).alias("ratio_sum"),
-        F.count(ratio).alias("ratio_count"),
+    return _with_derived_measures(_sums(enriched, keys))
+
+
+def summarize_results(
+    results: DataFrame, metadata: DataFrame, *, rounded: bool = False
+) -> DataFrame:
+    """The summary that enriching ``results`` would lead to, without forming the enriched rows.
+
+    Each run is totalled first and then weighted by its number of metadata rows, so no result row
+    is ever shuffled or multiplied.
+    """
+    rows = results.withColumn("csm_ratio", rounded_csm_ratio() if rounded else csm_ratio())
+    copies = metadata.groupBy("run_id").agg(F.count("*").alias("copies"))
+    weighted = (
+        _sums(rows, (*COHORT_KEY, "run_id"))
+        .join(copies, "run_id", "left")
+        .selectExpr(*COHORT_KEY, *(f"{name} * coalesce(copies, 1) AS {name}" for name in ADDITIVE))
     )
-    return _with_derived_measures(sums)
+    return combine(weighted, COHORT_KEY)
+
+
+def summarize_completed_runs(results: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Totals per cohort key and scenario over completed runs; repeated metadata has no effect."""
+    completed = metadata.where(F.col("status") == COMPLETED).select("run_id").distinct()
+    keys = (*COHORT_KEY, "scenario_id")
+    per_run = _sums(results.withColumn("csm_ratio", csm_ratio()), (*keys, "run_id"))
+    totals = combine(per_run.join(completed, "run_id"), keys, F.count("*").alias("run_count"))
+    return totals.select(*keys, "run_count", *MEASURES)
 
 
 def combine(summaries: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """Add up summary rows per key, computing the aggregates ``also`` on the way."""
-    additive = ("model_point_count", *SUMMED_AMOUNTS, "ratio_sum", "ratio_count")
-    sums = summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in additive), *also)
+    sums = summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ADDITIVE), *also)
     return _with_derived_measures(sums)
 
 
-def summarize_completed_runs(results: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Totals per cohort key and scenario over completed runs; repeated metadata has no effect."""
-    completed = metadata.where(F.col("status") == COMPLETED).select("run_id")
-    keys = (*COHORT_KEY, "scenario_id")
-    rows = join_runs(results, completed, "left_semi").withColumn("csm_ratio", csm_ratio())
-    per_run = summarize(rows, (*keys, "run_id"))
-    return combine(per_run, keys, F.count("*").alias("run_count")).select(
-        *keys, "run_count", *MEASURES
+def _sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_rounded = isinstance(rows.schema["csm_ratio"].dataType, DecimalType)
+    ratio = F.col("csm_ratio").cast("decimal(16,4)" if is_rounded else "double")
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("model_point_count"),
+        *(total(amount).alias(name) for name, amount in SUMMED_AMOUNTS.items()),
+        F.sum(ratio).alias("ratio_sum"),
+        F.count(ratio).alias("ratio_count"),
     )
 
 
 def _with_derived_measures(sums: DataFrame) -> DataFrame:
-    ratio_sum, ratio_count = F.col("ratio_sum"), F.col("ratio_count")
     if isinstance(sums.schema["ratio_sum"].dataType, DecimalType):
-        exact_sum = ratio_sum.cast(ROUNDED_RATIO_SUM)
-        mean = rounded_quotient(exact_sum, ratio_count, 4).cast(ROUNDED_RATIO)
+        exact_sum = f"CAST(ratio_sum AS {ROUNDED_RATIO_SUM.simpleString()})"
+        mean = rounded_quotient(exact_sum, "ratio_count", 4).cast(ROUNDED_RATIO)
     else:
-        mean = ratio_sum / ratio_count
+        mean = F.try_divide("ratio_sum", "ratio_count")
     net = F.expr("coalesce(total_bel, 0) + coalesce(total_ra, 0) + coalesce(total_csm, 0)")
-    return sums.withColumns(
-        {"total_net_liability": net.cast(TOTAL), "avg_csm_ratio": F.when(ratio_count > 0, mean)}
-    )
+    return sums.withColumns({"total_net_liability": net.cast(TOTAL), "avg_csm_ratio": mean})

@@ -1,7 +1,7 @@
 """Entry points that take staged files all the way to the published view."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def load_raw_tables(
     def load(feed: feeds.Feed) -> DataFrame:
         table = lake.raw(feed, earlier_rows=(earlier_rows or {}).get(feed.table_name))
         before = table.read()
-        entries = Loader(stage, feed, table).load().entries()
+        entries = Loader(stage, feed, table).load()
         return entries.select(
             F.lit(feed.table_name).alias("table_name"),
             before.select(F.count("*")).scalar().alias("rows_before"),
@@ -38,22 +38,24 @@ def load_raw_tables(
             table.read().select(F.count("*")).scalar().alias("row_count"),
         )
 
-    return reduce(DataFrame.unionByName, side_by_side(stage.spark, load, feeds.BULK_FEEDS))
+    counts = side_by_side(stage.spark, *(partial(load, feed) for feed in feeds.BULK_FEEDS))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def load_and_publish(stage: Stage, lake: Lake, metadata: DataFrame | None = None) -> DataFrame:
     """Load new files, enrich and summarize them, and return the client's summary view.
 
-    Run metadata comes from the stage too unless ``metadata`` is given. Each layer works out what is
-    left to do from the layer before, so the cure for a stop anywhere is to run this again.
+    With ``metadata`` only results are loaded; otherwise all three kinds of files are. Each layer
+    knows how far it has followed the one before, so the cure for a stop anywhere is another call.
     """
     results = lake.raw(feeds.RESULTS)
-    Loader(stage, feeds.RESULTS, results).load()
     if metadata is None:
-        loader = Loader(stage, feeds.RUN_METADATA, lake.raw(feeds.RUN_METADATA))
-        metadata = loader.load().table.read()
-    append_new_results(results.read(), metadata, lake.enriched)
-    lake.summary.merge(lake.enriched.read(), step=f"enriched-{lake.enriched.last_commit()}")
+        load_raw_tables(stage, lake)
+        metadata = lake.raw(feeds.RUN_METADATA).read()
+    else:
+        Loader(stage, feeds.RESULTS, results).load()
+    append_new_results(results, metadata, lake.enriched)
+    lake.summary.follow(lake.enriched)
     return lake.publish_summary()
 
 

@@ -8,8 +8,8 @@ from reservelake.functions.sql_text import identifier, string_literal
 from reservelake.loading.feeds import BULK_FEEDS, Feed
 from reservelake.loading.raw_table import RawTable
 from reservelake.operators.enrichment import EnrichedTable
-from reservelake.operators.publishing import DETAIL_COLUMNS, DETAIL_VIEW, SUMMARY_VIEW, publish_view
 from reservelake.operators.summary import SUMMARY_COLUMNS, SummaryTable
+from reservelake.publishing.views import DETAIL_COLUMNS, DETAIL_VIEW, SUMMARY_VIEW, publish_view
 from reservelake.session import work_folder
 from reservelake.streaming.derived import DerivedEnrichedTable
 from reservelake.streaming.job_log import JobLog
@@ -80,7 +80,7 @@ class Lake:
         return publish_view(table, DETAIL_COLUMNS, DETAIL_VIEW, database)
 
     def register(self, *, derived: bool = False, prefix: str = "") -> None:
-        """Make the layers databases of the catalog, so that SQL can name ``silver.results_enriched``."""
+        """Make each layer a catalog database, so that SQL can name ``silver.results_enriched``."""
         for layer in LAYERS:
             location = string_literal(f"{self.root}/{layer}")
             self.spark.sql(

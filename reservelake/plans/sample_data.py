@@ -3,20 +3,20 @@
 import math
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StructType
 
 from reservelake import schemas
 from reservelake.functions.draws import Draws
 from reservelake.functions.measures import discount_factor
 from reservelake.functions.times import moment
-from reservelake.loading.feeds import BULK_FEEDS
+from reservelake.layout.file_size import RECOMMENDED_SIZE
+from reservelake.loading.feeds import BULK_FEEDS, Feed
 from reservelake.loading.loader import read_records
-from reservelake.operators.layout import RECOMMENDED_SIZE
-from reservelake.schemas import AMOUNT, PROJECTION_MONTHS, TIME
+from reservelake.schemas import PROJECTION_MONTHS, TIME
+from reservelake.session import side_by_side
 from reservelake.sources.stage import Stage
 from reservelake.sources.text_files import write_text_files
 
@@ -32,13 +32,15 @@ DAYS_BETWEEN_RUNS = 90
 # Measured sizes of a sample row in a large Snappy-compressed Parquet file.
 BYTES_PER_RESULT = 33
 BYTES_PER_CASHFLOW = 22
+MIN_ROWS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
 class Sample:
     """The size of a sample data set. The same seed always gives the same rows.
 
-    The first ``projected_points`` model points, by default a tenth, also get cash flows.
+    The first ``projected_points`` model points, by default a tenth, also get cash flows. Rows come
+    in the types of the compute farm's files: dates as text and amounts as doubles.
     """
 
     model_points: int
@@ -51,6 +53,8 @@ class Sample:
     def __post_init__(self) -> None:
         if not 1 <= self.scenarios <= len(SCENARIOS):
             raise ValueError(f"A sample has 1 to {len(SCENARIOS)} scenarios.")
+        if self.runs < 1:
+            raise ValueError("A sample has at least one run.")
 
     def results(self, spark: SparkSession) -> DataFrame:
         """One result per run, model point, scenario and reporting standard."""
@@ -59,11 +63,12 @@ class Sample:
         point, row = Draws(self.seed, "run", "point"), Draws(self.seed, "run", "point", "item")
 
         def share(name: str, of: str, low: float, high: float) -> Column:
-            return (F.col(of) * row.uniform(name, low, high)).cast(AMOUNT).alias(name)
+            return _rounded(F.col(of) * row.uniform(name, low, high)).alias(name)
 
         value = "present_value_future_cashflows"
+        valuation_date = f"DATE '{FIRST_VALUATION_DATE}' + int(run * {DAYS_BETWEEN_RUNS})"
         return (
-            rows.withColumn(value, row.uniform(value, 50_000, 500_000).cast(AMOUNT))
+            rows.withColumn(value, _rounded(row.uniform(value, 50_000, 500_000)))
             .select(
                 "*",
                 share("best_estimate_liability", value, 0.85, 1.05),
@@ -74,47 +79,44 @@ class Sample:
             .select(
                 "*",
                 share("insurance_service_expense", "insurance_revenue", 0.40, 0.80),
-                F.expr("greatest(margin, 0) AS contractual_service_margin"),
-                F.expr("greatest(-margin, 0) AS loss_component"),
+                F.expr("IF(margin > 0, margin, 0) AS contractual_service_margin"),
+                F.expr("IF(margin < 0, -margin, 0) AS loss_component"),
                 F.lit([*SCENARIOS])[F.expr(f"item div {len(STANDARDS)}")].alias("scenario_id"),
                 F.lit([*STANDARDS])[F.col("item") % len(STANDARDS)].alias("reporting_standard"),
                 point.choice("cohort", COHORTS).alias("cohort_id"),
-                F.date_add(
-                    F.lit(FIRST_VALUATION_DATE), F.col("run").cast("int") * DAYS_BETWEEN_RUNS
-                ).alias("valuation_date"),
+                F.expr(f"string({valuation_date}) AS valuation_date"),
             )
             .select(*schemas.RESULTS.names)
         )
 
     def cashflows(self, spark: SparkSession) -> DataFrame:
         """360 months per run and projected model point; premiums fade while claims grow."""
-        points = self.projected_points
-        if points is None:
+        if self.projected_points is None:
             points = math.ceil(self.model_points / 10)
-        rows = self._grid(spark, min(points, self.model_points), PROJECTION_MONTHS, BYTES_PER_CASHFLOW)
+        else:
+            points = min(self.projected_points, self.model_points)
+        rows = self._grid(spark, points, PROJECTION_MONTHS, BYTES_PER_CASHFLOW)
         point, row = Draws(self.seed, "run", "point"), Draws(self.seed, "run", "point", "item")
         month = F.col("item") + 1
 
         def around(name: str, expected: Column, spread: float) -> Column:
-            return (expected * row.uniform(name, 1 - spread, 1 + spread)).cast(AMOUNT).alias(name)
+            return _rounded(expected * row.uniform(name, 1 - spread, 1 + spread)).alias(name)
 
         premium = point.uniform("premium", 500, 5_000) * (1 - month / 432)
         claim = point.uniform("claim", 200, 3_000) * (1 + month / 1_200)
+        net = F.expr("premium_inflow - claim_outflow - expense_outflow + investment_income")
         return (
             rows.select(
                 "*",
-                month.cast("int").alias("projection_month"),
-                discount_factor(month).cast("decimal(12,8)").alias("discount_factor"),
+                month.alias("projection_month"),
+                _rounded(discount_factor(month), places=8).alias("discount_factor"),
                 around("premium_inflow", premium, 0.1),
                 around("claim_outflow", claim, 0.2),
                 around("expense_outflow", point.uniform("expense", 50, 500), 0.1),
             )
             .select("*", around("investment_income", F.col("premium_inflow") * 0.03, 0.2))
-            .withColumn(
-                "net_cashflow",
-                F.expr("premium_inflow - claim_outflow - expense_outflow + investment_income"),
-            )
-            .to(schemas.CASHFLOWS.toNullable())
+            .withColumn("net_cashflow", _rounded(net))
+            .select(*schemas.CASHFLOWS.names)
         )
 
     def run_metadata(self, spark: SparkSession, now: datetime) -> DataFrame:
@@ -142,9 +144,13 @@ class Sample:
     def _grid(self, spark: SparkSession, points: int, per_point: int, row_bytes: int) -> DataFrame:
         """Rows numbered by ``run``, ``point`` and ``item`` from 0, one partition per file to be."""
         per_run = points * per_point
-        files_per_run = max(1, math.ceil(per_run * row_bytes / self.file_bytes))
+        files_per_run = math.ceil(per_run * row_bytes / self.file_bytes)
+        if files_per_run <= 1:
+            # There isn't enough for a full file anyway, so the cores may as well share the work.
+            cores_per_run = spark.sparkContext.defaultParallelism // self.runs
+            files_per_run = max(1, min(cores_per_run, per_run // MIN_ROWS_PER_FILE))
         return (
-            spark.range(0, self.runs * per_run, 1, max(1, self.runs * files_per_run))
+            spark.range(0, self.runs * per_run, 1, self.runs * files_per_run)
             .selectExpr(
                 f"id div {per_run} AS run",
                 f"id % {per_run} div {per_point} AS point",
@@ -155,14 +161,14 @@ class Sample:
         )
 
 
-def write_results(stage: Stage, sample: Sample) -> str:
-    """Write the sample results as the compute farm would; return their folder."""
-    return _write_per_run(sample.results(stage.spark), f"{stage.root}/actuarial_results")
+def write_results(stage: Stage, sample: Sample) -> None:
+    """Write the sample results as Parquet files per run."""
+    _write_per_run(sample.results(stage.spark), f"{stage.root}/actuarial_results")
 
 
-def write_cashflows(stage: Stage, sample: Sample) -> str:
-    """Write the sample cash flows as the compute farm would; return their folder."""
-    return _write_per_run(sample.cashflows(stage.spark), f"{stage.root}/cashflow_projections")
+def write_cashflows(stage: Stage, sample: Sample) -> None:
+    """Write the sample cash flows as Parquet files per run."""
+    _write_per_run(sample.cashflows(stage.spark), f"{stage.root}/cashflow_projections")
 
 
 def write_run_metadata(stage: Stage, sample: Sample, now: datetime) -> None:
@@ -171,48 +177,42 @@ def write_run_metadata(stage: Stage, sample: Sample, now: datetime) -> None:
         f"replace(string({field.name}), ' ', 'T') || 'Z'" if field.dataType == TIME else field.name
         for field in schemas.RUN_METADATA
     ]
-    records = sample.run_metadata(stage.spark, now).selectExpr(
+    lines = sample.run_metadata(stage.spark, now.replace(microsecond=0)).selectExpr(
+        "'run_metadata.csv' AS file_path",
+        f"'{','.join(schemas.RUN_METADATA.names).upper()}' AS header",
         "bigint(substring_index(run_id, '-', -1)) AS line_no",
         f"concat_ws(',', {', '.join(fields)}) AS line_text",
     )
-    header = stage.spark.range(1).select("id", F.lit(",".join(schemas.RUN_METADATA.names).upper()))
-    write_text_files(records.union(header).withColumn("file_path", F.lit("run_metadata.csv")), stage)
+    write_text_files(lines, stage)
 
 
 def fill_stage(stage: Stage, sample: Sample, now: datetime) -> DataFrame:
     """Write all three kinds of files, and count their rows and files as the loaders see them."""
-    write_results(stage, sample)
-    write_cashflows(stage, sample)
+    spark = stage.spark
+    side_by_side(spark, *(partial(job, stage, sample) for job in (write_results, write_cashflows)))
     write_run_metadata(stage, sample, now)
-    records = [
-        read_records(stage, feed).select(
-            "run_id", F.lit(feed.table_name).alias("table_name"), "file_path"
-        )
-        for feed in BULK_FEEDS
-    ]
+
+    def rows_per_file(feed: Feed) -> DataFrame:
+        table_name = F.lit(feed.table_name).alias("table_name")
+        return read_records(stage, feed).groupBy("run_id", table_name, "file_path").count()
+
+    counts = side_by_side(spark, *(partial(rows_per_file, feed) for feed in BULK_FEEDS))
     return (
-        reduce(DataFrame.unionByName, records)
+        reduce(DataFrame.unionByName, counts)
         .groupBy("run_id", "table_name")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("file_path").alias("file_count"))
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
     )
 
 
-def read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Written sample files in the types of their table."""
-    files = spark.read.parquet(folder)
-    return files.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+def _rounded(value: Column, places: int = 2) -> Column:
+    # Several times faster than ``round``, which goes through text. Random draws have no ties.
+    return F.rint(value * 10**places) / 10**places
 
 
 def _numbered(prefix: str, index: str, digits: int) -> Column:
     number = f"string({index} + 1)"
-    return F.expr(f"'{prefix}' || repeat('0', {digits} - length({number})) || {number}")
+    return F.expr(f"'{prefix}' || lpad({number}, greatest({digits}, length({number})), '0')")
 
 
-def _write_per_run(rows: DataFrame, folder: str) -> str:
-    file_types = {DecimalType: "double", DateType: "string"}
-    in_file_types = [
-        F.col(field.name).cast(file_types.get(type(field.dataType), field.dataType))
-        for field in rows.schema
-    ]
-    rows.select(*in_file_types, F.col("run_id").alias("run")).write.partitionBy("run").parquet(folder)
-    return folder
+def _write_per_run(rows: DataFrame, folder: str) -> None:
+    rows.withColumn("run", F.col("run_id")).write.partitionBy("run").parquet(folder)

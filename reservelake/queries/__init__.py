@@ -1,11 +1,6 @@
-"""Ready-made queries over a folder that holds one ``<table>.parquet`` per table.
+"""Ready-made queries over a folder that holds one ``<table>.parquet`` per table of ``inputs``.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. A query that stores tables puts them
 in a fresh work folder. The ``*_SQL`` constant beside a query states the same result in DuckDB
 SQL, and the tests compare the two.
 """
-
-from datetime import datetime
-
-# The moment that reports treat as now, so that their results can be repeated.
-REPORT_TIME = datetime(2026, 2, 28, 12)

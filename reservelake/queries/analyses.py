@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reservelake.plans.lake import Lake
-from reservelake.queries.refining import NET_LIABILITY_SQL
+from reservelake.queries.inputs import read_table
+from reservelake.queries.shared_sql import NET_LIABILITY_SQL
 from reservelake.reports import capacity, cashflows, distributions, movements
 from reservelake.reports.compute_time import ComputeTimeModel, measured_runs
-from reservelake.sources.datasets import read_table
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored comparison of each run with the one before it, per cohort and standard."""
     results = read_table(spark, data_dir, "actuarial_results")
     path = Lake.scratch(spark).path("curated", "run_comparison")
-    return movements.store_run_comparison(results, path).drop("computed_at")
+    return movements.store_run_comparison(results, path).read().drop("computed_at")
 
 
 COMPARE_RUNS_SQL = f"""
@@ -94,7 +94,8 @@ COMPARE_REPORTING_STANDARDS_SQL = f"""
             sum({NET_LIABILITY_SQL}) FILTER (reporting_standard = 'USGAAP') AS gaap
         FROM actuarial_results WHERE reporting_standard IN ('IFRS17', 'USGAAP') GROUP BY ALL)
     SELECT cohort_id, valuation_date, count(ifrs - gaap) AS paired,
-        count(*) FILTER (gaap IS NULL) AS ifrs17_only, count(*) FILTER (ifrs IS NULL) AS usgaap_only,
+        count(*) FILTER (gaap IS NULL) AS ifrs17_only,
+        count(*) FILTER (ifrs IS NULL) AS usgaap_only,
         sum(ifrs) FILTER (gaap IS NOT NULL) AS ifrs17_net,
         sum(gaap) FILTER (ifrs IS NOT NULL) AS usgaap_net,
         sum(ifrs - gaap) AS difference, max(abs(ifrs - gaap)) AS largest_gap

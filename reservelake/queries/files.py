@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from reservelake.functions.paths import path_matches
 from reservelake.functions.times import day_of
+from reservelake.layout.clustering import SORT_KEYS, cluster
+from reservelake.layout.rechunking import rechunk_lines
 from reservelake.loading.feeds import LEGACY_RESULTS
-from reservelake.operators import layout
+from reservelake.queries.inputs import read_table
 from reservelake.reports import storage
+from reservelake.schemas import CASHFLOWS_RAW, RESULTS_RAW
 from reservelake.session import work_folder
-from reservelake.sources.datasets import read_table
 from reservelake.sources.stage import Stage
 
 # Far below the usual piece size, so that short files are split too.
@@ -19,16 +21,14 @@ SMALL_PIECE_LINES = 50
 def cluster_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw results rewritten by date, standard and cohort, each row with its file's name."""
     results = read_table(spark, data_dir, "actuarial_results")
-    path = work_folder(spark, "clustered")
-    table = layout.cluster(results, path, layout.RESULT_CLUSTER_KEY, then_by=["run_id"])
+    table = cluster(results, work_folder(spark, "clustered"), SORT_KEYS[RESULTS_RAW])
     return table.read().select("*", F.col("_metadata.file_name"))
 
 
 def cluster_cashflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cash flows rewritten by run and model point, each row with its file's name."""
     cashflows = read_table(spark, data_dir, "cashflow_projections")
-    path = work_folder(spark, "clustered")
-    table = layout.cluster(cashflows, path, layout.CASHFLOW_CLUSTER_KEY, ["projection_month"])
+    table = cluster(cashflows, work_folder(spark, "clustered"), SORT_KEYS[CASHFLOWS_RAW])
     return table.read().select("*", F.col("_metadata.file_name"))
 
 
@@ -50,7 +50,8 @@ def clustering_depth_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLUSTERING_DEPTH_REPORT_SQL = """
     WITH files AS (
-        SELECT loaded_at::DATE AS load_day, count(*) AS row_count, min(pair) AS low, max(pair) AS high
+        SELECT loaded_at::DATE AS load_day, count(*) AS row_count,
+            min(pair) AS low, max(pair) AS high
         FROM (SELECT *, {d: valuation_date, s: reporting_standard} AS pair FROM actuarial_results)
         GROUP BY ALL)
     SELECT load_day, row_count, low.d AS min_date, low.s AS min_standard, high.d AS max_date,
@@ -65,12 +66,12 @@ CLUSTERING_DEPTH_REPORT_SQL = """
 def rechunk_legacy_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the legacy CSV result files into compressed pieces, and list the pieces."""
     lines = read_table(spark, data_dir, "staged_lines").where(path_matches(LEGACY_RESULTS.pattern))
-    return layout.rechunk(lines, Stage(spark, work_folder(spark, "rechunked")), SMALL_PIECE_LINES)
+    return rechunk_lines(lines, Stage(spark, work_folder(spark, "rechunked")), SMALL_PIECE_LINES)
 
 
 RECHUNK_LEGACY_RESULTS_CSV_SQL = f"""
-    SELECT file_path, (place - 2) // {SMALL_PIECE_LINES} AS piece_no, header, count(*) AS line_count,
-        min(line_no) AS first_line_no, max(line_no) AS last_line_no,
+    SELECT file_path, (place - 2) // {SMALL_PIECE_LINES} AS piece_no, header,
+        count(*) AS line_count, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
         sum(strlen(line_text))::BIGINT AS text_bytes
     FROM (SELECT *, row_number() OVER file AS place, first(line_text) OVER file AS header
           FROM staged_lines WHERE regexp_full_match(file_path, '{LEGACY_RESULTS.pattern}')

@@ -1,20 +1,19 @@
 """Queries on usage, cost, jobs and storage."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reservelake.queries import REPORT_TIME
-from reservelake.queries.refining import rounded_quotient_sql
+from reservelake.plans.lake import Lake
+from reservelake.queries.inputs import REPORT_TIME, dataset, read_table
+from reservelake.queries.shared_sql import ROUNDED_QUOTIENT_SQL
 from reservelake.reports import credits, jobs, loads, storage
 from reservelake.schemas import RESULTS_RAW, RUN_METADATA_RAW
-from reservelake.sources.datasets import read_table
+from reservelake.sources.change_stream import RESULTS_STREAM, RUN_METADATA_STREAM, ChangeStream
 from reservelake.streaming.job_log import DATABASE
 
-CHANGE_STREAMS = {
-    "ACTUARIAL_RESULTS_STREAM": "actuarial_results",
-    "RUN_METADATA_STREAM": "run_metadata",
-}
+CHANGE_STREAMS = {RESULTS_STREAM: "actuarial_results", RUN_METADATA_STREAM: "run_metadata"}
 # The change streams' consumers have committed all rows loaded before this time.
 CONSUMED_BEFORE = datetime(2026, 1, 1)
 
@@ -28,13 +27,10 @@ QUOTA_THRESHOLDS_SQL = """
     FROM (VALUES (50, 'NOTIFY'), (75, 'NOTIFY'), (90, 'NOTIFY'), (100, 'SUSPEND'),
         (110, 'SUSPEND_IMMEDIATE')) thresholds(threshold_percent, quota_action)
 """
-
-
-def _warehouse_usage_sql(days: int) -> str:
-    return f"""
-        metering_history WHERE service_type = 'WAREHOUSE' AND starts_with(service_name, 'ACTUARIAL')
-            AND start_time >= TIMESTAMP '{REPORT_TIME}' - INTERVAL {days} DAYS
-    """
+_WAREHOUSE_USAGE_SQL = f"""
+    metering_history WHERE service_type = 'WAREHOUSE' AND starts_with(service_name, 'ACTUARIAL')
+        AND start_time >= TIMESTAMP '{REPORT_TIME}' - INTERVAL {{days}} DAYS
+"""
 
 
 def warehouse_credits_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +42,7 @@ WAREHOUSE_CREDITS_HOURLY_SQL = f"""
     SELECT service_name AS warehouse_name, date_trunc('hour', start_time) AS hour_start,
         sum(credits_used) AS credits_used, sum(credits_used_compute) AS compute_credits,
         sum(credits_used_cloud_services) AS cloud_services_credits
-    FROM {_warehouse_usage_sql(7)} GROUP BY ALL
+    FROM {_WAREHOUSE_USAGE_SQL.format(days=7)} GROUP BY ALL
 """
 
 
@@ -59,7 +55,7 @@ WAREHOUSE_CREDITS_DAILY_SQL = f"""
     SELECT service_name AS warehouse_name, start_time::DATE AS usage_day,
         round(sum(credits_used), 4) AS total_credits,
         count(DISTINCT hour(start_time)) AS active_hours
-    FROM {_warehouse_usage_sql(30)} GROUP BY ALL
+    FROM {_WAREHOUSE_USAGE_SQL.format(days=30)} GROUP BY ALL
 """
 
 
@@ -69,12 +65,13 @@ def monthly_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_COST_ESTIMATE_SQL = f"""
-    SELECT ({rounded_quotient_sql("micro", "scale", 4)})::DECIMAL(38,4) AS avg_daily_credits,
-        ({rounded_quotient_sql("micro * 30", "scale", 2)})::DECIMAL(38,2) AS est_monthly_credits,
-        ({rounded_quotient_sql("micro * 90", "scale", 2)})::DECIMAL(38,2) AS est_monthly_cost_usd
-    FROM (SELECT sum(credits_used) * 1000000 AS micro,
-              count(DISTINCT start_time::DATE) * 1000000 AS scale
-          FROM {_warehouse_usage_sql(7)} AND credits_used IS NOT NULL)
+    SELECT {ROUNDED_QUOTIENT_SQL.format(a="micro", b="days * 100")} * 0.0001 AS avg_daily_credits,
+        {ROUNDED_QUOTIENT_SQL.format(a="micro * 30", b="days * 10000")} * 0.01
+            AS est_monthly_credits,
+        {ROUNDED_QUOTIENT_SQL.format(a="micro * 90", b="days * 10000")} * 0.01
+            AS est_monthly_cost_usd
+    FROM (SELECT sum(credits_used) * 1000000 AS micro, count(DISTINCT start_time::DATE) AS days
+          FROM {_WAREHOUSE_USAGE_SQL.format(days=7)} AND credits_used IS NOT NULL)
 """
 
 
@@ -154,8 +151,12 @@ PIPE_LATENCY_REPORT_SQL = """
 
 def change_stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the change streams on the raw tables hold rows that no task has consumed."""
-    tables = {stream: read_table(spark, data_dir, name) for stream, name in CHANGE_STREAMS.items()}
-    return loads.stream_backlog(tables, CONSUMED_BEFORE)
+    silver = Lake.scratch(spark).enriched
+    backlogs = [
+        ChangeStream(stream, dataset(spark, data_dir, name), silver, CONSUMED_BEFORE).backlog()
+        for stream, name in CHANGE_STREAMS.items()
+    ]
+    return reduce(DataFrame.unionByName, backlogs)
 
 
 CHANGE_STREAM_BACKLOG_SQL = " UNION ALL ".join(
@@ -223,7 +224,8 @@ def task_chain_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TASK_CHAIN_OUTCOMES_SQL = """
-    SELECT r.database_name, r.scheduled_time::DATE AS run_day, count(DISTINCT r.job_id) AS root_runs,
+    SELECT r.database_name, r.scheduled_time::DATE AS run_day,
+        count(DISTINCT r.job_id) AS root_runs,
         count(*) FILTER (r.job_state = 'SKIPPED') AS skipped,
         count(*) FILTER (r.job_state = 'FAILED') AS failed,
         count(DISTINCT f.parent_job_id) AS completed,
@@ -260,3 +262,21 @@ STORAGE_BY_SCHEMA_SQL = f"""
         sum(failsafe_bytes) / 2 ** 30 AS failsafe_gb
     FROM table_storage WHERE table_catalog = '{DATABASE}' AND NOT deleted GROUP BY ALL
 """
+
+
+def storage_retention_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layer, the storage that giving up history or recovery copies would free."""
+    return storage.retention_savings(read_table(spark, data_dir, "table_storage"), DATABASE)
+
+
+STORAGE_RETENTION_SAVINGS_SQL = f"""
+    SELECT table_schema, table_count, active + history + recovery AS held_gb,
+        if(upper(table_schema) = 'RAW', history, 0) AS history_gb,
+        if(upper(table_schema) IN ('SILVER', 'CURATED', 'ANALYTICS'), recovery, 0) AS recovery_gb,
+        (history_gb + recovery_gb) / nullif(held_gb, 0) AS saved_share
+    FROM (SELECT table_schema, count(*) AS table_count,
+              coalesce(sum(active_bytes), 0) / 2 ** 30 AS active,
+              coalesce(sum(time_travel_bytes), 0) / 2 ** 30 AS history,
+              coalesce(sum(failsafe_bytes), 0) / 2 ** 30 AS recovery
+          FROM table_storage WHERE table_catalog = '{DATABASE}' AND NOT deleted GROUP BY ALL)
+"""

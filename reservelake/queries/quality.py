@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reservelake import schemas
-from reservelake.queries.refining import NET_LIABILITY_SQL, raw_inputs
+from reservelake.queries.inputs import RAW_TABLES, read_table, results_and_metadata
+from reservelake.queries.refining import DEDUPLICATE_RESULTS_SQL
+from reservelake.queries.shared_sql import NET_LIABILITY_SQL
 from reservelake.reports import quality
-from reservelake.sources.datasets import read_table
-
-RAW_TABLES = {
-    schemas.RESULTS_RAW: "actuarial_results",
-    schemas.CASHFLOWS_RAW: "cashflow_projections",
-    schemas.RUN_METADATA_RAW: "run_metadata",
-}
 
 
 def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +28,7 @@ def preview_raw_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run has as many result rows as its metadata declares."""
-    return quality.declared_versus_loaded(*raw_inputs(spark, data_dir))
+    return quality.declared_versus_loaded(*results_and_metadata(spark, data_dir))
 
 
 CHECK_RUN_ROW_COUNTS_SQL = """
@@ -113,8 +108,8 @@ def check_result_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_RESULT_MEASURES_SQL = f"""
     SELECT run_id, count(*) AS row_count,
         count(*) FILTER (contractual_service_margin > 0 AND loss_component > 0) AS margin_and_loss,
-        count(*) FILTER (contractual_service_margin < 0 OR loss_component < 0 OR risk_adjustment < 0)
-            AS negative_measures,
+        count(*) FILTER (contractual_service_margin < 0 OR loss_component < 0
+            OR risk_adjustment < 0) AS negative_measures,
         count(*) FILTER (list_count([{", ".join(schemas.RESULT_AMOUNTS)}]) < 7) AS null_measures,
         count(*) FILTER (reporting_standard NOT IN ('IFRS17', 'USGAAP')) AS unknown_standard,
         count(DISTINCT model_point_id) FILTER (cohorts > 1) AS split_model_points
@@ -126,7 +121,7 @@ CHECK_RESULT_MEASURES_SQL = f"""
 
 def reconcile_summary_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where raw, task-built and derived totals differ because metadata came late or twice."""
-    return quality.summary_path_differences(*raw_inputs(spark, data_dir))
+    return quality.summary_path_differences(*results_and_metadata(spark, data_dir))
 
 
 RECONCILE_SUMMARY_PATHS_SQL = f"""
@@ -137,7 +132,24 @@ RECONCILE_SUMMARY_PATHS_SQL = f"""
     FROM (SELECT *, {NET_LIABILITY_SQL} AS net,
               (SELECT greatest(count(*), 1) FROM run_metadata m
                WHERE m.run_id = r.run_id AND m.loaded_at <= r.loaded_at) AS task,
-              (SELECT greatest(count(*), 1) FROM run_metadata m WHERE m.run_id = r.run_id) AS derived
+              (SELECT greatest(count(*), 1) FROM run_metadata m
+               WHERE m.run_id = r.run_id) AS derived
           FROM actuarial_results r)
     GROUP BY ALL
 """
+
+
+def measure_reload_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much reloaded and repeated results overstate each cohort's net liability."""
+    return quality.reload_overstatement(read_table(spark, data_dir, "actuarial_results"))
+
+
+MEASURE_RELOAD_OVERSTATEMENT_SQL = f"""
+    SELECT cohort_id, valuation_date, reporting_standard,
+        count(*) FILTER (copies IS NULL) AS raw_count, count(copies) AS latest_count,
+        sum(if(copies IS NULL, {NET_LIABILITY_SQL}, 0)) AS raw_net,
+        sum(if(copies IS NULL, 0, {NET_LIABILITY_SQL})) AS latest_net,
+        raw_net - latest_net AS overstatement
+    FROM (FROM actuarial_results UNION ALL BY NAME FROM ({DEDUPLICATE_RESULTS_SQL}))
+    GROUP BY 1, 2, 3
+"""

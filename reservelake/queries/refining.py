@@ -7,82 +7,45 @@ from pyspark.sql import functions as F
 
 from reservelake.functions.times import moment
 from reservelake.operators import deduplication, enrichment, summary
-from reservelake.operators.enrichment import ENRICHED_COLUMNS, enrich
-from reservelake.operators.summary import SUMMARY_COLUMNS, SUMMED_AMOUNTS
+from reservelake.operators.enrichment import ENRICHED_COLUMNS, RUN_COLUMNS, enrich
+from reservelake.operators.summary import SUMMARY_COLUMNS, summarize_results
 from reservelake.plans.lake import Lake
-from reservelake.schemas import RESULT_AMOUNTS, RESULTS
-from reservelake.sources.datasets import read_table
+from reservelake.queries.inputs import dataset, read_table, results_and_metadata
+from reservelake.queries.shared_sql import (
+    COHORT_TOTALS_SQL,
+    CSM_RATIO_SQL,
+    ENRICHED_SQL,
+    NET_LIABILITY_SQL,
+    ROUNDED_CSM_RATIO_SQL,
+    ROUNDED_SUMMARY_OF_SQL,
+    SUMMARY_SQL,
+)
+from reservelake.schemas import RESULT_AMOUNTS, RESULT_LABELS
 from reservelake.sources.tables import SnapshotTable
 
 # The two-step queries first take the results loaded before this time.
 FIRST_BUILD_TIME = datetime(2025, 8, 1)
 
-NET_LIABILITY_SQL = """(coalesce(best_estimate_liability::DECIMAL(20,2), 0)
-    + coalesce(risk_adjustment, 0) + coalesce(contractual_service_margin, 0))::DECIMAL(20,2)"""
-CSM_RATIO_SQL = "contractual_service_margin / nullif(present_value_future_cashflows, 0)"
-
-
-def rounded_quotient_sql(dividend: str, divisor: str, places: int) -> str:
-    """DuckDB SQL for the quotient of two whole numbers, rounded half away from zero."""
-    a, b = f"({dividend})::HUGEINT", f"nullif(({divisor})::HUGEINT, 0)"
-    units = f"sign({a}) * sign({b}) * ((2 * {10**places} * abs({a}) + abs({b})) // (2 * abs({b})))"
-    return f"({units})::DECIMAL(32,0) * {10**-places:.{places}f}"
-
-
-def enriched_sql(
-    results: str = "actuarial_results", *, rounded: bool = False, point_in_time: bool = False
-) -> str:
-    """DuckDB SQL for the enriched rows of the relation ``results``."""
-    in_cents = (
-        f"{amount}::DECIMAL(24,2) * 100"
-        for amount in ("contractual_service_margin", "present_value_future_cashflows")
-    )
-    rounded_ratio = f"TRY_CAST({rounded_quotient_sql(*in_cents, 4)} AS DECIMAL(8,4))"
-    return f"""
-        SELECT {", ".join(f"r.{name}" for name in RESULTS.names)},
-            m.model_version, m.status AS run_status, m.total_compute_seconds AS run_duration_sec,
-            {NET_LIABILITY_SQL} AS net_liability,
-            {rounded_ratio if rounded else CSM_RATIO_SQL} AS csm_ratio
-        FROM {results} r LEFT JOIN run_metadata m
-            ON m.run_id = r.run_id {"AND m.loaded_at <= r.loaded_at" if point_in_time else ""}
-    """
-
-
-def summary_sql(enriched: str, *, rounded: bool = False, also: str = "") -> str:
-    """DuckDB SQL for the cohort summary of the query ``enriched``, with the columns ``also``."""
-    rounded_mean = rounded_quotient_sql("sum(csm_ratio) * 10000", "count(csm_ratio) * 10000", 4)
-    return f"""
-        SELECT cohort_id, valuation_date, reporting_standard, count(*) AS model_point_count,
-            {", ".join(f"sum({amount}) AS {name}" for name, amount in SUMMED_AMOUNTS.items())},
-            sum(net_liability) AS total_net_liability,
-            {f"({rounded_mean})::DECIMAL(8,4)" if rounded else "avg(csm_ratio)"} AS avg_csm_ratio,
-            {also}
-        FROM ({enriched}) GROUP BY ALL
-    """
-
-
-def raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw results and the run metadata."""
-    results = read_table(spark, data_dir, "actuarial_results")
-    return results, read_table(spark, data_dir, "run_metadata")
-
 
 def enrich_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after appending all raw results, with ratios to 4 places."""
     silver = Lake.scratch(spark, rounded=True).enriched
-    enrichment.append_new_results(*raw_inputs(spark, data_dir), silver)
+    results = dataset(spark, data_dir, "actuarial_results")
+    enrichment.append_new_results(results, read_table(spark, data_dir, "run_metadata"), silver)
     return silver.read().select(*ENRICHED_COLUMNS)
 
 
-ENRICH_RESULTS_SQL = enriched_sql(rounded=True)
+ENRICH_RESULTS_SQL = f"""
+    SELECT * REPLACE ({ROUNDED_CSM_RATIO_SQL} AS csm_ratio) FROM ({ENRICHED_SQL})
+"""
 
 
 def merge_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after merging the totals of the early results and then those of all."""
     gold = Lake.scratch(spark, rounded=True).summary
-    enriched = enrich(*raw_inputs(spark, data_dir), rounded=True)
-    gold.merge(enriched.where(F.col("loaded_at") < moment(FIRST_BUILD_TIME)))
-    gold.merge(enriched)
+    results, metadata = results_and_metadata(spark, data_dir)
+    for source in (results.where(F.col("loaded_at") < moment(FIRST_BUILD_TIME)), results):
+        gold.merge(summarize_results(source, metadata, rounded=True))
     return gold.read().select(*SUMMARY_COLUMNS, "last_action")
 
 
@@ -94,32 +57,35 @@ _KEY_AGES_SQL = f"""
 """
 MERGE_COHORT_SUMMARY_SQL = f"""
     SELECT s.*, if(has_old, 'UPDATE', 'INSERT') AS last_action
-    FROM ({summary_sql(ENRICH_RESULTS_SQL, rounded=True)}) s NATURAL JOIN ({_KEY_AGES_SQL})
+    FROM ({ROUNDED_SUMMARY_OF_SQL.format(enriched=ENRICH_RESULTS_SQL)}) s
+    NATURAL JOIN ({_KEY_AGES_SQL})
 """
 
 
 def update_cohort_summary_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table built from the early results and then updated from the later ones alone."""
     gold = Lake.scratch(spark).summary
-    enriched = enrich(*raw_inputs(spark, data_dir))
+    results, metadata = results_and_metadata(spark, data_dir)
     is_early = F.col("loaded_at") < moment(FIRST_BUILD_TIME)
-    gold.add_increment(enriched.where(is_early), "early")
-    gold.add_increment(enriched.where(~is_early), "later")
+    gold.add_increment(summarize_results(results.where(is_early), metadata), "early")
+    gold.add_increment(summarize_results(results.where(~is_early), metadata), "later")
     return gold.read().select(*SUMMARY_COLUMNS, "last_action")
 
 
 UPDATE_COHORT_SUMMARY_INCREMENTALLY_SQL = f"""
     SELECT s.*, if(has_old, if(has_new, 'UPDATE', 'KEPT'), 'INSERT') AS last_action
-    FROM ({summary_sql(enriched_sql())}) s NATURAL JOIN ({_KEY_AGES_SQL})
+    FROM ({SUMMARY_SQL}) s NATURAL JOIN ({_KEY_AGES_SQL})
 """
 
 
 def heal_late_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a repair adds to a silver table that was enriched as results came in."""
-    results, metadata = raw_inputs(spark, data_dir)
+    results, metadata = results_and_metadata(spark, data_dir)
     silver = Lake.scratch(spark, rounded=True).enriched
     silver.write(enrich(results, metadata, rounded=True, point_in_time=True))
-    return enrichment.heal(silver, metadata)
+    return enrichment.heal(silver, metadata).select(
+        *RESULT_LABELS, *RUN_COLUMNS, "metadata_loaded_at", "net_liability", "was_unmatched"
+    )
 
 
 HEAL_LATE_METADATA_SQL = f"""
@@ -128,14 +94,14 @@ HEAL_LATE_METADATA_SQL = f"""
         m.loaded_at AS metadata_loaded_at, {NET_LIABILITY_SQL} AS net_liability,
         NOT EXISTS (FROM run_metadata k WHERE k.run_id = r.run_id AND k.loaded_at <= r.loaded_at)
             AS was_unmatched
-    FROM actuarial_results r JOIN run_metadata m ON m.run_id = r.run_id AND m.loaded_at > r.loaded_at
+    FROM actuarial_results r
+    JOIN run_metadata m ON m.run_id = r.run_id AND m.loaded_at > r.loaded_at
 """
 
 
 def latest_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest enriched rows, taking a row as processed when it was loaded."""
-    enriched = enrich(*raw_inputs(spark, data_dir))
-    return enrichment.latest_rows(enriched.withColumn("processed_at", F.col("loaded_at")))
+    return enrichment.latest_rows(*results_and_metadata(spark, data_dir))
 
 
 LATEST_ENRICHED_ROWS_SQL = f"""
@@ -150,7 +116,8 @@ LATEST_ENRICHED_ROWS_SQL = f"""
 def deduplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cleaned copy of the raw results with only the last loaded version of each."""
     latest = deduplication.latest_results(read_table(spark, data_dir, "actuarial_results"))
-    table = SnapshotTable(spark, Lake.scratch(spark).path("silver", "latest_results"), latest.schema)
+    path = Lake.scratch(spark).path("silver", "latest_results")
+    table = SnapshotTable(spark, path, latest.schema)
     table.write(latest)
     return table.read()
 
@@ -165,12 +132,12 @@ DEDUPLICATE_RESULTS_SQL = f"""
 
 def completed_runs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort totals per scenario from completed runs only."""
-    return summary.summarize_completed_runs(*raw_inputs(spark, data_dir))
+    return summary.summarize_completed_runs(*results_and_metadata(spark, data_dir))
 
 
-COMPLETED_RUNS_SUMMARY_SQL = summary_sql(
-    f"""SELECT *, {NET_LIABILITY_SQL} AS net_liability, {CSM_RATIO_SQL} AS csm_ratio
-        FROM actuarial_results
-        WHERE run_id IN (SELECT run_id FROM run_metadata WHERE status = 'COMPLETED')""",
-    also="scenario_id, count(DISTINCT run_id) AS run_count",
-)
+COMPLETED_RUNS_SUMMARY_SQL = f"""
+    SELECT {COHORT_TOTALS_SQL}, scenario_id, count(DISTINCT run_id) AS run_count,
+        avg({CSM_RATIO_SQL}) AS avg_csm_ratio
+    FROM (SELECT *, {NET_LIABILITY_SQL} AS net_liability FROM actuarial_results)
+    WHERE run_id IN (SELECT run_id FROM run_metadata WHERE status = 'COMPLETED') GROUP BY ALL
+"""

@@ -2,40 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reservelake import schemas
 from reservelake.loading import feeds
 from reservelake.loading.loader import read_records
 from reservelake.plans import sample_data
-from reservelake.queries import REPORT_TIME
+from reservelake.queries.inputs import REPORT_TIME, read_table
 from reservelake.session import work_folder
-from reservelake.sources.datasets import read_table
 from reservelake.sources.stage import Stage
 
 
-def _stage_and_sample(spark: SparkSession, data_dir: str) -> tuple[Stage, sample_data.Sample]:
-    book = read_table(spark, data_dir, "actuarial_results").select("model_point_id").distinct()
-    return Stage(spark, work_folder(spark, "sample")), sample_data.Sample(book.count())
-
-
 def generate_sample_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write result files for three runs, and return their rows."""
-    folder = sample_data.write_results(*_stage_and_sample(spark, data_dir))
-    return sample_data.read_back(spark, folder, schemas.RESULTS)
+    """Write result files for three runs, and return their rows as the loader reads them."""
+    stage, sample = _stage_and_sample(spark, data_dir)
+    sample_data.write_results(stage, sample)
+    return _read_back(stage, feeds.RESULTS)
 
 
 def generate_sample_cashflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 360-month cash flow files for a tenth of the model points, and return their rows."""
-    folder = sample_data.write_cashflows(*_stage_and_sample(spark, data_dir))
-    return sample_data.read_back(spark, folder, schemas.CASHFLOWS)
+    stage, sample = _stage_and_sample(spark, data_dir)
+    sample_data.write_cashflows(stage, sample)
+    return _read_back(stage, feeds.CASHFLOWS)
 
 
 def generate_sample_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the metadata file for the sample runs, and return it as the loader reads it."""
     stage, sample = _stage_and_sample(spark, data_dir)
     sample_data.write_run_metadata(stage, sample, REPORT_TIME)
-    return read_records(stage, feeds.RUN_METADATA).select(*schemas.RUN_METADATA.names)
+    return _read_back(stage, feeds.RUN_METADATA)
 
 
 def write_load_test_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a stage with a whole sample data set, and count its rows and files per run."""
     return sample_data.fill_stage(*_stage_and_sample(spark, data_dir), REPORT_TIME)
+
+
+def _stage_and_sample(spark: SparkSession, data_dir: str) -> tuple[Stage, sample_data.Sample]:
+    book = read_table(spark, data_dir, "actuarial_results").select("model_point_id").distinct()
+    return Stage(spark, work_folder(spark, "sample")), sample_data.Sample(book.count())
+
+
+def _read_back(stage: Stage, feed: feeds.Feed) -> DataFrame:
+    return read_records(stage, feed).select(*feed.schema.names)

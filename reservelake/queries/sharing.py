@@ -2,78 +2,86 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reservelake.operators import publishing
-from reservelake.operators.enrichment import append_new_results, enrich
+from reservelake.operators.enrichment import enrich
+from reservelake.operators.summary import SUMMARY_COLUMNS, summarize_results
 from reservelake.plans.lake import Lake
-from reservelake.queries.refining import enriched_sql, raw_inputs, summary_sql
-from reservelake.sources.datasets import read_table
-
-SHARE_NAME = "ACTUARIAL_RESULTS_SHARE"
-
-
-def _live_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publishing.live_grants(read_table(spark, data_dir, "entitlements"))
-
-
-def _per_consumer_sql(view: str) -> str:
-    return f"""
-        SELECT consumer_id, v.* FROM ({view}) v, LATERAL (
-            SELECT DISTINCT consumer_id FROM entitlements e
-            WHERE consumer_id IS NOT NULL AND NOT revoked
-                AND e.reporting_standard IN ('*', v.reporting_standard)
-                AND e.cohort_id IN ('*', v.cohort_id))
-    """
+from reservelake.publishing.entitlements import entitled_rows, granted_scopes
+from reservelake.publishing.shares import SHARE_NAME, Share
+from reservelake.publishing.views import COMPARISON_VIEW, DETAIL_COLUMNS, publish_view
+from reservelake.queries.analyses import COMPARE_RUNS_SQL
+from reservelake.queries.inputs import read_table, results_and_metadata
+from reservelake.queries.shared_sql import ENRICHED_SQL, SUMMARY_SQL
+from reservelake.reports.movements import COMPARISON_COLUMNS, store_run_comparison
+
+# The rows of the query {view}, once for each consumer who may read them.
+_PER_CONSUMER_SQL = """
+    SELECT consumer_id, v.* FROM ({view}) v, LATERAL (
+        SELECT DISTINCT consumer_id FROM entitlements e
+        WHERE consumer_id IS NOT NULL AND NOT revoked
+            AND e.reporting_standard IN ('*', v.reporting_standard)
+            AND e.cohort_id IN ('*', v.cohort_id))
+"""
 
 
 def publish_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client's view of the stored cohort summary: business columns only."""
     lake = Lake.scratch(spark)
-    lake.summary.merge(enrich(*raw_inputs(spark, data_dir)))
+    lake.summary.merge(summarize_results(*results_and_metadata(spark, data_dir)))
     return lake.publish_summary()
 
 
-PUBLISH_COHORT_SUMMARY_SQL = summary_sql(enriched_sql())
+PUBLISH_COHORT_SUMMARY_SQL = SUMMARY_SQL
 
 
 def publish_results_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client's view of the stored enriched results, without run metadata or audit columns."""
     lake = Lake.scratch(spark)
-    append_new_results(*raw_inputs(spark, data_dir), lake.enriched)
+    lake.enriched.write(enrich(*results_and_metadata(spark, data_dir)))
     return lake.publish_detail()
 
 
 PUBLISH_RESULTS_DETAIL_SQL = f"""
-    SELECT * EXCLUDE (model_version, run_status, run_duration_sec) FROM ({enriched_sql()})
+    SELECT * EXCLUDE (model_version, run_status, run_duration_sec) FROM ({ENRICHED_SQL})
 """
 
 
 def publish_detail_by_entitlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail rows that each consumer's grants cover."""
-    results, metadata = raw_inputs(spark, data_dir)
-    scopes = publishing.granted_scopes(results, _live_grants(spark, data_dir))
-    return publishing.entitled_detail(enrich(results, metadata), scopes)
+    results, metadata = results_and_metadata(spark, data_dir)
+    scopes = granted_scopes(results, read_table(spark, data_dir, "entitlements"))
+    return entitled_rows(enrich(results, metadata).select(*DETAIL_COLUMNS), scopes)
 
 
-PUBLISH_DETAIL_BY_ENTITLEMENT_SQL = _per_consumer_sql(PUBLISH_RESULTS_DETAIL_SQL)
+PUBLISH_DETAIL_BY_ENTITLEMENT_SQL = _PER_CONSUMER_SQL.format(view=PUBLISH_RESULTS_DETAIL_SQL)
 
 
 def publish_summary_by_entitlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rows that each consumer's grants cover."""
     gold = Lake.scratch(spark).summary
-    gold.merge(enrich(*raw_inputs(spark, data_dir)))
-    summary = gold.read()
-    scopes = publishing.granted_scopes(summary, _live_grants(spark, data_dir))
-    return publishing.entitled_summary(summary, scopes)
+    gold.merge(summarize_results(*results_and_metadata(spark, data_dir)))
+    view = gold.read().select(*SUMMARY_COLUMNS)
+    return entitled_rows(view, granted_scopes(view, read_table(spark, data_dir, "entitlements")))
+
+
+PUBLISH_SUMMARY_BY_ENTITLEMENT_SQL = _PER_CONSUMER_SQL.format(view=SUMMARY_SQL)
+
+
+def publish_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the published run comparison that each consumer's grants cover."""
+    path = Lake.scratch(spark).path("curated", "run_comparison")
+    table = store_run_comparison(read_table(spark, data_dir, "actuarial_results"), path)
+    view = publish_view(table, COMPARISON_COLUMNS, COMPARISON_VIEW)
+    return entitled_rows(view, granted_scopes(view, read_table(spark, data_dir, "entitlements")))
 
 
-PUBLISH_SUMMARY_BY_ENTITLEMENT_SQL = _per_consumer_sql(PUBLISH_COHORT_SUMMARY_SQL)
+PUBLISH_RUN_COMPARISON_SQL = _PER_CONSUMER_SQL.format(view=COMPARE_RUNS_SQL)
 
 
 def share_views_with_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver both views to a folder per consumer, and return what each can read."""
-    share = publishing.Share(spark, Lake.scratch(spark).path("analytics", SHARE_NAME), SHARE_NAME)
-    entitlements = read_table(spark, data_dir, "entitlements")
-    manifest = share.deliver(enrich(*raw_inputs(spark, data_dir)), entitlements)
+    share = Share(spark, Lake.scratch(spark).path("analytics", SHARE_NAME))
+    enriched = enrich(*results_and_metadata(spark, data_dir))
+    manifest = share.deliver(enriched, read_table(spark, data_dir, "entitlements"))
     return manifest.drop("share_name", "delivered_at")
 
 

@@ -6,9 +6,8 @@ from reservelake.functions.arithmetic import GB
 from reservelake.loading import feeds, planning
 from reservelake.loading.rejects import QUARANTINE_KEY, Quarantine, faulty_values
 from reservelake.plans.lake import Lake
+from reservelake.queries.inputs import read_table
 from reservelake.reports import capacity, loads, storage
-from reservelake.schemas import CASHFLOW_AMOUNTS, RESULT_AMOUNTS, RESULT_LABELS
-from reservelake.sources.datasets import read_table
 
 _TARGET_CASES_SQL = " ".join(
     f"WHEN regexp_full_match(file_path, '{feed.pattern}') THEN '{feed.table_name}'"
@@ -81,8 +80,8 @@ def pipe_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PIPE_STATUS_SQL = f"""
     FROM (SELECT unnest({list(loads.PIPE_NAMES)}) AS pipe_name) p,
-    LATERAL (SELECT count(*) AS pending_files, coalesce(sum(size_bytes), 0)::BIGINT AS pending_bytes,
-                 min(last_modified) AS oldest_pending
+    LATERAL (SELECT count(*) AS pending_files, min(last_modified) AS oldest_pending,
+                 coalesce(sum(size_bytes), 0)::BIGINT AS pending_bytes
              FROM ({_PENDING_SQL}) WHERE replace(table_name, '_RAW', '_PIPE') = p.pipe_name),
     LATERAL (SELECT count(*) AS failed_loads FROM copy_history h
              WHERE h.pipe_name = p.pipe_name AND status = 'LOAD_FAILED'),
@@ -100,7 +99,8 @@ def estimate_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ESTIMATE_LOAD_PLAN_SQL = """
     WITH volumes(volume_name, bytes) AS (
-        SELECT 'STAGE', coalesce(sum(size_bytes), 0) FROM stage_files WHERE file_path LIKE '%.parquet'
+        SELECT 'STAGE', coalesce(sum(size_bytes), 0)
+        FROM stage_files WHERE file_path LIKE '%.parquet'
         UNION ALL SELECT 'CYCLE', 30 * 2 ** 40)
     SELECT * EXCLUDE (bytes), bytes / 2 ** 30 AS total_gb,
         ceil(bytes / (250 * 2 ** 20))::BIGINT AS estimated_files,
@@ -149,37 +149,23 @@ def quarantine_parquet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(*QUARANTINE_KEY, "error_kind")
 
 
-def _faults_sql(table: str, feed: feeds.Feed, rules: dict[str, str]) -> str:
-    return " UNION ALL ".join(
-        f"""SELECT '{feed.table_name}' AS table_name, file_path, row_no, '{name}' AS column_name,
-                CASE {rule.format(name)} END AS error_kind
-            FROM {table}
-            WHERE regexp_full_match(file_path, '{feed.pattern}') AND error_kind IS NOT NULL"""
-        for name, rule in rules.items()
-    )
-
-
-_REQUIRED = "WHEN {0} IS NULL THEN 'MISSING' "
-_FINITE = "WHEN NOT isfinite({0}) THEN 'NOT_FINITE' "
-_AMOUNT = _FINITE + "WHEN abs({0}) >= 1e16 THEN 'OUT_OF_RANGE'"
-RESULT_FAULTS_SQL = _faults_sql(
-    "staged_results",
-    feeds.RESULTS,
-    dict.fromkeys(RESULT_LABELS, _REQUIRED)
-    | dict.fromkeys(RESULT_AMOUNTS, _AMOUNT)
-    | {
-        "valuation_date": _REQUIRED
-        + "WHEN strftime(TRY_CAST({0} AS DATE), '%Y-%m-%d') IS DISTINCT FROM {0} THEN 'BAD_DATE'"
-    },
-)
-CASHFLOW_FAULTS_SQL = _faults_sql(
-    "staged_cashflows",
-    feeds.CASHFLOWS,
-    dict.fromkeys(("run_id", "model_point_id"), _REQUIRED)
-    | dict.fromkeys(CASHFLOW_AMOUNTS, _AMOUNT)
-    | {
-        "projection_month": _REQUIRED + "WHEN abs({0}) > 999999 THEN 'OUT_OF_RANGE'",
-        "discount_factor": _FINITE + "WHEN abs({0}) >= 9999.999999995 THEN 'OUT_OF_RANGE'",
-    },
-)
+# Every value of the staged table {table} is judged as text, one value a row.
+_FAULTS_SQL = """
+    SELECT '{feed.table_name}' AS table_name, file_path, row_no, column_name,
+        CASE WHEN column_name LIKE '%_id' OR column_name = 'reporting_standard'
+                THEN if(text IS NULL, 'MISSING', NULL)
+            WHEN text IS NULL
+                THEN if(column_name IN ('valuation_date', 'projection_month'), 'MISSING', NULL)
+            WHEN column_name = 'valuation_date'
+                THEN if(strftime(TRY_CAST(text AS DATE), '%Y-%m-%d') = text, NULL, 'BAD_DATE')
+            WHEN NOT isfinite(TRY_CAST(text AS DOUBLE)) THEN 'NOT_FINITE'
+            WHEN abs(TRY_CAST(text AS DOUBLE)) >= CASE column_name WHEN 'projection_month' THEN 1e6
+                WHEN 'discount_factor' THEN 9999.999999995 ELSE 1e16 END THEN 'OUT_OF_RANGE'
+        END AS error_kind
+    FROM (SELECT file_path, row_no, COLUMNS(* EXCLUDE (file_path, row_no))::VARCHAR FROM {table})
+        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (file_path, row_no))))
+    WHERE regexp_full_match(file_path, '{feed.pattern}') AND error_kind IS NOT NULL
+"""
+RESULT_FAULTS_SQL = _FAULTS_SQL.format(table="staged_results", feed=feeds.RESULTS)
+CASHFLOW_FAULTS_SQL = _FAULTS_SQL.format(table="staged_cashflows", feed=feeds.CASHFLOWS)
 QUARANTINE_PARQUET_REJECTS_SQL = f"{RESULT_FAULTS_SQL} UNION ALL {CASHFLOW_FAULTS_SQL}"

@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reservelake.operators.enrichment import ENRICHED_COLUMNS
 from reservelake.operators.summary import SUMMARY_COLUMNS
 from reservelake.plans.lake import Lake
+from reservelake.queries.inputs import dataset
 from reservelake.queries.monitoring import QUOTA_THRESHOLDS_SQL, QUOTA_USAGE_SQL
-from reservelake.queries.refining import enriched_sql, summary_sql
-from reservelake.sources.datasets import Dataset, dataset
+from reservelake.queries.shared_sql import (
+    ENRICHED_SQL,
+    ROUNDED_CSM_RATIO_SQL,
+    ROUNDED_SUMMARY_OF_SQL,
+)
+from reservelake.sources.datasets import Dataset
 from reservelake.streaming.current_runs import CurrentRuns
 from reservelake.streaming.quota import QuotaMonitor
 from reservelake.streaming.tasks import EnrichmentTasks
@@ -24,7 +29,10 @@ def stream_enrich_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.enriched.read().select(*ENRICHED_COLUMNS)
 
 
-STREAM_ENRICH_RESULTS_SQL = enriched_sql(rounded=True, point_in_time=True)
+STREAM_ENRICH_RESULTS_SQL = f"""
+    SELECT * REPLACE ({ROUNDED_CSM_RATIO_SQL} AS csm_ratio)
+    FROM ({ENRICHED_SQL} AND m.loaded_at <= r.loaded_at)
+"""
 
 
 def stream_enrich_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +43,7 @@ def stream_enrich_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.summary.read().select(*SUMMARY_COLUMNS)
 
 
-STREAM_ENRICH_AND_MERGE_SQL = summary_sql(STREAM_ENRICH_RESULTS_SQL, rounded=True)
+STREAM_ENRICH_AND_MERGE_SQL = ROUNDED_SUMMARY_OF_SQL.format(enriched=STREAM_ENRICH_RESULTS_SQL)
 
 
 def upsert_current_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reservelake.functions.arithmetic import GB, TB, ceil_div
 from reservelake.functions.times import month_start
+from reservelake.layout.file_size import RECOMMENDED_SIZE
 from reservelake.loading.planning import loadable_files
 from reservelake.operators.deduplication import keep_greatest
-from reservelake.operators.layout import RECOMMENDED_SIZE
 
-# Planning assumptions. A warehouse loads one file per node at a time, in rounds of equal length.
+# Planning assumptions. A warehouse loads one file per node at a time, each equally fast.
 PARALLEL_LOADS = {"XS": 1, "S": 2, "M": 4, "L": 8, "XL": 16}
 SECONDS_PER_LOAD = 5
 CYCLE_BYTES = 30 * TB
@@ -40,7 +40,7 @@ def load_plan(listing: DataFrame, cycle_bytes: int = CYCLE_BYTES) -> DataFrame:
 
 
 def load_costs(listing: DataFrame) -> DataFrame:
-    """Per month of arrival, the credits for loading file by file and in bulk on the largest size."""
+    """Per month of arrival, the credits for loading file by file and in bulk on size XL."""
     files = F.count("*")
     hours = ceil_div(files, PARALLEL_LOADS["XL"]) * SECONDS_PER_LOAD / 3600
     return (

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial.polynomial import polyval
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reservelake.functions.arithmetic import ceil_div, total
-from reservelake.schemas import PROJECTION_KEY, PROJECTION_MONTHS, TOTAL
+from reservelake.schemas import PROJECTION_KEY, PROJECTION_MONTHS
 
 PRESENT_VALUES = {
     "pv_premium": "premium_inflow",
@@ -62,19 +63,31 @@ def break_even_rates(cashflows: DataFrame) -> DataFrame:
     """Per projection, the flat yearly rate between 0 and 1 at which its net flows are worth 0.
 
     ``bracketed`` tells whether the value changes sign between those rates; if not, there is no
-    rate. Repeated months are added up first, so the solver never gets more than 360 values.
+    rate. Each year's months are added up side by side before the shuffle, so a projection travels
+    and reaches the solver as at most 30 rows, however often its months repeat.
     """
-    monthly = (
-        cashflows.where(_is_in_term() & F.col("net_cashflow").isNotNull())
-        .groupBy(*PROJECTION_KEY, "projection_month")
-        .agg(F.count("*").alias("rows"), F.sum("net_cashflow").alias("net"))
+    month_totals = ", ".join(f"sum(IF(month_no = {month}, cents, 0))" for month in range(12))
+    years = (
+        cashflows.where(_is_in_term() & F.isnotnull("net_cashflow"))
+        .selectExpr(
+            "*",
+            "(projection_month - 1) div 12 AS year_no",
+            "(projection_month - 1) % 12 AS month_no",
+            "rint(double(net_cashflow) * 100) AS cents",
+        )
+        .groupBy(*PROJECTION_KEY, "year_no")
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("net_cashflow").alias("net"),
+            F.expr(f"array({month_totals}) AS months"),
+        )
     )
-    projections = monthly.groupBy(*PROJECTION_KEY).agg(
+    projections = years.groupBy(*PROJECTION_KEY).agg(
         F.sum("rows").alias("rows_used"),
         total("net").alias("undiscounted_net"),
-        F.expr("collect_list(struct(projection_month AS month, double(net) AS net)) AS flows"),
+        F.collect_list(F.struct("year_no", "months")).alias("years"),
     )
-    rate = _solve_rate(F.col("flows"), F.signum("undiscounted_net"))
+    rate = _solve_rate(F.col("years"), F.signum("undiscounted_net"))
     return projections.withColumn("break_even_rate", rate).select(
         *PROJECTION_KEY,
         "rows_used",
@@ -88,22 +101,23 @@ def _is_in_term() -> Column:
     return F.col("projection_month").between(1, PROJECTION_MONTHS)
 
 
-def _solve_rate(flows: Column, sign_at_zero: Column) -> Column:
+def _solve_rate(years: Column, sign_at_zero: Column) -> Column:
     """Bisect all projections of an Arrow batch at once; null where there is no sign change."""
 
     @F.arrow_udf("double")
-    def bisect(flows: pa.Array, sign_at_zero: pa.Array) -> pa.Array:
-        entries = flows.flatten()
-        owner = np.repeat(np.arange(len(flows)), flows.value_lengths().to_numpy())
-        by_month = np.zeros((PROJECTION_MONTHS + 1, len(flows)))
-        by_month[entries.field("month").to_numpy(), owner] = entries.field("net").to_numpy()
-        sign = sign_at_zero.to_numpy()
+    def bisect(years: pa.Array, sign_at_zero: pa.Array) -> pa.Array:
+        count, entries, sign = len(years), years.flatten(), sign_at_zero.to_numpy()
+        owner = np.repeat(np.arange(count), years.value_lengths().to_numpy())
+        months = entries.field("months").flatten().to_numpy().reshape(-1, 12)
+        flows = np.zeros((PROJECTION_MONTHS // 12, 12, count))
+        flows[entries.field("year_no").to_numpy(), :, owner] = months
 
         def has_turned(rate: np.ndarray) -> np.ndarray:
-            monthly_factor = (1 + rate) ** (-1 / 12)
-            return sign * np.polynomial.polynomial.polyval(monthly_factor, by_month, False) < 0
+            # Whole years first: that step is exact at a rate of 1, which decides the bracket.
+            first_year = polyval(1 / (1 + rate), flows, tensor=False)
+            return sign * polyval((1 + rate) ** (-1 / 12), first_year, tensor=False) < 0
 
-        low, high = np.zeros(len(flows)), np.ones(len(flows))
+        low, high = np.zeros(count), np.ones(count)
         bracketed = has_turned(high)
         for _ in range(BISECTION_STEPS):
             middle = (low + high) / 2
@@ -111,4 +125,4 @@ def _solve_rate(flows: Column, sign_at_zero: Column) -> Column:
             low, high = np.where(turned, low, middle), np.where(turned, middle, high)
         return pa.array((low + high) / 2, mask=~bracketed)
 
-    return bisect(flows, sign_at_zero)
+    return bisect(years, sign_at_zero)

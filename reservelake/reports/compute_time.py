@@ -65,7 +65,7 @@ class ComputeTimeModel:
         )
 
     def assess(self, runs: DataFrame) -> DataFrame:
-        """Add to ``measured_runs`` the estimate, the ratio of real to estimated time, and a flag."""
+        """Add to ``measured_runs`` the estimate, real over estimated time, and ``is_slow``."""
         return (
             runs.withColumn("predicted_seconds", self.predicted_seconds())
             .withColumn("slowdown", F.col("total_compute_seconds") / F.col("predicted_seconds"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from reservelake.functions.arithmetic import rounded_quotient
-from reservelake.functions.times import day_of, hour_start, moment, month_start
+from reservelake.functions.times import day_of, hour_start, minute_number, moment, month_start
 from reservelake.operators.ordered import with_running_totals
 from reservelake.schemas import TOTAL
 
@@ -94,7 +94,7 @@ def monthly_estimate(metering: DataFrame, now: datetime, days: int = 7) -> DataF
     )
 
     def mean_times(factor: int, places: int) -> Column:
-        return rounded_quotient(F.sum("credits") * factor, F.nullifzero(F.count("credits")), places)
+        return rounded_quotient(f"sum(credits) * {factor}", "count(credits)", places)
 
     return daily.agg(
         mean_times(1, 4).cast("decimal(38,4)").alias("avg_daily_credits"),
@@ -111,7 +111,11 @@ def quota_crossings(metering: DataFrame, quota: Quota = Quota()) -> DataFrame:
         .agg(F.sum("credits_used").alias("credits"))
     )
     running = with_running_totals(
-        moments, ["month_start"], "start_time", hour_start("start_time"), {"used": F.col("credits")}
+        moments,
+        ["month_start"],
+        "start_time",
+        minute_number("start_time"),
+        {"used": F.col("credits")},
     )
     return (
         running.select("*", F.inline(quota.reached_by(F.col("used"))))

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reservelake.functions.times import day_of, hour_start, moment, second_start, seconds_between
+from reservelake.functions.times import day_of, minute_number, moment, second_start, seconds_between
 from reservelake.operators.ordered import with_previous
 from reservelake.streaming.job_log import (
     AGGREGATE_TASK,
@@ -69,7 +69,7 @@ def refresh_lag(jobs: DataFrame, targets: Mapping[str, int] = TARGET_LAG_SEC) ->
         F.expr("IF(succeeded_at IS NOT NULL AND executions > 1, 0, NULL)"),
     )
     return (
-        with_previous(moments, table, "succeeded_at", hour_start("succeeded_at"))
+        with_previous(moments, table, "succeeded_at", minute_number("succeeded_at"))
         .withColumns({"target_lag_sec": target, "gap": gap})
         .groupBy(*table, "target_lag_sec")
         .agg(

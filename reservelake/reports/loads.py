@@ -1,8 +1,7 @@
-"""The health of bulk loads, pipes and change streams."""
+"""The health of bulk loads and pipes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from reservelake.functions.arithmetic import MB
 from reservelake.functions.times import hour_start, moment, month_start, seconds_between
 from reservelake.loading.feeds import PIPE_FEEDS
+from reservelake.loading.ledger import WAS_LOADED, Status
 from reservelake.loading.planning import pending_files
-from reservelake.loading.raw_table import WAS_LOADED, Status
 from reservelake.operators.ordered import with_running_totals
 from reservelake.reports.credits import CREDITS
 
@@ -54,7 +53,7 @@ def pipe_overview(listing: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("pipe_name")
         .agg(
             F.count_if(F.col("status") == Status.LOAD_FAILED).alias("failed_loads"),
-            F.max(F.when(F.expr(WAS_LOADED), F.struct("last_load_time", "file_path"))).alias("last"),
+            F.expr(f"max(struct(last_load_time, file_path)) FILTER (WHERE {WAS_LOADED}) AS last"),
         )
     )
     return (
@@ -130,20 +129,5 @@ def newest_pipe_usage(metering: DataFrame, count: int = 50) -> DataFrame:
     )
 
 
-def stream_backlog(tables: Mapping[str, DataFrame], consumed_before: datetime) -> DataFrame:
-    """Per named change stream, the rows of its table that were loaded at or after the offset."""
-    backlogs = [
-        rows.where(F.col("loaded_at") >= moment(consumed_before)).select(
-            F.lit(name).alias("stream_name"),
-            (F.count("*") > 0).alias("has_data"),
-            F.count("*").alias("pending_rows"),
-            F.count_distinct("run_id").alias("pending_runs"),
-            F.min("loaded_at").alias("oldest_pending"),
-        )
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, backlogs)
-
-
 def _pipe_usage(metering: DataFrame) -> DataFrame:
     return metering.where("service_type = 'PIPE'").withColumnRenamed("service_name", "pipe_name")

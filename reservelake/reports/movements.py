@@ -10,6 +10,8 @@ from reservelake.schemas import BASE_SCENARIO, COHORT_KEY, IFRS17, TOTAL, USGAAP
 from reservelake.sources.tables import SnapshotTable
 
 BOOK = ("cohort_id", "reporting_standard")
+COMPARED = ("bel", "csm", "net_liability")
+COMPARISON_COLUMNS = ("run_id_a", "run_id_b", *BOOK, *(f"delta_{name}" for name in COMPARED))
 
 
 def run_to_run_changes(results: DataFrame) -> DataFrame:
@@ -24,16 +26,16 @@ def run_to_run_changes(results: DataFrame) -> DataFrame:
         F.col("previous.run_id").alias("run_id_a"),
         F.col("run_id").alias("run_id_b"),
         *BOOK,
-        *(_change(name).alias(f"delta_{name}") for name in ("bel", "csm", "net_liability")),
+        *(_change(name).alias(f"delta_{name}") for name in COMPARED),
     )
 
 
-def store_run_comparison(results: DataFrame, path: str) -> DataFrame:
+def store_run_comparison(results: DataFrame, path: str) -> SnapshotTable:
     """Replace the comparison table at ``path`` with the present ``run_to_run_changes``."""
     changes = run_to_run_changes(results).withColumn("computed_at", moment(utc_now()))
     table = SnapshotTable(results.sparkSession, path, changes.schema)
     table.write(changes)
-    return table.read()
+    return table
 
 
 def largest_model_point_moves(results: DataFrame, count: int = 10) -> DataFrame:
@@ -78,7 +80,7 @@ def movement_by_date(results: DataFrame) -> DataFrame:
 
 
 def stress_impacts(results: DataFrame) -> DataFrame:
-    """Each stress scenario's net liability against the base of the same run, cohort and standard."""
+    """Each stress scenario's net liability against the base of its run, cohort and standard."""
     scope = ("run_id", *BOOK)
     is_base = F.col("scenario_id") == BASE_SCENARIO
     totals = results.groupBy(*scope, "scenario_id").agg(F.sum(net_liability()).alias("net"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reservelake import schemas
 from reservelake.functions.arithmetic import total
 from reservelake.functions.measures import discount_factor, net_liability
+from reservelake.operators.deduplication import latest_results
 from reservelake.operators.enrichment import join_runs
 from reservelake.schemas import COHORT_KEY, PROJECTION_KEY, PROJECTION_MONTHS, TOTAL
 
@@ -176,3 +177,28 @@ def summary_path_differences(results: DataFrame, metadata: DataFrame) -> DataFra
         )
         .withColumn("agrees", F.col("raw_count") == F.col("derived_count"))
     )
+
+
+def reload_overstatement(results: DataFrame) -> DataFrame:
+    """Per cohort key, rows and net liability as loaded and with only each result's last version.
+
+    The published totals count every loaded row, so the difference is what reloads added to them.
+    """
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*COHORT_KEY).agg(
+            F.count("*").alias(f"{name}_count"), total(net_liability()).alias(f"{name}_net")
+        )
+
+    return (
+        totals(results, "raw")
+        .join(totals(latest_results(results), "latest"), list(COHORT_KEY), "left")
+        .selectExpr(
+            *COHORT_KEY,
+            "raw_count",
+            "coalesce(latest_count, 0) AS latest_count",
+            "raw_net",
+            "coalesce(latest_net, 0) AS latest_net",
+            "raw_net - coalesce(latest_net, 0) AS overstatement",
+        )
+    )

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from reservelake.functions.arithmetic import GB, MB, ceil_div
 from reservelake.functions.paths import parent_folder
-from reservelake.operators.layout import RECOMMENDED_SIZE, FileSize
+from reservelake.layout.file_size import RECOMMENDED_SIZE, FileSize
 from reservelake.operators.ordered import range_bucket, with_running_totals
 from reservelake.session import materialize
 
+# Append-only landing layers need no history, and layers that can be recomputed need no recovery.
+LANDING_LAYERS = ("RAW",)
+RECOMPUTABLE_LAYERS = ("SILVER", "CURATED", "ANALYTICS")
+
 
 def table_sizes(metrics: DataFrame, database: str) -> DataFrame:
     """Megabytes per live table of ``database``, largest first."""
@@ -45,6 +49,30 @@ def schema_sizes(metrics: DataFrame, database: str) -> DataFrame:
     )
 
 
+def retention_savings(metrics: DataFrame, database: str) -> DataFrame:
+    """Per schema of ``database``, the gigabytes held now and those that need not be.
+
+    ``history_gb`` is freed by keeping no history of a landing layer, and ``recovery_gb`` by keeping
+    no recovery copy of a recomputable one. ``saved_share`` is their part of what is held.
+    """
+    schema = F.upper("table_schema")
+    active, history, recovery = (
+        F.zeroifnull(F.sum(size)) / GB
+        for size in ("active_bytes", "time_travel_bytes", "failsafe_bytes")
+    )
+    return (
+        _live_tables(metrics, database)
+        .groupBy("table_schema")
+        .agg(
+            F.count("*").alias("table_count"),
+            (active + history + recovery).alias("held_gb"),
+            F.when(schema.isin(*LANDING_LAYERS), history).otherwise(0).alias("history_gb"),
+            F.when(schema.isin(*RECOMPUTABLE_LAYERS), recovery).otherwise(0).alias("recovery_gb"),
+        )
+        .withColumn("saved_share", F.expr("try_divide(history_gb + recovery_gb, held_gb)"))
+    )
+
+
 def file_size_audit(listing: DataFrame, wanted: FileSize = RECOMMENDED_SIZE) -> DataFrame:
     """Per stage folder, the data files of the wrong size and the fewest files that would do."""
     path, size = F.col("file_path"), F.col("size_bytes")

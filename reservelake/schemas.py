@@ -1,4 +1,4 @@
-"""The columns of the raw tables.
+"""The columns of the raw tables and of the operational logs.
 
 A field that is not nullable is required: the loaders reject rows that lack it. ``digits`` in a
 field's metadata is the longest whole number that the column takes.
@@ -6,9 +6,11 @@ field's metadata is the longest whole number that the column takes.
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -19,6 +21,8 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 TIME = TimestampNTZType()
+COUNT = LongType()
+FLAG = BooleanType()
 AMOUNT = DecimalType(18, 2)
 TOTAL = DecimalType(38, 2)
 
@@ -70,6 +74,12 @@ def columns(base: StructType | None = None, /, **types: DataType) -> StructType:
     return StructType([*(base or []), *(StructField(*column) for column in types.items())])
 
 
+def as_delivered(schema: StructType) -> StructType:
+    """``schema`` in the types of the compute farm's Parquet files: doubles, bigints and text."""
+    file_types = {DecimalType: DoubleType(), IntegerType: LongType(), LongType: LongType()}
+    return columns(**{field.name: file_types.get(type(field.dataType), TEXT) for field in schema})
+
+
 RESULTS = StructType(
     [
         _required("run_id"),
@@ -108,3 +118,69 @@ RUN_METADATA = StructType(
 )
 
 RUN_CONFIG = columns(RUN_METADATA, scenarios=ArrayType(TEXT))
+
+# The load ledger: one entry per load and file. Bulk loads have no pipe name.
+LOAD_LEDGER = columns(
+    load_id=LongType(),
+    file_path=TEXT,
+    table_name=TEXT,
+    pipe_name=TEXT,
+    last_load_time=TIME,
+    status=TEXT,
+    file_size=COUNT,
+    checksum=TEXT,
+    row_parsed=COUNT,
+    row_count=COUNT,
+    error_count=COUNT,
+    first_error_message=TEXT,
+    first_error_line=COUNT,
+    first_error_column=TEXT,
+)
+
+# One row per staged file. The checksum changes when the file is replaced.
+STAGE_LISTING = columns(file_path=TEXT, size_bytes=COUNT, checksum=TEXT, last_modified=TIME)
+
+# One row per task execution or table refresh. The parent is the execution that triggered it.
+JOB_HISTORY = columns(
+    job_id=LongType(),
+    parent_job_id=LongType(),
+    job_kind=TEXT,
+    job_name=TEXT,
+    database_name=TEXT,
+    schema_name=TEXT,
+    job_state=TEXT,
+    scheduled_time=TIME,
+    completed_time=TIME,
+    error_code=TEXT,
+    error_message=TEXT,
+)
+
+# Usage records of warehouses (compute) and pipes (continuous loaders).
+METERING = columns(
+    service_type=TEXT,
+    service_name=TEXT,
+    start_time=TIME,
+    end_time=TIME,
+    credits_used=DecimalType(18, 6),
+    credits_used_compute=DecimalType(18, 6),
+    credits_used_cloud_services=DecimalType(18, 6),
+    files_inserted=COUNT,
+    bytes_inserted=COUNT,
+)
+
+# One row per table ever created, with the bytes held for its history and for recovery.
+TABLE_STORAGE = columns(
+    table_id=LongType(),
+    table_catalog=TEXT,
+    table_schema=TEXT,
+    table_name=TEXT,
+    row_count=COUNT,
+    bytes=COUNT,
+    active_bytes=COUNT,
+    time_travel_bytes=COUNT,
+    failsafe_bytes=COUNT,
+    deleted=FLAG,
+)
+
+# Who may read which published rows. A standard or cohort of "*" means any.
+ENTITLEMENTS = columns(consumer_id=TEXT, reporting_standard=TEXT, cohort_id=TEXT, revoked=FLAG)

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -20,8 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A load writes accepted and rejected rows side by side; two open files save it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A load writes accepted and rejected rows side by side; keeping both files open saves a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The streams repeat the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -74,7 +76,7 @@ def size_setting(spark: SparkSession, key: str) -> int:
     text = spark.conf.get(key)
     if text.startswith("-"):
         return -1
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(text)
 
 
 def batch_file_listings(spark: SparkSession) -> None:
@@ -83,8 +85,8 @@ def batch_file_listings(spark: SparkSession) -> None:
         spark.conf.set(LISTING_TASKS, max(8, spark.sparkContext.defaultParallelism))
 
 
-def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
-    """Run ``job`` on each item at the same time, so that independent jobs share the cluster."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, so that they share the cluster; return the results."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in started]

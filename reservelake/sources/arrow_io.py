@@ -31,7 +31,7 @@ def open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
-    """Regroup batches, in which the rows of a ``file_path`` are adjacent, into a stream per file."""
+    """Regroup batches, in which the rows of a ``file_path`` are adjacent, file by file."""
 
     def cut_at_file_ends() -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,7 +1,6 @@
 """Parquet data that other systems write and this library only reads."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +20,13 @@ class AppendOnlySource(Protocol):
         """The rows that are there now."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class Dataset:
     """One Parquet file, or a folder to which Parquet files are added."""
 
     spark: SparkSession
     path: str
-
-    @cached_property
-    def schema(self) -> StructType:
-        """The columns of the files."""
-        return self.read().schema
+    schema: StructType
 
     @property
     def data_glob(self) -> str:
@@ -41,14 +36,4 @@ class Dataset:
 
     def read(self) -> DataFrame:
         """The rows that are there now."""
-        return self.spark.read.parquet(escape_glob(self.path))
-
-
-def dataset(spark: SparkSession, data_dir: str, name: str) -> Dataset:
-    """The table ``name`` of a folder that holds one ``<name>.parquet`` per table."""
-    return Dataset(spark, f"{data_dir}/{name}.parquet")
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of the table ``name`` in ``data_dir``."""
-    return dataset(spark, data_dir, name).read()
+        return self.spark.read.schema(self.schema).parquet(escape_glob(self.path))

@@ -32,19 +32,16 @@ class FileSystem:
         """Create a folder and its parents, unless it is there already."""
         self._hadoop.mkdirs(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names of the files and folders directly in ``folder``."""
-        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
-
-    def matches(self, pattern: str) -> list[str]:
-        """The paths that a glob pattern covers."""
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that a glob pattern covers."""
         found = self._hadoop.globStatus(self._path(pattern)) or []
-        return [entry.getPath().toString() for entry in found]
+        return [entry.getPath().getName() for entry in found]
 
     def rename(self, source: str, target: str) -> None:
         """Move ``source`` to ``target``, which must not exist yet."""
         if self.exists(target):
             raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
@@ -58,12 +55,11 @@ class FileSystem:
 
     @contextmanager
     def scratch_folder(self, parent: str) -> Iterator[str]:
-        """Name a new folder below ``parent`` and clear away what is left of it afterwards.
+        """Name a new hidden folder in ``parent`` and clear away what is left of it afterwards.
 
-        This is the only place where the library deletes data, and only under a name that it has
-        just made up.
+        Only this folder, whose name has just been made up, is ever removed.
         """
-        own_folder = f"{parent}/{uuid.uuid4().hex}"
+        own_folder = f"{parent}/_draft-{uuid.uuid4().hex}"
         try:
             yield own_folder
         finally:

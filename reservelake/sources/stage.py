@@ -1,17 +1,30 @@
 """A stage: the folder tree into which the compute farm drops its files."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from reservelake.session import batch_file_listings
+from reservelake.functions.arithmetic import KB
+from reservelake.functions.paths import is_hidden, path_matches
+from reservelake.schemas import TEXT, columns
+from reservelake.session import batch_file_listings, materialize
 from reservelake.sources.arrow_io import open_folder
 from reservelake.sources.filesystem import FileSystem, escape_glob
 
+FILES_PER_GROUP = 10_000
+# Spark gives a task about 32 files however small they are, and each task writes a file of its own.
+TINY_FILE_BYTES = 512 * KB
+TINY_FILES_PER_TASK = 256
+
 
 class StagedFile(NamedTuple):
     """One entry of a stage listing. ``file_path`` is relative to the stage root."""
@@ -21,14 +34,32 @@ class StagedFile(NamedTuple):
     checksum: str
 
 
+def file_groups(listing: DataFrame, size: int = FILES_PER_GROUP) -> Iterator[list[StagedFile]]:
+    """Page through a listing in path order, since Spark's readers take file names as a list."""
+
+    def first_page(files: DataFrame) -> list[StagedFile]:
+        return [StagedFile(*row) for row in files.orderBy("file_path").take(size)]
+
+    listing = listing.select(*StagedFile._fields)
+    group = first_page(listing)
+    if len(group) == size:
+        # Stored in order, a long listing is worked out once and each page skips what is done.
+        listing = materialize(listing.orderBy("file_path"), "listing")
+    while len(group) == size:
+        yield group
+        group = first_page(listing.where(F.col("file_path") > group[-1].file_path))
+    if group:
+        yield group
+
+
 def files_frame(spark: SparkSession, files: Sequence[StagedFile], **more: Sequence) -> DataFrame:
-    """A bounded list of files as a DataFrame, with the columns ``more`` added."""
+    """One of the ``file_groups`` as a DataFrame, with the columns ``more`` added."""
     listed = {name: [getattr(file, name) for file in files] for name in StagedFile._fields}
     return spark.createDataFrame(pa.table(listed | more))
 
 
 class Stage:
-    """The files below ``root``. The library reads them and never changes or removes them."""
+    """The files below ``root``. Loads only read them, and never change or remove any."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -60,6 +91,10 @@ class Stage:
         schema = "file_path string, size_bytes bigint, modified_ms bigint"
         return _as_listing(folders.mapInArrow(list_folders, schema))
 
+    def matching(self, pattern: str) -> DataFrame:
+        """The finished ``files`` whose whole path matches the regular expression."""
+        return self.files().where(path_matches(pattern) & ~is_hidden())
+
     def describe(self, files: DataFrame) -> DataFrame:
         """Turn rows of Spark's ``binaryFile`` source into the columns of ``files()``."""
         return _as_listing(
@@ -70,15 +105,59 @@ class Stage:
             )
         )
 
-    def locations(self, files: Iterable[StagedFile]) -> list[str]:
-        """The paths to hand to a Spark reader so that it reads exactly ``files``."""
-        return [escape_glob(f"{self.root}/{file.file_path}") for file in files]
+    def read(self, reader: DataFrameReader, files: Sequence[StagedFile], *wanted: str) -> DataFrame:
+        """Read exactly ``files``: each row's ``file_path`` and the SQL expressions ``wanted``."""
+        # Spark reports a row's file as a URL, in which a plus sign stands for itself.
+        url = "_metadata.file_path"
+        path = F.expr(f"IF(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), {url})")
+        selected = [self._below_root(path).alias("file_path"), *map(F.expr, wanted)]
+
+        def scan(group: Sequence[StagedFile]) -> DataFrame:
+            locations = [escape_glob(f"{self.root}/{file.file_path}") for file in group]
+            return reader.load(locations).select(*selected)
+
+        scans = []
+        if sizable := [file for file in files if file.size_bytes > TINY_FILE_BYTES]:
+            scans.append(scan(sizable))
+        if tiny := [file for file in files if file.size_bytes <= TINY_FILE_BYTES]:
+            tasks = math.ceil(len(tiny) / TINY_FILES_PER_TASK)
+            cores = self.spark.sparkContext.defaultParallelism
+            scans.append(scan(tiny).coalesce(max(tasks, cores)))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+    def inspect_footers(
+        self, files: DataFrame, inspect: Callable[[pq.ParquetFile], dict], **findings: DataType
+    ) -> DataFrame:
+        """Add to listed Parquet files the columns ``findings``, as ``inspect`` reads them off.
+
+        A file that is gone or broken, or on which ``inspect`` raises a ``ValueError``, gets a
+        ``problem`` instead. Other failures to open a file fail the task, so that it is retried.
+        """
+        root = self.root
+        schema = columns(files.schema, **findings, problem=TEXT)
+        arrow_schema = to_arrow_schema(schema)
+
+        def inspect_file(file_system: pa.fs.FileSystem, path: str) -> dict:
+            try:
+                source = file_system.open_input_file(path)
+            except FileNotFoundError:
+                return {"problem": "The file is gone"}
+            with source:
+                try:
+                    return inspect(pq.ParquetFile(source, coerce_int96_timestamp_unit="us"))
+                except (OSError, ValueError) as problem:
+                    return {"problem": str(problem)}
+
+        def inspect_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, base = open_folder(root)
+            for batch in batches:
+                found = [
+                    file | inspect_file(file_system, f"{base}/{file['file_path']}")
+                    for file in batch.to_pylist()
+                ]
+                yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    def source_path(self) -> Column:
-        """For rows read from this stage: the relative path of their file."""
-        url = F.col("_metadata.file_path")
-        decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-        return self._below_root(F.when(url.contains("%"), decoded).otherwise(url))
+        return files.mapInArrow(inspect_all, schema)
 
     def _below_root(self, path: Column) -> Column:
         prefix = self.root.partition(":")[2].lstrip("/") + "/"

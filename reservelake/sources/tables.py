@@ -1,16 +1,16 @@
-"""Parquet tables that change in atomic, numbered commits.
+"""Parquet tables that jobs can stop and restart on without losing or doubling rows.
 
-A table is an ordinary partitioned folder, ``<table>/commit_no=<n>/part=<name>/``. A commit is
-written to a hidden draft folder and then renamed into place, so its rows and whatever belongs to
-them, such as rejects and ledger entries, appear together or not at all. That takes a file system
-with atomic folder renames and one writer per table, as streaming checkpoints do.
+A table is an ordinary partitioned folder, ``<table>/commit_no=<n>/part=<name>/``. Spark writes a
+commit to a hidden draft folder, which is then renamed into place, so its rows and whatever belongs
+to them, such as rejects and ledger entries, appear together or not at all. Like streaming
+checkpoints, that takes a file system with atomic renames and one writer per table at a time.
 """
 
 import io
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reservelake.functions.sql_text import identifier, string_literal
+from reservelake.functions.times import utc_now
+from reservelake.operators.joins import join_lookup
 from reservelake.sources.filesystem import FileSystem, escape_glob
 
 ROWS = "rows"
 SUPERSEDED = "superseded"
 # The commit that creates a table. It holds the schemas and no rows.
 CREATION = -1
+_AFTER_CREATION = "[0-9]*"
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,7 @@ class Draft:
 
     def write(self, rows: DataFrame, part: str = ROWS) -> None:
         """Write ``rows`` with the columns and types that the table declares for ``part``."""
-        schema = self.table.parts[part].toNullable()
-        rows.to(schema).write.parquet(self.folder(part))
+        rows.to(self.table.parts[part].toNullable()).write.parquet(self.folder(part))
 
     def read(self, part: str = ROWS) -> DataFrame:
         """Read back what was written; valid until the draft is committed."""
@@ -60,8 +62,10 @@ class Table:
         self.path = self.file_system.qualified(path)
         self.schema = schema
         self.parts = {ROWS: schema, **side_parts}
-        if not self.file_system.exists(f"{self.path}/commit_no={CREATION}"):
-            with self._draft_of(CREATION) as draft:
+        commits = self.file_system.names(f"{escape_glob(self.path)}/commit_no=*")
+        self._known_commit = max((int(name.split("=")[1]) for name in commits), default=CREATION)
+        if not commits:
+            with self._drafting(CREATION, "create") as draft:
                 for part, part_schema in self.parts.items():
                     schema_file = f"{draft.folder(part)}/schema.parquet"
                     self.file_system.write_file(schema_file, _empty_parquet_file(part_schema))
@@ -69,33 +73,41 @@ class Table:
     @property
     def data_glob(self) -> str:
         """A pattern that covers the row files of present and future commits, for streams."""
-        return self._glob(ROWS, "[0-9]*")
+        return self._glob(f"part={ROWS}", _AFTER_CREATION)
 
     def last_commit(self) -> int:
         """The number of the newest commit; ``CREATION`` for a table never written to."""
-        names = self.file_system.names(self.path)
-        return max(int(name.split("=")[1]) for name in names if name.startswith("commit_no="))
+        newest = self._known_commit
+        while self.file_system.exists(f"{self.path}/commit_no={newest + 1}"):
+            newest += 1
+        self._known_commit = newest
+        return newest
+
+    def has_step(self, step: str) -> bool:
+        """Whether ``step`` has been committed, which tells a repeated step that it is done."""
+        return bool(self.file_system.names(self._glob(_marker(step))))
+
+    def position(self, source: str) -> str | None:
+        """How far the table has followed ``source``, by its newest step ``<source>@<position>``."""
+        prefix = _marker(f"{source}@")
+        for commit in range(self.last_commit(), CREATION, -1):
+            for name in self.file_system.names(self._glob(f"{prefix}*", commit)):
+                return unquote(name.removeprefix(prefix))
+        return None
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
         return self.last_commit() == CREATION
 
-    def commit_of(self, step: str) -> int | None:
-        """The commit that ``step`` made, which tells a repeated step that it is done; else None."""
-        markers = self.file_system.matches(f"{escape_glob(self.path)}/commit_no=*/{_marker(step)}")
-        return int(markers[0].split("/")[-2].split("=")[1]) if markers else None
-
     @contextmanager
-    def committing(self, step: str | None = None) -> Iterator[Draft]:
+    def committing(self, step: str = "") -> Iterator[Draft]:
         """Hand out a draft, and commit it in the name of ``step`` if the block succeeds."""
-        with self._draft_of(self.last_commit() + 1) as draft:
+        with self._drafting(self.last_commit() + 1, step) as draft:
             yield draft
-            if step:
-                self.file_system.write_file(f"{draft.path}/{_marker(step)}", b"")
 
-    def write(self, rows: DataFrame, step: str | None = None) -> None:
+    def write(self, rows: DataFrame, step: str = "") -> None:
         """Commit ``rows`` on their own, unless ``step`` is given and has been committed before."""
-        if step is None or self.commit_of(step) is None:
+        if not (step and self.has_step(step)):
             with self.committing(step) as draft:
                 draft.write(rows)
 
@@ -103,84 +115,112 @@ class Table:
         """The table's rows as of now. Later commits don't change the returned DataFrame."""
         return self.read_part(ROWS)
 
-    def read_part(self, part: str, commit: int | str = "*") -> DataFrame:
+    def read_part(self, part: str, commit: int | None = None) -> DataFrame:
         """One part of one commit, or of all commits."""
-        return self._scan(self._glob(part, commit), self.parts[part]).drop("commit_no", "part")
+        rows = self.history(part) if commit is None else self._scan(part, commit)
+        return rows.drop("commit_no")
+
+    def history(self, part: str = ROWS) -> DataFrame:
+        """Everything that was ever written to ``part``, with its ``commit_no``."""
+        # The limit lets the optimizer drop joins and unions with a table that is still empty.
+        return self._scan(part, CREATION).limit(0) if self.is_new() else self._scan(part, "*")
 
     def select_sql(self, columns: Sequence[str]) -> str:
         """A query for a view. Unlike a DataFrame, it looks for new commits each time it is run."""
-        return f"SELECT {_column_list(columns)} FROM {self._relation_sql(ROWS)}"
+        return f"SELECT {_column_list(columns)} FROM {self._files_sql(f'part={ROWS}')}"
 
     @contextmanager
-    def _draft_of(self, number: int) -> Iterator[Draft]:
-        with self.file_system.scratch_folder(f"{self.path}/_drafts") as folder:
+    def _drafting(self, number: int, step: str) -> Iterator[Draft]:
+        with self.file_system.scratch_folder(self.path) as folder:
             yield Draft(self, folder)
+            self.file_system.write_file(f"{folder}/{_marker(step)}", str(utc_now()).encode())
             self.file_system.rename(folder, f"{self.path}/commit_no={number}")
 
-    def _glob(self, part: str, commit: int | str = "*") -> str:
-        return f"{escape_glob(self.path)}/commit_no={commit}/part={part}"
+    def _glob(self, entry: str, commit: int | str = "*") -> str:
+        return f"{escape_glob(self.path)}/commit_no={commit}/{entry}"
 
-    def _scan(self, glob: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(glob)
+    def _scan(self, part: str, commit: int | str) -> DataFrame:
+        reader = self.spark.read.schema(self.parts[part]).option("basePath", self.path)
+        return reader.parquet(self._glob(f"part={part}", commit)).drop("part")
 
-    def _relation_sql(self, part: str, source: str = "parquet") -> str:
+    def _files_sql(self, entry: str, source: str = "parquet") -> str:
         base = string_literal(self.path)
-        return f"{source}.{identifier(self._glob(part))} WITH (basePath = {base})"
+        return f"{source}.{identifier(self._glob(entry))} WITH (basePath = {base})"
+
+    def _with_newest_sql(self) -> str:
+        """Opens a query with ``newest``, which is listed first and so names a complete commit."""
+        markers = self._files_sql(_marker("") + "*", "binaryFile")
+        return f"WITH newest AS (SELECT max(commit_no) FROM {markers})"
 
 
 class SnapshotTable(Table):
     """A table that each commit replaces as a whole. Earlier versions stay readable."""
 
     def read(self) -> DataFrame:
-        return self.read_part(ROWS, self.last_commit())
+        return self.read_part(ROWS, None if self.is_new() else self.last_commit())
 
     def select_sql(self, columns: Sequence[str]) -> str:
-        newest = f"SELECT max(commit_no) FROM {self._relation_sql(ROWS, 'binaryFile')}"
-        return f"{super().select_sql(columns)} WHERE commit_no = ({newest})"
+        versions = super().select_sql(columns)
+        return f"{self._with_newest_sql()} {versions} WHERE commit_no = (SELECT * FROM newest)"
 
 
 class RevisableTable(Table):
-    """An append-only table in which a commit can also supersede all earlier rows of some keys.
+    """An append-only table in which a commit can also supersede the earlier rows of some keys.
 
-    A revision therefore costs as much as the rows it touches, not as much as the table.
+    A revision therefore costs as much as the rows it touches, not as much as the table. Rows that
+    don't meet the SQL condition ``revisable`` are final, and readers pass them through unjoined.
+    Where a key has many rows, the columns ``spread_by`` tell them apart.
     """
 
-    _ROWS_AND_SUPERSEDED = f"{{{ROWS},{SUPERSEDED}}}"
+    revisable = "true"
+    spread_by: Sequence[str] = ()
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: str, **side_parts: StructType
     ):
         self.key = key
-        # Both parts share one schema so that one consistent file listing serves them both.
-        super().__init__(spark, path, schema, **{SUPERSEDED: schema}, **side_parts)
+        side_parts[SUPERSEDED] = StructType([schema[key]])
+        super().__init__(spark, path, schema, **side_parts)
 
     def supersede(self, draft: Draft, keys: DataFrame) -> DataFrame:
-        """Make ``draft`` hide the earlier rows of ``keys``, and return the distinct keys."""
+        """Make ``draft`` hide the earlier revisable rows of ``keys``; return the distinct keys."""
         draft.write(keys.select(self.key).distinct(), SUPERSEDED)
-        return draft.read(SUPERSEDED).select(self.key)
+        return draft.read(SUPERSEDED)
 
     def read(self) -> DataFrame:
-        stored = self._scan(self._glob(self._ROWS_AND_SUPERSEDED), self.schema)
-        revisions = stored.where(F.col("part") == SUPERSEDED).select(
-            F.col(self.key).alias("revised_key"), F.col("commit_no").alias("revised_in")
+        until_now = f"commit_no <= {self.last_commit()}"
+        rows = self.history().where(until_now)
+        if not self.file_system.names(self._glob(f"part={SUPERSEDED}", _AFTER_CREATION)):
+            return rows.drop("commit_no")
+        revisions = self.history(SUPERSEDED).where(until_now).toDF(self.key, "revised_in")
+        current = join_lookup(
+            rows.where(self.revisable),
+            revisions,
+            [self.key],
+            "left_anti",
+            spread_by=self.spread_by,
+            condition=F.expr("commit_no < revised_in"),
         )
-        is_outdated = F.expr(f"{identifier(self.key)} = revised_key AND commit_no < revised_in")
-        rows = stored.where(F.col("part") == ROWS)
-        return rows.join(revisions, is_outdated, "left_anti").drop("commit_no", "part")
+        return rows.where(f"NOT ({self.revisable})").union(current).drop("commit_no")
 
     def select_sql(self, columns: Sequence[str]) -> str:
-        key = identifier(self.key)
+        key, shown = identifier(self.key), _column_list(columns)
+        until_now = "commit_no <= (SELECT * FROM newest)"
         return f"""
-            WITH stored AS (SELECT * FROM {self._relation_sql(self._ROWS_AND_SUPERSEDED)})
-            SELECT {_column_list(columns)}
-            FROM (SELECT * FROM stored WHERE part = '{ROWS}') AS kept
-            ANTI JOIN (SELECT * FROM stored WHERE part = '{SUPERSEDED}') AS revision
-                ON kept.{key} = revision.{key} AND kept.commit_no < revision.commit_no
+            {self._with_newest_sql()},
+            stored AS (SELECT * FROM {self._files_sql(f"part={ROWS}")} WHERE {until_now}),
+            revisions AS (SELECT * FROM {self._files_sql(f"part={SUPERSEDED}")} WHERE {until_now})
+            SELECT {shown} FROM stored WHERE NOT ({self.revisable})
+            UNION ALL
+            SELECT {shown} FROM stored ANTI JOIN revisions
+                ON stored.{key} = revisions.{key} AND stored.commit_no < revisions.commit_no
+            WHERE {self.revisable}
         """
 
 
 def _marker(step: str) -> str:
-    return "_step-" + quote(step, safe="")
+    """The name of the file by which a commit tells the step that made it."""
+    return "step-" + quote(step, safe="")
 
 
 def _column_list(columns: Sequence[str]) -> str:

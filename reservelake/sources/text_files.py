@@ -2,17 +2,23 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from reservelake.functions.arithmetic import MB
 from reservelake.operators.joins import join_lookup
+from reservelake.schemas import COUNT, columns
 from reservelake.session import materialize, size_setting
 from reservelake.sources.arrow_io import by_file, creating, open_folder
-from reservelake.sources.stage import Stage, StagedFile
+from reservelake.sources.stage import TINY_FILE_BYTES, Stage, StagedFile
+
+LARGE_GZIP_BYTES = 250 * MB
+LINE_ROW_GROUP_BYTES = 2 * MB
 
 
 def read_lines(stage: Stage, files: Sequence[StagedFile], with_header: bool = False) -> DataFrame:
@@ -25,11 +31,11 @@ def read_lines(stage: Stage, files: Sequence[StagedFile], with_header: bool = Fa
         size_setting(spark, "spark.sql.files.openCostInBytes"),
         size_setting(spark, "spark.sql.files.maxPartitionBytes"),
     )
-    fair_share = sum(file.size_bytes for file in files) // spark.sparkContext.defaultParallelism
+    quarter = sum(file.size_bytes for file in files) // 4
+    modest_gzip = min(max(quarter, TINY_FILE_BYTES), LARGE_GZIP_BYTES)
 
     def suits_one_task(file: StagedFile) -> bool:
-        is_gzip = file.file_path.endswith(".gz")
-        return file.size_bytes <= never_split or (is_gzip and file.size_bytes <= fair_share)
+        return file.size_bytes <= (modest_gzip if file.file_path.endswith(".gz") else never_split)
 
     groups = {
         _number_while_reading: [file for file in files if suits_one_task(file)],
@@ -39,20 +45,39 @@ def read_lines(stage: Stage, files: Sequence[StagedFile], with_header: bool = Fa
     return reduce(DataFrame.unionByName, frames)
 
 
-def write_text_files(lines: DataFrame, target: Stage) -> int:
-    """Write each ``file_path`` of ``lines`` under exactly that name; return how many there were."""
-    root = target.root
+def write_text_files(lines: DataFrame, target: Stage) -> DataFrame:
+    """Write each ``file_path`` of ``lines`` under exactly that name, which Spark's writer can't.
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    If a file's first line has a ``header``, the file starts with it. Returns one row per file: its
+    first line without the text, and the ``line_count``, ``last_line_no`` and ``text_bytes`` of all.
+    """
+    root = target.root
+    extent = dict.fromkeys(("line_count", "last_line_no", "text_bytes"), COUNT)
+    schema = columns(lines.drop("line_text").schema, **extent)
+    arrow_schema = to_arrow_schema(schema)
+
+    def write_file(stream: pa.NativeFile, pieces: Iterator[pa.RecordBatch]) -> dict:
+        first = next(pieces)
+        written = first.slice(0, 1).to_pylist()[0] | {"line_count": 0, "text_bytes": 0}
+        if written.get("header") is not None:
+            stream.write(f"{written['header']}\n".encode())
+        for piece in chain([first], pieces):
+            text = "\n".join([*piece["line_text"].to_pylist(), ""]).encode()
+            stream.write(text)
+            written["line_count"] += piece.num_rows
+            written["text_bytes"] += len(text) - piece.num_rows
+            written["last_line_no"] = piece["line_no"][-1].as_py()
+        return written
+
+    def write_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_folder(root)
         for path, pieces in by_file(batches):
             with creating(file_system, base, path) as stream:
-                for piece in pieces:
-                    stream.write("\n".join([*piece["line_text"].to_pylist(), ""]).encode())
-            yield pa.record_batch({"file_path": [path]})
+                written = write_file(stream, pieces)
+            yield pa.RecordBatch.from_pylist([written], arrow_schema)
 
     in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    return in_order.select("file_path", "line_text").mapInArrow(write, "file_path string").count()
+    return materialize(in_order.mapInArrow(write_all, schema), "written-files")
 
 
 def _number_while_reading(
@@ -67,15 +92,15 @@ def _number_while_reading(
                 if next_no == 1:
                     header = piece["line_text"][0]
                 size = piece.num_rows
-                piece = piece.append_column("line_no", pa.array(np.arange(size) + next_no))
-                yield piece.append_column("header", pa.repeat(header, size)) if with_header else piece
+                numbered = piece.append_column("line_no", pa.array(np.arange(size) + next_no))
+                if with_header:
+                    numbered = numbered.append_column("header", pa.repeat(header, size))
+                yield numbered
                 next_no += size
 
-    text = stage.spark.read.text(stage.locations(files))
+    text = stage.read(stage.spark.read.format("text"), files, "value AS line_text")
     schema = "file_path string, line_text string, line_no bigint"
-    return text.select(
-        stage.source_path().alias("file_path"), F.col("value").alias("line_text")
-    ).mapInArrow(number, f"{schema}, header string" if with_header else schema)
+    return text.mapInArrow(number, f"{schema}, header string" if with_header else schema)
 
 
 def _number_across_tasks(stage: Stage, files: Sequence[StagedFile], with_header: bool) -> DataFrame:
@@ -84,13 +109,13 @@ def _number_across_tasks(stage: Stage, files: Sequence[StagedFile], with_header:
     The lines are stored in small row groups first. That fixes the numbering for both of its uses
     and lets many tasks parse a huge compressed file that only one could unpack.
     """
-    text = stage.spark.read.text(stage.locations(files)).select(
-        stage.source_path().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    block = "_metadata.file_block_start AS block"
+    text = stage.read(stage.spark.read.format("text"), files, "value AS line_text", block)
+    lines = materialize(
+        text.withColumn("serial", F.monotonically_increasing_id()),
+        "lines",
+        **{"parquet.block.size": LINE_ROW_GROUP_BYTES},
     )
-    lines = materialize(text, "lines", **{"parquet.block.size": 4 * MB})
     so_far = Window.partitionBy("file_path").orderBy("block")
     header = [F.first("first_line").over(so_far).alias("header")] if with_header else []
     blocks = (

@@ -1,10 +1,9 @@
 """One current metadata row per run, kept up to date from the append-only raw table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType
 
 from reservelake.operators.deduplication import latest_run_metadata
-from reservelake.schemas import RUN_METADATA, TIME, columns
+from reservelake.schemas import COUNT, RUN_METADATA, TIME, columns
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.tables import RevisableTable
 from reservelake.streaming.job import StreamJob
@@ -19,7 +18,7 @@ class CurrentRuns(StreamJob):
     output_mode = "update"
 
     def __init__(self, metadata: AppendOnlySource, path: str):
-        schema = columns(RUN_METADATA, loaded_at=TIME, versions=LongType())
+        schema = columns(RUN_METADATA, loaded_at=TIME, versions=COUNT)
         super().__init__("CURRENT_RUNS", RevisableTable(metadata.spark, path, schema, "run_id"))
         self.metadata = metadata
 
@@ -27,7 +26,7 @@ class CurrentRuns(StreamJob):
         return latest_run_metadata(self.new_rows(self.metadata))
 
     def process(self, batch: DataFrame, step: str) -> None:
-        if self.table.commit_of(step) is not None:
+        if self.table.has_step(step):
             # The table has this batch, but the streaming state only advances when it is read.
             batch.write.format("noop").mode("append").save()
             return

@@ -1,15 +1,19 @@
 """The derived path: tables that always equal their definition over all rows that have arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from reservelake.operators.enrichment import EnrichedTable, enrich_with_details, run_details
-from reservelake.operators.summary import SUMMARY_INPUTS, SummaryTable
+from reservelake.operators.enrichment import (
+    IS_ADDITION,
+    EnrichedTable,
+    enrich,
+    pair_with_late,
+    run_details,
+)
+from reservelake.operators.joins import restrict_to
+from reservelake.operators.summary import SUMMARY_INPUTS, SummaryTable, summarize
 from reservelake.schemas import RESULTS, RUN_METADATA, TIME, columns
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.filesystem import escape_glob
-from reservelake.sources.tables import CREATION, ROWS, Draft
 from reservelake.streaming.job import StreamJob
 from reservelake.streaming.job_log import (
     ENRICHED_REFRESH,
@@ -23,24 +27,19 @@ METADATA = "metadata"
 
 
 class DerivedEnrichedTable(EnrichedTable):
-    """Enriched results together with the metadata they reflect.
-
-    ``is_addition`` marks the rows by which a commit made the table longer, as opposed to those that
-    replace an earlier row. No revision changes an amount, so totals only need the additions.
-    """
+    """Enriched results together with the metadata that they reflect."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark,
-            path,
-            rounded=False,
-            extra_columns={"is_addition": BooleanType()},
-            **{METADATA: columns(RUN_METADATA, loaded_at=TIME)},
-        )
+        seen = {METADATA: columns(RUN_METADATA, loaded_at=TIME)}
+        super().__init__(spark, path, rounded=False, **seen)
 
 
 class EnrichedRefresh(StreamJob):
-    """Enriches new results, and derives the stored rows of runs with new metadata afresh."""
+    """Keeps the join current: new results meet all metadata, and stored results the new metadata.
+
+    Metadata can come months after its results. A stream-stream join would have to hold every
+    result in its state for that long, whereas the table has them anyway.
+    """
 
     interval_sec = TARGET_LAG_SEC[ENRICHED_REFRESH]
 
@@ -52,46 +51,35 @@ class EnrichedRefresh(StreamJob):
         table: DerivedEnrichedTable,
     ):
         super().__init__(ENRICHED_REFRESH, table)
-        self.inputs = {"results": results, METADATA: metadata}
+        self.results = results
+        self.metadata = metadata
         self.log = log
 
     def source(self) -> DataFrame:
         # A stream of rows would have to be read twice to tell the two inputs apart; names needn't.
-        results, metadata = (
-            self.new_files(table.spark, table.data_glob).select("path", F.lit(name).alias("input"))
-            for name, table in self.inputs.items()
-        )
-        return results.union(metadata)
+        results = self.new_files(self.results.data_glob).selectExpr("path", "true AS is_result")
+        return results.union(self.new_files(self.metadata.data_glob).selectExpr("path", "false"))
 
     def process(self, batch: DataFrame, step: str) -> None:
-        if self.table.commit_of(step) is not None:
+        table = self.table
+        if table.has_step(step):
             return
+        # At most ``files_per_batch`` names per input.
         files = batch.collect()
-        arrived = {}
-        for name, table in self.inputs.items():
-            if paths := [escape_glob(file.path) for file in files if file.input == name]:
-                arrived[name] = table.spark.read.schema(table.schema).parquet(*paths)
-        with self.log.execution(REFRESH, self.name, "SILVER"), self.table.committing(step) as draft:
-            self._refresh(draft, **arrived)
-
-    def _refresh(
-        self, draft: Draft, results: DataFrame | None = None, metadata: DataFrame | None = None
-    ) -> None:
-        table = self.table
-        if results is None:
-            results = table.read_part(ROWS, CREATION)
-        results = results.select(*RESULTS.names, "loaded_at", F.lit(True).alias("is_new_result"))
-        known = table.read_part(METADATA).withColumn("is_new_metadata", F.lit(False))
-        if metadata is not None:
-            draft.write(metadata, METADATA)
-            known = known.union(draft.read(METADATA).withColumn("is_new_metadata", F.lit(True)))
-            if not table.is_new():
-                revised = table.results_of(table.supersede(draft, metadata))
-                results = results.union(revised.withColumn("is_new_result", F.lit(False)))
-        enriched = enrich_with_details(results, run_details(known, "is_new_metadata"), rounded=False)
-        # A run's first metadata row takes the place of the unmatched row; each further one adds a row.
-        is_addition = F.expr("is_new_result OR (is_new_metadata AND NOT is_primary)")
-        draft.write(enriched.withColumn("is_addition", is_addition))
+        new_results = _read(self.results, [file.path for file in files if file.is_result])
+        metadata_files = [file.path for file in files if not file.is_result]
+        new_metadata = _read(self.metadata, metadata_files).select(*table.parts[METADATA].names)
+
+        with self.log.execution(REFRESH, self.name, "SILVER"), table.committing(step) as draft:
+            all_metadata = table.read_part(METADATA).union(new_metadata)
+            rows = enrich(new_results.select(*RESULTS.names, "loaded_at"), all_metadata)
+            if metadata_files:
+                draft.write(new_metadata, METADATA)
+            if metadata_files and not table.is_new():
+                runs = table.supersede(draft, new_metadata)
+                stored = restrict_to(table.results(), runs, "run_id", spread_by=table.spread_by)
+                rows = rows.unionByName(pair_with_late(stored, run_details(new_metadata)))
+            draft.write(rows)
 
 
 class SummaryRefresh(StreamJob):
@@ -107,8 +95,13 @@ class SummaryRefresh(StreamJob):
         self.log = log
 
     def source(self) -> DataFrame:
-        return self.new_rows(self.enriched).where("is_addition").select(*SUMMARY_INPUTS)
+        return self.new_rows(self.enriched).where(IS_ADDITION).select(*SUMMARY_INPUTS)
 
     def process(self, batch: DataFrame, step: str) -> None:
         with self.log.execution(REFRESH, self.name, "CURATED"):
-            self.table.add_increment(batch, step)
+            self.table.add_increment(summarize(batch), step)
+
+
+def _read(table: AppendOnlySource, paths: list[str]) -> DataFrame:
+    rows = table.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
+    return rows if paths else rows.limit(0)

@@ -2,15 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reservelake.sources.datasets import AppendOnlySource
+from reservelake.sources.stage import FILES_PER_GROUP
 from reservelake.sources.tables import Table
 
-FILES_PER_BATCH = 10_000
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -22,7 +22,7 @@ class StreamJob(ABC):
     """
 
     interval_sec = 60
-    files_per_batch: int | None = FILES_PER_BATCH
+    files_per_batch: int | None = FILES_PER_GROUP
     output_mode = "append"
 
     def __init__(self, name: str, table: Table):
@@ -38,9 +38,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, step: str) -> None:
         """Apply one batch. Without new input there is no batch, and so no work."""
 
-    def resume(self) -> None:
-        """Run in the background, every ``interval_sec`` seconds, from where the job left off."""
-        self._start(processingTime=f"{self.interval_sec} seconds")
+    def resume(self, interval_sec: float | None = None) -> None:
+        """Run in the background from where the job left off, by default at its own interval."""
+        self._start(processingTime=f"{interval_sec or self.interval_sec} seconds")
 
     def suspend(self) -> None:
         """Stop the background query, and raise its error if it had failed."""
@@ -53,18 +53,24 @@ class StreamJob(ABC):
         self._start(availableNow=True)
         self.query.awaitTermination()
 
+    def state(self) -> str:
+        """RUNNING, SUSPENDED or FAILED."""
+        if self.query is not None and self.query.isActive:
+            return "RUNNING"
+        return "FAILED" if self.query is not None and self.query.exception() else "SUSPENDED"
+
     def new_rows(self, table: AppendOnlySource) -> DataFrame:
         """The rows of an append-only table as a stream, from its first row on."""
-        return self._reader(table.spark).schema(table.schema).parquet(table.data_glob)
+        return self._reader().schema(table.schema).parquet(table.data_glob)
 
-    def new_files(self, spark: SparkSession, pattern: str) -> DataFrame:
+    def new_files(self, pattern: str) -> DataFrame:
         """The files below ``pattern`` as a stream of names, sizes and times; none is opened."""
-        files = self._reader(spark).format("binaryFile").option("recursiveFileLookup", True)
+        files = self._reader().format("binaryFile").option("recursiveFileLookup", True)
         return files.schema(BINARY_FILE_SCHEMA).load(pattern).drop("content")
 
-    def _reader(self, spark: SparkSession) -> DataStreamReader:
+    def _reader(self) -> DataStreamReader:
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d")
+        reader = self.table.spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader
@@ -81,7 +87,7 @@ class StreamJob(ABC):
 
 
 class Flow:
-    """Jobs that feed one another, upstream first. As a context manager it runs them for a block."""
+    """Jobs that feed one another, upstream first."""
 
     def __init__(self, *jobs: StreamJob):
         self.jobs = jobs
@@ -89,28 +95,21 @@ class Flow:
     def __iter__(self) -> Iterator[StreamJob]:
         return iter(self.jobs)
 
-    def __enter__(self) -> "Flow":
-        self.resume()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.suspend()
+    def catch_up(self) -> None:
+        """Bring each table up to date, after the tables it depends on, and stop."""
+        for job in self.jobs:
+            job.catch_up()
 
-    def resume(self) -> None:
-        """Start all jobs in the background, or none if one of them can't start."""
+    @contextmanager
+    def running(self, interval_sec: float | None = None) -> Iterator[None]:
+        """Run all jobs in the background for a block, and suspend them all however it ends."""
         with ExitStack() as started:
             for job in self.jobs:
-                job.resume()
+                job.resume(interval_sec)
                 started.callback(job.suspend)
-            started.pop_all()
+            yield
 
-    def suspend(self) -> None:
-        """Stop all jobs, even if one of them turns out to have failed."""
-        with ExitStack() as stopping:
-            for job in reversed(self.jobs):
-                stopping.callback(job.suspend)
-
-    def catch_up(self) -> None:
-        """Bring each table up to date, after the tables it depends on."""
+    def wait_until_current(self) -> None:
+        """While ``running``: block until what has arrived has reached the last table."""
         for job in self.jobs:
-            job.catch_up()
+            job.query.processAllAvailable()

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
 
 from reservelake.functions.times import utc_now
-from reservelake.schemas import TEXT, TIME, columns
+from reservelake.schemas import JOB_HISTORY
 from reservelake.sources.filesystem import FileSystem, escape_glob
 
 DATABASE = "ACTUARIAL_LAB_DB"
@@ -21,20 +20,6 @@ ENRICHED_REFRESH = "RESULTS_ENRICHED_DT"
 SUMMARY_REFRESH = "COHORT_SUMMARY_DT"
 TARGET_LAG_SEC = {ENRICHED_REFRESH: 60, SUMMARY_REFRESH: 300}
 
-SCHEMA = columns(
-    job_id=LongType(),
-    parent_job_id=LongType(),
-    job_kind=TEXT,
-    job_name=TEXT,
-    database_name=TEXT,
-    schema_name=TEXT,
-    job_state=TEXT,
-    scheduled_time=TIME,
-    completed_time=TIME,
-    error_code=TEXT,
-    error_message=TEXT,
-)
-
 
 class JobLog:
     """One small JSON file per execution, so that logging needs no Spark job and no lock."""
@@ -47,7 +32,9 @@ class JobLog:
         self._file_system.make_folder(path)
 
     @contextmanager
-    def execution(self, kind: str, name: str, layer: str, parent: int | None = None) -> Iterator[int]:
+    def execution(
+        self, kind: str, name: str, layer: str, parent: int | None = None
+    ) -> Iterator[int]:
         """Record the block as one execution, however it ends. Yields the execution's id."""
         entry = {
             "job_id": time.time_ns(),
@@ -75,4 +62,4 @@ class JobLog:
 
     def read(self) -> DataFrame:
         """All executions, in the form that ``reports.jobs`` takes."""
-        return self.spark.read.schema(SCHEMA).json(escape_glob(self.path))
+        return self.spark.read.schema(JOB_HISTORY).json(escape_glob(self.path))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reservelake.loading.feeds import Feed
-from reservelake.loading.loader import Loader, LoadResult, OnError
+from reservelake.loading.loader import Loader, OnError
 from reservelake.loading.raw_table import RawTable
 from reservelake.sources.filesystem import escape_glob
 from reservelake.sources.stage import Stage
@@ -27,11 +27,11 @@ class Pipe(StreamJob):
         self.loader = Loader(stage, feed, table, on_error, retry_failed=False, pipe_name=self.name)
 
     def source(self) -> DataFrame:
-        return self.stage.describe(self.new_files(self.stage.spark, escape_glob(self.stage.root)))
+        return self.stage.describe(self.new_files(escape_glob(self.stage.root)))
 
     def process(self, batch: DataFrame, step: str) -> None:
         self.loader.load(batch)
 
-    def refresh(self) -> LoadResult:
+    def refresh(self) -> DataFrame:
         """While suspended: also load files that were replaced under a name seen before."""
         return self.loader.load()

@@ -44,22 +44,12 @@ class ProgressLog(Table):
         new = self.spark.createDataFrame(
             pa.Table.from_pylist(entries, to_arrow_schema(SCHEMA)), SCHEMA
         )
-        if not self.is_new():
-            new = new.join(self.read(), ["stream_name", "batch_id"], "left_anti")
-        self.write(new.coalesce(1))
-
-
-def state_of(job: StreamJob) -> str:
-    """RUNNING, FAILED or SUSPENDED."""
-    if job.query is None:
-        return "SUSPENDED"
-    if job.query.isActive:
-        return "RUNNING"
-    return "SUSPENDED" if job.query.exception() is None else "FAILED"
+        unrecorded = new.join(self.read(), ["stream_name", "batch_id"], "left_anti")
+        self.write(unrecorded.hint("rebalance"))
 
 
 def _batches_of(job: StreamJob) -> list[dict]:
-    entries, previous_start, state = [], None, state_of(job)
+    entries, previous_start, state = [], None, job.state()
     for progress in job.query.recentProgress:
         start = datetime.fromisoformat(progress.timestamp).replace(tzinfo=None)
         duration = timedelta(milliseconds=progress.batchDuration)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType
+from pyspark.sql.types import DateType, IntegerType
 
 from reservelake.functions.times import moment, utc_now
 from reservelake.reports.credits import CREDITS, Quota
-from reservelake.schemas import TEXT, TIME, columns
+from reservelake.schemas import COUNT, TEXT, TIME, columns
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.tables import SnapshotTable
 from reservelake.streaming.job import StreamJob
@@ -14,7 +14,7 @@ from reservelake.streaming.job import StreamJob
 NOTICES = "notices"
 STATE_SCHEMA = columns(
     month_start=DateType(),
-    record_count=LongType(),
+    record_count=COUNT,
     credits_used=CREDITS,
     credits_left=CREDITS,
     threshold_percent=IntegerType(),
@@ -47,7 +47,7 @@ class QuotaMonitor(StreamJob):
         return usage.select("month_start", F.lit(1).alias("record_count"), "credits_used")
 
     def process(self, batch: DataFrame, step: str) -> None:
-        if self.table.commit_of(step) is not None:
+        if self.table.has_step(step):
             return
         reached = self.quota.reached_by(F.col("credits_used"))
         highest = F.array_max(reached)

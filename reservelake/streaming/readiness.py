@@ -2,94 +2,122 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from reservelake.functions.times import hour_start
+from reservelake.functions.times import minute_number
 from reservelake.operators.joins import join_lookup, restrict_to
 from reservelake.operators.ordered import with_running_totals
-from reservelake.schemas import COMPLETED, RESULT_KEY, TEXT, TIME, columns
+from reservelake.schemas import COMPLETED, COUNT, RESULT_KEY, TEXT, TIME, columns
 from reservelake.session import materialize
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.tables import RevisableTable
 from reservelake.streaming.job import StreamJob
 
 ARRIVALS = "arrivals"
-ARRIVALS_SCHEMA = columns(**dict.fromkeys(RESULT_KEY, TEXT), declared=LongType(), loaded_at=TIME)
-READINESS_SCHEMA = columns(
-    run_id=TEXT, rows_received=LongType(), rows_declared=LongType(), ready_at=TIME
-)
-
-
-def arrivals(results: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Results and metadata as one narrow table or stream; only results have a ``scenario_id``."""
-    declared = F.when(F.col("status") == COMPLETED, F.col("model_point_count")).alias("declared")
-    return results.select(*RESULT_KEY, "loaded_at").unionByName(
-        metadata.select("run_id", declared, "loaded_at"), allowMissingColumns=True
-    )
-
-
-def readiness(arrived: DataFrame) -> DataFrame:
-    """Per run of ``arrivals``: distinct results, the first declared count, and when both were in."""
-    timeline = (
-        arrived.groupBy(*RESULT_KEY, "declared")
-        .agg(F.min("loaded_at").alias("loaded_at"))
-        .groupBy("run_id", "loaded_at")
-        .agg(F.count("scenario_id").alias("new_results"), F.min("declared").alias("declared"))
-    )
-    timeline = materialize(timeline, "run-timeline")
-    declarations = (
-        timeline.dropna(subset="declared")
-        .groupBy("run_id")
-        .agg(
-            F.min("loaded_at").alias("declared_at"),
-            F.min_by("declared", "loaded_at").alias("rows_declared"),
-        )
-    )
-    progress = with_running_totals(
-        timeline, ["run_id"], "loaded_at", hour_start("loaded_at"), {"so_far": F.col("new_results")}
-    )
-    is_ready = F.expr("loaded_at >= declared_at AND so_far >= rows_declared")
-    return (
-        join_lookup(progress, declarations, ["run_id"], "left", spread_by=["loaded_at"])
-        .groupBy("run_id")
-        .agg(
-            F.sum("new_results").alias("rows_received"),
-            F.max("rows_declared").alias("rows_declared"),
-            F.min(F.when(is_ready, F.col("loaded_at"))).alias("ready_at"),
-        )
-    )
+TIMELINE = "timeline"
+SIDE_PARTS = {
+    ARRIVALS: columns(**dict.fromkeys(RESULT_KEY, TEXT), declared=COUNT, loaded_at=TIME),
+    TIMELINE: columns(run_id=TEXT, loaded_at=TIME, new_results=COUNT, declared=COUNT),
+}
+SCHEMA = columns(run_id=TEXT, rows_received=COUNT, rows_declared=COUNT, ready_at=TIME)
 
 
 class RunReadiness(StreamJob):
-    """Keeps the ``readiness`` of every run current.
+    """Keeps, per run, its distinct results, its first declared count and when both were in.
 
     To recognize a reload however late it comes, every result key has to be remembered. That is too
-    much for streaming state, so the keys are stored with the table, and a batch reads back only
-    those of the runs it touches.
+    much for streaming state, so the keys are stored with the table. A batch is compared with only
+    those that it could repeat, and what is new goes on a short timeline of its run.
     """
 
     def __init__(self, results: AppendOnlySource, metadata: AppendOnlySource, path: str):
-        table = RevisableTable(
-            results.spark, path, READINESS_SCHEMA, "run_id", **{ARRIVALS: ARRIVALS_SCHEMA}
-        )
+        table = RevisableTable(results.spark, path, SCHEMA, "run_id", **SIDE_PARTS)
         super().__init__("RUN_READINESS", table)
         self.results = results
         self.metadata = metadata
 
     def source(self) -> DataFrame:
-        return arrivals(self.new_rows(self.results), self.new_rows(self.metadata))
+        """Results and metadata as one narrow stream; only results have a ``scenario_id``."""
+        declared = f"IF(status = '{COMPLETED}', model_point_count, NULL) AS declared"
+        results = self.new_rows(self.results).select(*RESULT_KEY, "loaded_at")
+        metadata = self.new_rows(self.metadata).selectExpr("run_id", declared, "loaded_at")
+        return results.unionByName(metadata, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, step: str) -> None:
         table = self.table
-        if table.commit_of(step) is not None:
+        if table.has_step(step):
             return
         with table.committing(step) as draft:
             draft.write(batch, ARRIVALS)
             arrived = draft.read(ARRIVALS)
+            earlier, timeline = table.read_part(ARRIVALS), table.read_part(TIMELINE)
             if not table.is_new():
-                runs = table.supersede(draft, arrived)
-                earlier = restrict_to(
-                    table.read_part(ARRIVALS), runs, "run_id", spread_by=["model_point_id"]
-                )
-                arrived = arrived.union(earlier)
-            draft.write(readiness(arrived))
+                spans = _model_point_spans(arrived)
+                table.supersede(draft, spans)
+                earlier = _within(earlier, spans)
+                timeline = restrict_to(timeline, spans, "run_id", spread_by=["loaded_at"])
+            draft.write(_timeline_changes(arrived, earlier), TIMELINE)
+            draft.write(_readiness(timeline.union(draft.read(TIMELINE))))
+
+
+def _model_point_spans(arrived: DataFrame) -> DataFrame:
+    points = arrived.select("run_id", "model_point_id").distinct()
+    spans = points.groupBy("run_id").agg(
+        F.min("model_point_id").alias("first_point"), F.max("model_point_id").alias("last_point")
+    )
+    return materialize(spans, "model-point-spans")
+
+
+def _within(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
+    is_within = F.expr("model_point_id BETWEEN first_point AND last_point")
+    return join_lookup(
+        arrivals, spans, ["run_id"], "left_semi", spread_by=["model_point_id"], condition=is_within
+    )
+
+
+def _timeline_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per run and load time, how many more results were first loaded then, and any declaration.
+
+    A known result that turns up with an earlier load time moves from its old time to that one.
+    """
+    first_loads = (
+        earlier.withColumn("known_at", F.col("loaded_at"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*RESULT_KEY, "declared")
+        .agg(F.min("loaded_at").alias("first_at"), F.min("known_at").alias("known_at"))
+    )
+    return (
+        first_loads.where("known_at IS NULL OR first_at < known_at")
+        .selectExpr("*", "stack(2, first_at, 1, known_at, -1) AS (loaded_at, change)")
+        .dropna(subset="loaded_at")
+        .groupBy("run_id", "loaded_at")
+        .agg(
+            F.expr("sum(IF(scenario_id IS NULL, 0, change)) AS new_results"),
+            F.min("declared").alias("declared"),
+        )
+    )
+
+
+def _readiness(changes: DataFrame) -> DataFrame:
+    timeline = changes.groupBy("run_id", "loaded_at").agg(F.sum("new_results").alias("new_results"))
+    progress = with_running_totals(
+        timeline,
+        ["run_id"],
+        "loaded_at",
+        minute_number("loaded_at"),
+        {"received": F.col("new_results")},
+    )
+    declarations = (
+        changes.dropna(subset="declared")
+        .groupBy("run_id")
+        .agg(F.min(F.struct("loaded_at", "declared")).alias("declaration"))
+    )
+    is_ready = "loaded_at >= declaration.loaded_at AND received >= declaration.declared"
+    return (
+        join_lookup(progress, declarations, ["run_id"], "left", spread_by=["loaded_at"])
+        .groupBy("run_id")
+        .agg(
+            F.sum("new_results").alias("rows_received"),
+            F.max("declaration.declared").alias("rows_declared"),
+            F.expr(f"min(loaded_at) FILTER (WHERE {is_ready}) AS ready_at"),
+        )
+    )

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from reservelake.operators.enrichment import EnrichedTable, enrich
 from reservelake.operators.summary import SummaryTable
 from reservelake.sources.datasets import AppendOnlySource
-from reservelake.sources.tables import ROWS
 from reservelake.streaming.job import StreamJob
 from reservelake.streaming.job_log import AGGREGATE_TASK, ENRICH_TASK, TASK, JobLog
 
@@ -41,4 +40,4 @@ class EnrichmentTasks(StreamJob):
             silver.write(enrich(batch, metadata, rounded=silver.rounded, point_in_time=True), step)
         if self.gold is not None:
             with self.log.execution(TASK, AGGREGATE_TASK, "CURATED", parent=enrichment):
-                self.gold.add_increment(silver.read_part(ROWS, silver.commit_of(step)), step)
+                self.gold.follow(silver)
