@@ -1,6 +1,6 @@
 """Where the tables of the four layers live."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,10 @@ from reservelake.operators.enrichment import EnrichedTable
 from reservelake.operators.summary import SUMMARY_COLUMNS, SummaryTable
 from reservelake.publishing.views import DETAIL_COLUMNS, DETAIL_VIEW, SUMMARY_VIEW, publish_view
 from reservelake.session import work_folder
+from reservelake.sources.filesystem import FileSystem
 from reservelake.streaming.derived import DerivedEnrichedTable
 from reservelake.streaming.job_log import JobLog
+from reservelake.streaming.progress import ProgressLog
 
 LAYERS = ("raw", "silver", "curated", "analytics")
 
@@ -26,7 +28,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, *, rounded: bool = False):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = FileSystem(spark, root).qualified(root).rstrip("/")
         self.rounded = rounded
 
     @classmethod
@@ -42,6 +44,10 @@ class Lake:
         """The raw table of ``feed``; see ``RawTable`` for taking over ``earlier`` data."""
         return RawTable(self.spark, self.path("raw", feed.table_name), feed.schema, **earlier)
 
+    def ledger(self) -> DataFrame:
+        """The load ledgers of results, cash flows and run metadata together."""
+        return reduce(DataFrame.union, (self.raw(feed).ledger() for feed in BULK_FEEDS))
+
     @cached_property
     def enriched(self) -> EnrichedTable:
         """The silver table that a batch job or the enrichment task appends to."""
@@ -69,6 +75,11 @@ class Lake:
         """The executions of this lake's tasks and refreshes."""
         return JobLog(self.spark, self.path("logs", "job_history"))
 
+    @cached_property
+    def progress_log(self) -> ProgressLog:
+        """The recorded batches of this lake's streams."""
+        return ProgressLog(self.spark, self.path("logs", "stream_progress"))
+
     def publish_summary(self, *, derived: bool = False, database: str | None = None) -> DataFrame:
         """Publish the client's summary view over the plain or the derived summary."""
         table = self.derived_summary if derived else self.summary

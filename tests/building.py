@@ -1,6 +1,9 @@
 """Small made-up rows and files for the tests."""
 
 import gzip
+import io
+import time
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from reservelake import schemas
+from reservelake.sources.datasets import Dataset
 from reservelake.sources.stage import Stage
 
 START = datetime(2026, 1, 1)
@@ -44,7 +48,7 @@ def at(**offset: float) -> datetime:
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
-    """Rows given as dicts or tuples. Missing values are null; decimals may be any number or text."""
+    """Rows given as dicts or tuples. Missing values are null; decimals may be numbers or text."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     decimals = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -113,6 +117,43 @@ class StageFolder(Stage):
         self.put_table(path, pa.Table.from_pylist(full, pa.schema(types)))
         return path
 
+    def contents(self) -> dict[str, bytes]:
+        """Every file by its path."""
+        files = (path for path in self.folder.rglob("*") if path.is_file())
+        return {str(path.relative_to(self.folder)): path.read_bytes() for path in files}
+
+
+class Arriving(Dataset):
+    """A raw table as another system keeps it: a folder to which a test adds Parquet files."""
+
+    def add(self, rows: DataFrame) -> None:
+        """Deliver ``rows`` as one more file."""
+        folder = Path(self.path)
+        pq.write_table(rows.toArrow(), folder / ".unfinished")
+        (folder / ".unfinished").replace(folder / f"{time.time_ns()}.parquet")
+
+
+def arriving(spark: SparkSession, folder: Path, schema: StructType) -> Arriving:
+    """A new, empty table in ``folder``."""
+    folder.mkdir()
+    return Arriving(spark, str(folder), schema.toNullable())
+
+
+class SimulatedStop(Exception):
+    """Raised by a test where a job could be killed."""
+
+
+def stop(*_: object, **__: object) -> None:
+    """Stands in for the call at which a job is killed."""
+    raise SimulatedStop
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
 
 def _spelled_out(row: dict) -> dict:
     return {SHORT_NAMES.get(name, name): value for name, value in row.items()}

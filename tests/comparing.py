@@ -18,12 +18,10 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 
 def assert_same_rows(actual: DataFrame, expected: list[dict] | DataFrame) -> None:
-    """Both sides hold the same rows equally often. Only floating-point values may differ slightly."""
-    if isinstance(expected, DataFrame):
-        expected = [row.asDict() for row in expected.collect()]
+    """In the columns of ``actual``, both hold the same rows. Only doubles may differ slightly."""
     names = actual.columns
-    if expected:
-        assert sorted(names) == sorted(expected[0])
+    if isinstance(expected, DataFrame):
+        expected = [row.asDict() for row in expected.select(*names).collect()]
     found = sorted((tuple(row) for row in actual.collect()), key=_sort_key)
     wanted = sorted((tuple(row[name] for name in names) for row in expected), key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -33,7 +31,9 @@ def assert_same_rows(actual: DataFrame, expected: list[dict] | DataFrame) -> Non
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """``actual`` holds the rows that ``sql`` gives over the tables of ``data_dir``."""
-    assert_same_rows(actual, run_sql(sql, data_dir))
+    expected = run_sql(sql, data_dir)
+    assert not expected or sorted(actual.columns) == sorted(expected[0])
+    assert_same_rows(actual, expected)
 
 
 def _sort_key(row: tuple) -> tuple:

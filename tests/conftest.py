@@ -3,8 +3,12 @@ import os
 import pytest
 
 from reservelake.plans.lake import Lake
+from reservelake.queries.inputs import TABLES
 from reservelake.session import CHECKPOINT_DIR, build_session
-from tests.building import StageFolder
+from tests.building import StageFolder, arriving
+
+# The tests run many short jobs, which the JVM's quick compiler serves best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -33,11 +38,26 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def rounded_lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"), rounded=True)
+
+
 @pytest.fixture
 def stage(spark, tmp_path):
     return StageFolder(spark, tmp_path / "stage")
 
 
+@pytest.fixture
+def raw_results(spark, tmp_path):
+    return arriving(spark, tmp_path / "results", TABLES["actuarial_results"])
+
+
+@pytest.fixture
+def raw_metadata(spark, tmp_path):
+    return arriving(spark, tmp_path / "metadata", TABLES["run_metadata"])
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -50,3 +70,9 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcast(configure):
+    """Plan as if every table were too large to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
