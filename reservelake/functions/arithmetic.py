@@ -32,8 +32,8 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
 def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
     """Divide two exact SQL expressions, rounding half away from zero; null for a divisor of 0.
 
-    Spark's decimal division is slow and already rounds, so rounding its result again can tip a
-    near tie. Doubles settle all clear cases here, and whole-number division settles the rest.
+    Spark's decimal division is slow, and rounding its already rounded result again can tip a near
+    tie. Doubles settle all clear cases here, and whole-number division settles the rest.
     """
     a, b, scale = f"({dividend})", f"({divisor})", 10**places
     estimate = f"double({a}) / double({b}) * {scale}"
@@ -44,7 +44,7 @@ def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
 
 
 def double_to_decimal(number: str, target: DecimalType) -> str:
-    """SQL that rounds the shortest decimal form of a double half away from zero, or gives null.
+    """SQL for a double's shortest decimal form, rounded half away from zero; null if too large.
 
     A cast does that by printing the double. Most values have no surplus digits and are spared it.
     """

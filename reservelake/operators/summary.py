@@ -1,7 +1,9 @@
 """The curated layer: totals per cohort, valuation date and reporting standard.
 
 A summary keeps the sum and the count behind its mean ratio, so two summaries can be added up
-without going back to the rows.
+without going back to the rows. A tiny present value gives a huge ratio, which would drown the
+others in a sum of doubles. So ``ratio_sum`` is exact, and only the fractions of unrounded ratios go
+into the double ``ratio_rest``.
 """
 
 from collections.abc import Sequence
@@ -35,7 +37,7 @@ MEASURES = (
     "total_revenue",
     "total_expense",
 )
-ADDITIVE = ("model_point_count", *SUMMED_AMOUNTS, "ratio_sum", "ratio_count")
+ADDITIVE = ("model_point_count", *SUMMED_AMOUNTS, "ratio_sum", "ratio_rest", "ratio_count")
 SUMMARY_COLUMNS = (*COHORT_KEY, *MEASURES)
 SUMMARY_INPUTS = (*COHORT_KEY, *SUMMED_AMOUNTS.values(), "csm_ratio")
 ROUNDED_RATIO_SUM = DecimalType(26, 4)
@@ -52,7 +54,8 @@ class SummaryTable(SnapshotTable):
             model_point_count=COUNT,
             **dict.fromkeys([*SUMMED_AMOUNTS, "total_net_liability"], TOTAL),
             avg_csm_ratio=ROUNDED_RATIO if rounded else DoubleType(),
-            ratio_sum=ROUNDED_RATIO_SUM if rounded else DoubleType(),
+            ratio_sum=ROUNDED_RATIO_SUM if rounded else DecimalType(38, 0),
+            ratio_rest=DoubleType(),
             ratio_count=COUNT,
             last_action=TEXT,
             updated_at=TIME,
@@ -126,21 +129,25 @@ def combine(summaries: DataFrame, keys: Sequence[str], *also: Column) -> DataFra
 
 
 def _sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    is_rounded = isinstance(rows.schema["csm_ratio"].dataType, DecimalType)
-    ratio = F.col("csm_ratio").cast("decimal(16,4)" if is_rounded else "double")
+    if isinstance(rows.schema["csm_ratio"].dataType, DecimalType):
+        exact, rest = "CAST(csm_ratio AS decimal(16,4))", "0D"
+    else:
+        exact, rest = "CAST(bigint(csm_ratio) AS decimal(20,0))", "csm_ratio - bigint(csm_ratio)"
     return rows.groupBy(*keys).agg(
         F.count("*").alias("model_point_count"),
         *(total(amount).alias(name) for name, amount in SUMMED_AMOUNTS.items()),
-        F.sum(ratio).alias("ratio_sum"),
-        F.count(ratio).alias("ratio_count"),
+        F.expr(f"sum({exact}) AS ratio_sum"),
+        F.expr(f"sum({rest}) AS ratio_rest"),
+        F.count("csm_ratio").alias("ratio_count"),
     )
 
 
 def _with_derived_measures(sums: DataFrame) -> DataFrame:
-    if isinstance(sums.schema["ratio_sum"].dataType, DecimalType):
+    is_rounded = sums.schema["ratio_sum"].dataType.scale > 0
+    if is_rounded:
         exact_sum = f"CAST(ratio_sum AS {ROUNDED_RATIO_SUM.simpleString()})"
         mean = rounded_quotient(exact_sum, "ratio_count", 4).cast(ROUNDED_RATIO)
     else:
-        mean = F.try_divide("ratio_sum", "ratio_count")
+        mean = F.expr("try_divide(ratio_sum + ratio_rest, ratio_count)")
     net = F.expr("coalesce(total_bel, 0) + coalesce(total_ra, 0) + coalesce(total_csm, 0)")
     return sums.withColumns({"total_net_liability": net.cast(TOTAL), "avg_csm_ratio": mean})

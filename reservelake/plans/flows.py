@@ -1,6 +1,6 @@
 """Entry points that take staged files all the way to the published view."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,10 @@ from reservelake.streaming.pipes import Pipe
 
 
 def load_raw_tables(
-    stage: Stage, lake: Lake, earlier_rows: Mapping[str, DataFrame] | None = None
+    stage: Stage,
+    lake: Lake,
+    earlier_rows: Mapping[str, DataFrame] | None = None,
+    raw_feeds: Sequence[feeds.Feed] = feeds.BULK_FEEDS,
 ) -> DataFrame:
     """Load results, cash flows and run metadata side by side, and count the tables afterwards.
 
@@ -38,7 +41,7 @@ def load_raw_tables(
             table.read().select(F.count("*")).scalar().alias("row_count"),
         )
 
-    counts = side_by_side(stage.spark, *(partial(load, feed) for feed in feeds.BULK_FEEDS))
+    counts = side_by_side(stage.spark, *(partial(load, feed) for feed in raw_feeds))
     return reduce(DataFrame.unionByName, counts)
 
 

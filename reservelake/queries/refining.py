@@ -15,6 +15,7 @@ from reservelake.queries.shared_sql import (
     COHORT_TOTALS_SQL,
     CSM_RATIO_SQL,
     ENRICHED_SQL,
+    MEAN_RATIO_SQL,
     NET_LIABILITY_SQL,
     ROUNDED_CSM_RATIO_SQL,
     ROUNDED_SUMMARY_OF_SQL,
@@ -137,7 +138,8 @@ def completed_runs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPLETED_RUNS_SUMMARY_SQL = f"""
     SELECT {COHORT_TOTALS_SQL}, scenario_id, count(DISTINCT run_id) AS run_count,
-        avg({CSM_RATIO_SQL}) AS avg_csm_ratio
-    FROM (SELECT *, {NET_LIABILITY_SQL} AS net_liability FROM actuarial_results)
+        {MEAN_RATIO_SQL} AS avg_csm_ratio
+    FROM (SELECT *, {NET_LIABILITY_SQL} AS net_liability, {CSM_RATIO_SQL} AS csm_ratio
+          FROM actuarial_results)
     WHERE run_id IN (SELECT run_id FROM run_metadata WHERE status = 'COMPLETED') GROUP BY ALL
 """

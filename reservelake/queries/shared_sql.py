@@ -34,9 +34,13 @@ COHORT_TOTALS_SQL = """
     sum(insurance_revenue) AS total_revenue, sum(insurance_service_expense) AS total_expense
 """
 
+# Whole parts are summed exactly, since ``avg`` loses digits when huge ratios cancel each other.
+MEAN_RATIO_SQL = """(sum(trunc(csm_ratio)::HUGEINT) + sum(csm_ratio - trunc(csm_ratio)))
+    / count(csm_ratio)"""
+
 # The cohort summary of the query {enriched}, with an unrounded and with a rounded mean ratio.
 SUMMARY_OF_SQL = f"""
-    SELECT {COHORT_TOTALS_SQL}, avg(csm_ratio) AS avg_csm_ratio FROM ({{enriched}}) GROUP BY ALL
+    SELECT {COHORT_TOTALS_SQL}, {MEAN_RATIO_SQL} AS avg_csm_ratio FROM ({{enriched}}) GROUP BY ALL
 """
 _MEAN_UNITS_SQL = ROUNDED_QUOTIENT_SQL.format(a="sum(csm_ratio) * 10000", b="count(csm_ratio)")
 ROUNDED_SUMMARY_OF_SQL = f"""

@@ -38,11 +38,6 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture
-def rounded_lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"), rounded=True)
-
-
 @pytest.fixture
 def stage(spark, tmp_path):
     return StageFolder(spark, tmp_path / "stage")
