@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +71,13 @@ def compact(
 def _measure(stage: Stage, pattern: str) -> DataFrame:
     """The matching files that have rows, with their number and the bytes that hold them."""
 
-    def read_off(footer: pq.ParquetFile) -> dict[str, int]:
-        metadata = footer.metadata
+    def read_footer(_: str, content: pa.NativeFile) -> dict[str, int]:
+        metadata = pq.read_metadata(content)
         return {"source_rows": metadata.num_rows, "footer_bytes": metadata.serialized_size}
 
     files = stage.matching(pattern).drop("last_modified")
     return (
-        stage.inspect_footers(files, read_off, source_rows=COUNT, footer_bytes=COUNT)
+        stage.inspect_files(files, read_footer, source_rows=COUNT, footer_bytes=COUNT)
         .where("IF(problem IS NULL, source_rows > 0, raise_error(file_path || ': ' || problem))")
         .withColumn("data_bytes", F.expr("size_bytes - footer_bytes"))
     )

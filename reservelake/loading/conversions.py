@@ -5,9 +5,9 @@ right shape first. The rules are SQL text: a table has a dozen columns with seve
 each, and assembling those call by call takes longer than loading a small delivery.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from enum import StrEnum
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from reservelake.functions.arithmetic import double_to_decimal
 from reservelake.functions.sql_text import string_literal
+from reservelake.sources.stage import Stage, StagedFile
 
 DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_SHAPE = DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
@@ -45,6 +46,13 @@ class Fault(StrEnum):
     UNREADABLE_FILE = "UNREADABLE_FILE"
 
 
+class FileFormat(Protocol):
+    """A way to read files as records of a table."""
+
+    def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
+        """Every record of ``files``, good or bad, as ``convert_records`` returns them."""
+
+
 class Conversion(NamedTuple):
     """SQL for a converted value, null where there is none, and for the fault to report then."""
 

@@ -1,24 +1,14 @@
 """The kinds of files that the compute farm delivers, and the table each belongs in."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reservelake import schemas
+from reservelake.loading.conversions import FileFormat
 from reservelake.loading.csv_format import TOLERANT_CSV, CsvFormat
 from reservelake.loading.json_format import JsonFormat
 from reservelake.loading.parquet_format import ParquetFormat
-from reservelake.sources.stage import Stage, StagedFile
-
-
-class FileFormat(Protocol):
-    """A way to read files as records of a table."""
-
-    def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
-        """Every record of ``files``, good or bad, as ``convert_records`` returns them."""
 
 
 @dataclass(frozen=True)

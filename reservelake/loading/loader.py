@@ -1,17 +1,22 @@
 """The bulk loader: pick the pending files, convert them, and commit rows, rejects and ledger."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reservelake.functions.paths import parent_folder
 from reservelake.functions.times import moment, utc_now
+from reservelake.loading.conversions import FileFormat
+from reservelake.loading.damaged_files import READ_FAILURE, Screened
 from reservelake.loading.feeds import Feed
 from reservelake.loading.ledger import WAS_LOADED, entries_of, tally
 from reservelake.loading.planning import feed_files, select_within_limit, without_entry
@@ -31,6 +36,13 @@ class OnError(StrEnum):
     ABORT = "abort"
 
 
+class Delivery(NamedTuple):
+    """The files of one commit: their listing, and a way to page through it from the start."""
+
+    files: DataFrame
+    groups: Callable[[], Iterator[list[StagedFile]]]
+
+
 def read_records(stage: Stage, feed: Feed) -> DataFrame:
     """All records of a feed's files, good and bad, converted exactly as a load would."""
     groups = file_groups(stage.matching(feed.pattern))
@@ -78,30 +90,39 @@ class Loader:
             files = select_within_limit(files, size_limit).where("selected")
 
         earlier_commit, load_id = self.table.last_commit(), self._new_load_id()
-        if self.on_error is OnError.ABORT:
-            files = materialize(files.select(*StagedFile._fields), "pending-files")
-            self._commit(files, file_groups(files, self.files_per_group), load_id)
-        else:
-            for group in file_groups(files, self.files_per_group):
-                self._commit(files_frame(self.stage.spark, group), [group], load_id)
-        return self.table.history(LEDGER).where(f"commit_no > {earlier_commit}").drop("commit_no")
+        for delivery in self._deliveries(files):
+            try:
+                self._commit(delivery, self.feed.file_format, load_id)
+            except (Py4JJavaError, PySparkException) as error:
+                if READ_FAILURE not in str(error):
+                    raise
+                self._commit(delivery, Screened(self.feed.file_format), load_id)
+        return self.table.committed_after(earlier_commit, LEDGER)
 
     def _new_load_id(self) -> Column:
         """The id of a file's load, from its ``file_path``."""
         scope = parent_folder() if self.load_per_folder else F.lit("")
         return F.shiftrightunsigned(F.xxhash64(moment(utc_now()), scope), 1)
 
-    def _commit(
-        self, files: DataFrame, groups: Iterable[Sequence[StagedFile]], load_id: Column
-    ) -> None:
+    def _deliveries(self, files: DataFrame) -> Iterator[Delivery]:
+        if self.on_error is OnError.ABORT:
+            files = materialize(files.select(*StagedFile._fields), "pending-files")
+            if not files.isEmpty():
+                yield Delivery(files, partial(file_groups, files, self.files_per_group))
+        else:
+            for group in file_groups(files, self.files_per_group):
+                yield Delivery(files_frame(self.stage.spark, group), partial(iter, [group]))
+
+    def _commit(self, delivery: Delivery, file_format: FileFormat, load_id: Column) -> None:
         file_system, loaded_at = self.table.file_system, utc_now()
         with self.table.committing() as draft, file_system.scratch_folder(draft.path) as folder:
             parsed = Draft(self.table, folder)
-            self._parse(groups, parsed, loaded_at)
+            for files in delivery.groups():
+                _sort_into(parsed, file_format.read(self.stage, files, self.feed.schema), loaded_at)
             has_rejects = file_system.exists(parsed.folder(REJECTS))
             for part in (ROWS, REJECTS):
                 file_system.make_folder(parsed.folder(part))
-            draft.write(self._ledger_entries(files, parsed, load_id, loaded_at), LEDGER)
+            draft.write(self._ledger_entries(delivery.files, parsed, load_id, loaded_at), LEDGER)
 
             file_system.rename(parsed.folder(REJECTS), draft.folder(REJECTS))
             if has_rejects and self.on_error is not OnError.CONTINUE:
@@ -109,20 +130,6 @@ class Loader:
             else:
                 file_system.rename(parsed.folder(), draft.folder())
 
-    def _parse(
-        self, groups: Iterable[Sequence[StagedFile]], target: Draft, loaded_at: datetime
-    ) -> None:
-        """Sort the records into the rows and the rejects of ``target``, in one pass."""
-        for files in groups:
-            records = self.feed.file_format.read(self.stage, files, self.feed.schema).withColumns(
-                {
-                    "row_no": F.expr("IF(is_rejected, row_no, NULL)"),
-                    "loaded_at": moment(loaded_at),
-                    "part": F.expr(f"IF(is_rejected, '{REJECTS}', '{ROWS}')"),
-                }
-            )
-            records.drop("is_rejected").write.parquet(target.path, "append", partitionBy="part")
-
     def _ledger_entries(
         self, files: DataFrame, parsed: Draft, load_id: Column, loaded_at: datetime
     ) -> DataFrame:
@@ -147,6 +154,18 @@ class Loader:
         return entries_of(tallies.withColumn("is_withheld", is_withheld))
 
 
+def _sort_into(target: Draft, records: DataFrame, loaded_at: datetime) -> None:
+    """Append good records to the rows of ``target`` and bad ones to its rejects, in one pass."""
+    labelled = records.withColumns(
+        {
+            "row_no": F.expr("IF(is_rejected, row_no, NULL)"),
+            "loaded_at": moment(loaded_at),
+            "part": F.expr(f"IF(is_rejected, '{REJECTS}', '{ROWS}')"),
+        }
+    )
+    labelled.drop("is_rejected").write.mode("append").partitionBy("part").parquet(target.path)
+
+
 def _rows_of_loaded_files(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Leave out what the error policy holds back. A clean delivery never pays for this pass."""
     withheld = entries.where(f"NOT {WAS_LOADED}").select("file_path")

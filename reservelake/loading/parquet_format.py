@@ -19,6 +19,7 @@ from reservelake.loading.conversions import (
     from_text,
     raw_name,
 )
+from reservelake.loading.damaged_files import reject_files
 from reservelake.schemas import TEXT, as_delivered
 from reservelake.sources.arrow_io import spark_type
 from reservelake.sources.stage import Stage, StagedFile, files_frame
@@ -41,7 +42,7 @@ class ParquetFormat:
             for layout, group in layouts.items()
         ]
         if unreadable:
-            frames.append(_reject_files(stage, unreadable, schema))
+            frames.append(reject_files(stage.spark, unreadable, schema))
         return reduce(DataFrame.unionByName, frames)
 
 
@@ -76,22 +77,6 @@ def _scan(stage: Stage, files: Sequence[StagedFile], layout: str) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def _reject_files(stage: Stage, files: Sequence[Row], schema: StructType) -> DataFrame:
-    records = files_frame(stage.spark, files, problem=[file.problem for file in files]).selectExpr(
-        "file_path",
-        "CAST(NULL AS bigint) AS row_no",
-        "problem",
-        *(f"CAST(NULL AS {f.dataType.simpleString()}) AS {raw_name(f)}" for f in schema),
-    )
-    return convert_records(
-        records,
-        schema,
-        lambda field: Conversion(raw_name(field)),
-        original="problem",
-        record_fault=f"'{Fault.UNREADABLE_FILE}'",
-    )
-
-
 def _find_layouts(stage: Stage, files: Sequence[StagedFile], schema: StructType) -> list[Row]:
     """Each of ``files`` with the ``layout`` (a read schema) that fits it, or with its ``problem``.
 
@@ -101,9 +86,9 @@ def _find_layouts(stage: Stage, files: Sequence[StagedFile], schema: StructType)
     usual_types = {field.name: field.dataType.simpleString() for field in as_delivered(schema)}
     keeps_spelling = stage.spark.conf.get("spark.sql.caseSensitive").lower() == "true"
 
-    def layout_of(footer: pq.ParquetFile) -> dict[str, str]:
+    def layout_of(_: str, content: pa.NativeFile) -> dict[str, str]:
         stored = defaultdict(list)
-        for field in footer.schema_arrow:
+        for field in pq.ParquetFile(content, coerce_int96_timestamp_unit="us").schema_arrow:
             stored[field.name.lower()].append(field)
         layout = []
         for name, usual_type in usual_types.items():
@@ -117,4 +102,4 @@ def _find_layouts(stage: Stage, files: Sequence[StagedFile], schema: StructType)
                     raise ValueError(f"Several columns are called {name}")
         return {"layout": ", ".join(layout)}
 
-    return stage.inspect_footers(files_frame(stage.spark, files), layout_of, layout=TEXT).collect()
+    return stage.inspect_files(files_frame(stage.spark, files), layout_of, layout=TEXT).collect()

@@ -149,7 +149,7 @@ def heal(silver: EnrichedTable, metadata: DataFrame) -> DataFrame:
         with silver.committing() as draft:
             draft.write(pair_with_late(silver.results(), missed, lot))
             silver.supersede(draft, missed.where("seen_until IS NULL"))
-    return silver.history().where(f"commit_no > {earlier_commit}").drop("commit_no")
+    return silver.committed_after(earlier_commit)
 
 
 def latest_rows(results: DataFrame, metadata: DataFrame, count: int = 10) -> DataFrame:

@@ -51,6 +51,7 @@ def load_and_publish(stage: Stage, lake: Lake, metadata: DataFrame | None = None
     With ``metadata`` only results are loaded; otherwise all three kinds of files are. Each layer
     knows how far it has followed the one before, so the cure for a stop anywhere is another call.
     """
+    lake.create_layers()
     results = lake.raw(feeds.RESULTS)
     if metadata is None:
         load_raw_tables(stage, lake)
@@ -75,6 +76,7 @@ def continuous_flow(stage: Stage, lake: Lake, metadata: AppendOnlySource | None
 
     With a ``metadata`` table only results are piped in; otherwise all three kinds of files are.
     """
+    lake.create_layers()
     piped = feeds.PIPE_FEEDS if metadata is None else [feeds.RESULTS]
     refreshes = derived_tables(
         lake.raw(feeds.RESULTS), metadata or lake.raw(feeds.RUN_METADATA), lake

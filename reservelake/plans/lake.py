@@ -36,6 +36,12 @@ class Lake:
         """An empty lake in the session's work area."""
         return cls(spark, work_folder(spark, "lake"), rounded=rounded)
 
+    def create_layers(self) -> None:
+        """Make the folders of all four layers, unless they are there."""
+        file_system = FileSystem(self.spark, self.root)
+        for layer in LAYERS:
+            file_system.make_folder(f"{self.root}/{layer}")
+
     def path(self, layer: str, name: str) -> str:
         """The folder of the table ``name``."""
         return f"{self.root}/{layer}/{name.lower()}"

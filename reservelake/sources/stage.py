@@ -6,7 +6,6 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -125,12 +124,12 @@ class Stage:
             scans.append(scan(tiny).coalesce(max(tasks, cores)))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
-    def inspect_footers(
-        self, files: DataFrame, inspect: Callable[[pq.ParquetFile], dict], **findings: DataType
+    def inspect_files(
+        self, files: DataFrame, inspect: Callable[[str, pa.NativeFile], dict], **findings: DataType
     ) -> DataFrame:
-        """Add to listed Parquet files the columns ``findings``, as ``inspect`` reads them off.
+        """Add the columns ``findings``, which ``inspect`` makes of each file's path and content.
 
-        A file that is gone or broken, or on which ``inspect`` raises a ``ValueError``, gets a
+        A file that is gone, or whose inspection raises an ``OSError`` or a ``ValueError``, gets a
         ``problem`` instead. Other failures to open a file fail the task, so that it is retried.
         """
         root = self.root
@@ -139,12 +138,12 @@ class Stage:
 
         def inspect_file(file_system: pa.fs.FileSystem, path: str) -> dict:
             try:
-                source = file_system.open_input_file(path)
+                content = file_system.open_input_file(path)
             except FileNotFoundError:
                 return {"problem": "The file is gone"}
-            with source:
+            with content:
                 try:
-                    return inspect(pq.ParquetFile(source, coerce_int96_timestamp_unit="us"))
+                    return inspect(path, content)
                 except (OSError, ValueError) as problem:
                     return {"problem": str(problem)}
 

@@ -125,6 +125,10 @@ class Table:
         # The limit lets the optimizer drop joins and unions with a table that is still empty.
         return self._scan(part, CREATION).limit(0) if self.is_new() else self._scan(part, "*")
 
+    def committed_after(self, commit: int, part: str = ROWS) -> DataFrame:
+        """What the commits after number ``commit`` wrote to ``part``."""
+        return self.history(part).where(f"commit_no > {commit}").drop("commit_no")
+
     def select_sql(self, columns: Sequence[str]) -> str:
         """A query for a view. Unlike a DataFrame, it looks for new commits each time it is run."""
         return f"SELECT {_column_list(columns)} FROM {self._files_sql(f'part={ROWS}')}"

@@ -3,8 +3,6 @@
 All file contents, the deliberately bad ones included, are made up for these tests.
 """
 
-from pathlib import Path
-
 import pytest
 
 from reservelake.loading import feeds, ledger, planning, rejects
@@ -72,6 +70,23 @@ def test_a_load_keeps_good_rows_rejects_and_a_ledger_and_leaves_the_stage(stage,
     assert stage.contents() == staged
 
 
+def test_files_that_break_in_mid_read_are_rejected_and_the_others_load(stage, table):
+    line = "R1,BASE,P1,C1,2025-12-31,IFRS17"
+    stage.put_lines("good_results.csv.gz", "header", *[line] * 50)
+    stage.put("cut_results.csv.gz", stage.contents()["good_results.csv.gz"][:-20])
+    parquet = stage.folder.joinpath(stage.put_results("good", {})).read_bytes()
+    stage.put("scrambled_actuarial_results.parquet", parquet[:4] + b"\xff" * 40 + parquet[44:])
+
+    for feed in (feeds.LEGACY_RESULTS, feeds.RESULTS):
+        Loader(stage, feed, table).load()
+
+    assert table.read().count() == 51
+    assert values(table.ledger().where("row_count = 0"), "file_path", "first_error_message") == [
+        ("cut_results.csv.gz", "UNREADABLE_FILE"),
+        ("scrambled_actuarial_results.parquet", "UNREADABLE_FILE"),
+    ]
+
+
 def test_odd_file_and_folder_names_load(spark, tmp_path, table):
     stage = StageFolder(spark, tmp_path / "stage 100% [a]")
     paths = sorted(stage.put_results(name, {}) for name in ("k=v/é+ü", "{a,b}/*", "a b/50%20#?"))
@@ -161,7 +176,7 @@ def test_a_dry_run_foresees_the_rejects_and_writes_nothing(stage, lake):
         (4, "BAD_VALUE", "valuation_date"),
         (5, "BAD_QUOTING", None),
     ]
-    assert not Path(stage.folder.parent, "lake").exists()
+    assert list(stage.folder.parent.iterdir()) == [stage.folder]
     Loader(stage, feed, lake.raw(feed)).load()
     assert values(lake.raw(feed).rejects(), "row_no") == [3, 4, 5]
 
