@@ -101,8 +101,7 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def share(spark: SparkSession, args: Namespace) -> DataFrame:
     """Deliver the summary and detail views to one folder per consumer."""
-    lake = Lake(spark, args.lake)
-    enriched = lake.derived_enriched if args.derived else lake.enriched
+    enriched, _ = Lake(spark, args.lake).refined(args.derived)
     entitlements = Dataset(spark, args.entitlements, schemas.ENTITLEMENTS).read()
     return Share(spark, args.target).deliver(enriched.read(), entitlements)
 
@@ -117,7 +116,7 @@ def cluster(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge small staged Parquet files into files of 100 to 250 MB."""
-    return compaction.compact(Stage(spark, args.stage), FEEDS[args.feed].pattern, args.target)
+    return compaction.compact(Stage(spark, args.stage), FEEDS[args.feed], args.target)
 
 
 def rechunk(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.layout.file_size import RECOMMENDED_SIZE, FileSize
+from reservelake.loading.feeds import Feed
 from reservelake.operators.joins import join_lookup
-from reservelake.schemas import COUNT
+from reservelake.schemas import COUNT, TEXT, as_delivered, columns
 from reservelake.session import materialize
 from reservelake.sources.filesystem import FileSystem, escape_glob
 from reservelake.sources.stage import Stage, file_groups
@@ -22,12 +23,12 @@ ROWS_PER_CHUNK = 128
 
 def compact(
     stage: Stage,
-    pattern: str,
+    feed: Feed,
     target: str,
     control_totals: Sequence[Column] = (),
     size: FileSize = RECOMMENDED_SIZE,
 ) -> DataFrame:
-    """Merge the staged Parquet files that match ``pattern`` into well-sized files at ``target``.
+    """Merge the staged Parquet files of ``feed`` into well-sized files at ``target``.
 
     Files are merged within their second-level folder, such as ``cashflows/2026-01-31``, and their
     values are not touched. ``target`` must be new, and appears only once the row counts agree.
@@ -37,13 +38,13 @@ def compact(
     target = file_system.qualified(target)
     if file_system.exists(target):
         raise FileExistsError(target)
-    files = materialize(_measure(stage, pattern), "small-files")
+    files = materialize(_measure(stage, feed.pattern), "small-files")
     sources = files.groupBy(F.expr(SOURCE_FOLDER)).agg(
         F.count("*").alias("files_before"),
         F.sum("source_rows").alias("source_rows"),
         F.sum("data_bytes").alias("data_bytes"),
     )
-    rows = _read_in_chunks(stage, files)
+    rows = _read_in_chunks(stage, feed, files)
 
     def rewrite(plan: DataFrame, folder: str) -> DataFrame:
         written = _write_pieces(rows, plan, folder, size)
@@ -53,13 +54,12 @@ def compact(
         return materialize(report, "compaction-report")
 
     # Small files overstate their content, so a first result can show that fewer files will do.
-    misses_band = (size.files_for(F.col("data_bytes")) != F.col("files_after")) & ~F.expr(
-        "data_bytes / files_after"
-    ).between(size.least, size.most)
+    is_in_band = F.expr("data_bytes / files_after").between(size.least, size.most)
+    can_improve = ~is_in_band & (size.files_for(F.col("data_bytes")) != F.col("files_after"))
     with file_system.scratch_folder(target.rpartition("/")[0]) as scratch:
         draft = f"{scratch}/estimated"
         report = rewrite(sources, draft)
-        if not report.where(misses_band).isEmpty():
+        if not report.where(can_improve).isEmpty():
             draft = f"{scratch}/measured"
             report = rewrite(report, draft)
         if mismatch := report.where("NOT row_count <=> source_rows").first():
@@ -83,12 +83,13 @@ def _measure(stage: Stage, pattern: str) -> DataFrame:
     )
 
 
-def _read_in_chunks(stage: Stage, files: DataFrame) -> DataFrame:
+def _read_in_chunks(stage: Stage, feed: Feed, files: DataFrame) -> DataFrame:
     reader = stage.spark.read.format("parquet").option("mergeSchema", True)
     position = "_metadata.row_index AS _row"
     scans = [stage.read(reader, group, "*", position) for group in file_groups(files)]
     if not scans:
-        raise FileNotFoundError(f"There is nothing to compact below {stage.root}.")
+        usual = columns(as_delivered(feed.schema), file_path=TEXT, _row=COUNT)
+        scans = [stage.spark.createDataFrame([], usual)]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
     chunk = f"xxhash64(file_path, _row div {ROWS_PER_CHUNK}) AS _chunk"
     return rows.selectExpr("*", SOURCE_FOLDER, chunk).drop("file_path")

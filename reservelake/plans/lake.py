@@ -86,6 +86,12 @@ class Lake:
         """The recorded batches of this lake's streams."""
         return ProgressLog(self.spark, self.path("logs", "stream_progress"))
 
+    def refined(self, derived: bool) -> tuple[EnrichedTable, SummaryTable]:
+        """The plain or the derived pair of silver table and summary."""
+        if derived:
+            return self.derived_enriched, self.derived_summary
+        return self.enriched, self.summary
+
     def publish_summary(self, *, derived: bool = False, database: str | None = None) -> DataFrame:
         """Publish the client's summary view over the plain or the derived summary."""
         table = self.derived_summary if derived else self.summary
@@ -103,8 +109,7 @@ class Lake:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {identifier(prefix + layer)} LOCATION {location}"
             )
-        refined = (self.enriched, self.summary, self.derived_enriched, self.derived_summary)
-        for table in (*map(self.raw, BULK_FEEDS), *refined):
+        for table in (*map(self.raw, BULK_FEEDS), *self.refined(derived)):
             layer, name = table.path.split("/")[-2:]
             publish_view(table, table.schema.names, name, prefix + layer)
         self.publish_summary(derived=derived, database=f"{prefix}analytics")

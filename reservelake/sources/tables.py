@@ -25,7 +25,8 @@ from reservelake.sources.filesystem import FileSystem, escape_glob
 
 ROWS = "rows"
 SUPERSEDED = "superseded"
-# The commit that creates a table. It holds the schemas and no rows.
+# The commit that creates a table. It holds the schemas and no rows. Reads name it as a second path,
+# since for a lone pattern Spark logs a failed search for the log of a streaming sink.
 CREATION = -1
 _AFTER_CREATION = "[0-9]*"
 
@@ -144,12 +145,14 @@ class Table:
         return f"{escape_glob(self.path)}/commit_no={commit}/{entry}"
 
     def _scan(self, part: str, commit: int | str) -> DataFrame:
+        entry = f"part={part}"
         reader = self.spark.read.schema(self.parts[part]).option("basePath", self.path)
-        return reader.parquet(self._glob(f"part={part}", commit)).drop("part")
+        return reader.parquet(self._glob(entry, CREATION), self._glob(entry, commit)).drop("part")
 
     def _files_sql(self, entry: str, source: str = "parquet") -> str:
-        base = string_literal(self.path)
-        return f"{source}.{identifier(self._glob(entry))} WITH (basePath = {base})"
+        base, creation = map(string_literal, (self.path, self._glob(entry, CREATION)))
+        options = f"basePath = {base}, path = {creation}"
+        return f"{source}.{identifier(self._glob(entry))} WITH ({options})"
 
     def _with_newest_sql(self) -> str:
         """Opens a query with ``newest``, which is listed first and so names a complete commit."""

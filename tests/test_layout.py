@@ -75,7 +75,7 @@ def test_compaction_fills_the_size_band_and_touches_no_value(spark, stage, tmp_p
     put_cashflows(stage, "flows/small/plain", 3)
     staged, target = stage.contents(), tmp_path / "compacted"
 
-    report = compaction.compact(stage, feeds.CASHFLOWS.pattern, str(target), size=SMALL_BAND)
+    report = compaction.compact(stage, feeds.CASHFLOWS, str(target), size=SMALL_BAND)
 
     sizes = [file.stat().st_size for file in target.glob("*large/*/*.parquet")]
     assert values(report, "folder", "files_before", "row_count", "files_after") == [
@@ -94,18 +94,23 @@ def test_files_that_shrink_when_merged_end_up_as_one(stage, tmp_path):
         put_cashflows(stage, f"flows/day/{number}", 1, note=[note])
     assert sum(map(len, stage.contents().values())) > 2 * SMALL_BAND.most
 
-    report = compaction.compact(stage, ".*", str(tmp_path / "compacted"), size=SMALL_BAND)
+    report = compaction.compact(stage, feeds.CASHFLOWS, str(tmp_path / "merged"), size=SMALL_BAND)
 
     assert values(report, "row_count", "files_after") == [(30, 1)]
 
 
+def test_an_empty_stage_leaves_nothing_to_compact(stage, tmp_path):
+    control_totals = [F.sum("projection_month").alias("months")]
+    assert compaction.compact(stage, feeds.CASHFLOWS, f"{tmp_path}/out", control_totals).isEmpty()
+
+
 def test_a_compaction_that_loses_rows_delivers_nothing(stage, tmp_path, monkeypatch):
     put_cashflows(stage, "flows/day/a", 5)
     write = compaction._write_pieces
     monkeypatch.setattr(compaction, "_write_pieces", lambda rows, *to: write(rows.limit(4), *to))
 
     with pytest.raises(RuntimeError, match="flows/day"):
-        compaction.compact(stage, ".*", str(tmp_path / "compacted"))
+        compaction.compact(stage, feeds.CASHFLOWS, str(tmp_path / "merged"))
 
     assert list(tmp_path.iterdir()) == [stage.folder]
 
