@@ -57,8 +57,8 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the pending files of one feed."""
     feed = FEEDS[args.feed]
-    table = Lake(spark, args.lake).raw(feed)
-    loader = Loader(Stage(spark, args.stage), feed, table, args.on_error, args.per_folder)
+    stage, table = Stage(spark, args.stage), Lake(spark, args.lake).raw(feed)
+    loader = Loader(stage, feed, table, args.on_error, load_per_folder=args.per_folder)
     return loader.load(force=args.force, size_limit=args.size_limit)
 
 
@@ -73,7 +73,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def heal(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Bring the tables of `run` up to date with metadata that came after its results."""
+    """Bring the task-built tables up to date with metadata that came after its results."""
     lake = Lake(spark, args.lake)
     added = enrichment.heal(lake.enriched, lake.raw(feeds.RUN_METADATA).read())
     lake.summary.follow(lake.enriched)
@@ -81,9 +81,9 @@ def heal(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep the raw and derived tables current until stopped."""
+    """Keep the raw, silver and curated tables current until stopped."""
     lake = Lake(spark, args.lake)
-    flow = flows.continuous_flow(Stage(spark, args.stage), lake)
+    flow = flows.continuous_flow(Stage(spark, args.stage), lake, derived=not args.tasks)
     if args.once:
         flow.catch_up()
     else:
@@ -172,10 +172,14 @@ def build_parser() -> ArgumentParser:
 
     add(run, "stage", "lake")
     add(heal, "lake")
-    add(stream, "stage", "lake").add_argument("--once", action="store_true", help="only catch up")
+
+    command = add(stream, "stage", "lake")
+    command.add_argument("--once", action="store_true", help="stop after catching up")
+    command.add_argument("--tasks", action="store_true", help="use tasks, not derived tables")
+
     add(status, "stage", "lake")
 
-    use_derived = {"action": "store_true", "help": "publish the tables of `stream`, not of `run`"}
+    use_derived = {"action": "store_true", "help": "use the derived tables that `stream` keeps"}
     add(share, "lake", "entitlements", "target").add_argument("--derived", **use_derived)
     add(cluster, "lake", "target", feed_names=["results", "cashflows"])
     add(compact, "stage", "target", feed_names=["results", "cashflows"])

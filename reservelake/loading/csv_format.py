@@ -15,6 +15,9 @@ from reservelake.loading.conversions import Fault, convert_records, from_text, r
 from reservelake.sources.stage import Stage, StagedFile
 from reservelake.sources.text_files import read_lines
 
+# The ways in which files write a missing value.
+NULL_TOKENS = ("", "NULL", "null", "NA")
+
 # Possessive quantifiers keep matching linear and off the stack however long a field is.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?: *+"{_INSIDE_QUOTES}" *+|[^",]*+)'
@@ -31,7 +34,7 @@ class CsvFormat:
     fields are ignored and missing ones are null.
     """
 
-    null_tokens: tuple[str, ...] = ("", "NULL", "null", "NA")
+    null_tokens: tuple[str, ...] = NULL_TOKENS
     by_header: bool = False
     exact_field_count: bool = True
 
@@ -67,7 +70,7 @@ class CsvFormat:
         return f"IF({text} IN ({tokens}), NULL, {text})" if tokens else text
 
 
-TOLERANT_CSV = CsvFormat(null_tokens=("", "NULL", "null", "NA", "N/A"), exact_field_count=False)
+TOLERANT_CSV = CsvFormat(null_tokens=(*NULL_TOKENS, "N/A"), exact_field_count=False)
 
 
 def _split(line: str) -> str:

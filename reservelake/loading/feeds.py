@@ -26,6 +26,7 @@ class Feed:
         return self.table_name.removesuffix("_RAW") + "_PIPE"
 
 
+# The path patterns follow the names that the compute farm gives its files.
 RESULTS = Feed(
     schemas.RESULTS_RAW, schemas.RESULTS, ".*actuarial_results.*[.]parquet", ParquetFormat()
 )
@@ -43,4 +44,5 @@ RUN_METADATA_BY_HEADER = replace(RUN_METADATA, file_format=CsvFormat(by_header=T
 RUN_METADATA_TOLERANT = replace(RUN_METADATA, file_format=replace(TOLERANT_CSV, by_header=True))
 
 BULK_FEEDS = (RESULTS, CASHFLOWS, RUN_METADATA)
-PIPE_FEEDS = (RESULTS, CASHFLOWS, RUN_METADATA_BY_HEADER)
+# Metadata comes first, so that results which are caught up with it find it loaded.
+PIPE_FEEDS = (RUN_METADATA_BY_HEADER, RESULTS, CASHFLOWS)

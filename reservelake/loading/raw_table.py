@@ -22,7 +22,7 @@ class RawTable(Table):
     """Loaded rows: the columns of ``schema``, the load time and the file they came from.
 
     A table that takes over from another system is given that system's rows and ledger as
-    ``earlier_rows`` and ``earlier_ledger``. They stay where they are and are read along.
+    ``earlier_rows`` and ``earlier_ledger``. They stay where they are, and batch reads include them.
     """
 
     def __init__(

@@ -24,6 +24,7 @@ from reservelake.schemas import COUNT, FLAG, RESULT_LABELS, RESULTS, TEXT, TIME,
 from reservelake.session import materialize
 from reservelake.sources.change_stream import RESULTS_STREAM, ChangeStream
 from reservelake.sources.datasets import AppendOnlySource
+from reservelake.sources.filesystem import escape_glob
 from reservelake.sources.tables import RevisableTable
 
 RUN_COLUMNS = ("model_version", "run_status", "run_duration_sec")
@@ -61,6 +62,14 @@ class EnrichedTable(RevisableTable):
         )
         super().__init__(spark, path, schema, "run_id", **side_parts)
 
+    def reserve_for(self, feeder: str) -> None:
+        """Refuse a second kind of feeder: each keeps its own offset, so rows would come twice."""
+        feeders = self.file_system.names(f"{escape_glob(self.path)}/_feeder/*")
+        if not feeders:
+            self.file_system.make_folder(f"{self.path}/_feeder/{feeder}")
+        elif feeders != [feeder]:
+            raise RuntimeError(f"{self.path} is fed by {feeders[0]}, not by {feeder}.")
+
     def results(self) -> DataFrame:
         """The results behind the stored rows, each as often as it was loaded."""
         return (
@@ -119,6 +128,7 @@ def append_new_results(
     results: AppendOnlySource, metadata: DataFrame, silver: EnrichedTable
 ) -> None:
     """Enrich and append the raw rows that have not reached ``silver`` yet."""
+    silver.reserve_for(RESULTS_STREAM)
     stream = ChangeStream(RESULTS_STREAM, results, silver)
     stream.consume(lambda new_rows: enrich(new_rows, metadata, rounded=silver.rounded))
 

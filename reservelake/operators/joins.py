@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservelake.session import estimated_bytes, size_setting
+from reservelake.session import estimated_bytes, materialize, shuffle_partitions, size_setting
 
-SALTS = 16
+SALTS_PER_PARTITION = 4
 MAX_FILTER_VALUES = 100
 
 
@@ -30,20 +30,22 @@ def join_lookup(
 
     A lookup within the broadcast limit is broadcast, and the facts don't move. A larger one is
     shuffled. If a key can have many facts, name columns that tell them apart in ``spread_by``: the
-    lookup is then copied once per salt and each key's facts are spread over the salts. Adaptive
-    execution splits a partition that is still too large.
+    facts of each hot key are then spread over as many salts as its share calls for, and only the
+    lookup rows of those keys are copied.
     """
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif spread_by:
+        hot_keys = _hot_keys(facts, keys)
+        facts = _salted(facts, keys, hot_keys, F.pmod(F.xxhash64(*spread_by), "_salts"))
+        lookup = _salted(lookup, keys, hot_keys, F.expr("explode(sequence(0, _salts - 1))"))
+        keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.withColumnsRenamed(aliases)
     matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     if condition is not None:
         matches.append(condition)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    elif spread_by:
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        matches.append(F.pmod(F.hash(*spread_by), SALTS) == F.col("_salt"))
-    return facts.join(lookup, matches, how).drop("_salt", *aliases.values())
+    joined = facts.join(lookup.withColumnsRenamed(aliases), matches, how)
+    return joined.drop("_salt", *aliases.values())
 
 
 def restrict_to(
@@ -58,3 +60,24 @@ def restrict_to(
     if len(values) <= MAX_FILTER_VALUES:
         return facts.where(F.col(key).isin(values))
     return join_lookup(facts, wanted.select(key), [key], "left_semi", spread_by=spread_by)
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_salts``, found by a pass over the key columns alone.
+
+    Each holds more than one salt's share of the facts, so there are fewer of them than salts,
+    however large the data.
+    """
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    counts = facts.groupBy(*keys).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    sized = counts.select(F.struct(*keys), F.ceil(share * all_salts)).toDF("_hot_key", "_salts")
+    return materialize(sized.where("_salts > 1"), "hot-keys")
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
+    return (
+        rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
+        .fillna(1, subset="_salts")
+        .select(*rows.columns, salt.alias("_salt"))
+    )

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reservelake.session import shuffle_partitions
+
 MIN_BUCKETS = 64
 MAX_BUCKETS = 8192
 
@@ -20,8 +22,7 @@ def range_bucket(frame: DataFrame, column: str) -> Column:
     The sample is the values with the least hashes, so it is bounded and the same on every run. It
     only decides how work is divided, never what comes out.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(max(4 * partitions, MIN_BUCKETS), MAX_BUCKETS)
+    size = min(max(4 * shuffle_partitions(frame.sparkSession), MIN_BUCKETS), MAX_BUCKETS)
     sample = frame.select(column).distinct().orderBy(F.xxhash64(column)).limit(size)
     # As JSON text, values of any type make one literal that the optimizer folds into an array.
     as_json = sample.agg(F.to_json(F.collect_list(column))).first()[0]

@@ -16,6 +16,7 @@ from reservelake.sources.stage import Stage
 from reservelake.streaming.derived import EnrichedRefresh, SummaryRefresh
 from reservelake.streaming.job import Flow
 from reservelake.streaming.pipes import Pipe
+from reservelake.streaming.tasks import EnrichmentTasks
 
 
 def load_raw_tables(
@@ -71,15 +72,19 @@ def derived_tables(results: AppendOnlySource, metadata: AppendOnlySource, lake:
     )
 
 
-def continuous_flow(stage: Stage, lake: Lake, metadata: AppendOnlySource | None = None) -> Flow:
-    """Pipes and refreshes from the stage to the derived summary, whose view is published here.
+def continuous_flow(
+    stage: Stage, lake: Lake, metadata: AppendOnlySource | None = None, *, derived: bool = True
+) -> Flow:
+    """The streams from the stage to the summary, whose view is published here.
 
-    With a ``metadata`` table only results are piped in; otherwise all three kinds of files are.
+    Pipes feed the derived tables, or without ``derived`` the task chain. With a ``metadata`` table
+    only results are piped in; otherwise all three kinds of files are.
     """
     lake.create_layers()
+    lake.publish_summary(derived=derived)
     piped = feeds.PIPE_FEEDS if metadata is None else [feeds.RESULTS]
-    refreshes = derived_tables(
-        lake.raw(feeds.RESULTS), metadata or lake.raw(feeds.RUN_METADATA), lake
-    )
-    lake.publish_summary(derived=True)
-    return Flow(*(Pipe(stage, feed, lake.raw(feed)) for feed in piped), *refreshes)
+    pipes = [Pipe(stage, feed, lake.raw(feed)) for feed in piped]
+    inputs = lake.raw(feeds.RESULTS), metadata or lake.raw(feeds.RUN_METADATA)
+    if derived:
+        return Flow(*pipes, *derived_tables(*inputs, lake))
+    return Flow(*pipes, EnrichmentTasks(*inputs, lake.job_log, lake.enriched, lake.summary))

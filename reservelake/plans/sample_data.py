@@ -197,10 +197,12 @@ def fill_stage(stage: Stage, sample: Sample, now: datetime) -> DataFrame:
         return read_records(stage, feed).groupBy("run_id", table_name, "file_path").count()
 
     counts = side_by_side(spark, *(partial(rows_per_file, feed) for feed in BULK_FEEDS))
+    tables = F.explode(F.lit([feed.table_name for feed in BULK_FEEDS]))
+    zeros = sample.run_metadata(spark, now).select("run_id", tables, F.lit(None), F.lit(0))
     return (
-        reduce(DataFrame.unionByName, counts)
+        reduce(DataFrame.union, [*counts, zeros])
         .groupBy("run_id", "table_name")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
+        .agg(F.sum("count").alias("row_count"), F.count("file_path").alias("file_count"))
     )
 
 

@@ -14,7 +14,9 @@ from reservelake.operators.ordered import with_running_totals
 from reservelake.schemas import TOTAL
 
 CREDITS = DecimalType(38, 6)
+# The metering log also has the warehouses of other teams; ours start like this.
 WAREHOUSE_PREFIX = "ACTUARIAL"
+# Assumptions of the monthly estimate.
 DAYS_PER_MONTH = 30
 USD_PER_CREDIT = 3
 

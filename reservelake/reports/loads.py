@@ -15,6 +15,7 @@ from reservelake.operators.ordered import with_running_totals
 from reservelake.reports.credits import CREDITS
 
 PIPE_NAMES = tuple(feed.pipe_name for feed in PIPE_FEEDS)
+# How the names of our pipes, present and past, start in the metering log.
 PIPE_PREFIXES = ("ACTUARIAL", "CASHFLOW", "RUN_METADATA")
 LATENCY_TARGET_SEC = 60
 

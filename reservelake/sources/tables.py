@@ -7,6 +7,7 @@ checkpoints, that takes a file system with atomic renames and one writer per tab
 """
 
 import io
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -65,11 +66,14 @@ class Table:
         self.parts = {ROWS: schema, **side_parts}
         commits = self.file_system.names(f"{escape_glob(self.path)}/commit_no=*")
         self._known_commit = max((int(name.split("=")[1]) for name in commits), default=CREATION)
+        creation = f"create-{zlib.crc32(schema.simpleString().encode()):08x}"
         if not commits:
-            with self._drafting(CREATION, "create") as draft:
+            with self._drafting(CREATION, creation) as draft:
                 for part, part_schema in self.parts.items():
                     schema_file = f"{draft.folder(part)}/schema.parquet"
                     self.file_system.write_file(schema_file, _empty_parquet_file(part_schema))
+        elif not self.file_system.names(self._glob(_marker(creation), CREATION)):
+            raise ValueError(f"{self.path} was not created as {schema.simpleString()}.")
 
     @property
     def data_glob(self) -> str:

@@ -11,6 +11,7 @@ from reservelake.functions.times import utc_now
 from reservelake.schemas import JOB_HISTORY
 from reservelake.sources.filesystem import FileSystem, escape_glob
 
+# The names under which the database, the kinds of jobs and the jobs appear in the log.
 DATABASE = "ACTUARIAL_LAB_DB"
 TASK = "TASK"
 REFRESH = "REFRESH"
@@ -18,6 +19,8 @@ ENRICH_TASK = "TASK_ENRICH_RESULTS"
 AGGREGATE_TASK = "TASK_AGGREGATE_COHORTS"
 ENRICHED_REFRESH = "RESULTS_ENRICHED_DT"
 SUMMARY_REFRESH = "COHORT_SUMMARY_DT"
+
+# How far each derived table may fall behind its inputs.
 TARGET_LAG_SEC = {ENRICHED_REFRESH: 60, SUMMARY_REFRESH: 300}
 
 

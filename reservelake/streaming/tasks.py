@@ -25,6 +25,7 @@ class EnrichmentTasks(StreamJob):
         gold: SummaryTable | None = None,
     ):
         super().__init__(ENRICH_TASK, silver)
+        silver.reserve_for(self.name)
         self.results = results
         self.metadata = metadata
         self.log = log

@@ -73,6 +73,7 @@ def test_a_load_keeps_good_rows_rejects_and_a_ledger_and_leaves_the_stage(stage,
 def test_files_that_break_in_mid_read_are_rejected_and_the_others_load(stage, table):
     line = "R1,BASE,P1,C1,2025-12-31,IFRS17"
     stage.put_lines("good_results.csv.gz", "header", *[line] * 50)
+    # Made-up damage: a gzip file that is cut off, and a Parquet file with a scrambled page.
     stage.put("cut_results.csv.gz", stage.contents()["good_results.csv.gz"][:-20])
     parquet = stage.folder.joinpath(stage.put_results("good", {})).read_bytes()
     stage.put("scrambled_actuarial_results.parquet", parquet[:4] + b"\xff" * 40 + parquet[44:])

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from reservelake.plans.sample_data import COHORTS, MODEL_VERSIONS, NODE_COUNTS, Sample
+from reservelake.plans.sample_data import COHORTS, MODEL_VERSIONS, NODE_COUNTS, Sample, fill_stage
 from reservelake.queries import samples
 from reservelake.queries.inputs import REPORT_TIME
 from reservelake.schemas import CASHFLOW_KEY, RESULT_KEY
@@ -98,6 +98,11 @@ def test_a_filled_stage_reports_what_was_written(spark, book_dir):
     ]
 
 
+def test_a_table_without_sample_rows_is_reported_as_empty(stage):
+    written = fill_stage(stage, Sample(2, runs=1, projected_points=0), REPORT_TIME)
+    assert values(written, "row_count", "file_count") == [(0, 0), (1, 1), (12, 1)]
+
+
 @pytest.mark.parametrize("rows_of", [Sample.results, Sample.cashflows])
 def test_rows_depend_on_the_seed_and_not_on_the_number_of_files(spark, rows_of):
     sample = Sample(model_points=11, runs=2, scenarios=5)

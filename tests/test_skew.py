@@ -45,7 +45,7 @@ def test_a_salted_join_equals_the_plain_one(spark, facts, no_broadcast, how):
     joined = join_lookup(facts, lookup, ["key"], how, spread_by=["place"], condition=condition)
     plain = facts.join(lookup.toDF("other", "floor"), F.expr("key = other") & condition, how)
 
-    assert "Broadcast" not in physical_plan(joined)
+    assert "SortMergeJoin" in physical_plan(joined)
     assert_same_rows(joined, plain)
 
 
@@ -61,6 +61,12 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, facts, fixed_partitions):
     assert largest_share(join_lookup(facts, lookup, ["key"], "left", spread_by=["place"])) < 0.35
 
 
+def test_a_hot_key_spreads_further_on_a_larger_cluster(spark, facts, fixed_partitions, configure):
+    configure("spark.sql.shuffle.partitions", "100")
+    lookup = frame(spark, "key bigint, name string", [(0, "hot")])
+    assert largest_share(join_lookup(facts, lookup, ["key"], "left", spread_by=["place"])) < 0.05
+
+
 @pytest.mark.parametrize("wanted", [0, 3, MAX_FILTER_VALUES + 1])
 def test_restricting_works_for_short_and_long_lists(spark, facts, wanted):
     kept = restrict_to(facts, spark.range(wanted).toDF("key"), "key")

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from reservelake.loading import feeds
 from reservelake.loading.loader import Loader
-from reservelake.operators.enrichment import ENRICHED_COLUMNS, enrich
+from reservelake.operators.enrichment import ENRICHED_COLUMNS, append_new_results, enrich
 from reservelake.operators.summary import SUMMARY_COLUMNS, summarize
 from reservelake.plans.flows import continuous_flow, derived_tables
 from reservelake.publishing.views import DETAIL_VIEW, SUMMARY_VIEW
@@ -75,6 +75,26 @@ def test_a_stop_between_the_two_tasks_is_made_up_for(spark, lake, raw_results, r
     assert tuple(chains.first()) == (2, 1)
 
 
+def test_tasks_and_batch_jobs_cannot_feed_the_same_table(lake, raw_results, raw_metadata):
+    EnrichmentTasks(raw_results, raw_metadata, lake.job_log, lake.enriched)
+    with pytest.raises(RuntimeError, match="is fed by"):
+        append_new_results(raw_results, raw_metadata.read(), lake.enriched)
+
+
+def test_the_task_flow_gives_the_same_totals_one_file_at_a_time(spark, stage, lake, raw_metadata):
+    raw_metadata.add(metadata(spark, {}, {}))
+    for amount in (1, 10):
+        stage.put_results(f"file{amount}", {"bel": amount})
+    flow = continuous_flow(stage, lake, raw_metadata, derived=False)
+    for job in flow:
+        job.files_per_batch = 1
+
+    flow.catch_up()
+
+    assert lake.summary.last_commit() == 1
+    assert values(spark.table(SUMMARY_VIEW), "model_point_count", "total_bel") == [(4, 22)]
+
+
 def test_the_summary_is_left_alone_if_enrichment_fails(spark, lake, raw_results, raw_metadata):
     tasks = EnrichmentTasks(raw_results, raw_metadata, lake.job_log, lake.enriched, lake.summary)
     raw_results.add(results(spark, {}))

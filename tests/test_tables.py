@@ -36,6 +36,12 @@ def test_commits_append_and_leave_earlier_reads_unchanged(spark, path):
     assert values(table.read(), "value") == [1, 2, 3]
 
 
+def test_a_table_cannot_be_opened_with_other_columns(spark, path):
+    Table(spark, path, SCHEMA)
+    with pytest.raises(ValueError, match="was not created as"):
+        Table(spark, path, columns(key=TEXT, value=TEXT))
+
+
 def test_a_step_is_committed_once(spark, path):
     table = Table(spark, path, SCHEMA)
     for step, value in (("batch/1", 1), ("batch/10", 2), ("batch/1", 3), ("batch/*", 4)):
