@@ -41,42 +41,46 @@ class CsvFormat:
     def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
         """Convert every line after the first. ``row_no`` is the line number."""
         lines = read_lines(stage, files, self.by_header).where("line_no > 1")
+        records = lines.selectExpr("*", "line_no AS row_no", f"{_split('line_text')} AS fields")
         faults = {Fault.BAD_QUOTING: "fields IS NULL"}
+        in_table_order, expected_count = "fields", len(schema)
         if self.by_header:
-            names = f"transform({_split('header')}, name -> lower(trim(name)))"
-            lines = lines.selectExpr("*", f"{names} AS names")
-            positions = [f"int(array_position(names, '{name}')) - 1" for name in schema.names]
+            records = records.selectExpr("*", f"{_split('lower(header)')} AS names")
+            named = "get(fields, int(array_position(names, name)) - 1)"
+            in_table_order = f"transform({_array_of(schema.names)}, name -> {named})"
             expected_count = "array_size(names)"
             faults[Fault.BAD_HEADER] = "names IS NULL"
-        else:
-            positions, expected_count = range(len(schema)), len(schema)
         if self.exact_field_count:
             faults[Fault.FIELD_COUNT] = f"array_size(fields) != {expected_count}"
 
-        values = (f"{self._value(at)} AS {raw_name(field)}" for at, field in zip(positions, schema))
-        records = lines.selectExpr("*", "line_no AS row_no", f"{_split('line_text')} AS fields")
+        # Fields are cleaned as an array. Column by column, the generated code grows past the size
+        # that the JVM still compiles.
+        is_null = f"array_contains({_array_of(self.null_tokens)}, text)"
+        texts = f"transform({in_table_order}, text -> IF({is_null}, NULL, text)) AS texts"
+        raw_values = (f"get(texts, {at}) AS {raw_name(field)}" for at, field in enumerate(schema))
         cases = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in faults.items())
         return convert_records(
-            records.selectExpr("*", *values),
+            records.selectExpr("*", texts).selectExpr("*", *raw_values),
             schema,
             lambda field: from_text(raw_name(field), field),
             original="line_text",
             record_fault=f"CASE {cases} END",
         )
 
-    def _value(self, position: int | str) -> str:
-        text = f"""trim(replace(get(fields, {position}), '""', '"'))"""
-        tokens = ", ".join(map(string_literal, self.null_tokens))
-        return f"IF({text} IN ({tokens}), NULL, {text})" if tokens else text
-
 
 TOLERANT_CSV = CsvFormat(null_tokens=(*NULL_TOKENS, "N/A"), exact_field_count=False)
 
 
 def _split(line: str) -> str:
-    """SQL for the fields of a line without their enclosing quotes; null if quoting is broken."""
+    """SQL for the trimmed fields of a line without their quoting; null if that is broken."""
+    quoted = f"regexp_extract_all({line} || ',', {string_literal(FIELD_CONTENT)}, 1)"
     return f"""
-        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        CASE WHEN NOT contains({line}, '"') AND NOT contains({line}, ' ') THEN split({line}, ',')
+             WHEN NOT contains({line}, '"') THEN transform(split({line}, ','), text -> trim(text))
              WHEN {line} RLIKE {string_literal(WELL_QUOTED_LINE)}
-             THEN regexp_extract_all({line} || ',', {string_literal(FIELD_CONTENT)}, 1)
+             THEN transform({quoted}, text -> trim(replace(text, '""', '"')))
         END"""
+
+
+def _array_of(texts: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(map(string_literal, texts))}) AS array<string>)"

@@ -30,8 +30,8 @@ FIRST_VALUATION_DATE = date(2025, 12, 31)
 DAYS_BETWEEN_RUNS = 90
 
 # Measured sizes of a sample row in a large Snappy-compressed Parquet file.
-BYTES_PER_RESULT = 33
-BYTES_PER_CASHFLOW = 22
+BYTES_PER_RESULT = 38
+BYTES_PER_CASHFLOW = 21
 MIN_ROWS_PER_FILE = 50_000
 
 

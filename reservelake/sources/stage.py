@@ -1,13 +1,14 @@
 """A stage: the folder tree into which the compute farm drops its files."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -23,6 +24,7 @@ FILES_PER_GROUP = 10_000
 # Spark gives a task about 32 files however small they are, and each task writes a file of its own.
 TINY_FILE_BYTES = 512 * KB
 TINY_FILES_PER_TASK = 256
+_PLAIN_URL = re.compile(r"[A-Za-z0-9/:._=@-]+")
 
 
 class StagedFile(NamedTuple):
@@ -97,23 +99,24 @@ class Stage:
     def describe(self, files: DataFrame) -> DataFrame:
         """Turn rows of Spark's ``binaryFile`` source into the columns of ``files()``."""
         return _as_listing(
-            files.select(
-                self._below_root(F.col("path")).alias("file_path"),
-                F.col("length").alias("size_bytes"),
-                F.unix_millis("modificationTime").alias("modified_ms"),
+            files.selectExpr(
+                f"{self._below_root('path')} AS file_path",
+                "length AS size_bytes",
+                "unix_millis(modificationTime) AS modified_ms",
             )
         )
 
     def read(self, reader: DataFrameReader, files: Sequence[StagedFile], *wanted: str) -> DataFrame:
         """Read exactly ``files``: each row's ``file_path`` and the SQL expressions ``wanted``."""
-        # Spark reports a row's file as a URL, in which a plus sign stands for itself.
-        url = "_metadata.file_path"
-        path = F.expr(f"IF(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), {url})")
-        selected = [self._below_root(path).alias("file_path"), *map(F.expr, wanted)]
+        location = "_metadata.file_path"
+        if not all(_PLAIN_URL.fullmatch(f"{self.root}/{file.file_path}") for file in files):
+            # Spark reports a row's file as a URL, in which a plus sign stands for itself.
+            location = f"url_decode(replace({location}, '+', '%2B'))"
+        selected = [f"{self._below_root(location)} AS file_path", *wanted]
 
         def scan(group: Sequence[StagedFile]) -> DataFrame:
             locations = [escape_glob(f"{self.root}/{file.file_path}") for file in group]
-            return reader.load(locations).select(*selected)
+            return reader.load(locations).selectExpr(*selected)
 
         scans = []
         if sizable := [file for file in files if file.size_bytes > TINY_FILE_BYTES]:
@@ -158,9 +161,9 @@ class Stage:
 
         return files.mapInArrow(inspect_all, schema)
 
-    def _below_root(self, path: Column) -> Column:
-        prefix = self.root.partition(":")[2].lstrip("/") + "/"
-        return F.substr(path, F.instr(path, prefix) + len(prefix))
+    def _below_root(self, location: str) -> str:
+        # This runs for every loaded row, and cutting bytes is cheaper than counting characters.
+        return f"string(substr(binary({location}), {len(self.root.encode()) + 2}))"
 
     def _listing_tasks(self) -> list[dict]:
         """Walk down just far enough to have a subtree for every core."""
