@@ -1,11 +1,10 @@
 """The bulk loader: pick the pending files, convert them, and commit rows, rejects and ledger."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -36,13 +35,6 @@ class OnError(StrEnum):
     ABORT = "abort"
 
 
-class Delivery(NamedTuple):
-    """The files of one commit: their listing, and a way to page through it from the start."""
-
-    files: DataFrame
-    groups: Callable[[], Iterator[list[StagedFile]]]
-
-
 def read_records(stage: Stage, feed: Feed) -> DataFrame:
     """All records of a feed's files, good and bad, converted exactly as a load would."""
     groups = file_groups(stage.matching(feed.pattern))
@@ -82,6 +74,7 @@ class Loader:
         ``force`` also loads files that the ledger knows. ``size_limit`` ends the load with the
         file that reaches that many bytes.
         """
+        earlier_commit, load_id = self.table.last_commit(), self._new_load_id()
         files = feed_files(self.stage.files() if listing is None else listing, self.feed)
         if not force:
             ledger = self.table.ledger()
@@ -89,14 +82,13 @@ class Loader:
         if size_limit:
             files = select_within_limit(files, size_limit).where("selected")
 
-        earlier_commit, load_id = self.table.last_commit(), self._new_load_id()
-        for delivery in self._deliveries(files):
+        for after, delivery in enumerate(self._deliveries(files), earlier_commit):
             try:
-                self._commit(delivery, self.feed.file_format, load_id)
+                self._commit(delivery, self.feed.file_format, load_id, after)
             except (Py4JJavaError, PySparkException) as error:
                 if READ_FAILURE not in str(error):
                     raise
-                self._commit(delivery, Screened(self.feed.file_format), load_id)
+                self._commit(delivery, Screened(self.feed.file_format), load_id, after)
         return self.table.committed_after(earlier_commit, LEDGER)
 
     def _new_load_id(self) -> Column:
@@ -104,25 +96,25 @@ class Loader:
         scope = parent_folder() if self.load_per_folder else F.lit("")
         return F.shiftrightunsigned(F.xxhash64(moment(utc_now()), scope), 1)
 
-    def _deliveries(self, files: DataFrame) -> Iterator[Delivery]:
+    def _deliveries(self, files: DataFrame) -> Iterator[DataFrame]:
+        """The files of each commit."""
         if self.on_error is OnError.ABORT:
             files = materialize(files.select(*StagedFile._fields), "pending-files")
             if not files.isEmpty():
-                yield Delivery(files, partial(file_groups, files, self.files_per_group))
+                yield files
         else:
             for group in file_groups(files, self.files_per_group):
-                yield Delivery(files_frame(self.stage.spark, group), partial(iter, [group]))
-
-    def _commit(self, delivery: Delivery, file_format: FileFormat, load_id: Column) -> None:
-        file_system, loaded_at = self.table.file_system, utc_now()
-        with self.table.committing() as draft, file_system.scratch_folder(draft.path) as folder:
-            parsed = Draft(self.table, folder)
-            for files in delivery.groups():
-                _sort_into(parsed, file_format.read(self.stage, files, self.feed.schema), loaded_at)
+                yield files_frame(self.stage.spark, group)
+
+    def _commit(self, files: DataFrame, reader: FileFormat, load_id: Column, after: int) -> None:
+        table, file_system, loaded_at = self.table, self.table.file_system, utc_now()
+        with table.committing(after=after) as draft, draft.workspace() as parsed:
+            for group in file_groups(files, self.files_per_group):
+                _sort_into(parsed, reader.read(self.stage, group, self.feed.schema), loaded_at)
             has_rejects = file_system.exists(parsed.folder(REJECTS))
             for part in (ROWS, REJECTS):
                 file_system.make_folder(parsed.folder(part))
-            draft.write(self._ledger_entries(delivery.files, parsed, load_id, loaded_at), LEDGER)
+            draft.write(self._ledger_entries(files, parsed, load_id, loaded_at), LEDGER)
 
             file_system.rename(parsed.folder(REJECTS), draft.folder(REJECTS))
             if has_rejects and self.on_error is not OnError.CONTINUE:

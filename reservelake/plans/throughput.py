@@ -19,6 +19,9 @@ from reservelake.reports.capacity import (
 from reservelake.sources.stage import Stage
 from reservelake.streaming.pipes import Pipe
 
+BULK = "BULK"
+CONTINUOUS = "CONTINUOUS"
+
 
 def compare_load_modes(stage: Stage, feeds: Sequence[Feed]) -> DataFrame:
     """Time both kinds of load into scratch tables: one row per feed and ``load_mode``.
@@ -27,29 +30,9 @@ def compare_load_modes(stage: Stage, feeds: Sequence[Feed]) -> DataFrame:
     trial to the commit that made it visible. Bulk loads cost by the hour and pipes by the file;
     ``cycle_hours`` is how long a reporting cycle would take at the measured rate.
     """
-    loads = {
-        "BULK": lambda feed, table: Loader(stage, feed, table).load(),
-        "CONTINUOUS": lambda feed, table: Pipe(stage, feed, table, OnError.CONTINUE).catch_up(),
-    }
-    trials = []
-    for feed in feeds:
-        for mode, load in loads.items():
-            table = Lake.scratch(stage.spark).raw(feed)
-            start = utc_now()
-            load(feed, table)
-            labels = {"load_mode": F.lit(mode), "start": moment(start), "end": moment(utc_now())}
-            trials.append(table.ledger().withColumns(labels))
-    hourly, per_file = BULK_CREDITS_PER_HOUR, CONTINUOUS_CREDITS_PER_FILE
-    trial = Window.partitionBy("table_name", "load_mode").orderBy("last_load_time")
-    committed_at = F.coalesce(F.lead("last_load_time").over(trial), F.col("end"))
-    return (
-        reduce(DataFrame.unionByName, trials)
-        .groupBy("table_name", "load_mode", "start", "end", "last_load_time")
-        .agg(
-            F.count("*").alias("files"),
-            *(F.sum(name).alias(name) for name in ("file_size", "row_count", "error_count")),
-        )
-        .withColumn("latency", seconds_between(F.col("start"), committed_at).cast("double"))
+    trials = [_timed_load(stage, feed, mode) for feed in feeds for mode in (BULK, CONTINUOUS)]
+    totals = (
+        _commits_with_latency(reduce(DataFrame.unionByName, trials))
         .groupBy("table_name", "load_mode")
         .agg(
             F.count("*").alias("commits"),
@@ -60,12 +43,38 @@ def compare_load_modes(stage: Stage, feeds: Sequence[Feed]) -> DataFrame:
             F.max("latency").alias("elapsed_sec"),
             F.expr("sum(latency * files) / sum(files) AS mean_latency_sec"),
         )
-        .selectExpr(
-            "*",
-            "rows_loaded / elapsed_sec AS rows_per_sec",
-            f"total_bytes / {MB} / elapsed_sec AS mb_per_sec",
-            f"IF(load_mode = 'BULK', elapsed_sec / 3600 * {hourly}, file_count * {per_file})"
-            " AS credits",
-            f"try_divide({CYCLE_BYTES}L, total_bytes) * elapsed_sec / 3600 AS cycle_hours",
-        )
     )
+    seconds, size = F.col("elapsed_sec"), F.col("total_bytes")
+    by_hour = seconds / 3600 * BULK_CREDITS_PER_HOUR
+    by_file = F.col("file_count") * CONTINUOUS_CREDITS_PER_FILE
+    return totals.withColumns(
+        {
+            "rows_per_sec": F.col("rows_loaded") / seconds,
+            "mb_per_sec": size / MB / seconds,
+            "credits": F.when(F.col("load_mode") == BULK, by_hour).otherwise(by_file),
+            "cycle_hours": F.try_divide(seconds / 3600 * CYCLE_BYTES, size),
+        }
+    )
+
+
+def _timed_load(stage: Stage, feed: Feed, mode: str) -> DataFrame:
+    """The ledger of one trial, with its ``load_mode``, ``start`` and ``end``."""
+    table = Lake.scratch(stage.spark).raw(feed)
+    start = utc_now()
+    if mode == BULK:
+        Loader(stage, feed, table).load()
+    else:
+        Pipe(stage, feed, table, OnError.CONTINUE).catch_up()
+    labels = {"load_mode": F.lit(mode), "start": moment(start), "end": moment(utc_now())}
+    return table.ledger().withColumns(labels)
+
+
+def _commits_with_latency(entries: DataFrame) -> DataFrame:
+    """One row per commit. It became visible when the next one began, or when the trial ended."""
+    commits = entries.groupBy("table_name", "load_mode", "start", "end", "last_load_time").agg(
+        F.count("*").alias("files"),
+        *(F.sum(name).alias(name) for name in ("file_size", "row_count", "error_count")),
+    )
+    trial = Window.partitionBy("table_name", "load_mode").orderBy("last_load_time")
+    visible_at = F.coalesce(F.lead("last_load_time").over(trial), F.col("end"))
+    return commits.withColumn("latency", seconds_between(F.col("start"), visible_at).cast("double"))

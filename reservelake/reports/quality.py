@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reservelake import schemas
 from reservelake.functions.arithmetic import total
 from reservelake.functions.measures import discount_factor, net_liability
 from reservelake.operators.deduplication import latest_results
-from reservelake.operators.enrichment import join_runs
+from reservelake.operators.joins import join_lookup
 from reservelake.schemas import COHORT_KEY, PROJECTION_KEY, PROJECTION_MONTHS, TOTAL
 
 DISCOUNT_TOLERANCE = 1e-8
@@ -152,22 +152,24 @@ def summary_path_differences(results: DataFrame, metadata: DataFrame) -> DataFra
     """Row counts and net liability per cohort key as raw, task-built and derived tables have them.
 
     The tasks pair a result with the metadata loaded before it, the derived table with all of it.
-    Rows are counted with those weights rather than multiplied.
+    Results that were loaded together are totalled first and then weighted, not multiplied.
     """
-    deliveries = metadata.groupBy("run_id", F.col("loaded_at").alias("known_from")).agg(
+    lot = ("run_id", "loaded_at", *COHORT_KEY)
+    lots = results.groupBy(*lot).agg(
+        F.count("*").alias("rows"), F.sum(net_liability()).alias("net")
+    )
+    versions = metadata.groupBy("run_id", F.col("loaded_at").alias("known_from")).agg(
         F.count("*").alias("copies")
     )
-    is_first = F.row_number().over(Window.partitionBy("run_id").orderBy("known_from")) == 1
-    once = "IF(NOT is_first, 0, 1)"
     weights = {
-        "raw": once,
-        "task": f"IF(known_from <= loaded_at, copies, {once})",
-        "derived": "coalesce(copies, 1)",
+        "raw": "1",
+        "task": "coalesce(sum(copies) FILTER (WHERE known_from <= loaded_at), 1)",
+        "derived": "coalesce(sum(copies), 1)",
     }
     weighted = (
-        join_runs(results, deliveries.withColumn("is_first", is_first), "left")
-        .groupBy(*COHORT_KEY, *(F.expr(weight).alias(path) for path, weight in weights.items()))
-        .agg(F.count("*").alias("rows"), F.sum(net_liability()).alias("net"))
+        join_lookup(lots, versions, ["run_id"], "left", spread_by=lot)
+        .groupBy(*lots.columns)
+        .agg(*(F.expr(f"{weight} AS {path}") for path, weight in weights.items()))
     )
     return (
         weighted.groupBy(*COHORT_KEY)

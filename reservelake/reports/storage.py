@@ -94,7 +94,8 @@ def clustering_depth(rows: DataFrame, keys: Sequence[str], file: Column | None =
 
     ``depth`` is the number of files that a lookup of the file's least key has to open. No two
     ranges are compared: those that meet one have begun by its end and not ended before its start,
-    and both numbers are running counts over the sorted end points.
+    and both numbers are running counts over the sorted end points. Only their totals per bucket, a
+    bounded number of rows, pass through a single task.
     """
     file = F.col("_metadata.file_path") if file is None else file
     key = F.struct(*keys)

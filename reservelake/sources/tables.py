@@ -52,6 +52,12 @@ class Draft:
         reader = self.table.spark.read.schema(self.table.parts[part])
         return reader.parquet(escape_glob(self.folder(part)))
 
+    @contextmanager
+    def workspace(self) -> Iterator["Draft"]:
+        """A second draft for intermediate rows, which is never committed."""
+        with self.table.file_system.scratch_folder(self.path) as folder:
+            yield Draft(self.table, folder)
+
 
 class Table:
     """An append-only table: its rows are those of all its commits. Created if it is missing."""
@@ -66,6 +72,7 @@ class Table:
         self.parts = {ROWS: schema, **side_parts}
         commits = self.file_system.names(f"{escape_glob(self.path)}/commit_no=*")
         self._known_commit = max((int(name.split("=")[1]) for name in commits), default=CREATION)
+        # Named after the schema, so that a job with other columns can't write to the table.
         creation = f"create-{zlib.crc32(schema.simpleString().encode()):08x}"
         if not commits:
             with self._drafting(CREATION, creation) as draft:
@@ -105,9 +112,12 @@ class Table:
         return self.last_commit() == CREATION
 
     @contextmanager
-    def committing(self, step: str = "") -> Iterator[Draft]:
-        """Hand out a draft, and commit it in the name of ``step`` if the block succeeds."""
-        with self._drafting(self.last_commit() + 1, step) as draft:
+    def committing(self, step: str = "", *, after: int | None = None) -> Iterator[Draft]:
+        """Hand out a draft, and commit it in the name of ``step`` if the block succeeds.
+
+        The commit fails if another one has followed number ``after``, by default the newest now.
+        """
+        with self._drafting((self.last_commit() if after is None else after) + 1, step) as draft:
             yield draft
 
     def write(self, rows: DataFrame, step: str = "") -> None:

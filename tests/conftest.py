@@ -7,8 +7,8 @@ from reservelake.queries.inputs import TABLES
 from reservelake.session import CHECKPOINT_DIR, build_session
 from tests.building import StageFolder, arriving
 
-# The tests run many short jobs, which the JVM's quick compiler serves best.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+# The tests run many short jobs, which the quick compiler and the simple collector serve best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")

@@ -8,12 +8,14 @@ import math
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
 from reservelake import schemas
 from reservelake.loading import feeds
+from reservelake.loading.csv_format import CsvFormat
 from reservelake.loading.loader import read_records
 from reservelake.sources import text_files
 from reservelake.sources.stage import file_groups
@@ -134,6 +136,36 @@ def test_csv_fields_are_unquoted_and_trimmed(stage):
     assert set(column(records, "faults")) == {""}
 
 
+def test_all_short_lines_split_like_a_character_by_character_reader(stage):
+    def fields_of(line):
+        pieces, is_quoted = [""], False
+        for character in line:
+            is_quoted ^= character == '"'
+            if character == "," and not is_quoted:
+                pieces.append("")
+            else:
+                pieces[-1] += character
+        fields = []
+        for piece in map(str.strip, pieces):
+            is_enclosed = len(piece) > 1 and piece[0] == piece[-1] == '"'
+            if '"' in (piece[1:-1].replace('""', "") if is_enclosed else piece):
+                return "BAD_QUOTING"
+            fields.append(piece[1:-1].replace('""', '"').strip() if is_enclosed else piece)
+        return fields
+
+    lines = ["".join(line) for size in range(8) for line in product('a", ', repeat=size)]
+    schema = schemas.columns(**{f"field{number}": schemas.TEXT for number in range(8)})
+    anything = CsvFormat(null_tokens=(), exact_field_count=False)
+    stage.put_lines("all.csv", "header", *lines)
+
+    records = read(stage, feeds.Feed("LINES", schema, ".*", anything))
+
+    assert [
+        record["faults"] or [record[name] for name in schema.names if record[name] is not None]
+        for record in records
+    ] == [fields_of(line) for line in lines]
+
+
 def test_every_bad_csv_line_is_accounted_for(stage):
     cases = {
         metadata_line(node_count="+000064", total_compute_seconds="-999999999999"): "",

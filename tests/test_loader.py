@@ -153,6 +153,22 @@ def test_a_stop_between_rows_and_ledger_neither_loses_nor_doubles_rows(stage, ta
     assert values(table.read(), "run") == ["a", "b", "c"]
 
 
+def test_a_load_that_is_overtaken_fails_instead_of_doubling_rows(stage, table, monkeypatch):
+    stage.put_results("a", {})
+    loader = Loader(stage, feeds.RESULTS, table)
+
+    def ledger_before_another_load():
+        monkeypatch.undo()
+        outdated = table.ledger()
+        loader.load()
+        return outdated
+
+    monkeypatch.setattr(table, "ledger", ledger_before_another_load)
+    with pytest.raises(FileExistsError):
+        loader.load()
+    assert table.read().count() == 1
+
+
 def test_many_tiny_files_become_few_table_files(spark, stage, table):
     content = stage.folder.joinpath(stage.put_results("0", {})).read_bytes()
     count = 40 * spark.sparkContext.defaultParallelism
