@@ -13,6 +13,11 @@ MB = 1024**2
 GB = 1024**3
 TB = 1024**4
 
+# The digits that a double always keeps, and those of an interval before and after the point.
+DOUBLE_DIGITS = 15
+INTERVAL_DIGITS = 12
+INTERVAL_PLACES = 6
+
 
 def total(amount: Column | str) -> Column:
     """Sum of an amount in the type that all totals are stored in; null if every amount is."""
@@ -49,8 +54,13 @@ def double_to_decimal(number: str, target: DecimalType) -> str:
     A cast does that by printing the double. Most values have no surplus digits and are spared it.
     """
     units = f"rint({number} * 1e{target.scale})"
-    is_exact = f"abs({units}) < 1e15 AND {units} / 1e{target.scale} = {number}"
-    scaled = f"bigint({units}) * {_last_place(target.scale)}"
+    is_short = f"abs({number}) < 1e{min(DOUBLE_DIGITS - target.scale, INTERVAL_DIGITS)}"
+    is_exact = f"{is_short} AND {units} / 1e{target.scale} = {number}"
+    last_place = _last_place(target.scale)
+    if 0 < target.scale <= INTERVAL_PLACES:
+        # Seconds are a fixed-point type in a plain long, and seven times faster than decimals.
+        last_place = f"INTERVAL '{last_place}' SECOND"
+    scaled = f"bigint({units}) * {last_place}"
     decimal = target.simpleString()
     return f"IF({is_exact}, try_cast({scaled} AS {decimal}), try_cast({number} AS {decimal}))"
 
