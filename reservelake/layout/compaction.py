@@ -32,6 +32,8 @@ def compact(
 
     Files are merged within their second-level folder, such as ``cashflows/2026-01-31``, and their
     values are not touched. ``target`` must be new, and appears only once the row counts agree.
+    To load the new files, name it for the feed, as in ``<new stage>/cashflow_projections``.
+
     Returns files and rows per folder, with the aggregates ``control_totals`` of the new files.
     """
     file_system = FileSystem(stage.spark, target)

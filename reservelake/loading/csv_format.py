@@ -53,8 +53,8 @@ class CsvFormat:
         if self.exact_field_count:
             faults[Fault.FIELD_COUNT] = f"array_size(fields) != {expected_count}"
 
-        # Fields are cleaned as an array. Column by column, the generated code grows past the size
-        # that the JVM still compiles.
+        # Fields are cleaned as one array. Doing it column by column would generate a method too
+        # long for the JVM to compile.
         is_null = f"array_contains({_array_of(self.null_tokens)}, text)"
         texts = f"transform({in_table_order}, text -> IF({is_null}, NULL, text)) AS texts"
         raw_values = (f"get(texts, {at}) AS {raw_name(field)}" for at, field in enumerate(schema))

@@ -1,11 +1,14 @@
 """Looking at bad records: before a load, after it, and in quarantine."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservelake.functions.paths import parent_folder, path_matches
 from reservelake.functions.times import moment, utc_now
 from reservelake.loading.conversions import Fault
+from reservelake.loading.damaged_files import Screened
 from reservelake.loading.feeds import Feed
 from reservelake.loading.loader import read_records
 from reservelake.loading.parquet_format import convert_typed_rows
@@ -20,12 +23,10 @@ QUARANTINE_KEY = ("table_name", "file_path", "row_no", "column_name")
 
 def dry_run(stage: Stage, feed: Feed) -> DataFrame:
     """Every record that a load of ``feed`` would reject, with its first fault. Stores nothing."""
+    records = read_records(stage, replace(feed, file_format=Screened(feed.file_format)))
     # Unlike a filter, a generator drops the good records without parsing each line again.
-    return (
-        read_records(stage, feed)
-        .selectExpr("*", "row_no AS line_no", "inline(slice(faults, 1, 1))")
-        .select("file_path", "line_no", "error_kind", "column_name", "rejected_record")
-    )
+    rejected = records.selectExpr("*", "row_no AS line_no", "inline(slice(faults, 1, 1))")
+    return rejected.select("file_path", "line_no", "error_kind", "column_name", "rejected_record")
 
 
 def past_errors(table: RawTable) -> DataFrame:
@@ -70,6 +71,7 @@ def faulty_values(staged_rows: DataFrame, feed: Feed) -> DataFrame:
         F.lit(feed.table_name).alias("table_name"),
         "file_path",
         "row_no",
+        # From the bare column Spark would infer a filter that converts each row a second time.
         F.expr("inline(coalesce(faults, array()))"),
         "rejected_record",
     )

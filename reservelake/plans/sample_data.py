@@ -207,7 +207,7 @@ def fill_stage(stage: Stage, sample: Sample, now: datetime) -> DataFrame:
 
 
 def _rounded(value: Column, places: int = 2) -> Column:
-    # Several times faster than ``F.round``, which goes through text. Random draws have no ties.
+    # Spark's own rounding goes through text and is much slower. Random draws have no ties.
     return F.rint(value * 10**places) / 10**places
 
 

@@ -185,17 +185,19 @@ def test_many_tiny_files_become_few_table_files(spark, stage, table):
 def test_a_dry_run_foresees_the_rejects_and_writes_nothing(stage, lake):
     feed = feeds.LEGACY_RESULTS
     stage.put_lines("results.csv.gz", "header", "R1,B,P,C,2025-12-31,S", "", "R1,B,P,C,never,", '"')
+    stage.put("cut_results.csv.gz", stage.contents()["results.csv.gz"][:-20])
 
     foreseen = values(rejects.dry_run(stage, feed), "line_no", "error_kind", "column_name")
 
     assert foreseen == [
+        (None, "UNREADABLE_FILE", None),
         (3, "MISSING", "run_id"),
         (4, "BAD_VALUE", "valuation_date"),
         (5, "BAD_QUOTING", None),
     ]
     assert list(stage.folder.parent.iterdir()) == [stage.folder]
     Loader(stage, feed, lake.raw(feed)).load()
-    assert values(lake.raw(feed).rejects(), "row_no") == [3, 4, 5]
+    assert values(lake.raw(feed).rejects(), "row_no") == [None, 3, 4, 5]
 
 
 def test_errors_of_past_loads_are_answered_from_the_table(stage, lake):

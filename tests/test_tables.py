@@ -2,12 +2,13 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from reservelake.publishing.views import publish_view
 from reservelake.schemas import COUNT, TEXT, columns
-from reservelake.session import CHECKPOINT_DIR, materialize
+from reservelake.session import CHECKPOINT_DIR, materialize, work_folder
 from reservelake.sources.change_stream import ChangeStream
 from reservelake.sources.tables import ROWS, RevisableTable, SnapshotTable, Table
 from tests.building import SimulatedStop, at, frame, physical_plan, results, stop, values
@@ -118,3 +119,9 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get(CHECKPOINT_DIR)).as_uri()
     files = materialize(rows(spark, a=1), "copy").inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "copy")
