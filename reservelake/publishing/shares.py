@@ -46,7 +46,8 @@ class Share:
         summary = materialize(summarize(enriched).select(*SUMMARY_COLUMNS), "shared-summary")
         scopes = granted_scopes(summary, entitlements)
         views = {SUMMARY_VIEW: summary, DETAIL_VIEW: enriched.select(*DETAIL_COLUMNS)}
-        with self._file_system.scratch_folder(self.path) as draft:
+        with self._file_system.scratch_folder(self.path) as scratch:
+            draft = f"{scratch}/live"
             for view_name, view in views.items():
                 rows = entitled_rows(view, scopes).withColumn("view_name", F.lit(view_name))
                 rows.write.mode("append").partitionBy("consumer_id", "view_name").parquet(draft)
