@@ -44,18 +44,20 @@ def by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[p
 
 
 @contextmanager
-def creating(file_system: pyarrow.fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
+def creating(
+    file_system: pyarrow.fs.FileSystem, root: str, path: str, compression: str | None = "detect"
+) -> Iterator[pa.NativeFile]:
     """Write ``path`` below ``root`` under a hidden name, and give it its own once it is whole.
 
-    A task that is lost or repeated thus never leaves half a file. A name that ends in ``.gz`` or
-    ``.zst`` is compressed.
+    A task that is lost or repeated thus never leaves half a file. By default, a name that ends in
+    ``.gz`` or ``.zst`` is compressed.
     """
     if ".." in path.split("/"):
         raise ValueError(f"{path!r} leads out of {root}")
     folder, _, name = f"{root}/{path}".rpartition("/")
     unfinished = f"{folder}/.{uuid.uuid4().hex}.{name.rpartition('.')[2]}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished) as stream:
+    with file_system.open_output_stream(unfinished, compression) as stream:
         yield stream
     file_system.move(unfinished, f"{folder}/{name}")
 
