@@ -6,7 +6,6 @@ node's state to its parent's, so a short line in the article stays and a long on
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +15,15 @@ from pyspark.sql import functions as F
 from reservelake.llm import batches
 from reservelake.llm.frames import with_fields
 from reservelake.llm.html_layouts import layout_examples
-from reservelake.llm.html_tree import Node, describe, parse_blocks
+from reservelake.llm.html_tree import Node, describe, parse_blocks, voices
 from reservelake.llm.tree_crf import Forest
 
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 BLOCK_SEPARATOR = "\n\n"
-TREE_TYPE = "parents array<long>, depths array<long>, states array<long>, features array<string>"
+FIT_STEPS = 80
+WEIGHT_DECAY = 0.05
+TREE_TYPE = """parents array<long>, depths array<long>, voices array<double>,
+    features array<array<string>>, states array<long>"""
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,11 @@ class ContentModel:
     @classmethod
     def _fit_trees(cls, labelled: Iterable[dict]) -> "ContentModel":
         trees = list(labelled) or [_labelled_tree("", "")]
-        features = [tuple(own.split("\n")) for tree in trees for own in tree["features"]]
-        numbers = {name: at for at, name in enumerate(sorted(set(chain(*features))))}
-        depths, states = (np.concatenate([t[part] for t in trees]) for part in ("depths", "states"))
-        forest = Forest(_joined([tree["parents"] for tree in trees]), depths, features, numbers)
+        names = {name for tree in trees for own in tree["features"] for name in own}
+        numbers = {name: at for at, name in enumerate(sorted(names))}
+        states = np.concatenate([tree["states"] for tree in trees])
         shape = (len(numbers), len(STATES), len(STATES))
-        return cls(numbers, forest.fit(states, shape, steps=80, decay=0.02))
+        return cls(numbers, _forest(trees, numbers).fit(states, shape, FIT_STEPS, WEIGHT_DECAY))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add the main ``text`` of each whole ``html``, and the model's ``confidence`` in it.
@@ -78,9 +79,7 @@ class ContentModel:
 
     def content_marginals(self, trees: list[list[Node]]) -> list[np.ndarray]:
         """For each tree, the probability that each of its nodes is content."""
-        parents = _joined([[node.parent for node in nodes] for nodes in trees])
-        depths = np.array([node.depth for nodes in trees for node in nodes])
-        forest = Forest(parents, depths, list(chain(*map(describe, trees))), self.numbers)
+        forest = _forest(list(map(_observed, trees)), self.numbers)
         marginals = forest.edge_marginals(self.weights)[:, :, CONTENT].sum(axis=1)
         return np.split(marginals, np.cumsum([len(nodes) for nodes in trees])[:-1])
 
@@ -95,11 +94,24 @@ class ContentModel:
         return batches.struct_of(text=texts, confidence=confidences)
 
 
-def _joined(parents: list[list[int]]) -> np.ndarray:
-    """The parents of the nodes of several trees, numbered across all of them."""
-    sizes = np.array([len(tree) for tree in parents])
-    own = np.concatenate(parents)
-    return np.where(own < 0, -1, own + np.repeat(np.cumsum(sizes) - sizes, sizes))
+def _observed(nodes: list[Node]) -> dict[str, list]:
+    return {
+        "parents": [node.parent for node in nodes],
+        "depths": [node.depth for node in nodes],
+        "voices": voices(nodes),
+        "features": describe(nodes),
+    }
+
+
+def _forest(trees: list[dict], numbers: dict[str, int]) -> Forest:
+    """Several trees, with their nodes numbered across all of them."""
+    parents, depths, shares = (
+        np.concatenate([tree[part] for tree in trees]) for part in ("parents", "depths", "voices")
+    )
+    sizes = np.array([len(tree["parents"]) for tree in trees])
+    parents = np.where(parents < 0, -1, parents + np.repeat(np.cumsum(sizes) - sizes, sizes))
+    features = [tuple(own) for tree in trees for own in tree["features"]]
+    return Forest(parents, depths, shares, features, numbers)
 
 
 def _labelled_tree(page: str, main_text: str) -> dict[str, list]:
@@ -112,9 +124,4 @@ def _labelled_tree(page: str, main_text: str) -> dict[str, list]:
     for node, count in zip(nodes[1:], held[1:]):
         if count == held[0] > 0 and not node.text:
             states[node.parent] = FRAME
-    return {
-        "parents": [node.parent for node in nodes],
-        "depths": [node.depth for node in nodes],
-        "states": states,
-        "features": ["\n".join(own) for own in describe(nodes)],
-    }
+    return _observed(nodes) | {"states": states}

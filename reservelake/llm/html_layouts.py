@@ -6,27 +6,14 @@ The pages are composed at random from the conventions of web publishing, around
 import random
 from collections.abc import Iterator
 
-# Class and id names in common use, by the part of a page that they mark.
-WRAPPER_NAMES = "page wrapper container site layout row outer inner wrap main content".split()
-ARTICLE_NAMES = """article post entry story content main main-content post-content entry-content
-    article-body story-body text blog-post hentry articleBody prose""".split()
-BODY_NAMES = "body text section lead intro para paragraph block chapter rich-text".split()
-# For each kind of boilerplate, its own element and its names.
-BOILERPLATE = {
-    "menu": ("nav", "nav navbar menu navigation breadcrumbs topnav pagination pager toolbar tabs"),
-    "header": ("header", "header masthead site-header top topbar banner branding logo hdr head"),
-    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot ftr"),
-    "sidebar": ("aside", "sidebar side widget complementary rail popular trending aside secondary"),
-    "notice": ("dialog", "cookie consent notice alert gdpr popup modal disclaimer cookie-banner"),
-    "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo ad-slot adbox banner"),
-    "form": ("form", "newsletter subscribe signup search login form comment-form"),
-    "comments": ("", "comments comment-list discussion replies responses reader-comments respond"),
-    "links": ("nav", "related share social tags recommended read-more related-posts sharing"),
-}
+from reservelake.llm.html_names import ARTICLE_NAMES, BODY_NAMES, BOILERPLATE, WRAPPER_NAMES
+
+# The kinds of boilerplate by where they stand, seen from the article.
 ABOVE = ("notice", "header", "menu", "advert", "menu")
 BESIDE = ("sidebar", "advert", "links", "form", "menu")
 INSIDE = ("advert", "advert", "links", "form", "sidebar", "notice", "menu")
 BELOW = ("links", "comments", "form", "advert", "footer")
+MAIN_PARTS = "h2 h3 h4 pre blockquote ul ol dl table figure section section div".split()
 
 
 def layout_examples(count: int = 400, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -46,6 +33,10 @@ class _Page:
 
     def compose(self) -> str:
         middle = self.parts(BESIDE, 0.12) + self.article() + self.parts(("comments",), 0.4)
+        if not self.element_share and self.chance(0.2):
+            cells = [self.links(), middle, self.parts(BESIDE, 0.25)]
+            rows = [self.filler(8), "<td>".join(cells), self.filler(12)]
+            return "<table><tr><td>" + "<tr><td>".join(rows) + "</table>"
         if self.chance(self.element_share / 2):
             middle = f"<main>{middle}</main>"
         middle = self.wrapped(self.parts(BESIDE, 0.1) + middle + self.parts(BESIDE, 0.25))
@@ -68,20 +59,22 @@ class _Page:
 
     def article(self) -> str:
         has_element = self.chance(self.element_share)
-        tag = self.draws.choice(("article", "article", "main") if has_element else ("div", "td"))
+        tag = self.draws.choice(("article", "article", "main")) if has_element else "div"
         naming = self.naming(ARTICLE_NAMES, self.name_share / (2 if has_element else 1))
         title = self.main_block("h1", 12) if self.chance(0.8) else ""
         if title and self.chance(0.2) and has_element:
             title = f"<header>{title}</header>"
         if (has_element or naming) and self.chance(0.3):
-            return f"<{tag}{naming}>{title}{self.main_block('p', 12)}</{tag}>"
+            count = self.draws.choice((0 if title else 1, 1, 1, 2, 8))
+            lines = "".join(self.main_block("p", 12) for _ in range(count))
+            return f"<{tag}{naming}>{title}{lines}</{tag}>"
         body = self.main_block("p", 60, least_words=30)
         for _ in range(self.draws.randint(0, 6)):
             body += self.parts(INSIDE, 0.03, is_inside=True) + self.main_part()
         if self.chance(0.3):
             body = f"<div{self.naming(ARTICLE_NAMES, self.name_share)}>{body}</div>"
         body += self.parts(BELOW, 0.12, is_inside=True)
-        if not has_element and self.chance(0.15):
+        if not has_element and self.chance(0.2):
             return title + body
         return f"<{tag}{naming}>{title}{body}</{tag}>"
 
@@ -99,7 +92,7 @@ class _Page:
 
         if self.chance(0.45):
             return self.main_block(self.draws.choice(("p", "p", "p", "p", "div", "")), 150)
-        tag = self.draws.choice("h2 h3 h4 pre blockquote ul ol dl table figure section div".split())
+        tag = self.draws.choice(MAIN_PARTS)
         if tag in ("section", "div"):
             inner = self.main_block("h2", 8) + several("p", 200)
             return f"<{tag}{self.naming(BODY_NAMES, 0.4)}>{inner}</{tag}>"

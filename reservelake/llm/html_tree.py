@@ -6,6 +6,8 @@ from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
 
+from reservelake.llm.html_names import ARTICLE_NAMES, BOILERPLATE
+
 TEXT, ROOT = "#text", "#root"
 # Elements of the HTML standard, by how they lay out and end.
 BLOCK_TAGS = frozenset(
@@ -43,6 +45,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 SHARE_STEPS = (0.02, 0.2, 0.5, 0.8)
 LENGTH_STEPS = (20, 80, 250)
+TELLING_TAGS = frozenset({"article", "h1", "main", "p"})
+PROSE_WEIGHTS = {"article": 10.0, "none": 1.0, "boilerplate": 0.001}
 
 
 @dataclass(slots=True)
@@ -83,43 +87,88 @@ def parse_blocks(page: str) -> list[Node]:
     return builder.finish()
 
 
-def describe(nodes: list[Node]) -> list[tuple[str, ...]]:
-    """The features of each node: its markup, its text, and where it lies.
+def name_parts(names: str) -> list[str]:
+    """The words in class and id names, in lower case and without a plural ending."""
+    return [part.lower().removesuffix("s") for part in NAME_PART.findall(names)]
 
-    Places are told relative to the *core*, the element that directly holds most prose.
-    """
-    prose, holds = [0] * len(nodes), [set() for _ in nodes]
-    for index in range(len(nodes) - 1, 0, -1):
-        node, parent = nodes[index], nodes[nodes[index].parent]
-        if node.tag == TEXT:
-            owner = parent.parent if parent.tag in PARAGRAPH_TAGS else node.parent
-            prose[owner] += node.chars - node.link_chars
-        elif holds[index] or node.tag in ("h1", "p", "article", "main"):
-            holds[node.parent] |= holds[index] | {node.tag} & {"h1", "p", "article", "main"}
-    core = prose.index(max(prose))
-    places = ["before"] * core + ["core"] + ["after"] * (len(nodes) - core - 1)
-    above = core
-    while (above := nodes[above].parent) >= 0:
-        places[above] = "above"
+
+ARTICLE_MARKS = {"article", "main", *name_parts(" ".join(ARTICLE_NAMES))}
+BOILERPLATE_TAGS = {tag for tag, _ in BOILERPLATE.values()}
+BOILERPLATE_MARKS = {
+    name_parts(name)[0] for _, names in BOILERPLATE.values() for name in names.split() if name.isalpha()
+}
+
+
+def describe(nodes: list[Node]) -> list[tuple[str, ...]]:
+    """The features of each node: its markup, what that hints at, its text, and where it lies."""
+    names = [
+        name_parts(" ".join(NAMING_ATTRIBUTE.findall(node.attributes))) if node.attributes else []
+        for node in nodes
+    ]
+    hints = [_hint(node.tag, own) for node, own in zip(nodes, names)]
+    holds = [set() for _ in nodes]
+    for node, inner in zip(nodes[:0:-1], holds[:0:-1]):
+        if inner or node.tag in TELLING_TAGS:
+            holds[node.parent] |= inner | {node.tag} & TELLING_TAGS
     described, page_prose = [], max(nodes[0].chars - nodes[0].link_chars, 1)
-    for index, node in enumerate(nodes):
-        if index and places[node.parent] in ("core", "inside"):
-            places[index] = "inside"
+    for node, place, hint, own, inner in zip(nodes, _places(nodes, hints), hints, names, holds):
         kind = "text" if node.tag == TEXT else "line" if node.tag in PARAGRAPH_TAGS else "box"
         links = bisect(SHARE_STEPS, node.link_chars / max(node.chars, 1))
-        features = [f"tag {node.tag}", f"{kind} links {links}", f"{kind} {places[index]}"]
+        features = [f"tag {node.tag}", f"{kind} links {links}", f"{kind} {place}", f"hint {hint}"]
         if kind == "text":
             features += f"in {nodes[node.parent].tag}", f"length {bisect(LENGTH_STEPS, node.chars)}"
         elif kind == "box":
             share = bisect(SHARE_STEPS, (node.chars - node.link_chars) / page_prose)
-            features += f"share {share}", *(f"holds {tag}" for tag in sorted(holds[index]))
-        if node.attributes:
-            names = NAME_PART.findall(" ".join(NAMING_ATTRIBUTE.findall(node.attributes)))
-            features += dict.fromkeys(f"name {name.lower().removesuffix('s')}" for name in names)
-        described.append(tuple(features))
+            features += f"share {share}", *(f"holds {tag}" for tag in sorted(inner))
+        described.append((*features, *dict.fromkeys(f"name {name}" for name in own)))
     return described
 
 
+def voices(nodes: list[Node]) -> list[float]:
+    """How much say each node has about those above it. Siblings with one tag share one voice."""
+    alike, shares = Counter((node.parent, node.tag) for node in nodes), [1.0]
+    for node in nodes[1:]:
+        shares.append(shares[node.parent] / alike[node.parent, node.tag])
+    return shares
+
+
+def _hint(tag: str, names: list[str]) -> str:
+    if tag in BOILERPLATE_TAGS or not BOILERPLATE_MARKS.isdisjoint(names):
+        return "boilerplate"
+    return "none" if ARTICLE_MARKS.isdisjoint((tag, *names)) else "article"
+
+
+def _places(nodes: list[Node], hints: list[str]) -> list[str]:
+    """Where each node lies relative to the *core*, the element that directly holds most prose.
+
+    A core that isn't marked as an article has edges before its first line and after its last.
+    """
+    prose, weights = [0.0] * len(nodes), [1.0]
+    for node, hint in zip(nodes[1:], hints[1:]):
+        weights.append(min(weights[node.parent] * PROSE_WEIGHTS[hint], PROSE_WEIGHTS["article"]))
+        if node.tag == TEXT:
+            parent = nodes[node.parent]
+            owner = parent.parent if parent.tag in PARAGRAPH_TAGS else node.parent
+            prose[owner] += weights[-1] * (node.chars - node.link_chars)
+    above = core = prose.index(max(prose))
+    places = ["before"] * core + ["core"]
+    lines = [
+        at
+        for at, node in enumerate(nodes)
+        if node.parent == core and (node.tag in PARAGRAPH_TAGS or node.tag == TEXT)
+    ]
+    for at, node in enumerate(nodes[core + 1 :], core + 1):
+        place = places[node.parent] if node.parent > core else "after"
+        if node.parent == core:
+            has_edges = lines and hints[core] != "article"
+            is_inside = not has_edges or lines[0] <= at <= lines[-1]
+            place = "inside" if is_inside else "leading" if at < lines[0] else "trailing"
+        places.append(place)
+    while (above := nodes[above].parent) >= 0:
+        places[above] = "above"
+    return places
+
+
 def _is_hidden(attributes: str, tag: str) -> bool:
     """Pages that hide their whole body do so only until a script has run."""
     if tag in ("html", "body") or not re.search("hidden|none", attributes, re.IGNORECASE):

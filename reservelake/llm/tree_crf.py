@@ -2,6 +2,9 @@
 
 Each node has a table of log potentials, indexed by its parent's state and its own. The table is the
 sum of one learned table for each of the node's features. A root's parent is in state 0.
+
+The total of a table's row is the node's evidence about its parent. It counts only by the node's
+*voice*, from 0 to 1, so that a thousand like children can't outvote all else by their number.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,10 +19,11 @@ class Forest:
         self,
         parents: np.ndarray,
         depths: np.ndarray,
+        voices: np.ndarray,
         features: Sequence[tuple[str, ...]],
         numbers: Mapping[str, int],
     ):
-        self.parents = parents
+        self.parents, self.muted = parents, 1 - voices[:, None, None]
         self.levels = np.split(np.argsort(depths), np.cumsum(np.bincount(depths))[:-1])
         # Most nodes look like many others, so tables are summed once for each different look.
         looks: dict[tuple[str, ...], int] = {}
@@ -30,7 +34,8 @@ class Forest:
 
     def log_potentials(self, weights: np.ndarray) -> np.ndarray:
         """The table of each node."""
-        return _summed(weights[self.features], self.looks, self.look_count)[self.look_of_node]
+        sums, row_totals = self._feature_sums(weights)
+        return sums[self.look_of_node] - self.muted * row_totals[self.look_of_node]
 
     def edge_marginals(self, weights: np.ndarray) -> np.ndarray:
         """For each node, the probability of each state of its parent together with each of its own.
@@ -66,6 +71,8 @@ class Forest:
         weights, sizes, last_signs = np.zeros(shape), np.full(shape, 0.1), np.zeros(shape)
         for _ in range(steps):
             errors = observed - self.edge_marginals(weights)
+            row_shares = np.exp(np.subtract(*self._feature_sums(weights)))[self.look_of_node]
+            errors -= self.muted * errors.sum(axis=2, keepdims=True) * row_shares
             by_look = _summed(errors, self.look_of_node, self.look_count)
             gradient = _summed(by_look[self.looks], self.features, shape[0]) - 2 * decay * weights
             agreement = np.sign(gradient) * last_signs
@@ -74,6 +81,10 @@ class Forest:
             weights += sizes * last_signs
         return weights
 
+    def _feature_sums(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = _summed(weights[self.features], self.looks, self.look_count)
+        return sums, np.logaddexp.reduce(sums, axis=2, keepdims=True)
+
 
 def _summed(tables: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     cells = tables.reshape(len(tables), np.prod(tables.shape[1:])).T
