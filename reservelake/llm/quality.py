@@ -23,7 +23,11 @@ UNITS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class NgramRatios:
-    """For each bucket of hashed words and word pairs, log(trusted share / raw share)."""
+    """For each bucket of hashed n-grams, log(trusted share / raw share).
+
+    The n-grams are words, pairs of words, and the last two characters of words. Those endings give
+    away shouting and markup even in words too rare to have been counted.
+    """
 
     units: list[int]
 
@@ -37,7 +41,7 @@ class NgramRatios:
         corpus leads one to expect. A bucket that the trusted corpus is too small to speak on thus
         stays neutral, and without any trusted text all do.
         """
-        grams = F.explode(_with_hashes(_words(), F.concat)).alias("gram")
+        grams = F.explode(_with_hashes(lambda words, pairs, all_grams: all_grams)).alias("gram")
         sides = [
             corpus.select(grams).select(F.pmod("gram", F.lit(buckets)) + side * buckets)
             for side, corpus in enumerate((raw, trusted))
@@ -67,7 +71,7 @@ def judge_quality(
     *,
     min_words: int = 20,
     max_repeat_percent: int = 30,
-    min_log_ratio: float = -0.1,
+    min_log_ratio: float = -0.25,
 ) -> DataFrame:
     """Add measures of each whole ``text`` and the verdict on it.
 
@@ -83,7 +87,7 @@ def judge_quality(
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def measure(words: Column, hashes: Column, pair_hashes: Column) -> Column:
+    def measure(words: Column, pair_hashes: Column, grams: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -91,7 +95,7 @@ def judge_quality(
             "n_dup_lines": let(lines, _surplus),
             "n_repeat_words": _repeat_words(words, pair_hashes),
         }
-        log_ratio = ratios.mean_over(F.concat(hashes, pair_hashes)).alias("log_ratio")
+        log_ratio = ratios.mean_over(grams).alias("log_ratio")
         return F.struct(*(n.cast("long").alias(name) for name, n in counts.items()), log_ratio)
 
     def decide(measures: Column) -> Column:
@@ -100,23 +104,22 @@ def judge_quality(
         kept = ~failed & (measures["log_ratio"] >= min_log_ratio)
         return measures.withField("base_failed", failed).withField("kept", kept)
 
-    def measure_words(words: Column) -> Column:
-        return _with_hashes(words, lambda hashes, pairs: measure(words, hashes, pairs))
-
-    return with_fields(docs, let(let(_words(), measure_words), decide))
+    return with_fields(docs, let(_with_hashes(measure), decide))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
+def _with_hashes(use: Callable[[Column, Column, Column], Column]) -> Column:
+    """``use`` applied to the words of ``text``, the hashes of their pairs and those of all n-grams."""
 
+    def with_words(words: Column) -> Column:
+        endings = F.transform(words, lambda word: F.xxhash64(F.substring(word, -2, 2), F.lit(0)))
 
-def _with_hashes(words: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """``use`` applied to the hashes of the words and to those of adjacent pairs of them."""
+        def with_word_hashes(hashes: Column) -> Column:
+            pair_hashes = _doubled(hashes, 1, F.xxhash64)
+            return let(pair_hashes, lambda pairs: use(words, pairs, F.concat(hashes, pairs, endings)))
 
-    def with_pairs(hashes: Column) -> Column:
-        return let(_doubled(hashes, 1, F.xxhash64), lambda pairs: use(hashes, pairs))
+        return let(F.transform(words, lambda word: F.xxhash64(word)), with_word_hashes)
 
-    return let(F.transform(words, lambda word: F.xxhash64(word)), with_pairs)
+    return let(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0), with_words)
 
 
 def _doubled(windows: Column, width: int, join: Callable[[Column, Column], Column]) -> Column:
