@@ -17,6 +17,7 @@ from reservelake.session import materialize
 
 COUNT_COLUMNS = ("uses_0", "uses_1", "texts_0", "texts_1")
 MIN_TEXTS = 3
+CHANCE_FINDS = 8
 COPY_RULE = MinHash(shingle_words=5, coordinates=8)
 RATIO_DIGITS, LARGEST_RATIO = 3, 20.0
 
@@ -108,12 +109,13 @@ def _count_expressions(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _pruned_models(
     counts: DataFrame, examples: DataFrame, max_expressions: int, discount: float
 ) -> ClassModels:
-    """An expression is telling if chance would hardly give one such among all of its kind."""
+    """An expression is telling if chance gives fewer than ``CHANCE_FINDS`` such among its kind."""
     kinds = counts.groupBy("kind").agg(F.sum("uses_0"), F.sum("uses_1"), F.count_if("is_common"))
     kinds = {kind: figures for kind, *figures in kinds.collect()}
     totals = np.array(kinds.get(WORD, [0, 0])[:2])
     usual_shares = totals[1] / max(totals.sum(), 1), examples.agg(F.avg("toxic")).first()[0] or 0
-    needed = F.lit([math.log(1 + kinds.get(kind, [0])[-1]) for kind in (STEM, WORD, PAIR)])
+    rivals = [kinds.get(kind, [0])[-1] for kind in (STEM, WORD, PAIR)]
+    needed = F.lit([math.log(CHANCE_FINDS + count / CHANCE_FINDS) for count in rivals])
     surplus = (_evidence(*sorted(map(float, usual_shares))) - needed[F.col("kind")]).alias("surplus")
     telling = counts.where("is_common").select("kind", "key", "uses_0", "uses_1", surplus)
     telling = telling.where("surplus > 0").orderBy(F.desc("surplus"), "kind", "key")
