@@ -57,7 +57,23 @@ class MinHash:
         holds a hash of each coordinate with its value, and ``sketch`` one byte of each token.
         ``parity`` tells for each bucket of shingles whether the set holds an odd number of them.
         """
-        return batches.map_texts(self._sign, column, SIGNATURE_TYPE)
+        return batches.map_texts(self.sign, column, SIGNATURE_TYPE)
+
+    def sign(self, texts: pa.Array) -> pa.Array:
+        """The ``signature`` of each of some texts."""
+        salts = _mixed(_mixed(np.arange(1, self.coordinates + 1, dtype=np.uint64)))
+        permutations = (salts.astype(np.uint32) | 1)[:, None]
+        sets = list(self._hashed_sets(texts))
+        values = np.stack([_first_under(permutations, members) for members in sets])
+        tokens = _mixed(values + salts).view(np.int64)
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * self.coordinates
+        return batches.struct_of(
+            size=[len(members) for members in sets],
+            fingerprint=[xxhash.xxh3_128_digest(members.tobytes()) for members in sets],
+            tokens=pa.ListArray.from_arrays(offsets, tokens.ravel()),
+            sketch=[row.tobytes() for row in tokens.astype(np.uint8)],
+            parity=[_parity(members) for members in sets],
+        )
 
     def are_near_copies(self, first: str, second: str) -> Column:
         """Whether the texts in two columns are near copies, judged on their words themselves."""
@@ -113,21 +129,6 @@ class MinHash:
         for start, count in zip(starts.tolist(), words.per_text.tolist()):
             yield batches.distinct(shingles[start : start + max(count - gap, min(count, 1))])
 
-    def _sign(self, texts: pa.Array) -> pa.Array:
-        salts = _mixed(_mixed(np.arange(1, self.coordinates + 1, dtype=np.uint64)))
-        permutations = (salts.astype(np.uint32) | 1)[:, None]
-        sets = list(self._hashed_sets(texts))
-        values = np.stack([_first_under(permutations, members) for members in sets])
-        tokens = _mixed(values + salts).view(np.int64)
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * self.coordinates
-        return batches.struct_of(
-            size=[len(members) for members in sets],
-            fingerprint=[xxhash.xxh3_128_digest(members.tobytes()) for members in sets],
-            tokens=pa.ListArray.from_arrays(offsets, tokens.ravel()),
-            sketch=[row.tobytes() for row in tokens.astype(np.uint8)],
-            parity=[_parity(members) for members in sets],
-        )
-
 
 class _Evidence:
     """What postings tell about the similarity of their documents."""
