@@ -115,7 +115,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content, offsets = batches.utf8_bytes(texts)
     is_bound = np.zeros(len(content) + 1, bool)
     is_bound[offsets] = True
-    is_bound[:-2] |= IS_SPACE[content[:-1]] & STARTS_WORD[content[1:]]
+    is_bound[:-2] |= IS_SPACE[content[:-1]] & STARTS_WORD[content[1:]] & ~is_bound[1:-1]
     is_bound[1:-1] |= IS_ALPHANUMERIC[content[:-1]] & IS_PUNCTUATION[content[1:]]
     bounds = np.flatnonzero(is_bound)
     return batches.from_utf8_bytes(content, bounds), np.searchsorted(bounds, offsets)
