@@ -6,11 +6,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reservelake.functions.sql_text import identifier
 from reservelake.operators.joins import SALTS_PER_PARTITION, fits_broadcast
 from reservelake.session import estimated_bytes, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 16 << 20
+BOX_PREFIX = "given_"
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -24,14 +26,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def boxed(frame: DataFrame, **working: Column) -> DataFrame:
-    """The columns of ``frame`` in the struct ``row``, where no ``working`` name can hit them."""
-    return frame.select(F.struct("*").alias("row"), *_named(working))
+    """The columns of ``frame`` under a prefix, where no ``working`` name can hit them."""
+    given = {BOX_PREFIX + name: F.col(identifier(name)) for name in frame.columns}
+    return frame.select(_named(given | working))
 
 
 def unboxed(frame: DataFrame, **results: Column) -> DataFrame:
-    """The columns in ``row`` and then ``results``, which replace any of the same names."""
-    kept = [name for name in frame.schema["row"].dataType.names if name.lower() not in results]
-    return frame.select(*(F.col("row")[name].alias(name) for name in kept), *_named(results))
+    """The columns that were boxed and then ``results``, which replace any of the same names."""
+    names = [name.removeprefix(BOX_PREFIX) for name in frame.columns if name.startswith(BOX_PREFIX)]
+    kept = (name for name in names if name.lower() not in results)
+    return frame.select(_named({name: F.col(identifier(BOX_PREFIX + name)) for name in kept} | results))
 
 
 def with_fields(frame: DataFrame, fields: Column) -> DataFrame:

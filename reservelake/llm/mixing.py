@@ -39,7 +39,8 @@ def mix_sources(
     if temperature <= 0 or not all(0 <= x < math.inf for x in (epochs, *(weights or {}).values())):
         raise ValueError("Weights and epochs must not be negative, and temperature must be positive")
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    rows = boxed(docs, origin=F.struct("source"), identity=identity)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    rows = boxed(docs, origin=F.struct("source"), identity=identity, bytes=size)
     rates = _source_rates(rows, weights, temperature, epochs)
     top_rate, mixed_bytes = rates.selectExpr("max(rate)", "sum(rate * size)").fillna(0).first()
     partitions = max(
@@ -91,8 +92,7 @@ def _uniform(hashed: Column) -> Column:
 def _source_rates(
     rows: DataFrame, weights: Mapping[str, float] | None, temperature: float, epochs: float
 ) -> DataFrame:
-    size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long") + 1
-    sources = rows.groupBy("origin").agg(F.sum(size).alias("size"), F.count("*").alias("count"))
+    sources = rows.groupBy("origin").agg(F.sum("bytes").alias("size"), F.count("*").alias("count"))
     if weights is None:
         weight = F.pow("size", 1 / temperature)
     else:
