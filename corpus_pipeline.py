@@ -39,7 +39,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which each source weighs the square root of its size."""
-    return mix_sources(docs, temperature=2.0, epochs=1.0).select(*docs.columns)
+    rows = boxed(docs, **_columns("doc_id", "text", "source"))
+    return unboxed(mix_sources(rows, temperature=2.0, epochs=1.0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
