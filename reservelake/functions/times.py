@@ -44,3 +44,8 @@ def second_start(time: str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact number of seconds, with fraction, from ``start`` to ``end``."""
     return (end - start).cast("decimal(18,6)")
+
+
+def in_utc(time: str) -> Column:
+    """The zoned timestamp column ``time`` as a zoneless one in UTC."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({time}) * INTERVAL 1 MICROSECOND")

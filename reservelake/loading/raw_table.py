@@ -38,7 +38,7 @@ class RawTable(Table):
             spark,
             path,
             columns(schema, loaded_at=TIME, file_path=TEXT),
-            **{LEDGER: LOAD_LEDGER, REJECTS: REJECTS_SCHEMA},
+            **{LEDGER: columns(LOAD_LEDGER, load_started_at=TIME), REJECTS: REJECTS_SCHEMA},
         )
         self._earlier_rows = earlier_rows
         self._earlier_ledger = earlier_ledger
@@ -46,6 +46,10 @@ class RawTable(Table):
     def read(self) -> DataFrame:
         return _along_with(super().read(), self._earlier_rows)
 
+    def appended(self, after: int | None, until: int) -> DataFrame:
+        rows = super().appended(after, until)
+        return _along_with(rows, self._earlier_rows) if after is None else rows
+
     def ledger(self) -> DataFrame:
         """One entry per load and file."""
         return _along_with(self.read_part(LEDGER), self._earlier_ledger)

@@ -5,6 +5,7 @@ run, or once, *unmatched*, if there is none.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from reservelake.operators.ordered import mark_first
 from reservelake.schemas import COUNT, FLAG, RESULT_LABELS, RESULTS, TEXT, TIME, columns
 from reservelake.session import materialize
 from reservelake.sources.change_stream import RESULTS_STREAM, ChangeStream
+from reservelake.sources.commit_index import CommitIndex
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.filesystem import escape_glob
 from reservelake.sources.tables import RevisableTable
@@ -33,6 +35,8 @@ IS_UNMATCHED = "metadata_loaded_at IS NULL"
 # SQL for a stored row that made the table longer, rather than taking an unmatched row's place.
 # Late metadata changes no amount, so totals stay right by adding up just these rows.
 IS_ADDITION = "NOT (was_unmatched AND is_primary)"
+# Results that were loaded and processed together have seen the same metadata.
+LOT = ("run_id", "loaded_at", "processed_at")
 
 
 class EnrichedTable(RevisableTable):
@@ -70,10 +74,18 @@ class EnrichedTable(RevisableTable):
         elif feeders != [feeder]:
             raise RuntimeError(f"{self.path} is fed by {feeders[0]}, not by {feeder}.")
 
-    def results(self) -> DataFrame:
-        """The results behind the stored rows, each as often as it was loaded."""
+    @cached_property
+    def index(self) -> CommitIndex:
+        """The lots of results in each commit, with the metadata that they have met."""
+        return CommitIndex(self, (*LOT, "metadata_loaded_at"))
+
+    def results(self, near: DataFrame) -> DataFrame:
+        """The stored results, each as often as it was loaded, of some commits.
+
+        Only the commits that hold one of the runs or lots in ``near`` are read.
+        """
         return (
-            self.read()
+            self.read(self.index.commits_with(near))
             .where("is_primary")
             .withColumn("was_unmatched", F.expr(IS_UNMATCHED))
             .drop(*RUN_COLUMNS, "metadata_loaded_at", "is_primary")
@@ -144,20 +156,19 @@ def pair_with_late(
 def heal(silver: EnrichedTable, metadata: DataFrame) -> DataFrame:
     """Pair stored results with the metadata that came after them; return the added rows.
 
-    Only the affected runs are written to, and their unmatched rows disappear in the same commit.
+    Only the commits that hold affected runs are read, and only those runs are written to. Their
+    unmatched rows disappear in the same commit.
     """
-    # Results that were loaded and processed together have seen the same metadata.
-    lot = ("run_id", "loaded_at", "processed_at")
-    seen = silver.read().groupBy(*lot).agg(F.max("metadata_loaded_at").alias("seen_until"))
+    seen = silver.index.entries().groupBy(*LOT).agg(F.max("metadata_loaded_at").alias("seen_until"))
     is_late = F.expr("seen_until IS NULL OR metadata_loaded_at > seen_until")
     missed = join_lookup(
-        seen, run_details(metadata), ["run_id"], "inner", spread_by=lot, condition=is_late
+        seen, run_details(metadata), ["run_id"], "inner", spread_by=LOT, condition=is_late
     )
     missed = materialize(missed, "missed-metadata")
     earlier_commit = silver.last_commit()
     if not missed.isEmpty():
         with silver.committing() as draft:
-            draft.write(pair_with_late(silver.results(), missed, lot))
+            draft.write(pair_with_late(silver.results(missed.select(*LOT)), missed, LOT))
             silver.supersede(draft, missed.where("seen_until IS NULL"))
     return silver.committed_after(earlier_commit)
 

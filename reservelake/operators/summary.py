@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, StructType
 
 from reservelake.functions.arithmetic import rounded_quotient, total
 from reservelake.functions.measures import ROUNDED_RATIO, csm_ratio, rounded_csm_ratio
@@ -18,7 +18,7 @@ from reservelake.functions.times import moment, utc_now
 from reservelake.operators.enrichment import IS_ADDITION, EnrichedTable
 from reservelake.operators.upsert import INSERT, KEPT, UPDATE, upsert
 from reservelake.schemas import COHORT_KEY, COMPLETED, COUNT, TEXT, TIME, TOTAL, columns
-from reservelake.sources.tables import CREATION, SnapshotTable
+from reservelake.sources.tables import ROWS, SnapshotTable
 
 SUMMED_AMOUNTS = {
     "total_bel": "best_estimate_liability",
@@ -39,27 +39,29 @@ MEASURES = (
 )
 ADDITIVE = ("model_point_count", *SUMMED_AMOUNTS, "ratio_sum", "ratio_rest", "ratio_count")
 SUMMARY_COLUMNS = (*COHORT_KEY, *MEASURES)
-SUMMARY_INPUTS = (*COHORT_KEY, *SUMMED_AMOUNTS.values(), "csm_ratio")
 ROUNDED_RATIO_SUM = DecimalType(26, 4)
 
 
+def summary_schema(rounded: bool) -> StructType:
+    """The columns of a summary over enriched rows with rounded or unrounded ratios."""
+    return columns(
+        cohort_id=TEXT,
+        valuation_date=DateType(),
+        reporting_standard=TEXT,
+        model_point_count=COUNT,
+        **dict.fromkeys([*SUMMED_AMOUNTS, "total_net_liability"], TOTAL),
+        avg_csm_ratio=ROUNDED_RATIO if rounded else DoubleType(),
+        ratio_sum=ROUNDED_RATIO_SUM if rounded else DecimalType(38, 0),
+        ratio_rest=DoubleType(),
+        ratio_count=COUNT,
+    )
+
+
 class SummaryTable(SnapshotTable):
-    """The stored cohort summary over enriched rows with rounded or unrounded ratios."""
+    """The stored cohort summary."""
 
     def __init__(self, spark: SparkSession, path: str, *, rounded: bool):
-        schema = columns(
-            cohort_id=TEXT,
-            valuation_date=DateType(),
-            reporting_standard=TEXT,
-            model_point_count=COUNT,
-            **dict.fromkeys([*SUMMED_AMOUNTS, "total_net_liability"], TOTAL),
-            avg_csm_ratio=ROUNDED_RATIO if rounded else DoubleType(),
-            ratio_sum=ROUNDED_RATIO_SUM if rounded else DecimalType(38, 0),
-            ratio_rest=DoubleType(),
-            ratio_count=COUNT,
-            last_action=TEXT,
-            updated_at=TIME,
-        )
+        schema = columns(summary_schema(rounded), last_action=TEXT, updated_at=TIME)
         super().__init__(spark, path, schema)
 
     def merge(self, summary: DataFrame) -> None:
@@ -84,10 +86,9 @@ class SummaryTable(SnapshotTable):
 
     def follow(self, silver: EnrichedTable) -> None:
         """Add whatever has been committed to ``silver`` since the last call."""
-        done, newest = int(self.position("silver") or CREATION), silver.last_commit()
-        if newest > done:
-            new_rows = silver.history().where(f"commit_no > {done} AND commit_no <= {newest}")
-            self.add_increment(summarize(new_rows.where(IS_ADDITION)), f"silver@{newest}")
+        if commits := silver.commits_after(self.followed("silver")):
+            new_rows = silver.history(ROWS, commits).where(IS_ADDITION)
+            self.add_increment(summarize(new_rows), f"silver@{commits[-1]}")
 
 
 def summarize(enriched: DataFrame, keys: Sequence[str] = COHORT_KEY) -> DataFrame:

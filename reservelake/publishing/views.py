@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 
 from reservelake.functions.sql_text import identifier
 from reservelake.schemas import RESULTS
-from reservelake.sources.tables import Table
+from reservelake.sources.tables import SnapshotTable, Table
 
 SUMMARY_VIEW = "VW_COHORT_SUMMARY"
 DETAIL_VIEW = "VW_RESULTS_DETAIL"
 COMPARISON_VIEW = "VW_RUN_COMPARISON"
 DETAIL_COLUMNS = (*RESULTS.names, "net_liability", "csm_ratio")
+# After so many new versions of a snapshot table, its views are pointed past the old ones.
+VERSIONS_PER_VIEW = 16
+
+_published_tables: dict[str, Table] = {}
 
 
 def publish_view(
@@ -23,5 +27,16 @@ def publish_view(
     """
     view = ".".join(identifier(part) for part in (database, name) if part)
     kind = "VIEW" if database else "TEMPORARY VIEW"
-    table.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {table.select_sql(shown)}")
+
+    def point_at_table() -> None:
+        table.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {table.select_sql(shown)}")
+
+    def leave_old_versions(commit: int) -> None:
+        if commit % VERSIONS_PER_VIEW == VERSIONS_PER_VIEW - 1 and _published_tables[view] is table:
+            point_at_table()
+
+    point_at_table()
+    _published_tables[view] = table
+    if isinstance(table, SnapshotTable):
+        table.on_commit[view] = leave_old_versions
     return table.spark.table(view)

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -66,6 +67,15 @@ def materialize(frame: DataFrame, purpose: str, **write_options: object) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a block. What they lose is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size for ``frame``: that of its files, with no credit taken for filters."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.functions.times import moment
-from reservelake.sources.datasets import AppendOnlySource
+from reservelake.sources.datasets import AppendOnlySource, read_files
+from reservelake.sources.filesystem import escape_glob
 from reservelake.sources.tables import Table
 
 RESULTS_STREAM = "ACTUARIAL_RESULTS_STREAM"
@@ -17,10 +20,11 @@ RUN_METADATA_STREAM = "RUN_METADATA_STREAM"
 
 @dataclass(frozen=True)
 class ChangeStream:
-    """Follows ``source`` by its ``loaded_at``, which must rise from one load to the next.
+    """Follows a ``Table`` by its commits and any other ``source`` by its files.
 
-    The offset is stored with the commit of ``consumer`` that took the rows, so both move or
-    neither does. Rows loaded before ``start`` count as consumed from the outset.
+    What has been consumed is stored with the commit of ``consumer`` that took the rows, so both
+    move or neither does. Of the rows that are there at the first consumption, those loaded before
+    ``start`` count as consumed already. Later rows are pending whatever their load time.
     """
 
     name: str
@@ -28,15 +32,9 @@ class ChangeStream:
     consumer: Table
     start: datetime | None = None
 
-    def offset(self) -> datetime | None:
-        """The load time from which on rows are pending; None if all of them are."""
-        position = self.consumer.position(self.name)
-        return datetime.fromisoformat(position) if position else self.start
-
     def pending(self) -> DataFrame:
-        """The unconsumed rows. Looking at them doesn't move the offset."""
-        rows, offset = self.source.read(), self.offset()
-        return rows if offset is None else rows.where(F.col("loaded_at") >= moment(offset))
+        """The unconsumed rows. Looking at them doesn't consume them."""
+        return self._changes()[0]
 
     def has_data(self) -> bool:
         """Whether there is anything to consume."""
@@ -54,8 +52,37 @@ class ChangeStream:
 
     def consume(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Commit what ``transform`` makes of the pending rows, if there are any."""
-        pending = self.pending()
-        newest = pending.agg(F.max("loaded_at")).first()[0]
-        if newest is not None:
-            offset = newest + timedelta.resolution
-            self.consumer.write(transform(pending), f"{self.name}@{offset.isoformat()}")
+        rows, position, files = self._changes()
+        if position is None:
+            return
+        with self.consumer.committing(f"{self.name}@{position}") as draft:
+            draft.write(transform(rows))
+            if files:
+                names = self.source.spark.createDataFrame(pa.table({"path": files}))
+                names.coalesce(1).write.parquet(draft.folder(self._files_part))
+
+    @property
+    def _files_part(self) -> str:
+        return f"consumed-{self.name}"
+
+    def _changes(self) -> tuple[DataFrame, int | None, list[str]]:
+        """The pending rows, the position after them unless nothing is new, and their files."""
+        stored = self.consumer.position(self.name)
+        done, files = None if stored is None else int(stored), []
+        if isinstance(self.source, Table):
+            newest = self.source.last_commit()
+            rows = self.source.appended(done, newest)
+            is_current = newest == done or self.source.is_new() and rows.isEmpty()
+            position = None if is_current else newest
+        else:
+            files = sorted(set(map(unquote, self.source.read().inputFiles())) - self._consumed())
+            rows, position = read_files(self.source, files), (done or 0) + 1 if files else None
+        if done is None and self.start is not None:
+            rows = rows.where(F.col("loaded_at") >= moment(self.start))
+        return rows, position, files
+
+    def _consumed(self) -> set[str]:
+        pattern = f"{escape_glob(self.consumer.path)}/commit_no=*/part={self._files_part}"
+        folders = map(escape_glob, self.consumer.file_system.paths(pattern))
+        names = self.source.spark.read.schema("path string").parquet(*folders)
+        return {row.path for row in names.collect()}

@@ -1,5 +1,6 @@
 """Parquet data that other systems write and this library only reads."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -37,3 +38,9 @@ class Dataset:
     def read(self) -> DataFrame:
         """The rows that are there now."""
         return self.spark.read.schema(self.schema).parquet(escape_glob(self.path))
+
+
+def read_files(source: AppendOnlySource, paths: Sequence[str]) -> DataFrame:
+    """The rows in some of the files of ``source``."""
+    rows = source.spark.read.schema(source.schema).parquet(*map(escape_glob, paths))
+    return rows if paths else rows.limit(0)

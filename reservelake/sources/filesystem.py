@@ -18,6 +18,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._permission = getattr(spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -32,10 +33,20 @@ class FileSystem:
         """Create a folder and its parents, unless it is there already."""
         self._hadoop.mkdirs(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the files and folders that a glob pattern covers."""
+    def make_private_folder(self, path: str) -> None:
+        """Create a folder that only its owner can enter. One that exists keeps its rights."""
+        if not self.exists(path):
+            self.make_folder(path.rpartition("/")[0])
+            self._hadoop.mkdirs(self._path(path), self._permission("700"))
+
+    def paths(self, pattern: str) -> list[str]:
+        """The files and folders that a glob pattern covers."""
         found = self._hadoop.globStatus(self._path(pattern)) or []
-        return [entry.getPath().getName() for entry in found]
+        return [entry.getPath().toString() for entry in found]
+
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the ``paths``."""
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def rename(self, source: str, target: str) -> None:
         """Move ``source`` to ``target``, which must not exist yet."""

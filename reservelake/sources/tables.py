@@ -8,7 +8,7 @@ checkpoints, that takes a file system with atomic renames and one writer per tab
 
 import io
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -52,6 +52,11 @@ class Draft:
         reader = self.table.spark.read.schema(self.table.parts[part])
         return reader.parquet(escape_glob(self.folder(part)))
 
+    def hold(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store any ``rows`` in a ``workspace`` and read them back."""
+        rows.write.parquet(self.folder(name))
+        return self.table.spark.read.schema(rows.schema).parquet(escape_glob(self.folder(name)))
+
     @contextmanager
     def workspace(self) -> Iterator["Draft"]:
         """A second draft for intermediate rows, which is never committed."""
@@ -70,6 +75,7 @@ class Table:
         self.path = self.file_system.qualified(path)
         self.schema = schema
         self.parts = {ROWS: schema, **side_parts}
+        self.on_commit: dict[str, Callable[[int], None]] = {}
         commits = self.file_system.names(f"{escape_glob(self.path)}/commit_no=*")
         self._known_commit = max((int(name.split("=")[1]) for name in commits), default=CREATION)
         # Named after the schema, so that a job with other columns can't write to the table.
@@ -96,9 +102,19 @@ class Table:
         return newest
 
     def has_step(self, step: str) -> bool:
-        """Whether ``step`` has been committed, which tells a repeated step that it is done."""
+        """Whether ``step`` has been committed, which tells a repeated step that it is done.
+
+        Steps named ``<source>@<number>`` come in order, so only the newest of them is looked up.
+        """
+        source, _, number = step.rpartition("@")
+        if source and number.isdecimal():
+            return self.followed(source) >= int(number)
         return bool(self.file_system.names(self._glob(_marker(step))))
 
+    def followed(self, source: str) -> int:
+        """A ``position`` that is a number, such as that of a commit; ``CREATION`` if there is none."""
+        return int(self.position(source) or CREATION)
+
     def position(self, source: str) -> str | None:
         """How far the table has followed ``source``, by its newest step ``<source>@<position>``."""
         prefix = _marker(f"{source}@")
@@ -117,8 +133,11 @@ class Table:
 
         The commit fails if another one has followed number ``after``, by default the newest now.
         """
-        with self._drafting((self.last_commit() if after is None else after) + 1, step) as draft:
+        number = (self.last_commit() if after is None else after) + 1
+        with self._drafting(number, step) as draft:
             yield draft
+        for notify in list(self.on_commit.values()):
+            notify(number)
 
     def write(self, rows: DataFrame, step: str = "") -> None:
         """Commit ``rows`` on their own, unless ``step`` is given and has been committed before."""
@@ -135,14 +154,38 @@ class Table:
         rows = self.history(part) if commit is None else self._scan(part, commit)
         return rows.drop("commit_no")
 
-    def history(self, part: str = ROWS) -> DataFrame:
-        """Everything that was ever written to ``part``, with its ``commit_no``."""
-        # The limit lets the optimizer drop joins and unions with a table that is still empty.
-        return self._scan(part, CREATION).limit(0) if self.is_new() else self._scan(part, "*")
+    def history(self, part: str = ROWS, commits: Sequence[int] | None = None) -> DataFrame:
+        """What ``commits``, by default all, wrote to ``part``, with its ``commit_no``.
+
+        The files of other commits are not even listed.
+        """
+        if self.is_new() if commits is None else not commits:
+            # The limit lets the optimizer drop joins and unions with nothing.
+            return self._scan(part, CREATION).limit(0)
+        return self._scan(part, "*" if commits is None else _any_of(CREATION, *commits))
+
+    def commits_after(self, commit: int) -> range:
+        """The numbers of the commits that have followed number ``commit``."""
+        return range(commit + 1, self.last_commit() + 1)
 
     def committed_after(self, commit: int, part: str = ROWS) -> DataFrame:
         """What the commits after number ``commit`` wrote to ``part``."""
-        return self.history(part).where(f"commit_no > {commit}").drop("commit_no")
+        return self.history(part, self.commits_after(commit)).drop("commit_no")
+
+    def appended(self, after: int | None, until: int) -> DataFrame:
+        """The rows that came after commit ``after``, or from the outset, up to commit ``until``."""
+        first = 0 if after is None else after + 1
+        return self.history(ROWS, range(first, until + 1)).drop("commit_no")
+
+    def commit_times(self) -> DataFrame:
+        """Each ``commit_no`` with the time ``committed_at`` which readers could see it."""
+        markers = [self._glob(_marker("") + "*", commits) for commits in (CREATION, "*")]
+        times = self.spark.read.option("basePath", self.path).text(markers)
+        return times.selectExpr("commit_no", "to_timestamp_ntz(value) AS committed_at").distinct()
+
+    def folder(self, commit: int, part: str = ROWS) -> str:
+        """Where one commit keeps the files of ``part``."""
+        return f"{self.path}/commit_no={commit}/part={part}"
 
     def select_sql(self, columns: Sequence[str]) -> str:
         """A query for a view. Unlike a DataFrame, it looks for new commits each time it is run."""
@@ -163,14 +206,14 @@ class Table:
         reader = self.spark.read.schema(self.parts[part]).option("basePath", self.path)
         return reader.parquet(self._glob(entry, CREATION), self._glob(entry, commit)).drop("part")
 
-    def _files_sql(self, entry: str, source: str = "parquet") -> str:
+    def _files_sql(self, entry: str, source: str = "parquet", commits: str = "*") -> str:
         base, creation = map(string_literal, (self.path, self._glob(entry, CREATION)))
         options = f"basePath = {base}, path = {creation}"
-        return f"{source}.{identifier(self._glob(entry))} WITH ({options})"
+        return f"{source}.{identifier(self._glob(entry, commits))} WITH ({options})"
 
-    def _with_newest_sql(self) -> str:
+    def _with_newest_sql(self, commits: str = "*") -> str:
         """Opens a query with ``newest``, which is listed first and so names a complete commit."""
-        markers = self._files_sql(_marker("") + "*", "binaryFile")
+        markers = self._files_sql(_marker("") + "*", "binaryFile", commits)
         return f"WITH newest AS (SELECT max(commit_no) FROM {markers})"
 
 
@@ -181,8 +224,13 @@ class SnapshotTable(Table):
         return self.read_part(ROWS, None if self.is_new() else self.last_commit())
 
     def select_sql(self, columns: Sequence[str]) -> str:
-        versions = super().select_sql(columns)
-        return f"{self._with_newest_sql()} {versions} WHERE commit_no = (SELECT * FROM newest)"
+        """The query looks for the newest version among the present one and those to come."""
+        commits = _any_of(CREATION, *_numbers_from(max(self.last_commit(), 0)))
+        return f"""
+            {self._with_newest_sql(commits)}
+            SELECT {_column_list(columns)} FROM {self._files_sql(f"part={ROWS}", commits=commits)}
+            WHERE commit_no = (SELECT * FROM newest)
+        """
 
 
 class RevisableTable(Table):
@@ -208,9 +256,10 @@ class RevisableTable(Table):
         draft.write(keys.select(self.key).distinct(), SUPERSEDED)
         return draft.read(SUPERSEDED)
 
-    def read(self) -> DataFrame:
+    def read(self, commits: Sequence[int] | None = None) -> DataFrame:
+        """The rows that are not superseded, of ``commits`` or of all commits."""
         until_now = f"commit_no <= {self.last_commit()}"
-        rows = self.history().where(until_now)
+        rows = self.history(ROWS, commits).where(until_now)
         if not self.file_system.names(self._glob(f"part={SUPERSEDED}", _AFTER_CREATION)):
             return rows.drop("commit_no")
         revisions = self.history(SUPERSEDED).where(until_now).toDF(self.key, "revised_in")
@@ -244,6 +293,19 @@ def _marker(step: str) -> str:
     return "step-" + quote(step, safe="")
 
 
+def _any_of(*patterns: object) -> str:
+    return "{" + ",".join(map(str, patterns)) + "}"
+
+
+def _numbers_from(least: int) -> Iterator[str]:
+    """Glob patterns for ``least`` and all greater numbers."""
+    digits = str(least)
+    yield from (digits, "[1-9]" + "?" * len(digits) + "*")
+    for at, digit in enumerate(digits):
+        if digit != "9":
+            yield f"{digits[:at]}[{int(digit) + 1}-9]" + "?" * (len(digits) - at - 1)
+
+
 def _column_list(columns: Sequence[str]) -> str:
     return ", ".join(map(identifier, columns))
 

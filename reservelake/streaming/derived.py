@@ -1,6 +1,6 @@
 """The derived path: tables that always equal their definition over all rows that have arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from reservelake.operators.enrichment import (
     IS_ADDITION,
@@ -10,11 +10,10 @@ from reservelake.operators.enrichment import (
     run_details,
 )
 from reservelake.operators.joins import restrict_to
-from reservelake.operators.summary import SUMMARY_INPUTS, SummaryTable, summarize
+from reservelake.operators.summary import SummaryTable, summarize
 from reservelake.schemas import RESULTS, RUN_METADATA, TIME, columns
-from reservelake.sources.datasets import AppendOnlySource
-from reservelake.sources.filesystem import escape_glob
-from reservelake.streaming.job import StreamJob
+from reservelake.sources.datasets import AppendOnlySource, read_files
+from reservelake.streaming.job import Intake, StreamJob
 from reservelake.streaming.job_log import (
     ENRICHED_REFRESH,
     REFRESH,
@@ -57,8 +56,8 @@ class EnrichedRefresh(StreamJob):
 
     def source(self) -> DataFrame:
         # A stream of rows would have to be read twice to tell the two inputs apart; names needn't.
-        results = self.new_files(self.results.data_glob).selectExpr("path", "true AS is_result")
-        return results.union(self.new_files(self.metadata.data_glob).selectExpr("path", "false"))
+        results = self.new_files(self.results).selectExpr("*", "true AS is_result")
+        return results.union(self.new_files(self.metadata).selectExpr("*", "false"))
 
     def process(self, batch: DataFrame, step: str) -> None:
         table = self.table
@@ -66,9 +65,9 @@ class EnrichedRefresh(StreamJob):
             return
         # At most ``files_per_batch`` names per input.
         files = batch.collect()
-        new_results = _read(self.results, [file.path for file in files if file.is_result])
+        new_results = read_files(self.results, [file.path for file in files if file.is_result])
         metadata_files = [file.path for file in files if not file.is_result]
-        new_metadata = _read(self.metadata, metadata_files).select(*table.parts[METADATA].names)
+        new_metadata = read_files(self.metadata, metadata_files).select(table.parts[METADATA].names)
 
         with self.log.execution(REFRESH, self.name, "SILVER"), table.committing(step) as draft:
             all_metadata = table.read_part(METADATA).union(new_metadata)
@@ -77,10 +76,13 @@ class EnrichedRefresh(StreamJob):
                 draft.write(new_metadata, METADATA)
             if metadata_files and not table.is_new():
                 runs = table.supersede(draft, new_metadata)
-                stored = restrict_to(table.results(), runs, "run_id", spread_by=table.spread_by)
+                stored = restrict_to(table.results(runs), runs, "run_id", spread_by=table.spread_by)
                 rows = rows.unionByName(pair_with_late(stored, run_details(new_metadata)))
             draft.write(rows)
 
+    def intake(self, batch: DataFrame, earlier_commit: int) -> Intake:
+        return _intake_of(batch.collect(), self.results)
+
 
 class SummaryRefresh(StreamJob):
     """Adds what the refreshes of the enriched table added to it to the cohort summary."""
@@ -95,13 +97,18 @@ class SummaryRefresh(StreamJob):
         self.log = log
 
     def source(self) -> DataFrame:
-        return self.new_rows(self.enriched).where(IS_ADDITION).select(*SUMMARY_INPUTS)
+        return self.new_files(self.enriched)
 
     def process(self, batch: DataFrame, step: str) -> None:
         with self.log.execution(REFRESH, self.name, "CURATED"):
-            self.table.add_increment(summarize(batch), step)
+            new_rows = read_files(self.enriched, [file.path for file in batch.collect()])
+            self.table.add_increment(summarize(new_rows.where(IS_ADDITION)), step)
+
+    def intake(self, batch: DataFrame, earlier_commit: int) -> Intake:
+        return _intake_of(batch.collect(), self.enriched)
 
 
-def _read(table: AppendOnlySource, paths: list[str]) -> DataFrame:
-    rows = table.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
-    return rows if paths else rows.limit(0)
+def _intake_of(files: list[Row], source: AppendOnlySource) -> Intake:
+    """Counting reads only the files' footers, whichever table they belong to."""
+    rows = read_files(source, [file.path for file in files]).count()
+    return Intake(len(files), rows, min((file.arrived_at for file in files), default=None))

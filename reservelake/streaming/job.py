@@ -1,17 +1,41 @@
 """What all streaming jobs share: starting, suspending and catching up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from reservelake.functions.times import in_utc, utc_now
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.stage import FILES_PER_GROUP
 from reservelake.sources.tables import Table
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A table's files appear in the order of its commits, so a stream can forget the names of old ones.
+# Files from elsewhere may come with any date, and have to be remembered for good.
+OWN_FILE_AGE = "30d"
+FOREIGN_FILE_AGE = "36500d"
+
+
+class Intake(NamedTuple):
+    """What a batch took in, and when the first of its files arrived, as far as that is known."""
+
+    files: int | None
+    rows: int
+    arrived_at: datetime | None
+
+
+class FinishedBatch(NamedTuple):
+    """A batch that has reached its table."""
+
+    batch_id: int
+    started_at: datetime
+    finished_at: datetime
+    intake: Intake
 
 
 class StreamJob(ABC):
@@ -29,6 +53,7 @@ class StreamJob(ABC):
         self.name = name
         self.table = table
         self.query: StreamingQuery | None = None
+        self.on_batch: Callable[[FinishedBatch], None] | None = None
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -38,6 +63,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, step: str) -> None:
         """Apply one batch. Without new input there is no batch, and so no work."""
 
+    def intake(self, batch: DataFrame, earlier_commit: int) -> Intake:
+        """Measure a processed batch. That is only done for a job with an ``on_batch``."""
+        return Intake(None, batch.count(), None)
+
     def resume(self, interval_sec: float | None = None) -> None:
         """Run in the background from where the job left off, by default at its own interval."""
         self._start(processingTime=f"{interval_sec or self.interval_sec} seconds")
@@ -53,34 +82,50 @@ class StreamJob(ABC):
         self._start(availableNow=True)
         self.query.awaitTermination()
 
+    def wait_until_current(self) -> None:
+        """While running: block until what has arrived is in the table."""
+        self.query.processAllAvailable()
+
+    def error(self) -> Exception | None:
+        """What made the job fail, if it has."""
+        return self.query and self.query.exception()
+
     def state(self) -> str:
-        """RUNNING, SUSPENDED or FAILED."""
-        if self.query is not None and self.query.isActive:
-            return "RUNNING"
-        return "FAILED" if self.query is not None and self.query.exception() else "SUSPENDED"
+        """FAILED, RUNNING or SUSPENDED."""
+        if self.error():
+            return "FAILED"
+        return "RUNNING" if self.query is not None and self.query.isActive else "SUSPENDED"
 
     def new_rows(self, table: AppendOnlySource) -> DataFrame:
         """The rows of an append-only table as a stream, from its first row on."""
-        return self._reader().schema(table.schema).parquet(table.data_glob)
+        return self._reader(table).schema(table.schema).parquet(table.data_glob)
 
-    def new_files(self, pattern: str) -> DataFrame:
-        """The files below ``pattern`` as a stream of names, sizes and times; none is opened."""
-        files = self._reader().format("binaryFile").option("recursiveFileLookup", True)
-        return files.schema(BINARY_FILE_SCHEMA).load(pattern).drop("content")
+    def new_files(self, table: AppendOnlySource) -> DataFrame:
+        """The ``path`` and ``arrived_at`` of a table's files as a stream; none is opened."""
+        files = self._reader(table).format("binaryFile").option("recursiveFileLookup", True)
+        listed = files.schema(BINARY_FILE_SCHEMA).load(table.data_glob)
+        return listed.select("path", in_utc("modificationTime").alias("arrived_at"))
 
-    def _reader(self) -> DataStreamReader:
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = self.table.spark.readStream.option("maxFileAge", "36500d")
+    def _reader(self, table: AppendOnlySource) -> DataStreamReader:
+        age = OWN_FILE_AGE if isinstance(table, Table) else FOREIGN_FILE_AGE
+        reader = self.table.spark.readStream.option("maxFileAge", age)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        started_at, earlier_commit = utc_now(), self.table.last_commit()
+        self.process(batch, f"{self.name}@{number}")
+        if self.on_batch:
+            times = started_at, utc_now()
+            self.on_batch(FinishedBatch(number, *times, self.intake(batch, earlier_commit)))
+
     def _start(self, **trigger: object) -> None:
         self.query = (
             self.source()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.path}/_checkpoints/{self.name}")
-            .foreachBatch(lambda batch, number: self.process(batch, f"{self.name}-{number}"))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -112,4 +157,4 @@ class Flow:
     def wait_until_current(self) -> None:
         """While ``running``: block until what has arrived has reached the last table."""
         for job in self.jobs:
-            job.query.processAllAvailable()
+            job.wait_until_current()

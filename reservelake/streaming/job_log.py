@@ -4,8 +4,10 @@ import json
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reservelake.functions.times import utc_now
 from reservelake.schemas import JOB_HISTORY
@@ -24,16 +26,35 @@ SUMMARY_REFRESH = "COHORT_SUMMARY_DT"
 TARGET_LAG_SEC = {ENRICHED_REFRESH: 60, SUMMARY_REFRESH: 300}
 
 
-class JobLog:
-    """One small JSON file per execution, so that logging needs no Spark job and no lock."""
+class EntryLog:
+    """One small JSON file per entry, so that logging needs no Spark job and no lock."""
 
-    def __init__(self, spark: SparkSession, path: str, database: str = DATABASE):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
-        self.database = database
+        self.schema = schema
         self._file_system = FileSystem(spark, path)
         self._file_system.make_folder(path)
 
+    def add(self, entry: dict, writer: str) -> None:
+        """Store an entry. Different ``writer`` names keep concurrent entries apart."""
+        file_name = f"{time.time_ns()}-{writer}.json"
+        content = json.dumps(entry, default=datetime.isoformat).encode()
+        self._file_system.write_file(f"{self.path}/_{file_name}", content)
+        self._file_system.rename(f"{self.path}/_{file_name}", f"{self.path}/{file_name}")
+
+    def read(self) -> DataFrame:
+        """All entries."""
+        return self.spark.read.schema(self.schema).json(escape_glob(self.path))
+
+
+class JobLog(EntryLog):
+    """One entry per execution, in the form that ``reports.jobs`` takes."""
+
+    def __init__(self, spark: SparkSession, path: str, database: str = DATABASE):
+        super().__init__(spark, path, JOB_HISTORY)
+        self.database = database
+
     @contextmanager
     def execution(
         self, kind: str, name: str, layer: str, parent: int | None = None
@@ -47,7 +68,7 @@ class JobLog:
             "database_name": self.database,
             "schema_name": layer,
             "job_state": "CANCELLED",
-            "scheduled_time": utc_now().isoformat(),
+            "scheduled_time": utc_now(),
         }
         try:
             yield entry["job_id"]
@@ -58,11 +79,4 @@ class JobLog:
             )
             raise
         finally:
-            entry["completed_time"] = utc_now().isoformat()
-            file_name = f"{entry['job_id']}-{name}.json"
-            self._file_system.write_file(f"{self.path}/_{file_name}", json.dumps(entry).encode())
-            self._file_system.rename(f"{self.path}/_{file_name}", f"{self.path}/{file_name}")
-
-    def read(self) -> DataFrame:
-        """All executions, in the form that ``reports.jobs`` takes."""
-        return self.spark.read.schema(JOB_HISTORY).json(escape_glob(self.path))
+            self.add(entry | {"completed_time": utc_now()}, name)

@@ -1,73 +1,73 @@
 """A lasting record of how streaming jobs are doing."""
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType
 
 from reservelake.functions.times import utc_now
-from reservelake.schemas import TEXT, TIME, columns
-from reservelake.sources.tables import Table
-from reservelake.streaming.job import StreamJob
+from reservelake.schemas import COUNT, TEXT, TIME, columns
+from reservelake.streaming.job import FinishedBatch, StreamJob
+from reservelake.streaming.job_log import EntryLog
 
+BATCH = "BATCH"
+STATE = "STATE"
 SCHEMA = columns(
     stream_name=TEXT,
+    entry_kind=TEXT,
     state=TEXT,
-    batch_id=LongType(),
+    error_message=TEXT,
+    batch_id=COUNT,
     started_at=TIME,
     duration_sec=DoubleType(),
-    input_rows=LongType(),
-    input_rows_per_sec=DoubleType(),
-    processed_rows_per_sec=DoubleType(),
+    input_files=COUNT,
+    input_rows=COUNT,
+    rows_per_sec=DoubleType(),
     lag_sec=DoubleType(),
-    target_lag_sec=LongType(),
+    target_lag_sec=COUNT,
     recorded_at=TIME,
 )
 
 
-class ProgressLog(Table):
-    """One row per stream and batch. For a stream of file names, an input row is a file.
+class ProgressLog(EntryLog):
+    """An entry for each batch of the watched streams, and one for each stream's state per poll.
 
-    ``lag_sec`` is how far behind the table was just before the batch committed: the time since the
-    previous batch looked for input, or for a first batch its own duration.
+    ``lag_sec`` runs from the arrival of a batch's first file until the batch is in its table. The
+    ``input_rows`` of a pipe are those that it loaded. A batch that is repeated after a stop is
+    entered again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SCHEMA)
 
+    def watch(self, jobs: Iterable[StreamJob]) -> None:
+        """Enter every further batch of ``jobs``, before Spark counts it as done."""
+        for job in jobs:
+            job.on_batch = partial(self._enter_batch, job)
+
     def record(self, jobs: Iterable[StreamJob]) -> None:
-        """Store the batches that aren't on record yet. Spark remembers the last 100 of a query."""
-        entries = [entry for job in jobs if job.query is not None for entry in _batches_of(job)]
-        new = self.spark.createDataFrame(
-            pa.Table.from_pylist(entries, to_arrow_schema(SCHEMA)), SCHEMA
-        )
-        unrecorded = new.join(self.read(), ["stream_name", "batch_id"], "left_anti")
-        self.write(unrecorded.hint("rebalance"))
+        """Enter the present state of each job, with its error if it has failed."""
+        for job in jobs:
+            error = job.error()
+            self._enter(job, STATE, state=job.state(), error_message=error and str(error))
 
+    def _enter_batch(self, job: StreamJob, batch: FinishedBatch) -> None:
+        files, rows, arrived_at = batch.intake
+        seconds = (batch.finished_at - batch.started_at).total_seconds()
+        self._enter(
+            job,
+            BATCH,
+            state="RUNNING",
+            batch_id=batch.batch_id,
+            started_at=batch.started_at,
+            duration_sec=seconds,
+            input_files=files,
+            input_rows=rows,
+            rows_per_sec=rows / seconds if seconds else None,
+            lag_sec=arrived_at and (batch.finished_at - arrived_at).total_seconds(),
+        )
 
-def _batches_of(job: StreamJob) -> list[dict]:
-    entries, previous_start, state = [], None, job.state()
-    for progress in job.query.recentProgress:
-        start = datetime.fromisoformat(progress.timestamp).replace(tzinfo=None)
-        duration = timedelta(milliseconds=progress.batchDuration)
-        if "addBatch" in progress.durationMs:
-            entries.append(
-                {
-                    "stream_name": job.name,
-                    "state": state,
-                    "batch_id": progress.batchId,
-                    "started_at": start,
-                    "duration_sec": duration.total_seconds(),
-                    "input_rows": progress.numInputRows,
-                    "input_rows_per_sec": progress.inputRowsPerSecond,
-                    "processed_rows_per_sec": progress.processedRowsPerSecond,
-                    "lag_sec": (start + duration - (previous_start or start)).total_seconds(),
-                    "target_lag_sec": job.interval_sec,
-                    "recorded_at": utc_now(),
-                }
-            )
-        previous_start = start
-    return entries
+    def _enter(self, job: StreamJob, kind: str, **figures: object) -> None:
+        entry = {"stream_name": job.name, "entry_kind": kind, "target_lag_sec": job.interval_sec}
+        self.add(entry | figures | {"recorded_at": utc_now()}, job.name)

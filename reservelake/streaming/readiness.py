@@ -7,15 +7,17 @@ from reservelake.functions.times import minute_number
 from reservelake.operators.joins import join_lookup, restrict_to
 from reservelake.operators.ordered import with_running_totals
 from reservelake.schemas import COMPLETED, COUNT, RESULT_KEY, TEXT, TIME, columns
-from reservelake.session import materialize
+from reservelake.sources.commit_index import CommitIndex
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.tables import RevisableTable
 from reservelake.streaming.job import StreamJob
 
-ARRIVALS = "arrivals"
+FIRST_LOADS = "first_loads"
 TIMELINE = "timeline"
 SIDE_PARTS = {
-    ARRIVALS: columns(**dict.fromkeys(RESULT_KEY, TEXT), declared=COUNT, loaded_at=TIME),
+    FIRST_LOADS: columns(
+        **dict.fromkeys(RESULT_KEY, TEXT), declared=COUNT, loaded_at=TIME, known_at=TIME
+    ),
     TIMELINE: columns(run_id=TEXT, loaded_at=TIME, new_results=COUNT, declared=COUNT),
 }
 SCHEMA = columns(run_id=TEXT, rows_received=COUNT, rows_declared=COUNT, ready_at=TIME)
@@ -25,8 +27,9 @@ class RunReadiness(StreamJob):
     """Keeps, per run, its distinct results, its first declared count and when both were in.
 
     To recognize a reload however late it comes, every result key has to be remembered. That is too
-    much for streaming state, so the keys are stored with the table. A batch is compared with only
-    those that it could repeat, and what is new goes on a short timeline of its run.
+    much for streaming state, so each key is stored with the table when it is first seen. A batch is
+    compared with only those that it could repeat, in the commits that hold its runs, and what is
+    new goes on a short timeline of its run.
     """
 
     def __init__(self, results: AppendOnlySource, metadata: AppendOnlySource, path: str):
@@ -34,6 +37,7 @@ class RunReadiness(StreamJob):
         super().__init__("RUN_READINESS", table)
         self.results = results
         self.metadata = metadata
+        self.index = CommitIndex(table, ["run_id"], TIMELINE)
 
     def source(self) -> DataFrame:
         """Results and metadata as one narrow stream; only results have a ``scenario_id``."""
@@ -46,25 +50,25 @@ class RunReadiness(StreamJob):
         table = self.table
         if table.has_step(step):
             return
-        with table.committing(step) as draft:
-            draft.write(batch, ARRIVALS)
-            arrived = draft.read(ARRIVALS)
-            earlier, timeline = table.read_part(ARRIVALS), table.read_part(TIMELINE)
+        with table.committing(step) as draft, draft.workspace() as workspace:
+            arrived = workspace.hold(batch, "arrived")
+            earlier, timeline = (table.history(part, []).drop("commit_no") for part in SIDE_PARTS)
             if not table.is_new():
-                spans = _model_point_spans(arrived)
-                table.supersede(draft, spans)
+                spans = workspace.hold(_model_point_spans(arrived), "spans")
+                commits = self.index.commits_with(table.supersede(draft, spans))
+                earlier, timeline = (table.history(p, commits).drop("commit_no") for p in SIDE_PARTS)
                 earlier = _within(earlier, spans)
                 timeline = restrict_to(timeline, spans, "run_id", spread_by=["loaded_at"])
-            draft.write(_timeline_changes(arrived, earlier), TIMELINE)
+            draft.write(_first_loads(arrived, earlier), FIRST_LOADS)
+            draft.write(_timeline_changes(draft.read(FIRST_LOADS)), TIMELINE)
             draft.write(_readiness(timeline.union(draft.read(TIMELINE))))
 
 
 def _model_point_spans(arrived: DataFrame) -> DataFrame:
     points = arrived.select("run_id", "model_point_id").distinct()
-    spans = points.groupBy("run_id").agg(
+    return points.groupBy("run_id").agg(
         F.min("model_point_id").alias("first_point"), F.max("model_point_id").alias("last_point")
     )
-    return materialize(spans, "model-point-spans")
 
 
 def _within(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
@@ -74,20 +78,25 @@ def _within(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _timeline_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per run and load time, how many more results were first loaded then, and any declaration.
-
-    A known result that turns up with an earlier load time moves from its old time to that one.
-    """
-    first_loads = (
+def _first_loads(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The keys that are new, or were loaded before the time ``known_at`` which they were known."""
+    return (
         earlier.withColumn("known_at", F.col("loaded_at"))
         .unionByName(arrived, allowMissingColumns=True)
         .groupBy(*RESULT_KEY, "declared")
-        .agg(F.min("loaded_at").alias("first_at"), F.min("known_at").alias("known_at"))
+        .agg(F.min("loaded_at").alias("loaded_at"), F.min("known_at").alias("known_at"))
+        .where("known_at IS NULL OR loaded_at < known_at")
     )
+
+
+def _timeline_changes(first_loads: DataFrame) -> DataFrame:
+    """Per run and load time, how many more results were first loaded then, and any declaration.
+
+    A known result that turns up with an earlier load time moves from its old time to that one.
+    """
+    moves = "stack(2, loaded_at, 1, known_at, -1) AS (loaded_at, change)"
     return (
-        first_loads.where("known_at IS NULL OR first_at < known_at")
-        .selectExpr("*", "stack(2, first_at, 1, known_at, -1) AS (loaded_at, change)")
+        first_loads.selectExpr("run_id", "scenario_id", "declared", moves)
         .dropna(subset="loaded_at")
         .groupBy("run_id", "loaded_at")
         .agg(

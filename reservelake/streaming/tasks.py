@@ -1,11 +1,13 @@
 """The task path: each raw result is enriched once, with the metadata known when it was loaded."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reservelake.functions.times import in_utc
 from reservelake.operators.enrichment import EnrichedTable, enrich
 from reservelake.operators.summary import SummaryTable
 from reservelake.sources.datasets import AppendOnlySource
-from reservelake.streaming.job import StreamJob
+from reservelake.streaming.job import Intake, StreamJob
 from reservelake.streaming.job_log import AGGREGATE_TASK, ENRICH_TASK, TASK, JobLog
 
 
@@ -32,7 +34,9 @@ class EnrichmentTasks(StreamJob):
         self.gold = gold
 
     def source(self) -> DataFrame:
-        return self.new_rows(self.results)
+        arrived_at = in_utc("_metadata.file_modification_time")
+        once_per_file = F.when(F.col("_metadata.row_index") == 0, arrived_at)
+        return self.new_rows(self.results).withColumn("arrived_at", once_per_file)
 
     def process(self, batch: DataFrame, step: str) -> None:
         silver = self.table
@@ -42,3 +46,6 @@ class EnrichmentTasks(StreamJob):
         if self.gold is not None:
             with self.log.execution(TASK, AGGREGATE_TASK, "CURATED", parent=enrichment):
                 self.gold.follow(silver)
+
+    def intake(self, batch: DataFrame, earlier_commit: int) -> Intake:
+        return Intake(*batch.selectExpr("count(arrived_at)", "count(*)", "min(arrived_at)").first())

@@ -8,6 +8,7 @@ from reservelake.operators.deduplication import latest_results
 from reservelake.operators.enrichment import ENRICHED_COLUMNS, append_new_results, enrich, heal
 from reservelake.operators.summary import SUMMARY_COLUMNS, summarize, summarize_results
 from reservelake.sources.filesystem import FileSystem
+from reservelake.sources.tables import Table
 from tests.building import SimulatedStop, at, metadata, physical_plan, results, stop, values
 from tests.comparing import assert_same_rows
 
@@ -50,6 +51,19 @@ def test_only_new_raw_rows_are_appended(spark, lake, raw_results):
     assert "Exchange" not in physical_plan(silver.read())
 
 
+@pytest.mark.parametrize("is_own_table", [False, True])
+def test_rows_appended_with_no_later_load_time_are_enriched_too(
+    spark, lake, raw_results, is_own_table
+):
+    source = Table(spark, lake.path("raw", "own"), raw_results.schema) if is_own_table else raw_results
+    append = source.write if is_own_table else source.add
+    for days, total in ((2, 5), (2, 10), (1, 15)):
+        append(results(spark, *[{"loaded_at": at(days=days)}] * 5))
+        for _ in range(2):
+            append_new_results(source, metadata(spark), lake.enriched)
+        assert lake.enriched.read().count() == total
+
+
 def test_healing_touches_late_runs_only_and_ends_at_the_full_join(spark, lake):
     silver, gold = lake.enriched, lake.summary
     rows = results(spark, *({"run": run, "bel": 5} for run in ("on time", "late", "late", "twice")))

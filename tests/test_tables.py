@@ -80,6 +80,23 @@ def test_a_snapshot_view_shows_the_newest_version_even_an_empty_one(spark, path)
     assert values(table.read_part(ROWS, commit=0), "value") == [1]
 
 
+def test_a_snapshot_view_leaves_old_versions_behind(spark, path):
+    table = SnapshotTable(spark, path, SCHEMA)
+    publish_view(table, ["value"], "kept_current")
+    for version in range(100):
+        with table.committing():
+            pass
+        if version == 18:
+            publish_view(SnapshotTable(spark, path, SCHEMA), ["value"], "published_elsewhere")
+        if version in (3, 18, 19, 99):
+            table.write(rows(spark, a=version))
+            assert version == 3 or values(spark.table("published_elsewhere"), "value") == [version]
+
+    view = spark.table("kept_current")
+    assert values(view, "value") == [99]
+    assert {file.split("/")[-3] for file in view.inputFiles()} == {"commit_no=-1", "commit_no=103"}
+
+
 def test_a_revision_hides_only_the_earlier_rows_of_its_keys(spark, path):
     table = RevisableTable(spark, path, SCHEMA, "key")
     publish_view(table, SCHEMA.names, "revised")
