@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HIDDEN_PART = r"(\A|/)[_.]"
+
 
 def path_matches(pattern: str, path: str = "file_path") -> Column:
     """Whether the regular expression covers the whole path. Case matters."""
@@ -20,5 +22,5 @@ def top_folder(path: str = "file_path") -> Column:
 
 
 def is_hidden(path: str = "file_path") -> Column:
-    """Whether a part of the path starts with ``_`` or ``.``, which marks unfinished output."""
-    return F.col(path).rlike(r"(\A|/)[_.]")
+    """Whether a part of the path starts with ``_`` or ``.``, as some writers' unfinished ones do."""
+    return F.col(path).rlike(HIDDEN_PART)

@@ -101,12 +101,14 @@ def convert_records(
     *,
     original: str,
     record_fault: str = NULL_TEXT,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Convert records that have ``file_path``, ``row_no`` and a ``raw_name`` column per field.
 
     The result has those two columns, the fields of ``schema``, ``is_rejected``, and two that are
     null for a good record: ``faults``, in column order, and ``rejected_record``, the expression
     ``original``. ``record_fault`` is an expression for a fault that makes the values pointless.
+    The columns ``carried`` are handed on as they are.
     """
     values, is_faulty, column_faults = [], [], []
     for field in schema:
@@ -126,6 +128,7 @@ def convert_records(
         .selectExpr(
             "file_path",
             "row_no",
+            *carried,
             *schema.names,
             "is_rejected",
             f"{faults} AS faults",

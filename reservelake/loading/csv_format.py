@@ -6,14 +6,17 @@ header to all files. A load has to account for every line, so lines are split wi
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from reservelake.functions.sql_text import string_literal
 from reservelake.loading.conversions import Fault, convert_records, from_text, raw_name
+from reservelake.loading.damaged_files import reject_files
+from reservelake.sources.arrow_io import codec_of
 from reservelake.sources.stage import Stage, StagedFile
-from reservelake.sources.text_files import read_lines
+from reservelake.sources.text_files import is_short, read_short_files, scan_long_files
 
 # The ways in which files write a missing value.
 NULL_TOKENS = ("", "NULL", "null", "NA")
@@ -39,9 +42,26 @@ class CsvFormat:
     exact_field_count: bool = True
 
     def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
-        """Convert every line after the first. ``row_no`` is the line number."""
-        lines = read_lines(stage, files, self.by_header).where("line_no > 1")
-        records = lines.selectExpr("*", "line_no AS row_no", f"{_split('line_text')} AS fields")
+        """Convert every line after the first, in one pass. ``row_no`` is the line number.
+
+        The records of long files have none yet, and include line 1. They carry the columns by
+        which ``parsing.sort_records`` settles both.
+        """
+        frames = []
+        if empty := {file for file in files if not file.size_bytes and codec_of(file.file_path)}:
+            listed = Row(*StagedFile._fields, "problem")
+            problems = [listed(*file[:3], "The file is empty") for file in empty]
+            frames.append(reject_files(stage.spark, problems, schema))
+        if short := [file for file in files if is_short(file) and file not in empty]:
+            lines = read_short_files(stage, short).where("line_no > 1")
+            frames.append(self._convert(lines.withColumnRenamed("line_no", "row_no"), schema))
+        if long := [file for file in files if not is_short(file)]:
+            lines = scan_long_files(stage, long).selectExpr("*", "bigint(NULL) AS row_no")
+            frames.append(self._convert(lines, schema, "block", "serial", "may_be_header"))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+    def _convert(self, lines: DataFrame, schema: StructType, *carried: str) -> DataFrame:
+        records = lines.selectExpr("*", f"{_split('line_text')} AS fields")
         faults = {Fault.BAD_QUOTING: "fields IS NULL"}
         in_table_order, expected_count = "fields", len(schema)
         if self.by_header:
@@ -65,6 +85,7 @@ class CsvFormat:
             lambda field: from_text(raw_name(field), field),
             original="line_text",
             record_fault=f"CASE {cases} END",
+            carried=carried,
         )
 
 

@@ -1,16 +1,17 @@
 """Rejecting files that can't be read, so that they don't hold up all the others."""
 
-import gzip
 import zlib
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from reservelake.functions.arithmetic import MB
+from reservelake.functions.arithmetic import KB
 from reservelake.loading.conversions import (
     Conversion,
     Fault,
@@ -24,6 +25,17 @@ from reservelake.sources.stage import Stage, StagedFile, files_frame
 READ_FAILURE = "FAILED_READ_FILE"
 
 
+def is_read_failure(error: Exception) -> bool:
+    """Whether a job failed because a file broke while it was being read."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        with suppress(Py4JError):
+            if (cause.getCondition() or "").startswith(READ_FAILURE):
+                return True
+        cause = cause.getCause()
+    return False
+
+
 def reject_files(spark: SparkSession, files: Sequence[Row], schema: StructType) -> DataFrame:
     """One rejected record, without a row number, for each of ``files`` and its ``problem``."""
     records = files_frame(spark, files, problem=[file.problem for file in files]).selectExpr(
@@ -54,17 +66,24 @@ class Screened:
     def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
         """The records of the intact ``files``, and one reject for each of the others."""
 
+        def unpack_gzip(content: pa.NativeFile) -> None:
+            member = zlib.decompressobj(wbits=31)
+            while packed := member.unused_data or content.read(16 * KB):
+                member = zlib.decompressobj(wbits=31) if member.eof else member
+                member.decompress(packed)
+            if not member.eof:
+                raise ValueError("The gzip file is cut off")
+
         def unpack(path: str, content: pa.NativeFile) -> dict:
-            if path.endswith(".parquet"):
-                for _ in pq.ParquetFile(content).iter_batches():
-                    pass
-            elif path.endswith(".gz"):
-                with gzip.open(content) as unpacked:
-                    try:
-                        while unpacked.read(MB):
-                            pass
-                    except (EOFError, zlib.error) as damage:
-                        raise ValueError(damage) from damage
+            try:
+                if path.endswith(".gz"):
+                    unpack_gzip(content)
+                elif path.endswith(".parquet"):
+                    file = pq.ParquetFile(content)
+                    if sum(map(len, file.iter_batches())) != file.metadata.num_rows:
+                        raise ValueError("The file holds fewer rows than its footer says")
+            except (zlib.error, pa.ArrowNotImplementedError) as damage:
+                raise ValueError(damage) from damage
             return {}
 
         screened = stage.inspect_files(files_frame(stage.spark, files), unpack).collect()

@@ -46,3 +46,4 @@ RUN_METADATA_TOLERANT = replace(RUN_METADATA, file_format=replace(TOLERANT_CSV,
 BULK_FEEDS = (RESULTS, CASHFLOWS, RUN_METADATA)
 # Metadata comes first, so that results which are caught up with it find it loaded.
 PIPE_FEEDS = (RUN_METADATA_BY_HEADER, RESULTS, CASHFLOWS)
+PIPES = {feed.pipe_name: feed for feed in PIPE_FEEDS}

@@ -17,6 +17,8 @@ from reservelake.loading.conversions import (
 )
 from reservelake.sources.stage import Stage, StagedFile
 
+# Spark has no option for this but a setting of the session.
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,12 +30,14 @@ STRICT_JSON = {
 class JsonFormat:
     """Keys that equal a column name supply its value, which must be of the right JSON kind.
 
-    A file is only valid as a whole, so each is parsed in one piece. That suits configuration
-    payloads; bulk data belongs in Parquet or CSV, which can be split.
+    Of a key that an object repeats, the last value counts. A file is only valid as a whole, so each
+    is parsed in one piece. That suits configuration payloads; bulk data belongs in Parquet or CSV,
+    which can be split.
     """
 
     def read(self, stage: Stage, files: Sequence[StagedFile], schema: StructType) -> DataFrame:
         """Convert each element of each file. An invalid file gives one reject without a row_no."""
+        stage.spark.conf.set(ALLOW_REPEATED_KEYS, True)
         reader = stage.spark.read.format("text").option("wholetext", True)
         texts = stage.read(reader, files, "value")
         documents = texts.select("file_path", _elements(F.col("value")).alias("elements"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.functions.paths import parent_folder
+from reservelake.loading.conversions import Fault
 
 
 class Status(StrEnum):
@@ -43,13 +44,21 @@ def tally(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFra
 
 
 def entries_of(tallies: DataFrame) -> DataFrame:
-    """Turn a ``tally``, in which ``is_withheld`` marks files that load nothing, into entries."""
+    """Turn a ``tally`` into entries.
+
+    ``is_withheld`` marks the files that load nothing, and ``is_unfinished`` those that weren't read.
+    """
     status = f"""
-        CASE WHEN is_withheld OR (good = 0 AND error_count > 0) THEN '{Status.LOAD_FAILED}'
+        CASE WHEN is_unfinished THEN '{Status.LOAD_SKIPPED}'
+             WHEN is_withheld OR (good = 0 AND error_count > 0) THEN '{Status.LOAD_FAILED}'
              WHEN error_count > 0 THEN '{Status.PARTIALLY_LOADED}'
              ELSE '{Status.LOADED}'
         END"""
-    message = "coalesce(first_error.fault.error_kind, IF(is_withheld, 'LOAD_ABORTED', NULL))"
+    message = """
+        CASE WHEN is_unfinished THEN 'UNFINISHED_FILE'
+             WHEN error_count > 0 THEN first_error.fault.error_kind
+             WHEN is_withheld THEN 'LOAD_ABORTED'
+        END"""
     return tallies.selectExpr(
         "*",
         f"{status} AS status",
@@ -73,6 +82,19 @@ def outcome_per_file(files: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def outcome_with_damage(entries: DataFrame) -> DataFrame:
+    """The entries' counts, and whether the file was ``damaged``, which leaves its rows uncounted."""
+    damaged = f"first_error_message <=> '{Fault.UNREADABLE_FILE}'"
+    return entries.selectExpr(
+        "file_path",
+        f"{damaged} AS damaged",
+        "status",
+        f"IF({damaged}, NULL, row_parsed) AS row_parsed",
+        "row_count",
+        "error_count",
+    )
+
+
 def outcome_per_folder(entries: DataFrame) -> DataFrame:
     """Whether each folder was committed or aborted, for a load that took folders all or nothing."""
     return entries.groupBy(parent_folder().alias("folder")).agg(

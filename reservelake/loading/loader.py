@@ -1,30 +1,27 @@
 """The bulk loader: pick the pending files, convert them, and commit rows, rejects and ledger."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
-from functools import reduce
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reservelake.functions.paths import parent_folder
+from reservelake.functions.paths import HIDDEN_PART, is_hidden, parent_folder
 from reservelake.functions.times import moment, utc_now
-from reservelake.loading.conversions import FileFormat
-from reservelake.loading.damaged_files import READ_FAILURE, Screened
 from reservelake.loading.feeds import Feed
-from reservelake.loading.ledger import WAS_LOADED, entries_of, tally
+from reservelake.loading.ledger import Status, entries_of, tally
+from reservelake.loading.parsing import sort_records
 from reservelake.loading.planning import feed_files, select_within_limit, without_entry
-from reservelake.loading.raw_table import LEDGER, REJECTS, REJECTS_SCHEMA, RawTable
-from reservelake.operators.joins import join_lookup
-from reservelake.schemas import FLAG, columns
+from reservelake.loading.raw_table import LEDGER, REJECTS, RawTable
+from reservelake.operators.joins import fits_broadcast, join_lookup
 from reservelake.session import materialize
+from reservelake.sources.filesystem import escape_glob
 from reservelake.sources.stage import FILES_PER_GROUP, Stage, StagedFile, file_groups, files_frame
-from reservelake.sources.tables import ROWS, Draft
+from reservelake.sources.tables import Draft
 
 
 class OnError(StrEnum):
@@ -35,13 +32,11 @@ class OnError(StrEnum):
     ABORT = "abort"
 
 
-def read_records(stage: Stage, feed: Feed) -> DataFrame:
-    """All records of a feed's files, good and bad, converted exactly as a load would."""
-    groups = file_groups(stage.matching(feed.pattern))
-    if frames := [feed.file_format.read(stage, files, feed.schema) for files in groups]:
-        return reduce(DataFrame.unionByName, frames)
-    schema = columns(StructType([*REJECTS_SCHEMA, *feed.schema]), is_rejected=FLAG)
-    return stage.spark.createDataFrame([], schema).drop("loaded_at")
+class _Delivery(NamedTuple):
+    """The files of one commit, as a table and page by page."""
+
+    files: DataFrame
+    groups: Iterable[list[StagedFile]]
 
 
 @dataclass(frozen=True)
@@ -55,6 +50,10 @@ class Loader:
     With ``load_per_folder`` each folder is a load of its own, with its own id and, under
     ``OnError.ABORT``, its own outcome. Without ``retry_failed`` a file that failed is left alone
     until it is replaced.
+
+    The feed's pattern alone decides which files are its own. Where a writer keeps unfinished output
+    under names that start with ``_`` or ``.``, set ``skip_unfinished``: such files are then entered
+    in the ledger as skipped.
     """
 
     stage: Stage
@@ -65,6 +64,7 @@ class Loader:
     retry_failed: bool = True
     pipe_name: str | None = None
     files_per_group: int = FILES_PER_GROUP
+    skip_unfinished: bool = False
 
     def load(
         self, listing: DataFrame | None = None, *, force: bool = False, size_limit: int = 0
@@ -74,64 +74,67 @@ class Loader:
         ``force`` also loads files that the ledger knows. ``size_limit`` ends the load with the
         file that reaches that many bytes.
         """
-        earlier_commit, load_id = self.table.last_commit(), self._new_load_id()
+        earlier_commit, started_at = self.table.last_commit(), utc_now()
         files = feed_files(self.stage.files() if listing is None else listing, self.feed)
         if not force:
-            ledger = self.table.ledger()
-            files = without_entry(files, ledger.where(WAS_LOADED) if self.retry_failed else ledger)
+            settled = self._settled_entries()
+            if listing is not None and listing.isLocal() and fits_broadcast(files):
+                settled = settled.join(F.broadcast(files), "file_path", "left_semi")
+            files = without_entry(files, settled)
         if size_limit:
             files = select_within_limit(files, size_limit).where("selected")
-
         for after, delivery in enumerate(self._deliveries(files), earlier_commit):
-            try:
-                self._commit(delivery, self.feed.file_format, load_id, after)
-            except (Py4JJavaError, PySparkException) as error:
-                if READ_FAILURE not in str(error):
-                    raise
-                self._commit(delivery, Screened(self.feed.file_format), load_id, after)
+            self._commit(delivery, started_at, after)
         return self.table.committed_after(earlier_commit, LEDGER)
 
-    def _new_load_id(self) -> Column:
-        """The id of a file's load, from its ``file_path``."""
-        scope = parent_folder() if self.load_per_folder else F.lit("")
-        return F.shiftrightunsigned(F.xxhash64(moment(utc_now()), scope), 1)
+    def _settled_entries(self) -> DataFrame:
+        """The ledger entries after which this loader leaves that version of a file alone."""
+        statuses = [Status.LOADED, Status.PARTIALLY_LOADED]
+        statuses += [] if self.retry_failed else [Status.LOAD_FAILED]
+        statuses += [Status.LOAD_SKIPPED] if self.skip_unfinished else []
+        return self.table.ledger().where(F.col("status").isin(*map(str, statuses)))
 
-    def _deliveries(self, files: DataFrame) -> Iterator[DataFrame]:
-        """The files of each commit."""
+    def _deliveries(self, files: DataFrame) -> Iterator[_Delivery]:
         if self.on_error is OnError.ABORT:
             files = materialize(files.select(*StagedFile._fields), "pending-files")
             if not files.isEmpty():
-                yield files
+                yield _Delivery(files, file_groups(files, self.files_per_group))
         else:
             for group in file_groups(files, self.files_per_group):
-                yield files_frame(self.stage.spark, group)
+                yield _Delivery(files_frame(self.stage.spark, group), [group])
 
-    def _commit(self, files: DataFrame, reader: FileFormat, load_id: Column, after: int) -> None:
+    def _commit(self, delivery: _Delivery, started_at: datetime, after: int) -> None:
         table, file_system, loaded_at = self.table, self.table.file_system, utc_now()
+        stamps = {"row_no": F.expr("IF(is_rejected, row_no, NULL)"), "loaded_at": moment(loaded_at)}
+        groups = ([file for file in group if self._reads(file)] for group in delivery.groups)
         with table.committing(after=after) as draft, draft.workspace() as parsed:
-            for group in file_groups(files, self.files_per_group):
-                _sort_into(parsed, reader.read(self.stage, group, self.feed.schema), loaded_at)
-            has_rejects = file_system.exists(parsed.folder(REJECTS))
-            for part in (ROWS, REJECTS):
-                file_system.make_folder(parsed.folder(part))
-            draft.write(self._ledger_entries(files, parsed, load_id, loaded_at), LEDGER)
-
-            file_system.rename(parsed.folder(REJECTS), draft.folder(REJECTS))
+            sort_records(
+                self.stage, self.feed, groups, parsed.path, lambda rows: rows.withColumns(stamps)
+            )
+            draft.write(self._ledger_entries(delivery.files, parsed, started_at, loaded_at), LEDGER)
+            has_rejects = file_system.names(f"{escape_glob(parsed.folder(REJECTS))}/*.parquet")
             if has_rejects and self.on_error is not OnError.CONTINUE:
-                draft.write(_rows_of_loaded_files(parsed.read(), draft.read(LEDGER)))
-            else:
-                file_system.rename(parsed.folder(), draft.folder())
+                _take_out_withheld_rows(parsed, draft.read(LEDGER))
+            file_system.rename(parsed.folder(REJECTS), draft.folder(REJECTS))
+            file_system.rename(parsed.folder(), draft.folder())
+
+    def _reads(self, file: StagedFile) -> bool:
+        return not (self.skip_unfinished and re.search(HIDDEN_PART, file.file_path))
 
     def _ledger_entries(
-        self, files: DataFrame, parsed: Draft, load_id: Column, loaded_at: datetime
+        self, files: DataFrame, parsed: Draft, started_at: datetime, loaded_at: datetime
     ) -> DataFrame:
+        scope = parent_folder() if self.load_per_folder else F.lit("")
+        load_id = F.shiftrightunsigned(F.xxhash64(moment(started_at), scope), 1)
         rejects = parsed.read(REJECTS)
         tallies = tally(files, parsed.read(), rejects).withColumns(
             {
                 "load_id": load_id,
                 "table_name": F.lit(self.feed.table_name),
                 "pipe_name": F.lit(self.pipe_name),
+                "load_started_at": moment(started_at),
                 "last_load_time": moment(loaded_at),
+                "is_unfinished": is_hidden() & F.lit(self.skip_unfinished),
             }
         )
         match self.on_error:
@@ -146,19 +149,16 @@ class Loader:
         return entries_of(tallies.withColumn("is_withheld", is_withheld))
 
 
-def _sort_into(target: Draft, records: DataFrame, loaded_at: datetime) -> None:
-    """Append good records to the rows of ``target`` and bad ones to its rejects, in one pass."""
-    labelled = records.withColumns(
-        {
-            "row_no": F.expr("IF(is_rejected, row_no, NULL)"),
-            "loaded_at": moment(loaded_at),
-            "part": F.expr(f"IF(is_rejected, '{REJECTS}', '{ROWS}')"),
-        }
-    )
-    labelled.drop("is_rejected").write.mode("append").partitionBy("part").parquet(target.path)
-
-
-def _rows_of_loaded_files(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Leave out what the error policy holds back. A clean delivery never pays for this pass."""
-    withheld = entries.where(f"NOT {WAS_LOADED}").select("file_path")
-    return join_lookup(rows, withheld, ["file_path"], "left_anti", spread_by=rows.columns)
+def _take_out_withheld_rows(parsed: Draft, entries: DataFrame) -> None:
+    """Rewrite those of the parsed files that hold rows which the error policy holds back."""
+    withheld = entries.where("row_count < row_parsed - error_count").select("file_path")
+    contents = parsed.read().select("file_path", "_metadata.file_name").distinct()
+    tainted = contents.join(withheld, "file_path", "left_semi").select("file_name").distinct()
+    table, set_aside = parsed.table, Draft(parsed.table, f"{parsed.path}/tainted")
+    names = [row.file_name for row in tainted.collect()]
+    for name in names:
+        table.file_system.rename(f"{parsed.folder()}/{name}", f"{set_aside.folder()}/{name}")
+    if names:
+        rows = set_aside.read()
+        others = join_lookup(rows, withheld, ["file_path"], "left_anti", spread_by=rows.columns)
+        others.write.mode("append").parquet(parsed.folder())

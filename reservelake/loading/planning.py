@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservelake.functions.paths import is_hidden, path_matches, top_folder
+from reservelake.functions.paths import path_matches, top_folder
 from reservelake.loading.feeds import BULK_FEEDS, LEGACY_RESULTS, Feed
 from reservelake.loading.ledger import WAS_LOADED
 from reservelake.operators.ordered import range_bucket, with_running_totals
@@ -87,5 +87,5 @@ def select_within_limit(files: DataFrame, size_limit: int) -> DataFrame:
 
 
 def feed_files(listing: DataFrame, feed: Feed) -> DataFrame:
-    """The listed files that belong to ``feed``, leaving out hidden, unfinished ones."""
-    return loadable_files(listing.where(~is_hidden()), [feed])
+    """The listed files that belong to ``feed``."""
+    return loadable_files(listing, [feed])

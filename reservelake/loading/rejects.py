@@ -1,17 +1,14 @@
 """Looking at bad records: before a load, after it, and in quarantine."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservelake.functions.paths import parent_folder, path_matches
 from reservelake.functions.times import moment, utc_now
 from reservelake.loading.conversions import Fault
-from reservelake.loading.damaged_files import Screened
 from reservelake.loading.feeds import Feed
-from reservelake.loading.loader import read_records
 from reservelake.loading.parquet_format import convert_typed_rows
+from reservelake.loading.parsing import read_records
 from reservelake.loading.raw_table import LEDGER, RawTable
 from reservelake.operators.joins import join_lookup
 from reservelake.schemas import COUNT, TEXT, TIME, columns
@@ -22,9 +19,8 @@ QUARANTINE_KEY = ("table_name", "file_path", "row_no", "column_name")
 
 
 def dry_run(stage: Stage, feed: Feed) -> DataFrame:
-    """Every record that a load of ``feed`` would reject, with its first fault. Stores nothing."""
-    records = read_records(stage, replace(feed, file_format=Screened(feed.file_format)))
-    # Unlike a filter, a generator drops the good records without parsing each line again.
+    """Every record that a load of ``feed`` would reject, with its first fault. Loads nothing."""
+    records = read_records(stage, feed, values=[]).where("is_rejected")
     rejected = records.selectExpr("*", "row_no AS line_no", "inline(slice(faults, 1, 1))")
     return rejected.select("file_path", "line_no", "error_kind", "column_name", "rejected_record")
 
@@ -37,7 +33,8 @@ def past_errors(table: RawTable) -> DataFrame:
     """
     ledger = table.read_part(LEDGER)
     loads = ledger.selectExpr("load_id", "file_path", "last_load_time AS loaded_at")
-    last_load_id = loads.agg(F.max_by("load_id", F.struct("loaded_at", parent_folder()))).scalar()
+    order = F.struct("load_started_at", parent_folder())
+    last_load_id = ledger.agg(F.max_by("load_id", order)).scalar()
     missing = f"filter(faults, fault -> fault.error_kind = '{Fault.MISSING}')"
     fault = F.expr(f"coalesce(get({missing}, 0), faults[0])")
     rejects = join_lookup(

@@ -14,7 +14,7 @@ from reservelake.functions.measures import discount_factor
 from reservelake.functions.times import moment
 from reservelake.layout.file_size import RECOMMENDED_SIZE
 from reservelake.loading.feeds import BULK_FEEDS, Feed
-from reservelake.loading.loader import read_records
+from reservelake.loading.parsing import read_records
 from reservelake.schemas import PROJECTION_MONTHS, TIME
 from reservelake.session import side_by_side
 from reservelake.sources.stage import Stage
@@ -194,7 +194,8 @@ def fill_stage(stage: Stage, sample: Sample, now: datetime) -> DataFrame:
 
     def rows_per_file(feed: Feed) -> DataFrame:
         table_name = F.lit(feed.table_name).alias("table_name")
-        return read_records(stage, feed).groupBy("run_id", table_name, "file_path").count()
+        records = read_records(stage, feed, values=["run_id"])
+        return records.groupBy("run_id", table_name, "file_path").count()
 
     counts = side_by_side(spark, *(partial(rows_per_file, feed) for feed in BULK_FEEDS))
     tables = F.explode(F.lit([feed.table_name for feed in BULK_FEEDS]))

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from reservelake import schemas
 from reservelake.schemas import COUNT, TEXT, TIME, as_delivered, columns
@@ -23,6 +23,8 @@ TABLES = {
     "staged_results": StructType([*_ROW_OF_FILE, *as_delivered(schemas.RESULTS)]),
     "staged_cashflows": StructType([*_ROW_OF_FILE, *as_delivered(schemas.CASHFLOWS)]),
     "staged_lines": columns(file_path=TEXT, line_no=COUNT, line_text=TEXT),
+    # A second stage, byte for byte.
+    "stage_objects": columns(file_path=TEXT, content=BinaryType()),
     # Logs and access rights.
     "copy_history": schemas.LOAD_LEDGER,
     "job_history": schemas.JOB_HISTORY,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reservelake.loading import feeds
-from reservelake.loading.loader import read_records
+from reservelake.loading.parsing import read_records
 from reservelake.plans import sample_data
 from reservelake.queries.inputs import REPORT_TIME, read_table
 from reservelake.session import work_folder
-from reservelake.sources.stage import Stage
+from reservelake.sources.stage import Stage, file_groups, page_by_page
 
 
 def generate_sample_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def generate_sample_run_metadata(spark: SparkSession, data_dir: str) -> DataFram
     """Write the metadata file for the sample runs, and return it as the loader reads it."""
     stage, sample = _stage_and_sample(spark, data_dir)
     sample_data.write_run_metadata(stage, sample, REPORT_TIME)
-    return _read_back(stage, feeds.RUN_METADATA)
+    return read_records(stage, feeds.RUN_METADATA).select(*feeds.RUN_METADATA.schema.names)
 
 
 def write_load_test_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +42,7 @@ def _stage_and_sample(spark: SparkSession, data_dir: str) -> tuple[Stage, sample
 
 
 def _read_back(stage: Stage, feed: feeds.Feed) -> DataFrame:
-    return read_records(stage, feed).select(*feed.schema.names)
+    """Parquet files that were just written need no screening, and so no stored copy."""
+    groups = file_groups(stage.matching(feed.pattern))
+    records = page_by_page(groups, lambda files: feed.file_format.read(stage, files, feed.schema))
+    return (records or read_records(stage, feed)).select(*feed.schema.names)

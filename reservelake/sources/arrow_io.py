@@ -19,6 +19,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Hadoop schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Arrow's compression codecs by file extension.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+
+
+def codec_of(path: str) -> str | None:
+    """The compression that a file's name announces."""
+    return CODECS.get(path.rpartition(".")[2])
 
 
 def open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -55,7 +62,8 @@ def creating(
     if ".." in path.split("/"):
         raise ValueError(f"{path!r} leads out of {root}")
     folder, _, name = f"{root}/{path}".rpartition("/")
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.{name.rpartition('.')[2]}"
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+    compression = codec_of(name) if compression == "detect" else compression
     file_system.create_dir(folder)
     with file_system.open_output_stream(unfinished, compression) as stream:
         yield stream

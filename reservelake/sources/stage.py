@@ -1,9 +1,12 @@
 """A stage: the folder tree into which the compute farm drops its files."""
 
+import json
 import math
 import re
+import shutil
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,10 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from reservelake.functions.arithmetic import KB
-from reservelake.functions.paths import is_hidden, path_matches
-from reservelake.schemas import TEXT, columns
-from reservelake.session import batch_file_listings, materialize
-from reservelake.sources.arrow_io import open_folder
+from reservelake.functions.paths import path_matches
+from reservelake.schemas import STAGE_LISTING, TEXT, columns
+from reservelake.session import batch_file_listings, materialize, work_folder
+from reservelake.sources.arrow_io import creating, open_folder
 from reservelake.sources.filesystem import FileSystem, escape_glob
 
 FILES_PER_GROUP = 10_000
@@ -25,6 +28,9 @@ FILES_PER_GROUP = 10_000
 TINY_FILE_BYTES = 512 * KB
 TINY_FILES_PER_TASK = 256
 _PLAIN_URL = re.compile(r"[A-Za-z0-9/:._=@-]+")
+# Spark's readers pass over files with these paths without a word, or fail on them.
+_BEYOND_SPARK = re.compile(r"(\A|/)([_.][^/]*\Z|_spark_metadata/)|[.]_COPYING_\Z|:")
+_EXTENSION = re.compile(r"([.][A-Za-z0-9]+)?\Z")
 
 
 class StagedFile(NamedTuple):
@@ -53,6 +59,23 @@ def file_groups(listing: DataFrame, size: int = FILES_PER_GROUP) -> Iterator[lis
         yield group
 
 
+def page_by_page(
+    groups: Iterator[list[StagedFile]], job: Callable[[list[StagedFile]], DataFrame]
+) -> DataFrame | None:
+    """What ``job`` makes of all ``file_groups``, or None if there are none.
+
+    Several results are stored one after the other, so that no plan holds more than one page.
+    """
+    first_two = list(islice(groups, 2))
+    if len(first_two) < 2:
+        return job(first_two[0]) if first_two else None
+    folder = None
+    for rows in map(job, chain(first_two, groups)):
+        folder = folder or work_folder(rows.sparkSession, "pages")
+        rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.option("mergeSchema", True).parquet(folder)
+
+
 def files_frame(spark: SparkSession, files: Sequence[StagedFile], **more: Sequence) -> DataFrame:
     """One of the ``file_groups`` as a DataFrame, with the columns ``more`` added."""
     listed = {name: [getattr(file, name) for file in files] for name in StagedFile._fields}
@@ -93,21 +116,15 @@ class Stage:
         return _as_listing(folders.mapInArrow(list_folders, schema))
 
     def matching(self, pattern: str) -> DataFrame:
-        """The finished ``files`` whose whole path matches the regular expression."""
-        return self.files().where(path_matches(pattern) & ~is_hidden())
-
-    def describe(self, files: DataFrame) -> DataFrame:
-        """Turn rows of Spark's ``binaryFile`` source into the columns of ``files()``."""
-        return _as_listing(
-            files.selectExpr(
-                f"{self._below_root('path')} AS file_path",
-                "length AS size_bytes",
-                "unix_millis(modificationTime) AS modified_ms",
-            )
-        )
+        """The ``files`` whose whole path matches the regular expression."""
+        return self.files().where(path_matches(pattern))
 
     def read(self, reader: DataFrameReader, files: Sequence[StagedFile], *wanted: str) -> DataFrame:
         """Read exactly ``files``: each row's ``file_path`` and the SQL expressions ``wanted``."""
+        scans = []
+        if awkward := [file for file in files if _BEYOND_SPARK.search(file.file_path)]:
+            scans.append(self._read_copies(reader, awkward, wanted))
+            files = [file for file in files if not _BEYOND_SPARK.search(file.file_path)]
         location = "_metadata.file_path"
         if not all(_PLAIN_URL.fullmatch(f"{self.root}/{file.file_path}") for file in files):
             # Spark reports a row's file as a URL, in which a plus sign stands for itself.
@@ -118,7 +135,6 @@ class Stage:
             locations = [escape_glob(f"{self.root}/{file.file_path}") for file in group]
             return reader.load(locations).selectExpr(*selected)
 
-        scans = []
         if sizable := [file for file in files if file.size_bytes > TINY_FILE_BYTES]:
             scans.append(scan(sizable))
         if tiny := [file for file in files if file.size_bytes <= TINY_FILE_BYTES]:
@@ -161,6 +177,30 @@ class Stage:
 
         return files.mapInArrow(inspect_all, schema)
 
+    def _read_copies(
+        self, reader: DataFrameReader, files: Sequence[StagedFile], wanted: Sequence[str]
+    ) -> DataFrame:
+        """Have tasks copy the files to the work area under plain numbers, and read those."""
+        copies = Stage(self.spark, work_folder(self.spark, "renamed-files"))
+        target, base = copies.root, open_folder(self.root)[1]
+        numbered = {
+            f"{base}/{file.file_path}": f"{number}{_EXTENSION.search(file.file_path)[0]}"
+            for number, file in enumerate(files)
+        }
+
+        def copy(path: str, content: pa.NativeFile) -> dict:
+            with creating(*open_folder(target), numbered[path], compression=None) as stream:
+                shutil.copyfileobj(content, stream)
+            return {}
+
+        copied = self.inspect_files(files_frame(self.spark, files), copy)
+        for failed in copied.dropna(subset="problem").collect():
+            raise OSError(f"Could not copy {failed.file_path}: {failed.problem}")
+        renamed = [StagedFile(name, f.size_bytes, "") for name, f in zip(numbered.values(), files)]
+        paths = F.from_json(F.lit(json.dumps([file.file_path for file in files])), "array<string>")
+        number = F.substring_index("file_path", ".", 1).cast("int")
+        return copies.read(reader, renamed, *wanted).withColumn("file_path", paths[number])
+
     def _below_root(self, location: str) -> str:
         # This runs for every loaded row, and cutting bytes is cheaper than counting characters.
         return f"string(substr(binary({location}), {len(self.root.encode()) + 2}))"
@@ -184,6 +224,17 @@ class Stage:
         ]
 
 
+class InventoriedStage(Stage):
+    """A stage that is known from an inventory, such as object stores keep, and is never listed."""
+
+    def __init__(self, spark: SparkSession, root: str, inventory: Callable[[], DataFrame]):
+        super().__init__(spark, root)
+        self._inventory = inventory
+
+    def files(self) -> DataFrame:
+        return self._inventory().select(*STAGE_LISTING.names)
+
+
 def _as_listing(files: DataFrame) -> DataFrame:
     # Size and time stand in for a content hash: they change when a file is replaced.
     return files.selectExpr(

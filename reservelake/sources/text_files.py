@@ -1,48 +1,97 @@
 """Text files as numbered lines: ``file_path``, ``line_no`` (from 1) and ``line_text``."""
 
+import codecs
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
-from reservelake.functions.arithmetic import MB
+from reservelake.functions.arithmetic import KB, MB
 from reservelake.operators.joins import join_lookup
 from reservelake.schemas import COUNT, columns
-from reservelake.session import materialize, size_setting
-from reservelake.sources.arrow_io import by_file, creating, open_folder
-from reservelake.sources.stage import TINY_FILE_BYTES, Stage, StagedFile
+from reservelake.session import materialize
+from reservelake.sources.arrow_io import by_file, codec_of, creating, open_folder
+from reservelake.sources.stage import Stage, StagedFile, files_frame
 
+# Files up to these sizes are read as one value and split, which numbers their lines at no cost.
+WHOLE_FILE_BYTES = 512 * KB
+WHOLE_PACKED_BYTES = 128 * KB
 LARGE_GZIP_BYTES = 250 * MB
 LINE_ROW_GROUP_BYTES = 2 * MB
+COMPARED_BYTES = 256
 
 
-def read_lines(stage: Stage, files: Sequence[StagedFile], with_header: bool = False) -> DataFrame:
-    """Read every line of ``files``, blank ones too.
+def is_short(file: StagedFile) -> bool:
+    """Whether ``read_short_files`` can take the file."""
+    return file.size_bytes <= (WHOLE_PACKED_BYTES if codec_of(file.file_path) else WHOLE_FILE_BYTES)
 
-    With ``with_header`` each line also carries line 1 of its file in the column ``header``.
+
+def read_lines(stage: Stage, files: Sequence[StagedFile]) -> DataFrame:
+    """Every line of ``files``, blank ones too, with line 1 of its file as ``header``.
+
+    The lines of long files are stored first, since they are counted before they are numbered.
     """
-    spark = stage.spark
-    never_split = min(
-        size_setting(spark, "spark.sql.files.openCostInBytes"),
-        size_setting(spark, "spark.sql.files.maxPartitionBytes"),
+    frames = []
+    if short := [file for file in files if is_short(file)]:
+        frames.append(read_short_files(stage, short))
+    if long := [file for file in files if not is_short(file)]:
+        lines = _in_small_row_groups(_scan(stage, long))
+        frames.append(_with_headers(with_line_numbers(lines, lines), stage, long))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def read_short_files(stage: Stage, files: Sequence[StagedFile]) -> DataFrame:
+    """``read_lines`` for files that each fit into one value."""
+    reader = stage.spark.read.format("text").option("wholetext", True)
+    text = r"IF(startswith(value, '\uFEFF'), substr(value, 2), value)"
+    parts = stage.read(reader, files, rf"split({text}, '\r\n?|\n') AS parts")
+    lines = "slice(parts, 1, size(parts) - int(element_at(parts, -1) = ''))"
+    # From an inner generator Spark would infer a filter that splits each file a second time.
+    return (
+        parts.selectExpr("file_path", "parts[0] AS header", f"{lines} AS lines")
+        .selectExpr("file_path", "header", "posexplode_outer(lines) AS (position, line_text)")
+        .selectExpr("file_path", "position + 1L AS line_no", "line_text", "header")
+        .where("line_no IS NOT NULL")
     )
-    quarter = sum(file.size_bytes for file in files) // 4
-    modest_gzip = min(max(quarter, TINY_FILE_BYTES), LARGE_GZIP_BYTES)
 
-    def suits_one_task(file: StagedFile) -> bool:
-        return file.size_bytes <= (modest_gzip if file.file_path.endswith(".gz") else never_split)
 
-    groups = {
-        _number_while_reading: [file for file in files if suits_one_task(file)],
-        _number_across_tasks: [file for file in files if not suits_one_task(file)],
-    }
-    frames = [number(stage, group, with_header) for number, group in groups.items() if group]
-    return reduce(DataFrame.unionByName, frames)
+def scan_long_files(stage: Stage, files: Sequence[StagedFile]) -> DataFrame:
+    """The lines of files of any size in one pass, with their ``header`` but not yet numbered.
+
+    ``block`` and ``serial`` tell ``with_line_numbers`` where a line stands, provided that they come
+    from a single run of the scan. Line 1 is among the few that are marked ``may_be_header``.
+    A huge gzip file is unpacked by one task and stored, so that many can work on its lines.
+    """
+    huge = {f for f in files if f.file_path.endswith(".gz") and f.size_bytes > LARGE_GZIP_BYTES}
+    scans = [_in_small_row_groups(_scan(stage, list(huge)))] if huge else []
+    if others := [file for file in files if file not in huge]:
+        scans.append(_scan(stage, others))
+    line, header = (f"substr(binary({text}), 1, {COMPARED_BYTES})" for text in ("line_text", "header"))
+    lines = _with_headers(reduce(DataFrame.union, scans), stage, files)
+    return lines.withColumn("may_be_header", F.expr(f"{line} <=> {header}"))
+
+
+def with_line_numbers(some: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Replace the ``block`` and ``serial`` of some of the stored ``all_lines`` by ``line_no``.
+
+    Of the others, only the first in each block needs its serial.
+    """
+    blocks = all_lines.groupBy("file_path", "block").agg(
+        F.count("*").alias("lines"), F.min("serial").alias("first_serial")
+    )
+    before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
+    shifts = blocks.select("file_path", "block", (before + 1 - F.col("first_serial")).alias("shift"))
+    shifted = join_lookup(
+        some, materialize(shifts, "blocks"), ["file_path", "block"], "inner", spread_by=["serial"]
+    )
+    return shifted.withColumn("line_no", F.expr("serial + shift")).drop("block", "serial", "shift")
 
 
 def write_text_files(lines: DataFrame, target: Stage) -> DataFrame:
@@ -62,10 +111,12 @@ def write_text_files(lines: DataFrame, target: Stage) -> DataFrame:
         if written.get("header") is not None:
             stream.write(f"{written['header']}\n".encode())
         for piece in chain([first], pieces):
-            text = "\n".join([*piece["line_text"].to_pylist(), ""]).encode()
+            lines = pa.ListArray.from_arrays([0, len(piece)], piece["line_text"].cast(pa.string()))
+            text = pc.binary_join(lines, "\n")[0].as_buffer()
             stream.write(text)
+            stream.write(b"\n")
             written["line_count"] += piece.num_rows
-            written["text_bytes"] += len(text) - piece.num_rows
+            written["text_bytes"] += len(text) + 1 - piece.num_rows
             written["last_line_no"] = piece["line_no"][-1].as_py()
         return written
 
@@ -80,55 +131,24 @@ def write_text_files(lines: DataFrame, target: Stage) -> DataFrame:
     return materialize(in_order.mapInArrow(write_all, schema), "written-files")
 
 
-def _number_while_reading(
-    stage: Stage, files: Sequence[StagedFile], with_header: bool
-) -> DataFrame:
-    """For files that one task reads from start to end: count along, without any shuffle."""
+def _scan(stage: Stage, files: Sequence[StagedFile]) -> DataFrame:
+    block = "_metadata.file_block_start AS block"
+    lines = stage.read(stage.spark.read.format("text"), files, "value AS line_text", block)
+    return lines.withColumn("serial", F.monotonically_increasing_id())
 
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in by_file(batches):
-            next_no = 1
-            for piece in pieces:
-                if next_no == 1:
-                    header = piece["line_text"][0]
-                size = piece.num_rows
-                numbered = piece.append_column("line_no", pa.array(np.arange(size) + next_no))
-                if with_header:
-                    numbered = numbered.append_column("header", pa.repeat(header, size))
-                yield numbered
-                next_no += size
 
-    text = stage.read(stage.spark.read.format("text"), files, "value AS line_text")
-    schema = "file_path string, line_text string, line_no bigint"
-    return text.mapInArrow(number, f"{schema}, header string" if with_header else schema)
+def _in_small_row_groups(lines: DataFrame) -> DataFrame:
+    return materialize(lines, "lines", **{"parquet.block.size": LINE_ROW_GROUP_BYTES})
 
 
-def _number_across_tasks(stage: Stage, files: Sequence[StagedFile], with_header: bool) -> DataFrame:
-    """For large files: number the lines per block, then add the lines of the blocks before.
+def _with_headers(lines: DataFrame, stage: Stage, files: Sequence[StagedFile]) -> DataFrame:
+    """Tasks read the start of each file. What they find is bounded by the size of a page."""
+    longest = WHOLE_FILE_BYTES
 
-    The lines are stored in small row groups first. That fixes the numbering for both of its uses
-    and lets many tasks parse a huge compressed file that only one could unpack.
-    """
-    block = "_metadata.file_block_start AS block"
-    text = stage.read(stage.spark.read.format("text"), files, "value AS line_text", block)
-    lines = materialize(
-        text.withColumn("serial", F.monotonically_increasing_id()),
-        "lines",
-        **{"parquet.block.size": LINE_ROW_GROUP_BYTES},
-    )
-    so_far = Window.partitionBy("file_path").orderBy("block")
-    header = [F.first("first_line").over(so_far).alias("header")] if with_header else []
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(
-            F.count("*").alias("lines"),
-            F.max("serial").alias("last_serial"),
-            F.min_by("line_text", "serial").alias("first_line"),
-        )
-        .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_serial"))
-        .select("file_path", "block", "shift", *header)
-    )
-    shifted = join_lookup(
-        lines, materialize(blocks, "blocks"), ["file_path", "block"], "inner", spread_by=["serial"]
-    )
-    return shifted.withColumn("line_no", F.expr("serial + shift")).drop("block", "serial", "shift")
+    def first_line(path: str, content: pa.NativeFile) -> dict[str, bytes]:
+        start = pa.input_stream(content, codec_of(path)).read(longest)
+        return {"header": re.match(rb"[^\r\n]*", start.removeprefix(codecs.BOM_UTF8))[0]}
+
+    found = stage.inspect_files(files_frame(stage.spark, files), first_line, header=BinaryType())
+    headers = found.selectExpr("file_path", "string(header) AS header")
+    return lines.join(F.broadcast(headers), "file_path")

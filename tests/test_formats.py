@@ -5,6 +5,7 @@ All file contents, the deliberately corrupted ones included, are made up for the
 
 import json
 import math
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,10 +17,10 @@ import pytest
 from reservelake import schemas
 from reservelake.loading import feeds
 from reservelake.loading.csv_format import CsvFormat
-from reservelake.loading.loader import read_records
+from reservelake.loading.parsing import read_records
 from reservelake.sources import text_files
 from reservelake.sources.stage import file_groups
-from tests.building import RESULT, values
+from tests.building import RESULT, physical_plan, values
 
 HEADER = ",".join(schemas.RUN_METADATA.names)
 TIME = "2026-01-31T08:05:00Z"
@@ -221,7 +222,8 @@ def test_each_csv_file_binds_by_its_own_header(stage):
 
 def test_lines_of_large_files_are_numbered_across_tasks(stage, configure, monkeypatch):
     configure("spark.sql.files.maxPartitionBytes", "2000")
-    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 500)
+    for limit in ("WHOLE_FILE_BYTES", "WHOLE_PACKED_BYTES"):
+        monkeypatch.setattr(text_files, limit, 500)
     contents = {
         "large.csv": [f"line {number}" if number % 9 else "" for number in range(1, 2000)],
         "large.csv.gz": [f"packed {number}" for number in range(1, 1000)],
@@ -230,7 +232,7 @@ def test_lines_of_large_files_are_numbered_across_tasks(stage, configure, monkey
     for path, lines in contents.items():
         stage.put_lines(path, *lines)
 
-    found = text_files.read_lines(stage, next(file_groups(stage.files())), with_header=True)
+    found = text_files.read_lines(stage, next(file_groups(stage.files())))
 
     assert values(found, "file_path", "line_no", "line_text", "header") == [
         (path, number, line, lines[0])
@@ -239,6 +241,40 @@ def test_lines_of_large_files_are_numbered_across_tasks(stage, configure, monkey
     ]
 
 
+@pytest.mark.parametrize("feed", [feeds.RUN_METADATA, feeds.RUN_METADATA_BY_HEADER])
+def test_long_csv_files_load_in_one_pass_like_short_ones(stage, configure, monkeypatch, feed):
+    def outcome():
+        records = read_records(stage, replace(feed, pattern=".*"))
+        shown = records.selectExpr("*", "IF(is_rejected, row_no, NULL) AS line_no")
+        return values(shown, "file_path", "line_no", "run_id", "rejected_record")
+
+    lines = [metadata_line(run_id=f"R{n % 90}") if n % 7 else ["", HEADER][n % 2] for n in range(400)]
+    stage.put("a.csv", "\r\n".join([HEADER, *lines]).encode("utf-8-sig"))
+    stage.put_lines("no_header.csv", *lines[1:])
+    stage.put_lines("_b.csv", HEADER, *lines[:20])
+    stage.put_lines("packed.csv.gz", HEADER, *lines[:60])
+    stage.put_lines("huge.csv.gz", HEADER, *lines * 20)
+    read_whole = outcome()
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    configure("spark.sql.files.openCostInBytes", "1")
+    for limit in ("WHOLE_FILE_BYTES", "WHOLE_PACKED_BYTES"):
+        monkeypatch.setattr(text_files, limit, 200)
+    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 600)
+
+    assert outcome() == read_whole
+
+    records = feed.file_format.read(stage, next(file_groups(stage.matching("a.csv"))), feed.schema)
+    steps = physical_plan(records).split("\n\n")
+    assert records.inputFiles() == [(stage.folder / "a.csv").as_uri()]
+    assert not [step for step in steps if "line_text" in step and re.search("Arrow|Exchange", step)]
+
+
+def test_a_repeated_json_key_spoils_neither_its_record_nor_its_file(stage):
+    run = f'"run_start_ts": "{TIME}", "status": "OK", "run_id": "R1"'
+    stage.put("config.json", f'[{{{run}, "note": 1, "note": 2}}, {{{run}, "run_id": "R2"}}]'.encode())
+    assert column(read(stage, feeds.RUN_CONFIG), "run_id") == ["R1", "R2"]
+
+
 def test_json_values_must_be_of_the_right_kind(stage):
     run = {"run_id": " R1 ", "run_start_ts": TIME, "status": "OK"}
     cases = [

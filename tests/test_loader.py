@@ -3,14 +3,20 @@
 All file contents, the deliberately bad ones included, are made up for these tests.
 """
 
+import gzip
+
 import pytest
 
 from reservelake.loading import feeds, ledger, planning, rejects
+from reservelake.loading import loader as loader_module
 from reservelake.loading.loader import Loader, OnError
+from reservelake.loading.reloading import reload_known_files
+from reservelake.plans import flows
 from reservelake.queries.inputs import TABLES
-from reservelake.schemas import LOAD_LEDGER, STAGE_LISTING
+from reservelake.schemas import LOAD_LEDGER, RESULT_KEY, STAGE_LISTING
 from reservelake.sources.stage import file_groups
 from reservelake.sources.tables import Draft
+from reservelake.streaming.pipes import Pipe
 from tests.building import RESULT, SimulatedStop, StageFolder, frame, stop, values
 
 BAD = {"run": None}
@@ -50,7 +56,7 @@ def test_a_load_keeps_good_rows_rejects_and_a_ledger_and_leaves_the_stage(stage,
     spoilt = stage.put_results("c", BAD)
     empty = stage.put_results("d")
     stage.put("e_actuarial_results.parquet", b"broken")
-    for ignored in (f"{clean}.tmp", clean.upper(), f"_temporary/{clean}"):
+    for ignored in (f"{clean}.tmp", clean.upper()):
         stage.put(ignored, stage.contents()[clean])
     staged = stage.contents()
 
@@ -95,6 +101,95 @@ def test_odd_file_and_folder_names_load(spark, tmp_path, table):
     assert values(entries, "file_path", "row_count") == [(path, 1) for path in paths]
 
 
+@pytest.mark.parametrize("by_pipe", [False, True])
+def test_the_pattern_alone_decides_which_files_load(stage, table, by_pipe):
+    names = ["a/1", "_backfill/2", "a/_3", "a/.4", "2026-01-31T08:05", "[08:05]/6", "_spark_metadata/7"]
+    paths = {stage.put_results(name, {"run": name}): name for name in names}
+
+    if by_pipe:
+        Pipe(stage, feeds.RESULTS, table).catch_up()
+    else:
+        Loader(stage, feeds.RESULTS, table).load()
+
+    assert values(table.read(), "file_path", "run") == sorted(paths.items())
+    assert values(table.ledger(), "file_path", "status") == [(path, "LOADED") for path in sorted(paths)]
+
+
+def test_unfinished_files_are_skipped_only_on_request_and_on_record(stage, table):
+    stage.put_results("_temporary/a", {})
+    careful = Loader(stage, feeds.RESULTS, table, skip_unfinished=True)
+
+    assert values(careful.load(), "status", "first_error_message") == [
+        ("LOAD_SKIPPED", "UNFINISHED_FILE")
+    ]
+    assert careful.load().isEmpty() and table.read().isEmpty()
+    assert values(Loader(stage, feeds.RESULTS, table).load(), "status") == ["LOADED"]
+
+
+def test_no_cut_or_altered_gzip_file_leaves_a_row(stage, lake):
+    line = b"R1,BASE,P1,C1,2025-12-31,IFRS17\n"
+    first, second = gzip.compress(b"header\n" + line), gzip.compress(line + b"bad\n")
+    whole = first + second
+    damaged = [whole[:size] for size in range(len(whole)) if size != len(first)]
+    damaged += [whole[:-8] + bytes(4) + whole[-4:], whole + b"junk", b"<html>Not found</html>"]
+    for number, content in enumerate([whole, *damaged]):
+        stage.put(f"{number:03}_results.csv.gz", content)
+
+    outcomes = flows.load_suspect_results(stage, lake)
+
+    assert values(outcomes, *outcomes.columns[1:]) == [
+        (False, "PARTIALLY_LOADED", 3, 2, 1),
+        *[(True, "LOAD_FAILED", None, 0, 1)] * len(damaged),
+    ]
+    flows.load_suspect_results(stage, lake)
+    assert lake.raw(feeds.RESULTS).read().count() == 2
+
+
+def test_a_forced_reload_takes_known_files_only_and_counts_what_it_repeats(stage, table):
+    bulk = Loader(stage, feeds.RESULTS, table)
+    stage.put_results("loaded", {}, {})
+    stage.put_results("failed", {"run": "R2"}, BAD)
+    Loader(stage, feeds.RESULTS, table, OnError.SKIP_FILE).load()
+    unknown = stage.put_results("unknown", {})
+
+    added = reload_known_files(bulk, RESULT_KEY)
+
+    assert values(added, "run", "loaded_before", "copies_before") == [
+        ("R1", True, 2),
+        ("R1", True, 2),
+        ("R2", False, 0),
+    ]
+    assert values(bulk.load(), "file_path") == [unknown]
+
+
+def test_a_bad_file_causes_no_rewrite_of_clean_output(stage, table, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "10000")
+    monkeypatch.setattr("reservelake.sources.stage.TINY_FILE_BYTES", 0)
+    stage.put_results("clean", {"run": "clean"})
+    stage.put_results("dirty", {"run": "dirty"}, BAD)
+    take_out, first_written = loader_module._take_out_withheld_rows, []
+
+    def spy(parsed, entries):
+        first_written.extend(values(parsed.read(), "run", "_metadata.file_name"))
+        take_out(parsed, entries)
+
+    monkeypatch.setattr(loader_module, "_take_out_withheld_rows", spy)
+    Loader(stage, feeds.RESULTS, table, OnError.SKIP_FILE).load()
+
+    assert len(first_written) == 2
+    assert values(table.read(), "run", "_metadata.file_name") == first_written[:1]
+
+
+@pytest.mark.parametrize("files_per_group", [1, 10_000])
+def test_the_last_load_does_not_depend_on_the_size_of_pages(stage, lake, files_per_group):
+    table = lake.raw(feeds.RUN_METADATA)
+    for folder in ("m/2026-01", "m/2026-01-redo"):
+        stage.put_lines(f"{folder}/run_metadata.csv", "header", "bad")
+    options = {"load_per_folder": True, "files_per_group": files_per_group}
+    Loader(stage, feeds.RUN_METADATA, table, **options).load()
+    assert values(rejects.errors_of_load(table), "folder") == ["m/2026-01-redo"]
+
+
 def test_a_file_loads_again_only_if_it_changed_or_is_forced(stage, table):
     loader = Loader(stage, feeds.RESULTS, table)
     stage.put_results("a", {"run": "A"})
