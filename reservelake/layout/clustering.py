@@ -16,8 +16,6 @@ SORT_KEYS = {
     RESULTS_RAW: ("valuation_date", "reporting_standard", "cohort_id", "run_id"),
     CASHFLOWS_RAW: ("run_id", "model_point_id", "projection_month"),
 }
-# A table too small to fill this many files is still cut this often, so that reads can skip most.
-MIN_FILES = 8
 
 
 def cluster(
@@ -26,13 +24,25 @@ def cluster(
     """Make the stored ``rows`` the next version of the table at ``path``, one key range per file.
 
     The rows of a frequent key spread over neighbouring files by their content, and exact copies by
-    the input partition they come from.
+    the input partition they come from. Sorting changes how well rows compress, so a first result
+    whose files miss the size band is cut once more by its measured size.
     """
-    files = max(MIN_FILES, math.ceil(estimated_bytes(rows) / size.aim))
+
+    def files_for(stored: DataFrame) -> int:
+        # Key ranges differ in size, so where there are several they aim at the middle of the band.
+        total = estimated_bytes(stored)
+        return max(1, math.ceil(total / size.aim), 2 * total // (size.least + size.most))
+
+    def in_key_ranges(stored: DataFrame) -> DataFrame:
+        tied = stored.withColumn("_tie", F.xxhash64(*stored.columns, F.spark_partition_id()))
+        return tied.repartitionByRange(files_for(stored), *keys, "_tie").sortWithinPartitions(*keys)
+
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
-    table.write(
-        rows.withColumn("_tie", F.xxhash64(*rows.columns, F.spark_partition_id()))
-        .repartitionByRange(files, *keys, "_tie")
-        .sortWithinPartitions(*keys)
-    )
+    with table.committing() as draft, draft.workspace() as trial:
+        trial.write(in_key_ranges(rows))
+        written, files = trial.read(), files_for(rows)
+        if files == files_for(written) or size.least <= estimated_bytes(written) / files <= size.aim:
+            table.file_system.rename(trial.folder(), draft.folder())
+        else:
+            draft.write(in_key_ranges(written))
     return table

@@ -1,7 +1,6 @@
 """Merging many small staged Parquet files into few well-sized ones."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +13,7 @@ from reservelake.operators.joins import join_lookup
 from reservelake.schemas import COUNT, TEXT, as_delivered, columns
 from reservelake.session import materialize
 from reservelake.sources.filesystem import FileSystem, escape_glob
-from reservelake.sources.stage import Stage, file_groups
+from reservelake.sources.stage import FILES_PER_GROUP, Stage, file_groups, page_by_page
 
 SOURCE_FOLDER = "substring_index(file_path, '/', 2) AS source_folder"
 # This many neighbouring rows move together, which keeps them as compressible as they were.
@@ -27,6 +26,7 @@ def compact(
     target: str,
     control_totals: Sequence[Column] = (),
     size: FileSize = RECOMMENDED_SIZE,
+    files_per_group: int = FILES_PER_GROUP,
 ) -> DataFrame:
     """Merge the staged Parquet files of ``feed`` into well-sized files at ``target``.
 
@@ -46,7 +46,7 @@ def compact(
         F.sum("source_rows").alias("source_rows"),
         F.sum("data_bytes").alias("data_bytes"),
     )
-    rows = _read_in_chunks(stage, feed, files)
+    rows = _read_in_chunks(stage, feed, files, files_per_group)
 
     def rewrite(plan: DataFrame, folder: str) -> DataFrame:
         written = _write_pieces(rows, plan, folder, size)
@@ -85,14 +85,14 @@ def _measure(stage: Stage, pattern: str) -> DataFrame:
     )
 
 
-def _read_in_chunks(stage: Stage, feed: Feed, files: DataFrame) -> DataFrame:
+def _read_in_chunks(stage: Stage, feed: Feed, files: DataFrame, files_per_group: int) -> DataFrame:
     reader = stage.spark.read.format("parquet").option("mergeSchema", True)
     position = "_metadata.row_index AS _row"
-    scans = [stage.read(reader, group, "*", position) for group in file_groups(files)]
-    if not scans:
+    groups = file_groups(files, files_per_group)
+    rows = page_by_page(groups, lambda group: stage.read(reader, group, "*", position))
+    if rows is None:
         usual = columns(as_delivered(feed.schema), file_path=TEXT, _row=COUNT)
-        scans = [stage.spark.createDataFrame([], usual)]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+        rows = stage.spark.createDataFrame([], usual)
     chunk = f"xxhash64(file_path, _row div {ROWS_PER_CHUNK}) AS _chunk"
     return rows.selectExpr("*", SOURCE_FOLDER, chunk).drop("file_path")
 

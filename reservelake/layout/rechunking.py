@@ -4,15 +4,13 @@
 Both jobs return one row per written piece.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.operators.joins import join_lookup
 from reservelake.operators.ordered import with_running_totals
 from reservelake.session import materialize
-from reservelake.sources.stage import Stage, file_groups
+from reservelake.sources.stage import FILES_PER_GROUP, Stage, StagedFile, file_groups, page_by_page
 from reservelake.sources.text_files import read_lines, write_text_files
 
 LINES_PER_PIECE = 500_000
@@ -20,14 +18,22 @@ LINES_PER_BUCKET = 10_000
 
 
 def rechunk_files(
-    stage: Stage, pattern: str, target: Stage, lines_per_piece: int = LINES_PER_PIECE
+    stage: Stage,
+    pattern: str,
+    target: Stage,
+    lines_per_piece: int = LINES_PER_PIECE,
+    files_per_group: int = FILES_PER_GROUP,
 ) -> DataFrame:
     """Cut the staged files that match ``pattern`` into pieces below ``target``."""
-    groups = file_groups(stage.matching(pattern))
-    if not (scans := [read_lines(stage, files, with_header=True) for files in groups]):
+
+    def cut(files: list[StagedFile]) -> DataFrame:
+        lines = read_lines(stage, files).withColumn("position", F.col("line_no"))
+        return _write_pieces(lines, target, lines_per_piece)
+
+    pieces = page_by_page(file_groups(stage.matching(pattern), files_per_group), cut)
+    if pieces is None:
         raise FileNotFoundError(f"No file below {stage.root} matches {pattern}")
-    lines = reduce(DataFrame.unionByName, scans)
-    return _write_pieces(lines.withColumn("position", F.col("line_no")), target, lines_per_piece)
+    return pieces
 
 
 def rechunk_lines(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reservelake.layout import compaction
-from reservelake.layout.clustering import MIN_FILES, SORT_KEYS, cluster
+from reservelake.layout.clustering import SORT_KEYS, cluster
 from reservelake.layout.file_size import FileSize
 from reservelake.layout.rechunking import rechunk_files
 from reservelake.loading import feeds
@@ -19,6 +19,7 @@ from reservelake.queries import files
 from reservelake.queries.inputs import read_table
 from reservelake.reports.storage import clustering_depth
 from reservelake.schemas import CASHFLOWS_RAW, RESULTS_RAW
+from reservelake.session import estimated_bytes
 from tests.building import StageFolder, cashflows, values
 from tests.comparing import assert_same_rows
 
@@ -46,18 +47,26 @@ def put_cashflows(stage, path, count, **more):
         (files.cluster_cashflows, "cashflow_projections", SORT_KEYS[CASHFLOWS_RAW]),
     ],
 )
-def test_clustering_keeps_every_row_and_separates_key_ranges(spark, data_dir, query, table, keys):
+def test_clustering_keeps_every_row_and_fills_the_size_band(
+    spark, data_dir, tmp_path, query, table, keys
+):
     clustered = query(spark, data_dir)
-    assert_files_do_not_interleave(clustered, keys)
+    assert clustered.select("file_name").distinct().count() == 1
     assert_same_rows(clustered.drop("file_name"), read_table(spark, data_dir, table))
 
+    in_band = cluster(read_table(spark, data_dir, table), str(tmp_path), keys, SMALL_BAND).read()
+    assert_files_do_not_interleave(in_band.select("*", "_metadata.file_name"), keys)
+    assert_same_rows(in_band, read_table(spark, data_dir, table))
+    sizes = [file.stat().st_size for file in tmp_path.glob("commit_no=0/part=rows/*.parquet")]
+    assert all(SMALL_BAND.least <= size <= SMALL_BAND.most for size in sizes)
+
 
 def test_copies_of_one_row_spread_and_other_keys_can_skip_their_files(spark, tmp_path):
     keys = SORT_KEYS[CASHFLOWS_RAW]
     others = ({"run": run} for run in ("", "A", "Z", "～", "\U0001f4c8"))
     rows = cashflows(spark, *others, *[{}] * 800).repartition(32)
 
-    table = cluster(rows, str(tmp_path), keys)
+    table = cluster(rows, str(tmp_path), keys, FileSize(0, estimated_bytes(rows) // 4))
 
     assert_files_do_not_interleave(table.read().select("*", "_metadata.file_name"), keys)
     report = clustering_depth(table.read(), keys)
@@ -65,17 +74,18 @@ def test_copies_of_one_row_spread_and_other_keys_can_skip_their_files(spark, tmp
     assert values(report.where("least.run_id = ''"), "depth") == [1]
     fragments = ds.dataset(tmp_path / "commit_no=0/part=rows").get_fragments()
     may_match = [bool(file.split_by_row_group(ds.field("run_id") == "Z")) for file in fragments]
-    assert (sum(may_match), len(may_match)) == (1, MIN_FILES)
+    assert (sum(may_match), len(may_match)) == (1, 8)
 
 
-def test_compaction_fills_the_size_band_and_touches_no_value(spark, stage, tmp_path):
+@pytest.mark.parametrize("page", [25, 10_000])
+def test_compaction_fills_the_size_band_and_touches_no_value(spark, stage, tmp_path, page):
     for number in range(60):
         put_cashflows(stage, f"flows/large/run{number % 3}/{number}", 300)
     put_cashflows(stage, "flows/small/odd", 2, note=[None, "extra"], factor=[math.inf, 1e300])
     put_cashflows(stage, "flows/small/plain", 3)
     staged, target = stage.contents(), tmp_path / "compacted"
 
-    report = compaction.compact(stage, feeds.CASHFLOWS, str(target), size=SMALL_BAND)
+    report = compaction.compact(stage, feeds.CASHFLOWS, str(target), (), SMALL_BAND, page)
 
     sizes = [file.stat().st_size for file in target.glob("*large/*/*.parquet")]
     assert values(report, "folder", "files_before", "row_count", "files_after") == [
@@ -115,13 +125,14 @@ def test_a_compaction_that_loses_rows_delivers_nothing(stage, tmp_path, monkeypa
     assert list(tmp_path.iterdir()) == [stage.folder]
 
 
-def test_pieces_start_with_the_header_and_give_back_their_file(spark, stage, tmp_path):
+@pytest.mark.parametrize("page", [1, 10_000])
+def test_pieces_start_with_the_header_and_give_back_their_file(spark, stage, tmp_path, page):
     lines = ["a,1", "", "a,1", '"open', "é,2"]
     stage.put_lines("day/results.csv.gz", "name,value", *lines)
     stage.put_lines("day/no_results.csv.gz", "only a header")
     staged, target = stage.contents(), StageFolder(spark, tmp_path / "pieces")
 
-    pieces = rechunk_files(stage, feeds.LEGACY_RESULTS.pattern, target, lines_per_piece=2)
+    pieces = rechunk_files(stage, feeds.LEGACY_RESULTS.pattern, target, 2, page)
 
     extents = ("piece_no", "line_count", "first_line_no", "last_line_no", "text_bytes")
     assert values(pieces, *extents) == [(0, 2, 2, 3, 3), (1, 2, 4, 5, 8), (2, 1, 6, 6, 4)]
