@@ -3,45 +3,60 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.functions.arithmetic import MB
 from reservelake.functions.times import moment, seconds_between, utc_now
 from reservelake.loading.feeds import Feed
 from reservelake.loading.loader import Loader, OnError
+from reservelake.loading.raw_table import LEDGER, RawTable
 from reservelake.plans.lake import Lake
 from reservelake.reports.capacity import (
     BULK_CREDITS_PER_HOUR,
     CONTINUOUS_CREDITS_PER_FILE,
     CYCLE_BYTES,
 )
-from reservelake.sources.stage import Stage
+from reservelake.session import materialize
+from reservelake.sources.stage import InventoriedStage, Stage
+from reservelake.streaming.job import Flow
 from reservelake.streaming.pipes import Pipe
 
 BULK = "BULK"
 CONTINUOUS = "CONTINUOUS"
+TRIGGER_SEC = 0.1
+WARM_UP_FILES = 20
 
 
-def compare_load_modes(stage: Stage, feeds: Sequence[Feed]) -> DataFrame:
+def compare_load_modes(stage: Stage, feeds: Sequence[Feed], waves: int = 3) -> DataFrame:
     """Time both kinds of load into scratch tables: one row per feed and ``load_mode``.
 
-    Both pass over bad rows, so they do the same work. A file's latency runs from the start of the
-    trial to the commit that made it visible. Bulk loads cost by the hour and pipes by the file;
-    ``cycle_hours`` is how long a reporting cycle would take at the measured rate.
+    After a warm-up, the bulk load gets all files at once. A running pipe is then told of them in
+    ``waves``, each as soon as it has loaded the one before. Both pass over bad rows, so they do the
+    same work. A file's latency runs from its arrival to the commit that made it visible. Bulk loads
+    cost by the hour and pipes by the file; ``cycle_hours`` is how long a reporting cycle would take
+    at the measured rate.
     """
-    trials = [_timed_load(stage, feed, mode) for feed in feeds for mode in (BULK, CONTINUOUS)]
+    trials = []
+    for feed in feeds:
+        dealt = stage.matching(feed.pattern).repartitionByRange(waves, "file_path")
+        files = materialize(dealt.withColumn("wave", F.spark_partition_id()), "trial-files")
+        _bulk_trial(stage, feed, files.limit(WARM_UP_FILES))
+        trials += _bulk_trial(stage, feed, files), _continuous_trial(stage, feed, files, waves)
+    latency = seconds_between(F.col("arrived_at"), F.col("committed_at")).cast("double")
+    elapsed = seconds_between(F.min("arrived_at"), F.max("committed_at")).cast("double")
     totals = (
-        _commits_with_latency(reduce(DataFrame.unionByName, trials))
+        reduce(DataFrame.unionByName, trials)
         .groupBy("table_name", "load_mode")
         .agg(
-            F.count("*").alias("commits"),
-            F.sum("files").alias("file_count"),
+            F.count_distinct("commit_no").alias("commits"),
+            F.count("*").alias("file_count"),
             F.sum("file_size").alias("total_bytes"),
             F.sum("row_count").alias("rows_loaded"),
             F.sum("error_count").alias("rows_rejected"),
-            F.max("latency").alias("elapsed_sec"),
-            F.expr("sum(latency * files) / sum(files) AS mean_latency_sec"),
+            elapsed.alias("elapsed_sec"),
+            F.avg(latency).alias("mean_latency_sec"),
+            F.max(latency).alias("max_latency_sec"),
         )
     )
     seconds, size = F.col("elapsed_sec"), F.col("total_bytes")
@@ -57,24 +72,27 @@ def compare_load_modes(stage: Stage, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def _timed_load(stage: Stage, feed: Feed, mode: str) -> DataFrame:
-    """The ledger of one trial, with its ``load_mode``, ``start`` and ``end``."""
+def _bulk_trial(stage: Stage, feed: Feed, files: DataFrame) -> DataFrame:
     table = Lake.scratch(stage.spark).raw(feed)
-    start = utc_now()
-    if mode == BULK:
-        Loader(stage, feed, table).load()
-    else:
-        Pipe(stage, feed, table, OnError.CONTINUE).catch_up()
-    labels = {"load_mode": F.lit(mode), "start": moment(start), "end": moment(utc_now())}
-    return table.ledger().withColumns(labels)
+    arrived_at = moment(utc_now())
+    Loader(stage, feed, table).load(files)
+    return _timed_entries(table, BULK).withColumn("arrived_at", arrived_at)
 
 
-def _commits_with_latency(entries: DataFrame) -> DataFrame:
-    """One row per commit. It became visible when the next one began, or when the trial ended."""
-    commits = entries.groupBy("table_name", "load_mode", "start", "end", "last_load_time").agg(
-        F.count("*").alias("files"),
-        *(F.sum(name).alias(name) for name in ("file_size", "row_count", "error_count")),
-    )
-    trial = Window.partitionBy("table_name", "load_mode").orderBy("last_load_time")
-    visible_at = F.coalesce(F.lead("last_load_time").over(trial), F.col("end"))
-    return commits.withColumn("latency", seconds_between(F.col("start"), visible_at).cast("double"))
+def _continuous_trial(stage: Stage, feed: Feed, files: DataFrame, waves: int) -> DataFrame:
+    table = Lake.scratch(stage.spark).raw(feed)
+    unlisted = InventoriedStage(stage.spark, stage.root, lambda: files.limit(0))
+    pipe = Pipe(unlisted, feed, table, OnError.CONTINUE)
+    with Flow(pipe).running(TRIGGER_SEC):
+        pipe.watcher.release(pipe)
+        for wave in range(waves):
+            due = files.where(F.col("wave") == wave)
+            pipe.announce(due.withColumn("last_modified", moment(utc_now())))
+            pipe.query.processAllAvailable()
+    arrivals = pipe.arrivals.read().selectExpr("file_path", "last_modified AS arrived_at")
+    return _timed_entries(table, CONTINUOUS).join(arrivals, "file_path")
+
+
+def _timed_entries(table: RawTable, mode: str) -> DataFrame:
+    entries = table.history(LEDGER).join(table.commit_times(), "commit_no")
+    return entries.withColumn("load_mode", F.lit(mode))

@@ -1,37 +1,155 @@
-"""Continuous loading of staged files."""
+"""Continuous loading of staged files.
+
+A watcher lists the stage once for all its pipes, and announces to each the new versions of its own
+files. A pipe is a stream over its table of announcements, so it keeps no staged file's name in
+memory, and arrivals may just as well be announced from a store's event notifications.
+"""
+
+import math
+from collections.abc import Sequence
+from threading import RLock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from reservelake.functions.paths import path_matches
 from reservelake.loading.feeds import Feed
 from reservelake.loading.loader import Loader, OnError
-from reservelake.loading.raw_table import RawTable
-from reservelake.sources.filesystem import escape_glob
+from reservelake.loading.planning import loadable_files
+from reservelake.loading.raw_table import LEDGER, RawTable
+from reservelake.schemas import STAGE_LISTING
+from reservelake.session import cached, work_folder
 from reservelake.sources.stage import Stage
-from reservelake.streaming.job import StreamJob
+from reservelake.sources.tables import Table
+from reservelake.streaming.job import Intake, StreamJob
+
+
+class StageWatcher:
+    """Looks for new files in a stage, on demand or for as long as any of its pipes runs."""
+
+    def __init__(self, stage: Stage):
+        self.stage = stage
+        self.clock: StreamingQuery | None = None
+        self._running: list[Pipe] = []
+        self._digests: dict[Pipe, int | None] = {}
+        self._lock = RLock()
+
+    def look(self, pipes: Sequence["Pipe"]) -> None:
+        """List the stage, and announce its files to those of ``pipes`` for which they changed."""
+        feeds = [pipe.loader.feed for pipe in pipes]
+        version = F.xxhash64("file_path", "checksum")
+        digests = [F.bit_xor(F.when(path_matches(feed.pattern), version)) for feed in feeds]
+        with self._lock, cached(loadable_files(self.stage.files(), feeds)) as listing:
+            for pipe, digest in zip(pipes, listing.select(*digests).first()):
+                if digest != self._digests.get(pipe):
+                    pipe.announce(listing)
+                    self._digests[pipe] = digest
+
+    def serve(self, pipe: "Pipe", interval_sec: float) -> None:
+        """Keep looking on behalf of ``pipe``. The first pipe sets the interval."""
+        self._running.append(pipe)
+        if self.clock is None or not self.clock.isActive:
+            ticks = self.stage.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+            self.clock = (
+                ticks.load()
+                .writeStream.foreachBatch(lambda *_: self._tick())
+                .option("checkpointLocation", work_folder(self.stage.spark, "stage-watcher"))
+                .trigger(processingTime=f"{interval_sec} seconds")
+                .start()
+            )
+
+    def release(self, pipe: "Pipe") -> None:
+        """Stop looking for ``pipe``. After the last one, raise the watcher's error if it has one."""
+        with self._lock:
+            self._running = [other for other in self._running if other is not pipe]
+            if self.clock is not None and not self._running:
+                self.clock.stop()
+                self.clock.awaitTermination()
+
+    def _tick(self) -> None:
+        # A look that is under way makes this one needless, and a stop must not wait for it.
+        if self._lock.acquire(blocking=False):
+            try:
+                self.look(list(self._running))
+            finally:
+                self._lock.release()
 
 
 class Pipe(StreamJob):
-    """Watches a stage and loads a feed's files as they arrive, those already there first.
+    """Loads a feed's files as they arrive or are replaced, those already there first.
 
-    Only file names flow through the stream. The bulk loader does the reading, so both apply the
-    same rules and share a ledger, which also makes a repeated batch harmless.
+    The bulk loader does the reading, so both apply the same rules and share a ledger, which also
+    makes a repeated batch harmless. Pipes on the same stage should share a ``watcher``.
     """
 
     interval_sec = 10
 
     def __init__(
-        self, stage: Stage, feed: Feed, table: RawTable, on_error: OnError = OnError.SKIP_FILE
+        self,
+        stage: Stage,
+        feed: Feed,
+        table: RawTable,
+        on_error: OnError = OnError.SKIP_FILE,
+        *,
+        watcher: StageWatcher | None = None,
+        skip_unfinished: bool = False,
     ):
         super().__init__(feed.pipe_name, table)
-        self.stage = stage
-        self.loader = Loader(stage, feed, table, on_error, retry_failed=False, pipe_name=self.name)
+        self.watcher = watcher or StageWatcher(stage)
+        self.arrivals = Table(stage.spark, f"{table.path}/_arrivals/{self.name}", STAGE_LISTING)
+        options = {"pipe_name": self.name, "skip_unfinished": skip_unfinished}
+        self.loader = Loader(stage, feed, table, on_error, retry_failed=False, **options)
+        self._refreshing_loader = Loader(stage, feed, table, on_error, **options)
+        self._announcing, self._loading = RLock(), RLock()
+
+    def announce(self, listing: DataFrame) -> None:
+        """Queue those listed file versions that are the feed's and haven't been queued before."""
+        own = listing.where(path_matches(self.loader.feed.pattern)).select(*STAGE_LISTING.names)
+        with self._announcing:
+            new = own.join(self.arrivals.read(), ["file_path", "checksum"], "left_anti")
+            if batches := math.ceil(new.count() / self.files_per_batch):
+                with self.arrivals.committing() as draft:
+                    writer = new.repartitionByRange(batches, "file_path").write
+                    writer.option("maxRecordsPerFile", self.files_per_batch).parquet(draft.folder())
+
+    def refresh(self) -> DataFrame:
+        """Load at once whatever was missed, has failed or was replaced; return the ledger entries."""
+        with self._loading:
+            return self._refreshing_loader.load()
 
     def source(self) -> DataFrame:
-        return self.stage.describe(self.new_files(escape_glob(self.stage.root)))
+        reader = self._reader(self.arrivals).option("maxFilesPerTrigger", 1)
+        return reader.schema(STAGE_LISTING).parquet(self.arrivals.data_glob)
 
     def process(self, batch: DataFrame, step: str) -> None:
-        self.loader.load(batch)
+        # One file of announcements holds at most ``files_per_batch`` names.
+        files = self.table.spark.createDataFrame(batch.toArrow(), STAGE_LISTING)
+        with self._loading:
+            self.loader.load(files)
 
-    def refresh(self) -> DataFrame:
-        """While suspended: also load files that were replaced under a name seen before."""
-        return self.loader.load()
+    def intake(self, batch: DataFrame, earlier_commit: int) -> Intake:
+        entries = self.table.committed_after(earlier_commit, LEDGER)
+        files, rows = entries.selectExpr("count(*)", "coalesce(sum(row_count), 0)").first()
+        return Intake(files, rows, batch.agg(F.min("last_modified")).first()[0])
+
+    def resume(self, interval_sec: float | None = None) -> None:
+        super().resume(interval_sec)
+        self.watcher.serve(self, interval_sec or self.interval_sec)
+
+    def suspend(self) -> None:
+        try:
+            self.watcher.release(self)
+        finally:
+            super().suspend()
+
+    def catch_up(self) -> None:
+        self.watcher.look([self])
+        super().catch_up()
+
+    def wait_until_current(self) -> None:
+        self.watcher.look([self])
+        super().wait_until_current()
+
+    def error(self) -> Exception | None:
+        return super().error() or self.watcher.clock and self.watcher.clock.exception()

@@ -1,22 +1,26 @@
 """Streaming jobs give the same tables however rows arrive and wherever they are stopped."""
 
+import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reservelake.loading import feeds
 from reservelake.loading.loader import Loader
-from reservelake.operators.enrichment import ENRICHED_COLUMNS, append_new_results, enrich
+from reservelake.operators.enrichment import ENRICHED_COLUMNS, append_new_results, enrich, heal
 from reservelake.operators.summary import SUMMARY_COLUMNS, summarize
 from reservelake.plans.flows import continuous_flow, derived_tables
 from reservelake.publishing.views import DETAIL_VIEW, SUMMARY_VIEW
 from reservelake.reports import jobs
 from reservelake.schemas import METERING
+from reservelake.sources.tables import ROWS
 from reservelake.streaming.current_runs import CurrentRuns
-from reservelake.streaming.pipes import Pipe
+from reservelake.streaming.job import Flow
+from reservelake.streaming.pipes import Pipe, StageWatcher
 from reservelake.streaming.quota import QuotaMonitor
-from reservelake.streaming.readiness import RunReadiness
+from reservelake.streaming.readiness import FIRST_LOADS, RunReadiness
 from reservelake.streaming.tasks import EnrichmentTasks
 from tests.building import arriving, at, frame, metadata, results, stop, values
 from tests.comparing import assert_same_rows
@@ -54,6 +58,93 @@ def test_a_pipe_backfills_skips_bad_files_and_resumes(stage, lake):
     assert values(pipe.refresh(), "status") == ["LOADED"]
 
 
+def test_running_pipes_share_one_watcher_and_take_up_repaired_files(stage, lake):
+    def wait_for(commit):
+        deadline = time.monotonic() + 120
+        while pipes[0].table.last_commit() < commit:
+            assert time.monotonic() < deadline and not pipes[0].error()
+            time.sleep(0.1)
+
+    watcher, piped = StageWatcher(stage), (feeds.RESULTS, feeds.RUN_METADATA)
+    pipes = [Pipe(stage, feed, lake.raw(feed), watcher=watcher) for feed in piped]
+    stage.put_lines("run_metadata.csv", "header")
+    with Flow(*pipes).running(interval_sec=0.5):
+        assert len(stage.spark.streams.active) == 3
+        path = stage.put_results("a", {"run": None})
+        wait_for(commit=0)
+        stage.put_results("a", {"run": "repaired"})
+        wait_for(commit=1)
+        assert pipes[0].refresh().isEmpty()
+        Flow(*pipes).wait_until_current()
+
+    assert values(pipes[0].table.read(), "run") == ["repaired"]
+    assert [values(pipe.arrivals.read(), "file_path") for pipe in pipes] == [
+        [path, path],
+        ["run_metadata.csv"],
+    ]
+    assert not stage.spark.streams.active
+
+
+def test_a_change_to_one_run_reads_only_its_commits(spark, lake, raw_results, raw_metadata):
+    refresh = derived_tables(raw_results, raw_metadata, lake).jobs[0]
+    readiness = RunReadiness(raw_results, raw_metadata, lake.path("curated", "readiness"))
+    for run in ("R0", "R1", "R2"):
+        raw_results.add(results(spark, {"run": run}))
+        append_new_results(raw_results, metadata(spark), lake.enriched)
+        Flow(refresh, readiness).catch_up()
+    parts = {lake.enriched.index: ROWS, refresh.table.index: ROWS, readiness.index: FIRST_LOADS}
+    for index, part in parts.items():
+        index.entries()
+        for commit in (0, 2):
+            folder = Path(index.table.folder(commit, part).removeprefix("file:"))
+            # A made-up broken file fails any job that reads this commit.
+            (folder / "broken.parquet").write_bytes(b"not to be read")
+
+    raw_metadata.add(metadata(spark, {"model_point_count": 1, "loaded_at": at(days=1)}))
+    heal(lake.enriched, raw_metadata.read())
+    Flow(refresh, readiness).catch_up()
+
+    for silver in (lake.enriched, refresh.table):
+        assert values(silver.committed_after(2), "run", "run_status") == [("R1", "COMPLETED")]
+    assert values(readiness.table.read().dropna(), "run", "ready_at") == [("R1", at(days=1))]
+
+
+def test_progress_has_every_batch_and_tells_failed_suspended_and_idle_streams(
+    spark, stage, lake, raw_results, raw_metadata, configure, monkeypatch
+):
+    configure("spark.sql.streaming.numRecentProgressUpdates", "1")
+    log, pipe = lake.progress_log, Pipe(stage, feeds.RESULTS, lake.raw(feeds.RESULTS))
+    tasks = EnrichmentTasks(raw_results, raw_metadata, lake.job_log, lake.enriched)
+    pipe.files_per_batch = 1
+    log.watch([pipe, tasks])
+    stage.put("other.log", b"not the pipe's")
+    for rows in (1, 2, 3):
+        stage.put_results(f"file{rows}", *[{}] * rows)
+    pipe.catch_up()
+    log.record([pipe])
+    stage.put_results("last", {})
+    monkeypatch.setattr(pipe, "process", stop)
+    with pytest.raises(StreamingQueryException):
+        pipe.catch_up()
+    with Flow(tasks).running(interval_sec=0.2):
+        log.record([pipe, tasks])
+        raw_results.add(results(spark, {}, {}))
+        tasks.wait_until_current()
+
+    batches = log.read().where("entry_kind = 'BATCH' AND lag_sec >= duration_sec")
+    assert values(batches, "stream_name", "input_files", "input_rows") == [
+        *((pipe.name, 1, rows) for rows in values(pipe.table.ledger(), "row_count")),
+        (tasks.name, 1, 2),
+    ]
+    states = log.read().where("entry_kind = 'STATE'")
+    assert values(states, "stream_name", "state") == [
+        (pipe.name, "FAILED"),
+        (pipe.name, "SUSPENDED"),
+        (tasks.name, "RUNNING"),
+    ]
+    assert "SimulatedStop" in values(states, "error_message")[-1]
+
+
 def test_a_stop_between_the_two_tasks_is_made_up_for(spark, lake, raw_results, raw_metadata):
     tasks = EnrichmentTasks(raw_results, raw_metadata, lake.job_log, lake.enriched, lake.summary)
     raw_results.add(results(spark, {"bel": 1}))
@@ -218,6 +309,7 @@ def test_the_view_follows_a_running_flow_whose_progress_is_recorded(
     flow = continuous_flow(stage, lake, raw_metadata)
     assert spark.table(SUMMARY_VIEW).isEmpty()
 
+    lake.progress_log.watch(flow)
     with flow.running(interval_sec=0.2):
         for files in (1, 2):
             stage.put_results(f"file{files}", {"bel": 10})
