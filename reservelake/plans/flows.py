@@ -1,21 +1,26 @@
 """Entry points that take staged files all the way to the published view."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.loading import feeds
+from reservelake.loading.damaged_files import Screened
+from reservelake.loading.ledger import outcome_with_damage
 from reservelake.loading.loader import Loader
 from reservelake.operators.enrichment import append_new_results
 from reservelake.plans.lake import Lake
+from reservelake.publishing.shares import Share
 from reservelake.session import side_by_side
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.stage import Stage
 from reservelake.streaming.derived import EnrichedRefresh, SummaryRefresh
 from reservelake.streaming.job import Flow
-from reservelake.streaming.pipes import Pipe
+from reservelake.streaming.pipes import Pipe, StageWatcher
+from reservelake.streaming.share_refresh import ShareRefresh
 from reservelake.streaming.tasks import EnrichmentTasks
 
 
@@ -46,6 +51,26 @@ def load_raw_tables(
     return reduce(DataFrame.unionByName, counts)
 
 
+def load_suspect_results(stage: Stage, lake: Lake) -> DataFrame:
+    """Load Parquet and gzip result files after a faulty transfer, and account for each.
+
+    Every file is first read to its end, in all its columns, and a damaged one leaves no row.
+    """
+    entries = [
+        Loader(stage, replace(feed, file_format=Screened(feed.file_format)), lake.raw(feed)).load()
+        for feed in (feeds.RESULTS, feeds.LEGACY_RESULTS)
+    ]
+    return outcome_with_damage(reduce(DataFrame.union, entries))
+
+
+def refresh_pipe(
+    stage: Stage, lake: Lake, name: str, earlier_ledger: DataFrame | None = None
+) -> DataFrame:
+    """Have the pipe ``name`` load what it missed, failed on or was replaced; return the entries."""
+    feed = feeds.PIPES[name]
+    return Pipe(stage, feed, lake.raw(feed, earlier_ledger=earlier_ledger)).refresh()
+
+
 def load_and_publish(stage: Stage, lake: Lake, metadata: DataFrame | None = None) -> DataFrame:
     """Load new files, enrich and summarize them, and return the client's summary view.
 
@@ -72,8 +97,25 @@ def derived_tables(results: AppendOnlySource, metadata: AppendOnlySource, lake:
     )
 
 
+def shared_tables(
+    results: AppendOnlySource,
+    metadata: AppendOnlySource,
+    entitlements: AppendOnlySource,
+    lake: Lake,
+    share: Share,
+) -> Flow:
+    """The ``derived_tables``, followed by a ``share`` of the enriched one."""
+    refreshes = derived_tables(results, metadata, lake)
+    return Flow(*refreshes, ShareRefresh(share, entitlements, lake.job_log))
+
+
 def continuous_flow(
-    stage: Stage, lake: Lake, metadata: AppendOnlySource | None = None, *, derived: bool = True
+    stage: Stage,
+    lake: Lake,
+    metadata: AppendOnlySource | None = None,
+    *,
+    derived: bool = True,
+    skip_unfinished: bool = False,
 ) -> Flow:
     """The streams from the stage to the summary, whose view is published here.
 
@@ -83,7 +125,8 @@ def continuous_flow(
     lake.create_layers()
     lake.publish_summary(derived=derived)
     piped = feeds.PIPE_FEEDS if metadata is None else [feeds.RESULTS]
-    pipes = [Pipe(stage, feed, lake.raw(feed)) for feed in piped]
+    options = {"watcher": StageWatcher(stage), "skip_unfinished": skip_unfinished}
+    pipes = [Pipe(stage, feed, lake.raw(feed), **options) for feed in piped]
     inputs = lake.raw(feeds.RESULTS), metadata or lake.raw(feeds.RUN_METADATA)
     if derived:
         return Flow(*pipes, *derived_tables(*inputs, lake))

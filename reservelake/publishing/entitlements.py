@@ -20,6 +20,7 @@ def granted_scopes(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
 
     Each standard and cohort is looked up under the four ways a grant can name it, which turns
     wildcards into an equality join. A consumer appears once per scope, however grants overlap.
+    Its scopes that are covered by the same grants have the same ``lot``, and no others do.
     """
     spellings = F.array(
         *(
@@ -31,13 +32,18 @@ def granted_scopes(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
     scopes = rows.select(*GRANT_SCOPE).distinct().withColumn("named", F.explode(spellings))
     grants = live_grants(entitlements).dropna(subset=list(GRANT_SCOPE))
     named = grants.select("consumer_id", F.struct(*GRANT_SCOPE).alias("named"))
-    return materialize(scopes.join(named, "named").drop("named").distinct(), "granted-scopes")
+    lot = F.xxhash64("consumer_id", F.sort_array(F.collect_set("named"))).alias("lot")
+    granted = scopes.join(named, "named").groupBy("consumer_id", *GRANT_SCOPE).agg(lot)
+    return materialize(granted, "granted-scopes")
 
 
-def entitled_rows(view: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The rows of ``view``, once for each ``consumer_id`` whose ``granted_scopes`` cover them."""
+def entitled_rows(view: DataFrame, scopes: DataFrame, *also: str) -> DataFrame:
+    """The rows of ``view``, once for each ``consumer_id`` whose ``granted_scopes`` cover them.
+
+    ``also`` names further columns of the scopes to keep.
+    """
     covered = join_lookup(view, scopes, GRANT_SCOPE, "inner", spread_by=view.columns)
-    return covered.select("consumer_id", *view.columns)
+    return covered.select("consumer_id", *also, *view.columns)
 
 
 def view_for_consumer(view: DataFrame, entitlements: DataFrame, consumer: str) -> DataFrame:

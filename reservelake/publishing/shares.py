@@ -1,19 +1,46 @@
-"""Shares: the published views, filtered and delivered to one folder per consumer."""
+"""Shares: the published views, filtered and delivered to one lasting folder per consumer.
 
-from pyspark.sql import DataFrame, SparkSession
+A Spark view hides nothing from someone who can read the files below it, so the copy is what
+separates consumers::
+
+    <path>/live/consumer_id=<id>/refresh=<n>/view_name=<view>/lot=<lot>/
+    <path>/provider/
+
+A consumer's folder is created closed and is never replaced, so the access rights given to it last.
+Each refresh appears in it at once with all its views: the detail rows that are new, and the other
+views whole. What a consumer may no longer see goes to the provider's archive.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType
 
 from reservelake.functions.measures import NET_LIABILITY
 from reservelake.functions.times import moment, utc_now
-from reservelake.operators.summary import SUMMARY_COLUMNS, summarize
-from reservelake.publishing.entitlements import entitled_rows, granted_scopes, live_grants
-from reservelake.publishing.views import DETAIL_COLUMNS, DETAIL_VIEW, SUMMARY_VIEW
-from reservelake.schemas import COUNT, TEXT, TIME, TOTAL, columns
-from reservelake.session import materialize
+from reservelake.operators.enrichment import IS_ADDITION, EnrichedTable
+from reservelake.operators.joins import restrict_to
+from reservelake.operators.summary import SUMMARY_COLUMNS, combine, summarize, summary_schema
+from reservelake.publishing.entitlements import (
+    GRANT_SCOPE,
+    entitled_rows,
+    granted_scopes,
+    live_grants,
+)
+from reservelake.publishing.views import COMPARISON_VIEW, DETAIL_COLUMNS, DETAIL_VIEW, SUMMARY_VIEW
+from reservelake.reports.movements import BOOK, COMPARED, changes_of_totals
+from reservelake.schemas import COHORT_KEY, COUNT, FLAG, TEXT, TIME, TOTAL, columns
 from reservelake.sources.filesystem import FileSystem, escape_glob
+from reservelake.sources.tables import ROWS, Draft, SnapshotTable
 
 SHARE_NAME = "ACTUARIAL_RESULTS_SHARE"
+# The views that can be shared, each with its column of net liability.
+AMOUNTS = {
+    SUMMARY_VIEW: "total_net_liability",
+    DETAIL_VIEW: "net_liability",
+    COMPARISON_VIEW: "delta_net_liability",
+}
 MANIFEST = columns(
     share_name=TEXT,
     consumer_id=TEXT,
@@ -22,67 +49,155 @@ MANIFEST = columns(
     total_net_liability=TOTAL,
     delivered_at=TIME,
 )
+# The parts of a delivery besides its manifest.
+TOTALS, HELD, WITHDRAWN, OUTBOX = "totals", "held", "withdrawn", "outbox"
+TOTALS_KEY = (*COHORT_KEY, "run_id", "is_primary")
+HELD_KEY = ["consumer_id", *GRANT_SCOPE]
 
 
 class Share:
-    """The summary and the detail view as files, below ``<path>/live/consumer_id=<id>``.
+    """Keeps ``views`` of the rows of ``silver`` current for each consumer.
 
-    A Spark view hides nothing from someone who can read the files below it, so the copy is what
-    separates consumers: give each access to its own folder only. A new delivery takes the place of
-    the previous one as a whole, which withdraws whatever is no longer granted. The previous one is
-    kept in ``<path>/archive`` as the provider's record of what was shared.
+    A refresh is first committed on the provider's side, and then handed over by renaming folders.
+    The next refresh finishes a handover that was stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str = SHARE_NAME):
-        self.spark = spark
-        self.name = name
-        self._file_system = FileSystem(spark, path)
+    def __init__(
+        self,
+        silver: EnrichedTable,
+        path: str,
+        views: Sequence[str] = (SUMMARY_VIEW, DETAIL_VIEW),
+        name: str = SHARE_NAME,
+    ):
+        self.silver, self.views, self.name = silver, views, name
+        self._file_system = FileSystem(silver.spark, path)
         self.path = self._file_system.qualified(path)
         self.live = f"{self.path}/live"
+        self._file_system.make_folder(self.live)
+        self._file_system.make_private_folder(f"{self.path}/provider")
+        parts = {
+            TOTALS: columns(summary_schema(silver.rounded), run_id=TEXT, is_primary=FLAG),
+            HELD: columns(**dict.fromkeys(HELD_KEY, TEXT), lot=LongType(), is_fresh=FLAG),
+            WITHDRAWN: columns(lot=LongType()),
+        }
+        deliveries = f"{self.path}/provider/deliveries"
+        self.deliveries = SnapshotTable(silver.spark, deliveries, MANIFEST, **parts)
 
-    def deliver(self, enriched: DataFrame, entitlements: DataFrame) -> DataFrame:
-        """Deliver both views of the same ``enriched`` rows, and return the manifest."""
-        now = utc_now()
-        summary = materialize(summarize(enriched).select(*SUMMARY_COLUMNS), "shared-summary")
-        scopes = granted_scopes(summary, entitlements)
-        views = {SUMMARY_VIEW: summary, DETAIL_VIEW: enriched.select(*DETAIL_COLUMNS)}
-        with self._file_system.scratch_folder(self.path) as scratch:
-            draft = f"{scratch}/live"
-            for view_name, view in views.items():
-                rows = entitled_rows(view, scopes).withColumn("view_name", F.lit(view_name))
-                rows.write.mode("append").partitionBy("consumer_id", "view_name").parquet(draft)
-            manifest = self._count_delivered(draft, entitlements).withColumns(
-                {"share_name": F.lit(self.name), "delivered_at": moment(now)}
-            )
-            manifest.to(MANIFEST).write.parquet(f"{draft}/_provider/manifest")
-            if self._file_system.exists(self.live):
-                self._file_system.rename(self.live, f"{self.path}/archive/{now:%Y%m%dT%H%M%S%f}")
-            self._file_system.rename(draft, self.live)
+    def refresh(self, entitlements: DataFrame) -> DataFrame:
+        """Deliver what is new in the rows and in the grants, and return the manifest."""
+        self._hand_over()
+        done, newest = self.deliveries.followed("silver"), self.silver.last_commit()
+        with self.deliveries.committing(f"silver@{newest}") as draft:
+            new_rows = self._additions(range(done + 1, newest + 1))
+            all_totals = self._latest(TOTALS).unionByName(summarize(new_rows, TOTALS_KEY))
+            draft.write(combine(all_totals, TOTALS_KEY), TOTALS)
+            totals = draft.read(TOTALS)
+            held = self._settle_scopes(draft, granted_scopes(totals, entitlements))
+
+            self._file_system.make_folder(draft.folder(OUTBOX))
+            figures = []
+            for view in self.views:
+                if view == DETAIL_VIEW:
+                    rows = self._detail(new_rows, range(done + 1), held)
+                    counted = entitled_rows(totals, held)
+                    figures.append((view, counted, "model_point_count", "total_net_liability"))
+                else:
+                    rows = entitled_rows(_from_totals(view, totals), held).withColumn("lot", F.lit(0))
+                    figures.append((view, rows, "1", AMOUNTS[view]))
+                writer = rows.withColumn("view_name", F.lit(view)).write.mode("append")
+                writer.partitionBy("consumer_id", "view_name", "lot").parquet(draft.folder(OUTBOX))
+            labels = {"share_name": F.lit(self.name), "delivered_at": moment(utc_now())}
+            counts = [_counts(*figure) for figure in figures]
+            draft.write(self._per_view(live_grants(entitlements), *counts).withColumns(labels))
+        self._hand_over()
         return self.manifest()
 
     def manifest(self) -> DataFrame:
-        """What each consumer can read now: one row per consumer and view."""
-        return self._read(f"{self.live}/_provider/manifest", MANIFEST)
+        """What each consumer with a live grant should be able to read: a row for each view."""
+        return self.deliveries.read()
 
-    def _count_delivered(self, folder: str, entitlements: DataFrame) -> DataFrame:
-        schema = columns(
-            net_liability=NET_LIABILITY, total_net_liability=TOTAL, consumer_id=TEXT, view_name=TEXT
-        )
+    def audit(self, consumers: DataFrame) -> DataFrame:
+        """What lies in the consumers' folders, per view; zeros for ``consumers`` who have nothing."""
+        amounts = dict.fromkeys(AMOUNTS.values(), TOTAL) | {"net_liability": NET_LIABILITY}
+        schema = columns(**amounts, consumer_id=TEXT, view_name=TEXT)
+        delivered = self.silver.spark.read.schema(schema).parquet(escape_glob(self.live))
         # A folder name can't tell an empty consumer id from a missing one, and none is missing.
-        delivered = self._read(folder, schema).selectExpr(
-            "coalesce(consumer_id, '') AS consumer_id",
-            "view_name",
-            "1 AS row_count",
-            "coalesce(total_net_liability, net_liability) AS total_net_liability",
-        )
-        offered = live_grants(entitlements).select(
-            "consumer_id", F.explode(F.lit([SUMMARY_VIEW, DETAIL_VIEW])), F.lit(0), F.lit(0)
-        )
-        return (
-            delivered.union(offered)
-            .groupBy("consumer_id", "view_name")
-            .agg(*(F.sum(name).alias(name) for name in ("row_count", "total_net_liability")))
+        found = ("coalesce(consumer_id, '')", "view_name", "1", f"coalesce({', '.join(amounts)})")
+        return self._per_view(consumers, delivered.selectExpr(*found))
+
+    def _latest(self, part: str) -> DataFrame:
+        return self.deliveries.read_part(part, self.deliveries.last_commit())
+
+    def _additions(self, commits: range) -> DataFrame:
+        """Late metadata only ever adds rows to the views, since they show none of it."""
+        return self.silver.history(ROWS, commits).where(IS_ADDITION)
+
+    def _settle_scopes(self, draft: Draft, granted: DataFrame) -> DataFrame:
+        """Store and return the scopes that consumers will hold, marking those they lack so far.
+
+        A lot goes as a whole once any scope in it is no longer granted. Since its scopes were
+        granted together, that seldom takes others along, which are then delivered afresh.
+        """
+        before = self._latest(HELD)
+        draft.write(before.join(granted, HELD_KEY, "left_anti").select("lot").distinct(), WITHDRAWN)
+        kept = before.join(draft.read(WITHDRAWN), "lot", "left_anti")
+        held = granted.join(kept.selectExpr(*HELD_KEY, "lot AS kept_in"), HELD_KEY, "left")
+        settled = {"lot": F.coalesce("kept_in", "lot"), "is_fresh": F.isnull("kept_in")}
+        draft.write(held.withColumns(settled), HELD)
+        return draft.read(HELD)
+
+    def _detail(self, new_rows: DataFrame, earlier_commits: range, held: DataFrame) -> DataFrame:
+        """New rows for all scopes, and earlier rows only for those that a consumer has just got."""
+        rows = entitled_rows(new_rows.select(*DETAIL_COLUMNS), held, "lot")
+        fresh = held.where("is_fresh").join(self._latest(TOTALS), list(GRANT_SCOPE), "left_semi")
+        if earlier_commits and not fresh.isEmpty():
+            earlier = self._additions(earlier_commits).select(*DETAIL_COLUMNS)
+            cohorts = fresh.select("cohort_id").distinct()
+            earlier = restrict_to(earlier, cohorts, "cohort_id", spread_by=DETAIL_COLUMNS)
+            rows = rows.union(entitled_rows(earlier, held.where("is_fresh"), "lot"))
+        return rows
+
+    def _per_view(self, consumers: DataFrame, *counts: DataFrame) -> DataFrame:
+        names = ("consumer_id", "view_name", "row_count", "total_net_liability")
+        rows = consumers.select("consumer_id", F.explode(F.lit(list(self.views))), F.lit(0), F.lit(0))
+        for more in counts:
+            rows = rows.toDF(*names).union(more)
+        return rows.groupBy(*names[:2]).agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("total_net_liability").cast(TOTAL).alias("total_net_liability"),
         )
 
-    def _read(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(escape_glob(folder))
+    def _hand_over(self) -> None:
+        """Move the newest delivery to the consumers. Each step can be repeated."""
+        files, refresh = self._file_system, self.deliveries.last_commit()
+        outbox, places = self.deliveries.folder(refresh, OUTBOX), f"{escape_glob(self.live)}/*"
+        if not files.exists(outbox):
+            return
+        if lots := ",".join(str(row.lot) for row in self._latest(WITHDRAWN).collect()):
+            for folder in files.paths(f"{places}/*/view_name={DETAIL_VIEW}/lot={{{lots}}}"):
+                if folder.split("/")[-3] != f"refresh={refresh}":
+                    self._archive(folder)
+        for consumer in files.names(f"{escape_glob(outbox)}/consumer_id=*"):
+            files.make_private_folder(f"{self.live}/{consumer}")
+            files.rename(f"{outbox}/{consumer}", f"{self.live}/{consumer}/refresh={refresh}")
+        for folder in files.paths(f"{places}/refresh={refresh - 1}/view_name=*"):
+            if not folder.endswith(DETAIL_VIEW):
+                self._archive(folder)
+        files.rename(outbox, self.deliveries.folder(refresh, "handed_over"))
+
+    def _archive(self, folder: str) -> None:
+        archived = f"{self.path}/provider/archive{folder.removeprefix(self.live)}"
+        self._file_system.rename(folder, archived)
+
+
+def _from_totals(view: str, totals: DataFrame) -> DataFrame:
+    if view == SUMMARY_VIEW:
+        return combine(totals, COHORT_KEY).select(*SUMMARY_COLUMNS)
+    # Runs are compared by their results, however often their metadata repeats those.
+    runs = combine(totals.where("is_primary"), (*BOOK, "run_id"))
+    compared = (f"total_{name} AS {name}" for name in COMPARED)
+    return changes_of_totals(runs.selectExpr(*BOOK, "run_id", *compared))
+
+
+def _counts(view: str, rows: DataFrame, count: str, amount: str) -> DataFrame:
+    return rows.selectExpr("consumer_id", f"'{view}'", count, amount)

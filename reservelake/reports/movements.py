@@ -7,6 +7,7 @@ from reservelake.functions.measures import net_liability
 from reservelake.functions.times import moment, utc_now
 from reservelake.operators.ordered import range_bucket, with_previous
 from reservelake.schemas import BASE_SCENARIO, COHORT_KEY, IFRS17, TOTAL, USGAAP
+from reservelake.session import materialize
 from reservelake.sources.tables import SnapshotTable
 
 BOOK = ("cohort_id", "reporting_standard")
@@ -21,7 +22,12 @@ def run_to_run_changes(results: DataFrame) -> DataFrame:
         F.sum("contractual_service_margin").alias("csm"),
         F.sum(net_liability()).alias("net_liability"),
     )
-    pairs = with_previous(totals, BOOK, "run_id", range_bucket(results, "run_id"))
+    return changes_of_totals(materialize(totals, "run-totals"))
+
+
+def changes_of_totals(totals: DataFrame) -> DataFrame:
+    """``run_to_run_changes`` from stored sums of ``COMPARED`` per cohort, standard and run."""
+    pairs = with_previous(totals, BOOK, "run_id", range_bucket(totals, "run_id"))
     return pairs.dropna(subset="previous").select(
         F.col("previous.run_id").alias("run_id_a"),
         F.col("run_id").alias("run_id_b"),
@@ -43,7 +49,8 @@ def largest_model_point_moves(results: DataFrame, count: int = 10) -> DataFrame:
     base = results.where(F.col("scenario_id") == BASE_SCENARIO)
     point = (*BOOK, "model_point_id")
     totals = base.groupBy(*point, "run_id").agg(F.sum(net_liability()).alias("net"))
-    pairs = with_previous(totals, point, "run_id", range_bucket(results, "run_id"))
+    totals = materialize(totals, "point-totals")
+    pairs = with_previous(totals, point, "run_id", range_bucket(totals, "run_id"))
     moves = pairs.dropna(subset="previous").select(
         *point,
         F.col("previous.run_id").alias("run_id_a"),
