@@ -13,12 +13,15 @@ from reservelake.loading.loader import Loader, OnError
 from reservelake.operators import enrichment
 from reservelake.plans import flows, sample_data
 from reservelake.plans.lake import Lake
-from reservelake.publishing.shares import Share
+from reservelake.plans.layer_catalog import LayerCatalog
+from reservelake.publishing.shares import AMOUNTS, Share
 from reservelake.queries.catalog import QUERIES
 from reservelake.reports import loads, storage
 from reservelake.session import build_session
 from reservelake.sources.datasets import Dataset
 from reservelake.sources.stage import Stage
+from reservelake.streaming.job import Flow
+from reservelake.streaming.share_refresh import ShareRefresh
 
 FEEDS = {
     "results": feeds.RESULTS,
@@ -58,7 +61,8 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the pending files of one feed."""
     feed = FEEDS[args.feed]
     stage, table = Stage(spark, args.stage), Lake(spark, args.lake).raw(feed)
-    loader = Loader(stage, feed, table, args.on_error, load_per_folder=args.per_folder)
+    options = {"load_per_folder": args.per_folder, "skip_unfinished": args.skip_unfinished}
+    loader = Loader(stage, feed, table, args.on_error, **options)
     return loader.load(force=args.force, size_limit=args.size_limit)
 
 
@@ -83,27 +87,41 @@ def heal(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the raw, silver and curated tables current until stopped."""
     lake = Lake(spark, args.lake)
-    flow = flows.continuous_flow(Stage(spark, args.stage), lake, derived=not args.tasks)
-    if args.once:
-        flow.catch_up()
-    else:
-        with flow.running():
-            while not spark.streams.awaitAnyTermination(PROGRESS_INTERVAL_SEC):
-                lake.progress_log.record(flow)
-    lake.progress_log.record(flow)
+    options = {"derived": not args.tasks, "skip_unfinished": args.skip_unfinished}
+    flow = flows.continuous_flow(Stage(spark, args.stage), lake, **options)
+    if args.share:
+        grants, target = args.share
+        shared = Share(lake.refined(not args.tasks)[0], target, views=list(AMOUNTS))
+        entitlements = Dataset(spark, grants, schemas.ENTITLEMENTS)
+        flow = Flow(*flow, ShareRefresh(shared, entitlements, lake.job_log))
+    lake.progress_log.watch(flow)
+    try:
+        if args.once:
+            flow.catch_up()
+        else:
+            with flow.running():
+                while not spark.streams.awaitAnyTermination(PROGRESS_INTERVAL_SEC):
+                    lake.progress_log.record(flow)
+    finally:
+        lake.progress_log.record(flow)
     return lake.progress_log.read()
 
 
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Have a pipe load the files that it missed, failed on or that were replaced."""
+    return flows.refresh_pipe(Stage(spark, args.stage), Lake(spark, args.lake), args.pipe)
+
+
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what is waiting for each pipe and what it loaded last."""
     return loads.pipe_overview(Stage(spark, args.stage).files(), Lake(spark, args.lake).ledger())
 
 
 def share(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Deliver the summary and detail views to one folder per consumer."""
+    """Bring each consumer's folder of summary, detail and run comparison up to date."""
     enriched, _ = Lake(spark, args.lake).refined(args.derived)
     entitlements = Dataset(spark, args.entitlements, schemas.ENTITLEMENTS).read()
-    return Share(spark, args.target).deliver(enriched.read(), entitlements)
+    return Share(enriched, args.target, views=list(AMOUNTS)).refresh(entitlements)
 
 
 def cluster(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,6 +143,15 @@ def rechunk(spark: SparkSession, args: Namespace) -> DataFrame:
     return rechunking.rechunk_files(stage, feeds.LEGACY_RESULTS.pattern, target, args.lines)
 
 
+def catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put a documented snapshot of all four layers into Spark's catalog, and verify it."""
+    lake = Lake(spark, args.lake)
+    layers = LayerCatalog(lake, args.prefix)
+    raw_tables = {feed.table_name: lake.raw(feed) for feed in feeds.BULK_FEEDS}
+    layers.build({name: table.read().drop("file_path") for name, table in raw_tables.items()})
+    return layers.verify()
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the databases raw, silver, curated and analytics."""
     Lake(spark, args.lake).register(derived=args.derived)
@@ -161,7 +188,9 @@ def build_parser() -> ArgumentParser:
     add(inventory, "stage")
     add(validate, "stage", feed_names=[*FEEDS])
 
+    unfinished = {"action": "store_true", "help": "skip paths with a part that starts with _ or ."}
     command = add(load, "stage", "lake", feed_names=[*FEEDS])
+    command.add_argument("--skip-unfinished", **unfinished)
     command.add_argument("--on-error", type=OnError, choices=OnError, default=OnError.CONTINUE)
     command.add_argument("--per-folder", action="store_true", help="each folder is its own load")
     command.add_argument("--force", action="store_true", help="load known files again")
@@ -176,7 +205,12 @@ def build_parser() -> ArgumentParser:
     command = add(stream, "stage", "lake")
     command.add_argument("--once", action="store_true", help="stop after catching up")
     command.add_argument("--tasks", action="store_true", help="use tasks, not derived tables")
+    command.add_argument("--skip-unfinished", **unfinished)
+    command.add_argument(
+        "--share", nargs=2, metavar=("ENTITLEMENTS", "TARGET"), help="also keep a share current"
+    )
 
+    add(refresh, "stage", "lake").add_argument("pipe", choices=feeds.PIPES)
     add(status, "stage", "lake")
 
     use_derived = {"action": "store_true", "help": "use the derived tables that `stream` keeps"}
@@ -186,6 +220,8 @@ def build_parser() -> ArgumentParser:
     command = add(rechunk, "stage", "target")
     command.add_argument("--lines", type=int, default=rechunking.LINES_PER_PIECE, help="per piece")
 
+    add(catalog, "lake").add_argument("--prefix", default="snapshot_", help="of the schemas' names")
+
     command = add(sql, "lake")
     command.add_argument("statement")
     command.add_argument("--derived", **use_derived)

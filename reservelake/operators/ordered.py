@@ -85,6 +85,17 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: str, bucket: Col
     )
 
 
+def with_least_from_here(frame: DataFrame, order: str, value: str, bucket: Column) -> DataFrame:
+    """Replace ``value`` by the least of it over the rows at or after this one in ``order``."""
+    rows = frame.withColumn("_bucket", bucket)
+    later = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy("_bucket").agg(F.min(value).alias(value))
+    carried = slices.select("_bucket", F.min(value).over(later).alias("_later"))
+    in_slice = F.min(value).over(Window.partitionBy("_bucket").orderBy(F.desc(order)))
+    least = rows.join(carried, "_bucket").withColumn(value, F.least(in_slice, "_later"))
+    return least.select(*frame.columns)
+
+
 def mark_first(frame: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Add the flag ``name``, true for exactly one of the rows with a group's least ``order``."""
     leads = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(order)) == 1

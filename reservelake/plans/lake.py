@@ -16,7 +16,12 @@ from reservelake.streaming.derived import DerivedEnrichedTable
 from reservelake.streaming.job_log import JobLog
 from reservelake.streaming.progress import ProgressLog
 
-LAYERS = ("raw", "silver", "curated", "analytics")
+LAYERS = {
+    "raw": "Rows as they were loaded from the stage",
+    "silver": "Results joined to their runs, with derived measures",
+    "curated": "Totals and comparisons for reporting",
+    "analytics": "The views that clients read",
+}
 
 
 class Lake:
@@ -102,13 +107,18 @@ class Lake:
         table = self.derived_enriched if derived else self.enriched
         return publish_view(table, DETAIL_COLUMNS, DETAIL_VIEW, database)
 
-    def register(self, *, derived: bool = False, prefix: str = "") -> None:
-        """Make each layer a catalog database, so that SQL can name ``silver.results_enriched``."""
-        for layer in LAYERS:
-            location = string_literal(f"{self.root}/{layer}")
+    def create_schemas(self, prefix: str = "") -> None:
+        """Give each layer a schema in Spark's catalog, unless it has one."""
+        for layer, comment in LAYERS.items():
             self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {identifier(prefix + layer)} LOCATION {location}"
+                f"CREATE SCHEMA IF NOT EXISTS {identifier(prefix + layer)} "
+                f"COMMENT {string_literal(comment)} "
+                f"LOCATION {string_literal(f'{self.root}/{layer}')}"
             )
+
+    def register(self, *, derived: bool = False, prefix: str = "") -> None:
+        """Put views of the live tables in the schemas, so SQL can name ``silver.results_enriched``."""
+        self.create_schemas(prefix)
         for table in (*map(self.raw, BULK_FEEDS), *self.refined(derived)):
             layer, name = table.path.split("/")[-2:]
             publish_view(table, table.schema.names, name, prefix + layer)

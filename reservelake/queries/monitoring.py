@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reservelake.plans.lake import Lake
 from reservelake.queries.inputs import REPORT_TIME, dataset, read_table
 from reservelake.queries.shared_sql import ROUNDED_QUOTIENT_SQL
-from reservelake.reports import credits, jobs, loads, storage
+from reservelake.reports import credits, freshness, jobs, loads, storage
 from reservelake.schemas import RESULTS_RAW, RUN_METADATA_RAW
 from reservelake.sources.change_stream import RESULTS_STREAM, RUN_METADATA_STREAM, ChangeStream
 from reservelake.streaming.job_log import DATABASE
@@ -149,6 +149,37 @@ PIPE_LATENCY_REPORT_SQL = """
 """
 
 
+def trace_load_to_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each loaded file reached the clients' summary, against its five-minute target."""
+    ledger, log = (read_table(spark, data_dir, name) for name in ("copy_history", "job_history"))
+    return freshness.trace_loads(ledger, log, DATABASE)
+
+
+TRACE_LOAD_TO_PUBLICATION_SQL = f"""
+    WITH refreshes AS (
+        FROM job_history
+        WHERE job_kind = 'REFRESH' AND database_name = '{DATABASE}' AND job_state = 'SUCCEEDED'),
+    loads AS (
+        SELECT load_id, file_path, table_name, last_load_time,
+            EXISTS (FROM job_history WHERE scheduled_time <= last_load_time) AS is_traceable
+        FROM copy_history WHERE table_name IN ('ACTUARIAL_RESULTS_RAW', 'RUN_METADATA_RAW')
+            AND status IN ('LOADED', 'PARTIALLY_LOADED')),
+    enriched AS (
+        SELECT *, (SELECT min(completed_time) FROM refreshes WHERE job_name = 'RESULTS_ENRICHED_DT'
+                   AND is_traceable AND scheduled_time >= last_load_time) AS enriched_at
+        FROM loads),
+    published AS (
+        SELECT *, (SELECT min(completed_time) FROM refreshes WHERE job_name = 'COHORT_SUMMARY_DT'
+                   AND scheduled_time >= enriched_at) AS published_at
+        FROM enriched)
+    SELECT * EXCLUDE (is_traceable),
+        (epoch_us(published_at) - epoch_us(last_load_time)) / 1e6 AS lag_sec,
+        CASE WHEN NOT is_traceable THEN 'UNTRACEABLE' WHEN published_at IS NULL THEN 'WAITING'
+            WHEN lag_sec <= 300 THEN 'ON_TIME' ELSE 'LATE' END AS verdict
+    FROM published
+"""
+
+
 def change_stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the change streams on the raw tables hold rows that no task has consumed."""
     silver = Lake.scratch(spark).enriched

@@ -1,15 +1,18 @@
 """Queries that show what clients and consumers read."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reservelake.operators.enrichment import enrich
 from reservelake.operators.summary import SUMMARY_COLUMNS, summarize_results
 from reservelake.plans.lake import Lake
+from reservelake.plans.layer_catalog import LayerCatalog
 from reservelake.publishing.entitlements import entitled_rows, granted_scopes
 from reservelake.publishing.shares import SHARE_NAME, Share
 from reservelake.publishing.views import COMPARISON_VIEW, DETAIL_COLUMNS, publish_view
 from reservelake.queries.analyses import COMPARE_RUNS_SQL
-from reservelake.queries.inputs import read_table, results_and_metadata
+from reservelake.queries.inputs import RAW_TABLES, read_table, results_and_metadata
 from reservelake.queries.shared_sql import ENRICHED_SQL, SUMMARY_SQL
 from reservelake.reports.movements import COMPARISON_COLUMNS, store_run_comparison
 
@@ -79,9 +82,10 @@ PUBLISH_RUN_COMPARISON_SQL = _PER_CONSUMER_SQL.format(view=COMPARE_RUNS_SQL)
 
 def share_views_with_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver both views to a folder per consumer, and return what each can read."""
-    share = Share(spark, Lake.scratch(spark).path("analytics", SHARE_NAME))
-    enriched = enrich(*results_and_metadata(spark, data_dir))
-    manifest = share.deliver(enriched, read_table(spark, data_dir, "entitlements"))
+    lake = Lake.scratch(spark)
+    lake.enriched.write(enrich(*results_and_metadata(spark, data_dir)))
+    share = Share(lake.enriched, lake.path("analytics", SHARE_NAME))
+    manifest = share.refresh(read_table(spark, data_dir, "entitlements"))
     return manifest.drop("share_name", "delivered_at")
 
 
@@ -95,3 +99,13 @@ SHARE_VIEWS_WITH_CONSUMERS_SQL = f"""
     SELECT consumer_id, 'VW_COHORT_SUMMARY', count(cohort_id), coalesce(sum(total_net_liability), 0)
     FROM consumers LEFT JOIN ({PUBLISH_SUMMARY_BY_ENTITLEMENT_SQL}) USING (consumer_id) GROUP BY ALL
 """
+
+
+def build_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the four layers in the catalog, and verify each object under its qualified name.
+
+    The schemas get a prefix of their own, so that none of the session's is touched.
+    """
+    catalog = LayerCatalog(Lake.scratch(spark), prefix=f"lake_{uuid.uuid4().hex[:8]}_")
+    catalog.build({label: read_table(spark, data_dir, name) for label, name in RAW_TABLES.items()})
+    return catalog.verify()

@@ -1,9 +1,11 @@
 """The columns of the raw tables and of the operational logs.
 
 A field that is not nullable is required: the loaders reject rows that lack it. ``digits`` in a
-field's metadata is the longest whole number that the column takes.
+field's metadata is the longest whole number that the column takes, and ``comment`` what it holds.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -59,6 +61,48 @@ PROJECTION_KEY = ("run_id", "model_point_id")
 CASHFLOW_KEY = (*PROJECTION_KEY, "projection_month")
 COHORT_KEY = ("cohort_id", "valuation_date", "reporting_standard")
 
+COLUMN_COMMENTS = {
+    "run_id": "The run of the model that produced the row",
+    "scenario_id": "The economic scenario; BASE is the one without a stress",
+    "model_point_id": "The policy, or group of like policies, that was valued",
+    "cohort_id": "The group of contracts that is reported on together",
+    "valuation_date": "The balance sheet date of the valuation",
+    "reporting_standard": "The accounting rules applied, IFRS17 or USGAAP",
+    "present_value_future_cashflows": "What the expected cash flows are worth at the valuation date",
+    "contractual_service_margin": "Profit that is not earned yet (CSM)",
+    "loss_component": "The loss recognized on an onerous contract",
+    "risk_adjustment": "The allowance for uncertainty other than financial (RA)",
+    "best_estimate_liability": "The liability without any margin (BEL)",
+    "insurance_revenue": "Revenue for the cover provided in the period",
+    "insurance_service_expense": "Claims and costs of the cover provided in the period",
+    "projection_month": "Months after the valuation date, from 1",
+    "premium_inflow": "Premiums expected in the month",
+    "claim_outflow": "Claims expected in the month",
+    "expense_outflow": "Expenses expected in the month",
+    "investment_income": "Return on assets expected in the month",
+    "net_cashflow": "Premiums and investment income less claims and expenses",
+    "discount_factor": "What one unit paid in the month is worth at the valuation date",
+    "run_start_ts": "When the run started, in UTC",
+    "run_end_ts": "When the run ended, in UTC; null while it lasts",
+    "status": "RUNNING, COMPLETED or FAILED",
+    "model_version": "The release of the model that ran",
+    "scenario_count": "How many scenarios the run covered",
+    "model_point_count": "How many result rows the run declares",
+    "node_count": "How many grid nodes worked on the run",
+    "total_compute_seconds": "Compute time summed over all nodes",
+    "loaded_at": "When the row was loaded, in UTC",
+}
+
+
+def commented(fields: Iterable[StructField]) -> StructType:
+    """A schema in which the fields that ``COLUMN_COMMENTS`` knows carry their comment."""
+
+    def with_comment(field: StructField) -> StructField:
+        comment = {"comment": COLUMN_COMMENTS[field.name]} if field.name in COLUMN_COMMENTS else {}
+        return StructField(field.name, field.dataType, field.nullable, field.metadata | comment)
+
+    return StructType([with_comment(field) for field in fields])
+
 
 def _required(name: str, data_type: DataType = TEXT) -> StructField:
     return StructField(name, data_type, nullable=False)
@@ -80,7 +124,7 @@ def as_delivered(schema: StructType) -> StructType:
     return columns(**{field.name: file_types.get(type(field.dataType), TEXT) for field in schema})
 
 
-RESULTS = StructType(
+RESULTS = commented(
     [
         _required("run_id"),
         _required("scenario_id"),
@@ -93,7 +137,7 @@ RESULTS = StructType(
 )
 RESULT_LABELS = tuple(name for name in RESULTS.names if name not in RESULT_AMOUNTS)
 
-CASHFLOWS = StructType(
+CASHFLOWS = commented(
     [
         _required("run_id"),
         _required("model_point_id"),
@@ -103,7 +147,7 @@ CASHFLOWS = StructType(
     ]
 )
 
-RUN_METADATA = StructType(
+RUN_METADATA = commented(
     [
         _required("run_id"),
         _required("run_start_ts", TIME),

@@ -47,7 +47,7 @@ def test_the_batch_flow_can_be_stopped_at_each_layer(stage, lake, monkeypatch):
     stage.put_lines("run_metadata.csv", "header", METADATA_LINE)
     for layer in (EnrichedTable, SummaryTable):
         with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
-            patch.setattr(layer, "write", stop)
+            patch.setattr(layer, "committing", stop)
             flows.load_and_publish(stage, lake)
     assert values(flows.load_and_publish(stage, lake), "model_point_count", "total_bel") == [(2, 3)]
 
@@ -65,6 +65,8 @@ def test_both_load_modes_are_measured_on_the_same_work(stage):
     for trial in trials:
         assert (trial.file_count, trial.rows_loaded, trial.rows_rejected) == (2, 2, 1)
         assert trial.rows_per_sec == pytest.approx(2 / trial.elapsed_sec)
+    assert [trial.commits for trial in trials] == [1, 2]
+    assert 0 < trials[1].max_latency_sec < trials[1].elapsed_sec
     assert trials[0].credits == pytest.approx(trials[0].elapsed_sec / 3600 * 16)
     assert trials[1].credits == pytest.approx(2 * 0.06 / 1000)
 
@@ -87,6 +89,7 @@ def test_generated_files_reach_the_client_by_batch_and_by_stream(command, tmp_pa
     assert values(command("status", stage, lake), "pending_files", "failed_loads") == [(0, 0)] * 3
     assert command("errors", "cashflows", lake).isEmpty()
     assert command("heal", lake).isEmpty()
+    assert command("refresh", stage, lake, "RUN_METADATA_PIPE").isEmpty()
     assert sum(values(command("cluster", "results", lake, tmp_path / "sorted"), "row_count")) == 120
 
 

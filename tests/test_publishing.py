@@ -1,15 +1,23 @@
 """Views, row-level access and shares."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from reservelake.operators.enrichment import enrich
 from reservelake.operators.summary import SUMMARY_COLUMNS
+from reservelake.plans.flows import shared_tables
+from reservelake.plans.layer_catalog import LayerCatalog
 from reservelake.publishing.entitlements import view_for_consumer
-from reservelake.publishing.shares import Share
-from reservelake.publishing.views import DETAIL_COLUMNS, DETAIL_VIEW, SUMMARY_VIEW
-from reservelake.schemas import ENTITLEMENTS
-from tests.building import frame, metadata, results, values
+from reservelake.publishing.shares import AMOUNTS, Share
+from reservelake.publishing.views import COMPARISON_VIEW, DETAIL_COLUMNS, DETAIL_VIEW, SUMMARY_VIEW
+from reservelake.schemas import CASHFLOWS_RAW, ENTITLEMENTS, RESULTS_RAW, RUN_METADATA_RAW
+from reservelake.sources.filesystem import FileSystem
+from reservelake.sources.tables import SnapshotTable
+from tests.building import SimulatedStop, cashflows, frame, metadata, results, stop, values
+from tests.comparing import assert_same_rows
 
 # Made-up consumers: consumer, standard, cohort, revoked.
 GRANTS = [
@@ -70,13 +78,25 @@ def test_a_consumer_sees_each_granted_row_once(spark, enriched, consumer, visibl
     assert values(seen, "bel") == visible
 
 
-def test_a_share_holds_only_granted_data_and_withdraws_what_is_revoked(spark, enriched, tmp_path):
-    share, live = Share(spark, str(tmp_path)), tmp_path / "live"
+def readable(share, consumer, view):
+    """All that lies in a consumer's folder for one view."""
+    files = Path(share.live.removeprefix("file:"), f"consumer_id={consumer}").rglob("*.parquet")
+    return pq.read_table(
+        [file for file in files if f"view_name={view}" in file.parts], partitioning=None
+    )
+
+
+def amounts(share, consumer):
+    return sorted(readable(share, consumer, DETAIL_VIEW)["net_liability"].to_pylist())
 
-    def delivered(consumer, view):
-        return spark.read.parquet(f"{live}/consumer_id={consumer}/view_name={view}")
 
-    manifest = share.deliver(enriched, frame(spark, ENTITLEMENTS, GRANTS))
+def test_a_share_holds_only_granted_data_and_withdraws_what_is_revoked(
+    spark, lake, enriched, tmp_path
+):
+    lake.enriched.write(enriched)
+    share, live = Share(lake.enriched, str(tmp_path)), tmp_path / "live"
+
+    manifest = share.refresh(frame(spark, ENTITLEMENTS, GRANTS))
 
     shares = [("misspelt", 0, 0), ("narrow", 1, 1000), ("overlapping", 3, 111)]
     assert values(manifest, "consumer_id", "view_name", "row_count", "total_net_liability") == [
@@ -84,13 +104,99 @@ def test_a_share_holds_only_granted_data_and_withdraws_what_is_revoked(spark, en
         for consumer, rows, total in shares
         for view in (SUMMARY_VIEW, DETAIL_VIEW)
     ]
-    assert delivered("narrow", DETAIL_VIEW).columns == list(DETAIL_COLUMNS)
-    assert delivered("narrow", SUMMARY_VIEW).columns == list(SUMMARY_COLUMNS)
-    assert values(delivered("narrow", DETAIL_VIEW), "standard", "cohort") == [("USGAAP", "C2")]
+    assert_same_rows(share.audit(manifest), manifest)
+    assert readable(share, "narrow", DETAIL_VIEW).column_names == list(DETAIL_COLUMNS)
+    assert readable(share, "narrow", SUMMARY_VIEW).column_names == list(SUMMARY_COLUMNS)
+    (live / "consumer_id=overlapping").chmod(0o750)
+
+    share.refresh(frame(spark, ENTITLEMENTS, GRANTS[:1]))
+    assert amounts(share, "overlapping") == [1, 10]
+    assert readable(share, "overlapping", SUMMARY_VIEW).num_rows == 2
+    assert not list((live / "consumer_id=narrow").rglob("*.parquet"))
+
+    assert share.refresh(frame(spark, ENTITLEMENTS, [])).isEmpty()
+    assert not list(live.rglob("*.parquet"))
+    places = (live / "consumer_id=overlapping", live / "consumer_id=narrow", tmp_path / "provider")
+    assert [place.stat().st_mode & 0o777 for place in places] == [0o750, 0o700, 0o700]
+
+
+def test_a_refresh_writes_only_changes_and_survives_a_stop(spark, lake, enriched, tmp_path):
+    def detail_files():
+        return set((tmp_path / "live").glob(f"*=steady/*/*{DETAIL_VIEW}/*/*.parquet"))
+
+    def grants(*rows):
+        return frame(spark, ENTITLEMENTS, [(*row, False) for row in [("steady", "*", "*"), *rows]])
+
+    lake.enriched.write(enriched)
+    share = Share(lake.enriched, str(tmp_path))
+    share.refresh(grants(("narrowed", "*", "*"), ("widened", "USGAAP", "C2")))
+    first_files = detail_files()
+    lake.enriched.write(enrich(results(spark, {"bel": 5}), metadata(spark)))
+    changed = grants(("narrowed", "*", "C1"), ("widened", "*", "*"))
+
+    for step in ("_archive", "_hand_over"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(SimulatedStop):
+            patch.setattr(Share, step, stop)
+            share.refresh(changed)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(FileSystem, "make_private_folder", stop)
+        share.refresh(changed)
+    manifest = share.refresh(changed)
+
+    assert amounts(share, "steady") == amounts(share, "widened") == [1, 5, 10, 100, 1000]
+    assert amounts(share, "narrowed") == [1, 5, 100]
+    assert pq.read_table(list(detail_files() - first_files), partitioning=None).num_rows == 1
+    assert_same_rows(share.audit(manifest), manifest)
+
+
+def test_a_share_follows_results_metadata_and_grants_by_itself(
+    spark, lake, raw_results, raw_metadata, tmp_path
+):
+    entitlements = SnapshotTable(spark, str(tmp_path / "grants"), ENTITLEMENTS)
+    share = Share(lake.derived_enriched, str(tmp_path / "share"), views=list(AMOUNTS))
+    flow = shared_tables(raw_results, raw_metadata, entitlements, lake, share)
+    raw_results.add(results(spark, {"bel": 1}, {"run": "R2", "bel": 10}))
+    flow.catch_up()
+    entitlements.write(frame(spark, ENTITLEMENTS, GRANTS[:1]))
+    flow.catch_up()
+    assert amounts(share, "overlapping") == [1, 10]
+
+    raw_metadata.add(metadata(spark, {"run": "R2"}, {"run": "R2"}))
+    flow.catch_up()
+
+    found = share.audit(share.manifest())
+    assert values(found, "view_name", "row_count", "total_net_liability") == [
+        (SUMMARY_VIEW, 1, 21),
+        (DETAIL_VIEW, 3, 21),
+        (COMPARISON_VIEW, 1, 9),
+    ]
 
-    share.deliver(enriched, frame(spark, ENTITLEMENTS, GRANTS[:1]))
-    assert [place.name for place in live.glob("consumer_id=*")] == ["consumer_id=overlapping"]
-    assert values(delivered("overlapping", DETAIL_VIEW), "bel") == [1, 10]
 
-    assert share.deliver(enriched, frame(spark, ENTITLEMENTS, [])).isEmpty()
-    assert not list(live.glob("consumer_id=*"))
+def test_the_layer_catalog_is_documented_and_can_be_built_again(spark, lake):
+    catalog = LayerCatalog(lake, prefix="documented_")
+    raw_tables = {
+        RESULTS_RAW: results(spark, {"bel": 1}, {"run": "R2", "ra": 10}),
+        CASHFLOWS_RAW: cashflows(spark),
+        RUN_METADATA_RAW: metadata(spark, {}, {}),
+    }
+    catalog.build(raw_tables | {RESULTS_RAW: results(spark, {})})
+    assert spark.table("documented_analytics.vw_results_detail").count() == 2
+
+    catalog.build(raw_tables)
+
+    report = catalog.verify()
+    assert values(report, *report.columns[:5]) == [
+        ("analytics", "vw_cohort_summary", "VIEW", 1, 12),
+        ("analytics", "vw_results_detail", "VIEW", 3, 12),
+        ("curated", "cohort_summary", "TABLE", 1, 12),
+        ("curated", "run_comparison", "TABLE", 1, None),
+        ("raw", "actuarial_results_raw", "TABLE", 2, 11),
+        ("raw", "cashflow_projections_raw", "TABLE", 0, None),
+        ("raw", "run_metadata_raw", "TABLE", 2, None),
+        ("silver", "results_enriched", "TABLE", 3, 12),
+    ]
+    assert all(values(report, "description"))
+    for layer, name in values(report, "schema_name", "object_name"):
+        assert spark.catalog.getDatabase(f"documented_{layer}").description
+        if layer == "raw":
+            assert all(c.description for c in spark.catalog.listColumns(f"documented_raw.{name}"))

@@ -34,6 +34,7 @@ SQL_OF = {
     monitoring.recent_pipe_usage: monitoring.RECENT_PIPE_USAGE_SQL,
     monitoring.recent_copy_history: monitoring.RECENT_COPY_HISTORY_SQL,
     monitoring.pipe_latency_report: monitoring.PIPE_LATENCY_REPORT_SQL,
+    monitoring.trace_load_to_publication: monitoring.TRACE_LOAD_TO_PUBLICATION_SQL,
     monitoring.change_stream_backlog: monitoring.CHANGE_STREAM_BACKLOG_SQL,
     monitoring.recent_refresh_history: monitoring.RECENT_REFRESH_HISTORY_SQL,
     monitoring.refresh_lag_report: monitoring.REFRESH_LAG_REPORT_SQL,
