@@ -109,8 +109,7 @@ def _link(texts: DataFrame, signed: DataFrame, rule: MinHash, chunk_rows: int) -
     tried = materialize(tried.toDF("left", "right").where("left != right"), "matches")
     components = connected_components(_confirmed(tried, texts, rule))
     for spanning in (True, False):
-        postings = _prefix_postings(prefixes, signed, components)
-        tiles = _tiles(postings, chunk_rows)
+        tiles = _tiles(_prefix_postings(prefixes, signed, components), signed, chunk_rows)
         found = tiles.mapInArrow(lambda rows: rule.matches(rows, spanning), "left long, right long")
         found = materialize(found.distinct(), "matches")
         untried = materialize(found.join(tried, ["left", "right"], "left_anti"), "matches")
@@ -154,22 +153,19 @@ def _occurring(values: Column, times: int) -> Column:
 
 
 def _prefix_postings(prefixes: DataFrame, signed: DataFrame, components: DataFrame) -> DataFrame:
-    members = (
-        signed.join(prefixes, "key")
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    carried = ["key", "component", "size", "sketch", "parity"]
-    members = materialize(members.select(*carried, "prefix"), "members")
+    labels = signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labels = labels.select("key", F.coalesce("component", "doc_id").alias("component"))
+    members = materialize(labels.join(prefixes.drop("ends"), "key"), "members")
     previous = F.coalesce(F.get("prefix", F.col("at") - 1), "key").alias("previous")
     postings = members.select("*", F.posexplode("prefix").alias("at", "token"))
-    return postings.select("token", previous, *carried)
+    return postings.select("token", "key", "component", previous)
 
 
-def _tiles(postings: DataFrame, chunk_rows: int) -> DataFrame:
+def _tiles(postings: DataFrame, signed: DataFrame, chunk_rows: int) -> DataFrame:
     """Deal the lists that span several components to tiles, each of one or two chunks of a list.
 
     The largest component of a long list fills chunks of its own, which never meet each other.
+    Sketches and parities join their postings only for the last shuffle.
     """
     parts = postings.groupBy("token", "component").agg(F.count("*").alias("members"))
     lists = parts.groupBy("token").agg(
@@ -187,15 +183,25 @@ def _tiles(postings: DataFrame, chunk_rows: int) -> DataFrame:
         .otherwise(F.pmod("key", outer_chunks))
     )
     partners = outer_chunks + F.when(is_long & ~is_inside, inner_chunks).otherwise(0)
+    entry = F.struct(
+        "token",
+        "component",
+        "previous",
+        chunk.alias("chunk"),
+        partners.alias("partners"),
+        (F.col("count") > SHORT_LIST).alias("needs_parity"),
+    )
+    entries = join_counted(postings, lists, "token", "key").groupBy("key")
+    entries = entries.agg(F.collect_list(entry).alias("entries"))
     tile = ["token", "low_chunk", "high_chunk"]
     return (
-        join_counted(postings, lists, "token", "key")
-        .withColumn("parity", F.when(F.col("count") > SHORT_LIST, F.col("parity")))
-        .withColumn("chunk", chunk)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        signed.join(entries, "key")
+        .select("key", "size", "sketch", "parity", F.inline("entries"))
+        .withColumn("parity", F.when(F.col("needs_parity"), F.col("parity")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumn("low_chunk", F.least("chunk", "partner"))
         .withColumn("high_chunk", F.greatest("chunk", "partner"))
-        .drop("count", "inside", "largest", "partner")
+        .drop("needs_parity", "partners", "partner")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "chunk")
     )
