@@ -53,7 +53,8 @@ def _stored(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.min("component").alias("least"), F.count("*").alias("count"))
+    figures = F.min("component").alias("least"), F.count("*").alias("count")
+    least = edges.groupBy("node").agg(*figures)
     return join_counted(edges, materialize(least, "least-neighbours"), "node", "component")
 
 

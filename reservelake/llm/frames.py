@@ -35,7 +35,8 @@ def unboxed(frame: DataFrame, **results: Column) -> DataFrame:
     """The columns that were boxed and then ``results``, which replace any of the same names."""
     names = [name.removeprefix(BOX_PREFIX) for name in frame.columns if name.startswith(BOX_PREFIX)]
     kept = (name for name in names if name.lower() not in results)
-    return frame.select(_named({name: F.col(identifier(BOX_PREFIX + name)) for name in kept} | results))
+    given = {name: F.col(identifier(BOX_PREFIX + name)) for name in kept}
+    return frame.select(_named(given | results))
 
 
 def with_fields(frame: DataFrame, fields: Column) -> DataFrame:

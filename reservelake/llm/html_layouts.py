@@ -99,7 +99,7 @@ class _Page:
         if tag == "table":
             rows = f"<tr>{several('th', 3)}</tr><tr>{several('td', 8)}</tr>"
             return f"<table><tbody>{rows}</table>" if self.chance(0.5) else f"<table>{rows}</table>"
-        item = {"ul": "li", "ol": "li", "dl": "dd", "figure": "figcaption", "blockquote": "p"}.get(tag)
+        item = dict(ul="li", ol="li", dl="dd", figure="figcaption", blockquote="p").get(tag)
         if item and (tag != "blockquote" or self.chance(0.5)):
             return f"<{tag}>{several(item, 30)}</{tag}>"
         return self.main_block(tag, 10 if tag.startswith("h") else 60)

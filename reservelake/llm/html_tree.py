@@ -95,7 +95,9 @@ def name_parts(names: str) -> list[str]:
 ARTICLE_MARKS = {"article", "main", *name_parts(" ".join(ARTICLE_NAMES))}
 BOILERPLATE_TAGS = {tag for tag, _ in BOILERPLATE.values()}
 BOILERPLATE_MARKS = {
-    name_parts(name)[0] for _, names in BOILERPLATE.values() for name in names.split() if name.isalpha()
+    name_parts(name)[0]
+    for _, names in BOILERPLATE.values()
+    for name in filter(str.isalpha, names.split())
 }
 
 

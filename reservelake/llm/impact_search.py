@@ -77,17 +77,19 @@ class ImpactIndex:
             places = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(times - 1)))
             return side.withColumn(along, places).repartition(tasks, "row", "column")
 
-        tiles = copied(blocks, "row", rows).join(copied(batches, "column", columns), ["row", "column"])
+        blocks, batches = copied(blocks, "row", rows), copied(batches, "column", columns)
+        tiles = blocks.join(batches, ["row", "column"])
         found = tiles.select("block", "queries").mapInArrow(
             lambda batches: _search_tiles(batches, k), "query_id long, vec_id long, score long"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
 
 class IndexBlock(NamedTuple):
-    """Some vectors with their posting lists. Segment ``s`` is ``postings[bounds[s]:bounds[s+1]]``."""
+    """Some vectors and their lists. Segment ``s`` is ``postings[bounds[s]:bounds[s + 1]]``."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -174,7 +176,7 @@ class IndexBlock(NamedTuple):
 
 
 def _sound_rows(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    return vectors.selectExpr("bigint(vec_id)", "CAST(vector AS array<long>)").dropna()
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Word-pair language models of two classes of texts, with a backoff distribution in common.
 
-Only *telling* expressions, whose use differs between the classes beyond chance, keep counts of their
+Only *telling* expressions, which the classes use differently beyond chance, keep counts of their
 own in each class. A pair backs off to its second word, a word to its stem, and a stem to the one
 token for all others. All that is pruned or discounted is pooled into the shared distribution, so a
 rare expression is as likely in one class as in the other and adds no noise to their ratio.
@@ -105,7 +105,7 @@ class ClassModels:
         return result
 
     def log_ratios(self, texts: pa.Array) -> pa.Array:
-        """Each text's log-likelihood per word in class 1 less that in class 0; null without words."""
+        """Each text's log-likelihood per word in class 1 less that in class 0, if it has words."""
         split = Tokens.of(texts)
         word, stem = _places(split.words, self.words), _places(split.stems, self.stems)
         tokens = np.where(word >= 0, word + 1 + len(self.stems), stem + 1)[split.index]

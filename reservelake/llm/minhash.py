@@ -104,7 +104,8 @@ class MinHash:
             components = tiles["component"].to_numpy().copy()
             evidence = _Evidence(tiles)
             for left, right in _pairs_in_tiles(tiles):
-                is_new = (components[left] != components[right]) & (previous[left] != previous[right])
+                is_new = components[left] != components[right]
+                is_new &= previous[left] != previous[right]
                 left, right = evidence.closest_first(left[is_new], right[is_new], self)
                 if spanning:
                     left, right = _spanning_pairs(left, right, components, presumed)
@@ -153,7 +154,8 @@ class _Evidence:
         differing = np.abs(self.sizes[left] - self.sizes[right])
         known = self.has_parity[left]
         first, second = (self.parities[self.parity_row[rows[known]]] for rows in (left, right))
-        differing[known] = np.maximum(differing[known], np.bitwise_count(first ^ second).sum(axis=1))
+        odd_buckets = np.bitwise_count(first ^ second).sum(axis=1, dtype=np.int64)
+        differing[known] = np.maximum(differing[known], odd_buckets)
         both = self.sizes[left] + self.sizes[right]
         possible = np.flatnonzero((100 + rule.percent) * differing <= (100 - rule.percent) * both)
         distance = np.where(known, differing / both, 1 - collisions / rule.coordinates)

@@ -35,7 +35,7 @@ def plan_packing(histogram: np.ndarray) -> Plan:
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
-    """As columns, all ways to fill a sequence with up to three lengths that occur; 0 is no piece."""
+    """As columns, all ways to fill a sequence with up to three lengths that occur; 0 is none."""
     capacity = len(histogram) - 1
     occurs = histogram > 0
     occurs[0] = True
@@ -84,7 +84,7 @@ def best_fit(histogram: np.ndarray) -> Plan:
 
 
 def _rounded(repeats: np.ndarray) -> np.ndarray:
-    """Whole counts. Each rounding error is carried to the next pattern, so that they don't add up."""
+    """Whole counts. Each rounding error is carried to the next pattern, so they don't add up."""
     return np.diff(np.rint(np.cumsum(repeats)), prepend=0).astype(np.int64)
 
 

@@ -108,14 +108,16 @@ def judge_quality(
 
 
 def _with_hashes(use: Callable[[Column, Column, Column], Column]) -> Column:
-    """``use`` applied to the words of ``text``, the hashes of their pairs and those of all n-grams."""
+    """``use`` applied to the words of ``text``, and the hashes of its pairs and of all n-grams."""
 
     def with_words(words: Column) -> Column:
         endings = F.transform(words, lambda word: F.xxhash64(F.substring(word, -2, 2), F.lit(0)))
 
         def with_word_hashes(hashes: Column) -> Column:
             pair_hashes = _doubled(hashes, 1, F.xxhash64)
-            return let(pair_hashes, lambda pairs: use(words, pairs, F.concat(hashes, pairs, endings)))
+            return let(
+                pair_hashes, lambda pairs: use(words, pairs, F.concat(hashes, pairs, endings))
+            )
 
         return let(F.transform(words, lambda word: F.xxhash64(word)), with_word_hashes)
 

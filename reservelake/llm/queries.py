@@ -94,7 +94,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, and report what the salvage reader finds in them."""
     folder = work_folder(spark, "warc")
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
-    scan = warc.scan_archives(archives).withColumn("payload_bytes", F.length("payload").cast("long"))
+    payload_bytes = F.length("payload").cast("long")
+    scan = warc.scan_archives(archives).withColumn("payload_bytes", payload_bytes)
     records = warc.salvage(scan.drop("payload"), gap_log=f"{folder}/gaps")
     digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
     resolved = warc.resolve_revisits(records, ["payload_bytes"])
@@ -116,7 +117,7 @@ WITH vectors AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 5
 """

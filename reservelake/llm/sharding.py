@@ -30,7 +30,7 @@ def assign_shards(
     target_bytes: int = 1 << 30,
     tolerance: float = 0.01,
 ) -> DataFrame:
-    """Add ``shard`` (from 0) and ``slot``, a row's gapless place in the shuffled order of its shard.
+    """Add ``shard`` and ``slot``, a row's place in the shuffled order of its shard, both from 0.
 
     There are ``shards`` shards, or else as many as it takes to bring each down to about
     ``target_bytes`` of ``size``. Each node of the tree is cut along its widest dimension, measured

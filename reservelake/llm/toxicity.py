@@ -43,7 +43,7 @@ class ToxicityModel:
         """
         examples = _without_copies(labelled.where("toxic IN (0, 1)"))
         counted = examples.mapInArrow(
-            _count_expressions, "kind int, key long, " + ", ".join(f"{c} int" for c in COUNT_COLUMNS)
+            _count_expressions, f"kind int, key long, {' int, '.join(COUNT_COLUMNS)} int"
         )
         sums = [F.sum(name).alias(name) for name in COUNT_COLUMNS]
         counts = counted.groupBy("kind", "key").agg(*sums)
@@ -53,7 +53,7 @@ class ToxicityModel:
         return cls(models, *_calibrate(models, examples))
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
-        """Add ``log_ratio`` per word, ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold``.
+        """Add ``log_ratio`` per word, a ``score`` up to 1, and ``predicted``, 1 from ``threshold``.
 
         They depend on the whole ``text`` and on nothing else, so repeated rows get equal results.
         A text that is null or has no words has no ratio and the score 0.
@@ -85,7 +85,8 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     lists = materialize(lists.where("count > 1"), "shared-tokens")
     followers = join_counted(postings, lists, "token", "serial").where("serial != first.serial")
     copies = followers.groupBy("serial").count().where("count > 1").select("serial")
-    return attach(rows, materialize(copies, "copies"), "serial", "left_anti").select("text", "toxic")
+    originals = attach(rows, materialize(copies, "copies"), "serial", "left_anti")
+    return originals.select("text", "toxic")
 
 
 def _count_expressions(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def _count_expressions(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 size = len(encoded.dictionary)
                 cells = encoded.indices.to_numpy() + classes[owners].astype(np.int64) * size
                 once_per_text = batches.distinct(cells * len(classes) + owners) // len(classes)
-                counts = [np.bincount(found, minlength=2 * size) for found in (cells, once_per_text)]
+                counts = [np.bincount(hits, minlength=2 * size) for hits in (cells, once_per_text)]
                 columns = np.concatenate(counts).astype(np.int32).reshape(4, size)
                 yield pa.record_batch(
                     [np.full(size, kind, np.int32), encoded.dictionary, *columns],
@@ -116,7 +117,8 @@ def _pruned_models(
     usual_shares = totals[1] / max(totals.sum(), 1), examples.agg(F.avg("toxic")).first()[0] or 0
     rivals = [kinds.get(kind, [0])[-1] for kind in (STEM, WORD, PAIR)]
     needed = F.lit([math.log(CHANCE_FINDS + count / CHANCE_FINDS) for count in rivals])
-    surplus = (_evidence(*sorted(map(float, usual_shares))) - needed[F.col("kind")]).alias("surplus")
+    evidence = _evidence(*sorted(map(float, usual_shares)))
+    surplus = (evidence - needed[F.col("kind")]).alias("surplus")
     telling = counts.where("is_common").select("kind", "key", "uses_0", "uses_1", surplus)
     telling = telling.where("surplus > 0").orderBy(F.desc("surplus"), "kind", "key")
     telling = materialize(telling.limit(max_expressions).drop("surplus"), "telling-expressions")
@@ -124,7 +126,8 @@ def _pruned_models(
     low_half = F.col("key").bitwiseAND(2**32 - 1)
     halves = F.explode(F.array(F.shiftrightunsigned("key", 32), low_half)).alias("word")
     in_pairs = F.broadcast(telling.where(F.col("kind") == PAIR).select(halves))
-    words = counts.where(F.col("kind") == WORD).join(in_pairs, low_half == F.col("word"), "left_semi")
+    words = counts.where(F.col("kind") == WORD)
+    words = words.join(in_pairs, low_half == F.col("word"), "left_semi")
     entries = dict.fromkeys(words.select(*telling.columns).collect(), False)
     entries |= dict.fromkeys(telling.collect(), True)
     table = np.array(sorted((*row, flag) for row, flag in entries.items()), np.int64).reshape(-1, 5)
@@ -168,6 +171,7 @@ def _calibrate(models: ClassModels, examples: DataFrame) -> tuple[float, float]:
     for _ in range(50):
         scores = np.exp(-np.logaddexp(0, -inputs @ curve))
         gradient = inputs.T @ (count * (scores - targets)) + ridge @ curve
-        step = np.linalg.solve((inputs.T * count * scores * (1 - scores)) @ inputs + ridge, gradient)
+        curvature = (inputs.T * count * scores * (1 - scores)) @ inputs + ridge
+        step = np.linalg.solve(curvature, gradient)
         curve = min([curve, *(curve - step / 4**shortened for shortened in range(5))], key=loss)
     return float(curve[0]), float(curve[1])

@@ -28,7 +28,9 @@ class Forest:
         # Most nodes look like many others, so tables are summed once for each different look.
         looks: dict[tuple[str, ...], int] = {}
         self.look_of_node = np.array([looks.setdefault(own, len(looks)) for own in features])
-        known = [(at, numbers[name]) for own, at in looks.items() for name in own if name in numbers]
+        known = [
+            (at, numbers[name]) for own, at in looks.items() for name in own if name in numbers
+        ]
         self.looks, self.features = np.array(known, np.intp).reshape(-1, 2).T
         self.look_count = len(looks)
 
@@ -60,7 +62,7 @@ class Forest:
             marginals[level] = tables[level].sum(axis=1)
         return tables
 
-    def fit(self, states: np.ndarray, shape: tuple[int, ...], steps: int, decay: float) -> np.ndarray:
+    def fit(self, states: np.ndarray, shape: tuple, steps: int, decay: float) -> np.ndarray:
         """The weights under which ``states`` are likeliest, less ``decay`` times their squares.
 
         Each weight has its own step size, which grows while its gradient keeps its sign and shrinks

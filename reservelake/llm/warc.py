@@ -23,7 +23,9 @@ from reservelake.sources.arrow_io import creating, open_folder
 from reservelake.sources.filesystem import FileSystem, escape_glob
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 TEXT_FIELDS = {
     "record_type": "warc-type",

@@ -11,7 +11,7 @@ from tests.building import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that operators use for their own working columns, and one that needs quoting.
-CLASHING_NAMES = ("given_key", "count", "size", "key", "rank", "draw", "salt", "weight", "fields", "a.b")
+CLASHING_NAMES = "given_key count size key rank draw salt weight fields a.b".split()
 
 
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:

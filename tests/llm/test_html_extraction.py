@@ -28,11 +28,11 @@ LAYOUTS = [
     f"<header><h1>Daily</h1>{LINKS}</header><main><article>{STORY}</article></main><footer>Legal",
     f"<div id=top>{LINKS}</div><div class=post-body>{STORY}</div><div id=sideBar><p>{OTHER}</div>",
     f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© Daily 2026</div>",
-    f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3>All rights reserved</div>",
+    f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3>All rights reserved",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>Contact us</table>",
-    f"<article>{STORY}</article><section id=comments><h3>Replies</h3><p>{OTHER}<p>{OTHER}</section>",
+    f"<article>{STORY}</article><section id=comments><h3>Replies</h3><p>{OTHER}<p>{OTHER}",
     f"<article>{STORY}<div class=comments><article class=comment><p>{OTHER}</div></article>",
-    f"<div class=cookie-notice><p>{OTHER}</p><button>OK</button></div><div id=content>{STORY}</div>",
+    f"<div class=cookie-notice><p>{OTHER}</p><button>OK</button></div><div id=content>{STORY}",
     f"<article><header><h1>Flood</h1></header><p>{FIRST}</p><div class='ad box'>Buy now</div>"
     f"<section><p>Yes.</p><aside><p>{OTHER}</aside><p>{SECOND}</section><footer>Tags</footer>",
     f"<div class='page has-sidebar'><main>{STORY}<form><p>Sign up<input></form></main></div>",
@@ -84,7 +84,7 @@ def test_markup_becomes_blocks_of_clean_text(page, blocks):
 
 
 def test_any_jumble_of_markup_gives_a_tree():
-    parts = [*"<>/=\"'& x", "<p>", "</p>", "<h1>", "<td>", "<tr>", "</div>", "<div hidden>", "<svg>"]
+    parts = [*"<>/=\"'& x", "<div hidden>", *"<p> </p> <h1> <td> <tr> </div> <svg>".split()]
     draw = random.Random(0)
     for _ in range(3000):
         nodes = parse_blocks("".join(draw.choices(parts, k=draw.randrange(25))))
@@ -121,7 +121,8 @@ def test_a_model_learns_the_conventions_of_its_labelled_pages(spark):
     rows = [*((page(n), f"keep {n}") for n in range(20)), (None, None), ("", "")]
     labelled = frame(spark, "html string, main_text string", rows)
 
-    assert extracted(spark, ContentModel.fit(labelled), [page(98), page(99)]) == ["keep 98", "keep 99"]
+    learned = ContentModel.fit(labelled)
+    assert extracted(spark, learned, [page(98), page(99)]) == ["keep 98", "keep 99"]
     assert extracted(spark, ContentModel.fit(labelled.limit(0)), [page(99)]) == [""]
 
 

@@ -64,7 +64,8 @@ def test_loose_groups_chains_and_shared_passages(spark, no_broadcast, width, chu
     lists += [edited(words("long", 40_000), edits, draw) for edits in (0, 200, 5000)]
     draw.shuffle(lists)
     texts = [" ".join(one) for one in lists]
-    texts += [None, "", " \n", "", "One", "oNE", "É", "é", "a b", "A\x0bB\r\n", "a\xa0b", "a b a b a"]
+    texts += [None, "", " \n", "", "One", "oNE", "É", "é"]
+    texts += ["a b", "A\x0bB\r\n", "a\xa0b", "a b a b a"]
     # The first has exactly four fifths of the second's shingles.
     texts += [" ".join(words("edge", length + width - 1)) for length in (4, 5, 7)]
 
@@ -110,4 +111,4 @@ def test_star_steps_find_the_components_of_chains_and_hubs(spark):
     found = connected_components(frame(spark, "a long, b long", links), links_per_task=1)
 
     expected = least_reachable(nodes, links).items()
-    assert values(found, "node", "component") == sorted(pair for pair in expected if len({*pair}) > 1)
+    assert values(found, "node", "component") == sorted((a, b) for a, b in expected if a != b)

@@ -76,7 +76,8 @@ def test_a_plan_uses_each_piece_once_and_is_as_tight_as_best_fit(count, median):
 def test_least_squares_finds_patterns_that_best_fit_misses():
     lengths = [4, 3, 3] * 1000
     histogram = np.bincount(lengths, minlength=11)
-    assert pack_plan.fit_repeats(pack_plan.full_patterns(histogram), histogram) == pytest.approx(1000)
+    patterns = pack_plan.full_patterns(histogram)
+    assert pack_plan.fit_repeats(patterns, histogram) == pytest.approx(1000)
     assert pack_plan.plan_packing(histogram * 10**9) == {(4, 3, 3): 10**12}
     assert sequences_by_best_fit(lengths, 10) > 1100
 
@@ -97,7 +98,8 @@ def test_sequences_give_back_odd_documents(spark):
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     restored, expected = defaultdict(bytes), defaultdict(bytes)
     for piece in found:
-        restored[piece.doc_id] += sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        from_offset = sequences[piece.sequence_id][4 * piece.offset :]
+        restored[piece.doc_id] += from_offset[: 4 * piece.length]
     for doc_id, text in rows:
         expected[doc_id] += as_bytes([*tokenizer.encode(text or "").ids, 0])
     assert restored == expected

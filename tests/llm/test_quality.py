@@ -59,7 +59,8 @@ def test_measures_equal_a_plain_count(spark):
 
 def test_the_ratio_is_the_mean_over_words_pairs_and_endings(spark):
     raw, trusted = documents(spark, ["a b", "a c"]), documents(spark, ["a b"])
-    judged = judge_quality(raw, NgramRatios.fit(raw, trusted, prior=1), min_words=2, min_log_ratio=0)
+    ratios = NgramRatios.fit(raw, trusted, prior=1)
+    judged = judge_quality(raw, ratios, min_words=2, min_log_ratio=0)
     assert values(judged, "doc_id", "log_ratio", "kept") == [
         (0, pytest.approx(3 / 5 * math.log(2 / 1.5), abs=1e-3), True),
         (1, pytest.approx(3 / 5 * math.log(1 / 1.5), abs=1e-3), False),

@@ -33,7 +33,9 @@ def by_shard(result):
 
 def test_leaves_are_disjoint_boxes_of_the_target_size(spark, no_broadcast):
     draw = random.Random(0)
-    rows = [(n, draw.random(), draw.gauss(0, 1e6), draw.randint(1, 19), str(n)) for n in range(3000)]
+    rows = [
+        (n, draw.random(), draw.gauss(0, 1e6), draw.randint(1, 19), str(n)) for n in range(3000)
+    ]
     total = sum(row[3] for row in rows)
 
     shards = by_shard(sharded(frame(spark, POINTS, rows), target_bytes=total // 6))
@@ -66,7 +68,8 @@ def test_a_hot_group_is_split_and_small_ones_are_not(spark, tmp_path):
 
 
 def test_odd_rows_all_get_a_slot(spark):
-    rows = [(None,), (1, math.nan, math.inf, 5, ""), (2, -0.0, -math.inf, -1), (3, 1e308, 0, 10**12)]
+    rows = [(None,), (1, math.nan, math.inf, 5, ""), (2, -0.0, -math.inf, -1)]
+    rows.append((3, 1e308, 0, 10**12))
     points = with_clashing_columns(frame(spark, POINTS, rows * 2))
 
     found = sum(by_shard(sharded(points, shards=4)).values(), [])

@@ -22,7 +22,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(number, content, compress):
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2026-01-01T00:00:00Z"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2026-01-01"}
     return encode_record(fields, content, compress)
 
 
@@ -94,7 +94,9 @@ def test_a_gap_names_the_check_that_failed():
 
 def test_a_split_archive_reads_like_a_whole_one_and_its_gaps_are_logged(spark, tmp_path):
     quoted = record("quoted", b"not a record of the archive", False)
-    parts = [record(n, quoted * (n % 7), n % 3 == 0) if n % 5 else b"junk" * n * 9 for n in range(41)]
+    parts = [
+        record(n, quoted * (n % 7), n % 3 == 0) if n % 5 else b"junk" * n * 9 for n in range(41)
+    ]
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl/large.warc").write_bytes(b"junk".join([b"", b"".join(parts)]))
     archives = warc.list_archives(spark, str(tmp_path / "crawl"))
