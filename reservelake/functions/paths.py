@@ -22,5 +22,5 @@ def top_folder(path: str = "file_path") -> Column:
 
 
 def is_hidden(path: str = "file_path") -> Column:
-    """Whether a part of the path starts with ``_`` or ``.``, as some writers' unfinished ones do."""
+    """Whether a part of the path starts with ``_`` or ``.``, as unfinished output often does."""
     return F.col(path).rlike(HIDDEN_PART)

@@ -41,7 +41,8 @@ def cluster(
     with table.committing() as draft, draft.workspace() as trial:
         trial.write(in_key_ranges(rows))
         written, files = trial.read(), files_for(rows)
-        if files == files_for(written) or size.least <= estimated_bytes(written) / files <= size.aim:
+        is_in_band = size.least <= estimated_bytes(written) / files <= size.aim
+        if is_in_band or files == files_for(written):
             table.file_system.rename(trial.folder(), draft.folder())
         else:
             draft.write(in_key_ranges(written))

@@ -46,7 +46,7 @@ def tally(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFra
 def entries_of(tallies: DataFrame) -> DataFrame:
     """Turn a ``tally`` into entries.
 
-    ``is_withheld`` marks the files that load nothing, and ``is_unfinished`` those that weren't read.
+    ``is_withheld`` marks the files that load nothing, and ``is_unfinished`` those not even read.
     """
     status = f"""
         CASE WHEN is_unfinished THEN '{Status.LOAD_SKIPPED}'
@@ -83,7 +83,7 @@ def outcome_per_file(files: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def outcome_with_damage(entries: DataFrame) -> DataFrame:
-    """The entries' counts, and whether the file was ``damaged``, which leaves its rows uncounted."""
+    """The entries' counts, and whether a file was ``damaged``, which leaves its rows uncounted."""
     damaged = f"first_error_message <=> '{Fault.UNREADABLE_FILE}'"
     return entries.selectExpr(
         "file_path",

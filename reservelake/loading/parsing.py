@@ -75,7 +75,7 @@ def read_records(
     """All records of a feed's files, good and bad, converted exactly as a load would.
 
     They are held in the work area, so name only the ``values`` that are needed; by default that is
-    all columns and ``row_no``. Rejects always have their number, good rows of long text files never.
+    all columns and ``row_no``. Rejects always have their number; good rows of long CSV may lack it.
     """
     values = ["row_no", *feed.schema.names] if values is None else values
     unwanted = [name for name in feed.schema.names if name not in values]
@@ -87,4 +87,5 @@ def read_records(
     )
     schema = columns(StructType([*REJECTS_SCHEMA, *feed.schema]), part=TEXT)
     records = stage.spark.read.schema(schema).parquet(folder).where(F.col("part") != UNNUMBERED)
-    return records.drop("loaded_at", "part", *unwanted).withColumn("is_rejected", F.isnotnull("faults"))
+    records = records.drop("loaded_at", "part", *unwanted)
+    return records.withColumn("is_rejected", F.isnotnull("faults"))

@@ -117,7 +117,7 @@ class Lake:
             )
 
     def register(self, *, derived: bool = False, prefix: str = "") -> None:
-        """Put views of the live tables in the schemas, so SQL can name ``silver.results_enriched``."""
+        """Put views of the live tables in the schemas, such as ``silver.results_enriched``."""
         self.create_schemas(prefix)
         for table in (*map(self.raw, BULK_FEEDS), *self.refined(derived)):
             layer, name = table.path.split("/")[-2:]

@@ -102,7 +102,8 @@ class Share:
                     counted = entitled_rows(totals, held)
                     figures.append((view, counted, "model_point_count", "total_net_liability"))
                 else:
-                    rows = entitled_rows(_from_totals(view, totals), held).withColumn("lot", F.lit(0))
+                    rows = entitled_rows(_from_totals(view, totals), held)
+                    rows = rows.withColumn("lot", F.lit(0))
                     figures.append((view, rows, "1", AMOUNTS[view]))
                 writer = rows.withColumn("view_name", F.lit(view)).write.mode("append")
                 writer.partitionBy("consumer_id", "view_name", "lot").parquet(draft.folder(OUTBOX))
@@ -117,7 +118,7 @@ class Share:
         return self.deliveries.read()
 
     def audit(self, consumers: DataFrame) -> DataFrame:
-        """What lies in the consumers' folders, per view; zeros for ``consumers`` who have nothing."""
+        """What lies in the consumers' folders, per view; zeros for ``consumers`` without any."""
         amounts = dict.fromkeys(AMOUNTS.values(), TOTAL) | {"net_liability": NET_LIABILITY}
         schema = columns(**amounts, consumer_id=TEXT, view_name=TEXT)
         delivered = self.silver.spark.read.schema(schema).parquet(escape_glob(self.live))
@@ -159,7 +160,8 @@ class Share:
 
     def _per_view(self, consumers: DataFrame, *counts: DataFrame) -> DataFrame:
         names = ("consumer_id", "view_name", "row_count", "total_net_liability")
-        rows = consumers.select("consumer_id", F.explode(F.lit(list(self.views))), F.lit(0), F.lit(0))
+        views = F.explode(F.lit(list(self.views)))
+        rows = consumers.select("consumer_id", views, F.lit(0), F.lit(0))
         for more in counts:
             rows = rows.toDF(*names).union(more)
         return rows.groupBy(*names[:2]).agg(

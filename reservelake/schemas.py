@@ -68,7 +68,7 @@ COLUMN_COMMENTS = {
     "cohort_id": "The group of contracts that is reported on together",
     "valuation_date": "The balance sheet date of the valuation",
     "reporting_standard": "The accounting rules applied, IFRS17 or USGAAP",
-    "present_value_future_cashflows": "What the expected cash flows are worth at the valuation date",
+    "present_value_future_cashflows": "The worth of the expected cash flows at the valuation date",
     "contractual_service_margin": "Profit that is not earned yet (CSM)",
     "loss_component": "The loss recognized on an onerous contract",
     "risk_adjustment": "The allowance for uncertainty other than financial (RA)",

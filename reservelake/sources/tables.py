@@ -112,7 +112,7 @@ class Table:
         return bool(self.file_system.names(self._glob(_marker(step))))
 
     def followed(self, source: str) -> int:
-        """A ``position`` that is a number, such as that of a commit; ``CREATION`` if there is none."""
+        """A ``position`` that is a number, such as a commit's; ``CREATION`` if there is none."""
         return int(self.position(source) or CREATION)
 
     def position(self, source: str) -> str | None:

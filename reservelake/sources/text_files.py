@@ -73,7 +73,7 @@ def scan_long_files(stage: Stage, files: Sequence[StagedFile]) -> DataFrame:
     scans = [_in_small_row_groups(_scan(stage, list(huge)))] if huge else []
     if others := [file for file in files if file not in huge]:
         scans.append(_scan(stage, others))
-    line, header = (f"substr(binary({text}), 1, {COMPARED_BYTES})" for text in ("line_text", "header"))
+    line, header = (f"left(binary({text}), {COMPARED_BYTES})" for text in ("line_text", "header"))
     lines = _with_headers(reduce(DataFrame.union, scans), stage, files)
     return lines.withColumn("may_be_header", F.expr(f"{line} <=> {header}"))
 
@@ -87,7 +87,8 @@ def with_line_numbers(some: DataFrame, all_lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.min("serial").alias("first_serial")
     )
     before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
-    shifts = blocks.select("file_path", "block", (before + 1 - F.col("first_serial")).alias("shift"))
+    shift = before + 1 - F.col("first_serial")
+    shifts = blocks.select("file_path", "block", shift.alias("shift"))
     shifted = join_lookup(
         some, materialize(shifts, "blocks"), ["file_path", "block"], "inner", spread_by=["serial"]
     )

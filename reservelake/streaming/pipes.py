@@ -60,7 +60,7 @@ class StageWatcher:
             )
 
     def release(self, pipe: "Pipe") -> None:
-        """Stop looking for ``pipe``. After the last one, raise the watcher's error if it has one."""
+        """Stop looking for ``pipe``. After the last one, raise the watcher's error, if any."""
         with self._lock:
             self._running = [other for other in self._running if other is not pipe]
             if self.clock is not None and not self._running:
@@ -114,7 +114,7 @@ class Pipe(StreamJob):
                     writer.option("maxRecordsPerFile", self.files_per_batch).parquet(draft.folder())
 
     def refresh(self) -> DataFrame:
-        """Load at once whatever was missed, has failed or was replaced; return the ledger entries."""
+        """Load at once whatever was missed, has failed or was replaced; return the entries."""
         with self._loading:
             return self._refreshing_loader.load()
 

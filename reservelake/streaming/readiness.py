@@ -52,17 +52,20 @@ class RunReadiness(StreamJob):
             return
         with table.committing(step) as draft, draft.workspace() as workspace:
             arrived = workspace.hold(batch, "arrived")
-            earlier, timeline = (table.history(part, []).drop("commit_no") for part in SIDE_PARTS)
+            earlier, timeline = self._side_parts([])
             if not table.is_new():
                 spans = workspace.hold(_model_point_spans(arrived), "spans")
                 commits = self.index.commits_with(table.supersede(draft, spans))
-                earlier, timeline = (table.history(p, commits).drop("commit_no") for p in SIDE_PARTS)
+                earlier, timeline = self._side_parts(commits)
                 earlier = _within(earlier, spans)
                 timeline = restrict_to(timeline, spans, "run_id", spread_by=["loaded_at"])
             draft.write(_first_loads(arrived, earlier), FIRST_LOADS)
             draft.write(_timeline_changes(draft.read(FIRST_LOADS)), TIMELINE)
             draft.write(_readiness(timeline.union(draft.read(TIMELINE))))
 
+    def _side_parts(self, commits: list[int]) -> list[DataFrame]:
+        return [self.table.history(part, commits).drop("commit_no") for part in SIDE_PARTS]
+
 
 def _model_point_spans(arrived: DataFrame) -> DataFrame:
     points = arrived.select("run_id", "model_point_id").distinct()

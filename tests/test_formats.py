@@ -248,7 +248,9 @@ def test_long_csv_files_load_in_one_pass_like_short_ones(stage, configure, monke
         shown = records.selectExpr("*", "IF(is_rejected, row_no, NULL) AS line_no")
         return values(shown, "file_path", "line_no", "run_id", "rejected_record")
 
-    lines = [metadata_line(run_id=f"R{n % 90}") if n % 7 else ["", HEADER][n % 2] for n in range(400)]
+    lines = [
+        metadata_line(run_id=f"R{n % 90}") if n % 7 else ["", HEADER][n % 2] for n in range(400)
+    ]
     stage.put("a.csv", "\r\n".join([HEADER, *lines]).encode("utf-8-sig"))
     stage.put_lines("no_header.csv", *lines[1:])
     stage.put_lines("_b.csv", HEADER, *lines[:20])
@@ -271,7 +273,8 @@ def test_long_csv_files_load_in_one_pass_like_short_ones(stage, configure, monke
 
 def test_a_repeated_json_key_spoils_neither_its_record_nor_its_file(stage):
     run = f'"run_start_ts": "{TIME}", "status": "OK", "run_id": "R1"'
-    stage.put("config.json", f'[{{{run}, "note": 1, "note": 2}}, {{{run}, "run_id": "R2"}}]'.encode())
+    elements = f'{{{run}, "note": 1, "note": 2}}, {{{run}, "run_id": "R2"}}'
+    stage.put("config.json", f"[{elements}]".encode())
     assert column(read(stage, feeds.RUN_CONFIG), "run_id") == ["R1", "R2"]
 
 

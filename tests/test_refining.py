@@ -55,7 +55,8 @@ def test_only_new_raw_rows_are_appended(spark, lake, raw_results):
 def test_rows_appended_with_no_later_load_time_are_enriched_too(
     spark, lake, raw_results, is_own_table
 ):
-    source = Table(spark, lake.path("raw", "own"), raw_results.schema) if is_own_table else raw_results
+    own_table = Table(spark, lake.path("raw", "own"), raw_results.schema)
+    source = own_table if is_own_table else raw_results
     append = source.write if is_own_table else source.add
     for days, total in ((2, 5), (2, 10), (1, 15)):
         append(results(spark, *[{"loaded_at": at(days=days)}] * 5))

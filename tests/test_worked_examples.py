@@ -9,7 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reservelake.queries import analyses, monitoring, quality, sharing
 from reservelake.queries.inputs import TABLES
-from reservelake.schemas import ENTITLEMENTS, JOB_HISTORY, LOAD_LEDGER, RESULT_AMOUNTS, TABLE_STORAGE
+from reservelake.schemas import (
+    ENTITLEMENTS,
+    JOB_HISTORY,
+    LOAD_LEDGER,
+    RESULT_AMOUNTS,
+    TABLE_STORAGE,
+)
 from tests.building import at, cashflows, frame, metadata, results, values
 
 YEAR_END, MID_YEAR, YEAR_BEFORE = date(2025, 12, 31), date(2025, 6, 30), date(2024, 12, 31)
@@ -18,7 +24,7 @@ DATABASE = "ACTUARIAL_LAB_DB"
 
 @pytest.fixture
 def answer(spark, tmp_path):
-    """The sorted rows of a query over the given tables, after checking that empty ones give none."""
+    """The sorted rows of a query over the given tables. Empty tables must give none."""
 
     def run(query, **tables):
         for name, schema in TABLES.items():
@@ -74,7 +80,7 @@ def test_sensitivity_is_relative_to_the_magnitude_of_the_base(spark, answer):
 
 
 def test_standards_are_compared_on_paired_points_only(spark, answer):
-    ifrs17 = [{"point": point, "bel": bel} for point, bel in [("a", 3), ("a", 3), ("b", 1), ("c", 50)]]
+    ifrs17 = [{"point": p, "bel": bel} for p, bel in [("a", 3), ("a", 3), ("b", 1), ("c", 50)]]
     usgaap = [{"point": p, "bel": bel, "standard": "USGAAP"} for p, bel in [("a", 4), ("b", 8)]]
     others = [{"point": "c", "standard": "usgaap"}, {"cohort": "C2", "standard": "USGAAP"}]
     rows = results(spark, *ifrs17, *usgaap, *others)
@@ -94,9 +100,11 @@ def test_present_values_round_only_their_sums(spark, answer):
 
 def test_run_off_takes_the_least_cohort_and_months_1_to_360(spark, answer):
     months = {0: 1000, 1: 1, 12: 2, 13: None, 360: 10, 361: 1000}
-    flows = cashflows(spark, *({"month": m, "net": net} for m, net in months.items()), {"point": "x"})
+    projected = ({"month": month, "net": net} for month, net in months.items())
+    flows = cashflows(spark, *projected, {"point": "x"})
     valued = results(spark, {"cohort": "a"}, {"cohort": "B"}, {"cohort": "B"})
-    found = answer(analyses.cohort_cashflow_runoff, cashflow_projections=flows, actuarial_results=valued)
+    tables = {"cashflow_projections": flows, "actuarial_results": valued}
+    found = answer(analyses.cohort_cashflow_runoff, **tables)
     assert found == [
         ("R1", "B", 1, 1, None, None, 3, 3),
         ("R1", "B", 2, 1, None, None, None, 3),
@@ -125,7 +133,8 @@ def test_task_history_takes_its_hundred_before_choosing_the_database(spark, answ
     start = datetime(2026, 2, 27, 12, 0, 0, 900_000)
     task = {"job_kind": "TASK", "scheduled_time": start, "database_name": DATABASE}
     jobs = [task | {"job_id": number, "database_name": "OTHER"} for number in range(10, 108)]
-    jobs += [task | {"job_id": 1}, task | {"job_id": 2}, task | {"job_id": 200, "job_kind": "REFRESH"}]
+    jobs += [task | {"job_id": 1}, task | {"job_id": 2}]
+    jobs.append(task | {"job_id": 200, "job_kind": "REFRESH"})
     jobs.append(task | {"job_id": 3, "completed_time": start + timedelta(seconds=0.2)})
     found = answer(monitoring.recent_task_history, job_history=frame(spark, JOB_HISTORY, jobs))
     assert [(row[0], row[7]) for row in found] == [(2, None), (3, 1)]
@@ -227,12 +236,13 @@ def test_retention_saves_history_of_raw_tables_and_recovery_of_the_others(spark,
 
 def test_a_load_is_published_by_the_first_refreshes_to_finish(spark, answer):
     refreshes = [("RESULTS_ENRICHED", 0, 900), ("RESULTS_ENRICHED", 60, 70)]
-    refreshes += [("RESULTS_ENRICHED", 500, 510), ("COHORT_SUMMARY", 69, 80), ("COHORT_SUMMARY", 70, 360)]
+    refreshes += [("RESULTS_ENRICHED", 500, 510)]
+    refreshes += [("COHORT_SUMMARY", 69, 80), ("COHORT_SUMMARY", 70, 360)]
     jobs = [
         (0, None, "REFRESH", f"{name}_DT", DATABASE, "", "SUCCEEDED", at(seconds=a), at(seconds=b))
         for name, a, b in refreshes
     ]
-    loads = [(n, "file", "RUN_METADATA_RAW", None, at(seconds=n), "LOADED") for n in (-1, 0, 60, 61)]
+    loads = [(n, "f", "RUN_METADATA_RAW", None, at(seconds=n), "LOADED") for n in (-1, 0, 60, 61)]
     found = answer(
         monitoring.trace_load_to_publication,
         job_history=frame(spark, JOB_HISTORY, jobs),
