@@ -18,7 +18,7 @@ from reservelake.loading.parsing import sort_records
 from reservelake.loading.planning import feed_files, select_within_limit, without_entry
 from reservelake.loading.raw_table import LEDGER, REJECTS, RawTable
 from reservelake.operators.joins import fits_broadcast, join_lookup
-from reservelake.session import materialize
+from reservelake.session import materialize, scratch_area
 from reservelake.sources.filesystem import escape_glob
 from reservelake.sources.stage import FILES_PER_GROUP, Stage, StagedFile, file_groups, files_frame
 from reservelake.sources.tables import Draft
@@ -84,7 +84,8 @@ class Loader:
         if size_limit:
             files = select_within_limit(files, size_limit).where("selected")
         for after, delivery in enumerate(self._deliveries(files), earlier_commit):
-            self._commit(delivery, started_at, after)
+            with scratch_area(self.stage.spark):
+                self._commit(delivery, started_at, after)
         return self.table.committed_after(earlier_commit, LEDGER)
 
     def _settled_entries(self) -> DataFrame:

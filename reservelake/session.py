@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reservelake.sources.filesystem import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -28,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,7 +46,8 @@ def build_session(
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    root = _scratch_root.get() or spark.conf.get(CHECKPOINT_DIR, None)
+    root = root or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
@@ -67,6 +73,22 @@ def materialize(frame: DataFrame, purpose: str, **write_options: object) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_area(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Put the work folders of a block into one new folder, and remove that when the block ends.
+
+    Yields a ``materialize`` for results that must outlast the block.
+    """
+    keep = partial(copy_context().run, materialize)
+    parent = work_folder(spark, "scratch").rpartition("/")[0]
+    with FileSystem(spark, parent).scratch_folder(parent) as folder:
+        outer = _scratch_root.set(folder)
+        try:
+            yield keep
+        finally:
+            _scratch_root.reset(outer)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for a block. What they lose is computed again."""

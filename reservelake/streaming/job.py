@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reservelake.functions.times import in_utc, utc_now
+from reservelake.session import scratch_area
 from reservelake.sources.datasets import AppendOnlySource
 from reservelake.sources.stage import FILES_PER_GROUP
 from reservelake.sources.tables import Table
@@ -115,7 +116,8 @@ class StreamJob(ABC):
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         started_at, earlier_commit = utc_now(), self.table.last_commit()
-        self.process(batch, f"{self.name}@{number}")
+        with scratch_area(self.table.spark):
+            self.process(batch, f"{self.name}@{number}")
         if self.on_batch:
             times = started_at, utc_now()
             self.on_batch(FinishedBatch(number, *times, self.intake(batch, earlier_commit)))

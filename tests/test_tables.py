@@ -8,7 +8,7 @@ import pytest
 
 from reservelake.publishing.views import publish_view
 from reservelake.schemas import COUNT, TEXT, columns
-from reservelake.session import CHECKPOINT_DIR, materialize, work_folder
+from reservelake.session import CHECKPOINT_DIR, materialize, scratch_area, work_folder
 from reservelake.sources.change_stream import ChangeStream
 from reservelake.sources.tables import ROWS, RevisableTable, SnapshotTable, Table
 from tests.building import SimulatedStop, at, frame, physical_plan, results, stop, values
@@ -138,6 +138,16 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_scratch_area_removes_its_own_tables_and_no_others(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = materialize(rows(spark, a=1), "earlier")
+    before = set(shared.iterdir())
+    with scratch_area(spark) as keep:
+        result = keep(materialize(earlier, "step").union(earlier), "result")
+    assert values(result, "value") == [1, 1] and earlier.count() == 1
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["result"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
