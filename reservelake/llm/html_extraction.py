@@ -4,8 +4,9 @@ A node is a *frame* around the article, *content*, or *boilerplate*. Learned pot
 node's state to its parent's, so a short line in the article stays and a long one in a sidebar goes.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from reservelake.llm import batches
 from reservelake.llm.frames import with_fields
 from reservelake.llm.html_layouts import layout_examples
-from reservelake.llm.html_tree import Node, describe, parse_blocks, voices
+from reservelake.llm.html_tree import Node, describe, marked_article, parse_blocks, voices
 from reservelake.llm.tree_crf import Forest
 
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 BLOCK_SEPARATOR = "\n\n"
 FIT_STEPS = 80
 WEIGHT_DECAY = 0.05
+# Larger pages are extracted like any other, but are not learned from.
+MAX_EXAMPLE_NODES = 5000
+MAX_EXAMPLE_DEPTH = 100
 TREE_TYPE = """parents array<long>, depths array<long>, voices array<double>,
     features array<array<string>>, states array<long>"""
 
@@ -41,25 +45,24 @@ class ContentModel:
         over, and a model that has seen no page keeps nothing. Tasks parse and label the pages;
         only their trees, without text, are gathered for the fit.
         """
-
-        def label(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
-            return pa.array(map(_labelled_tree, pages.to_pylist(), main_texts.to_pylist()))
-
-        sample = labelled.select("html", "main_text").dropna()
-        sample = sample.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-        tasks = labelled.sparkSession.sparkContext.defaultParallelism
-        tree = F.arrow_udf(label, TREE_TYPE)(*map(batches.clean_text, sample.columns))
-        trees = sample.repartition(tasks).select(tree.alias("tree")).select("tree.*").collect()
-        return cls._fit_trees(row.asDict() for row in sorted(trees))
+        examples = labelled.select("html", "main_text").dropna()
+        return cls._fit_trees(_sampled_trees(examples, max_pages, _tree_with_main_text))
 
     @classmethod
-    def for_common_layouts(cls) -> "ContentModel":
-        """A model trained on the labelled pages of ``html_layouts``."""
-        return cls._fit_trees(_labelled_tree(*example) for example in layout_examples())
+    def fit_to_markup(cls, pages: DataFrame, *, max_pages: int = 200) -> "ContentModel":
+        """Learn without hand labels, from pages that mark their article and from common layouts.
+
+        Of up to ``max_pages`` pages, drawn by hash, those with a ``marked_article`` are labelled
+        by it. They teach the corpus's own class names, and the generated pages of ``html_layouts``
+        how to do without any marks.
+        """
+        own = _sampled_trees(pages.select("html"), max_pages, _tree_with_marked_article)
+        generated = starmap(_tree_with_main_text, layout_examples())
+        return cls._fit_trees([*own, *map(_by_names_alone, own), *generated])
 
     @classmethod
     def _fit_trees(cls, labelled: Iterable[dict]) -> "ContentModel":
-        trees = list(labelled) or [_labelled_tree("", "")]
+        trees = list(labelled) or [_tree_with_main_text("", "")]
         names = {name for tree in trees for own in tree["features"] for name in own}
         numbers = {name: at for at, name in enumerate(sorted(names))}
         states = np.concatenate([tree["states"] for tree in trees])
@@ -114,10 +117,47 @@ def _forest(trees: list[dict], numbers: dict[str, int]) -> Forest:
     return Forest(parents, depths, shares, features, numbers)
 
 
-def _labelled_tree(page: str, main_text: str) -> dict[str, list]:
-    """The frames are the nodes above the smallest element that holds all content."""
+def _sampled_trees(rows: DataFrame, most: int, label: Callable[..., dict | None]) -> list[dict]:
+    """What ``label`` makes of the texts in up to ``most`` different rows."""
+
+    def label_all(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sample:
+            labelled = (label(*row.values()) for row in batch.to_pylist())
+            if trees := [tree for tree in labelled if tree and _is_modest(tree["depths"])]:
+                yield pa.RecordBatch.from_pylist(trees)
+
+    draw = F.xxhash64(*rows.columns)
+    drawn = rows.where((draw / 2.0**64 + 0.5) * rows.count() <= most).distinct()
+    sample = drawn.orderBy(draw).limit(most).select(*map(batches.clean_text, rows.columns))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    found = sample.toDF(*rows.columns).repartition(tasks).mapInArrow(label_all, TREE_TYPE).collect()
+    return [tree.asDict() for tree in sorted(found)]
+
+
+def _is_modest(depths: list[int]) -> bool:
+    return len(depths) <= MAX_EXAMPLE_NODES and max(depths) <= MAX_EXAMPLE_DEPTH
+
+
+def _tree_with_main_text(page: str, main_text: str) -> dict[str, list]:
     nodes, main_blocks = parse_blocks(page), set(main_text.split(BLOCK_SEPARATOR)) - {""}
-    held = [int(node.text in main_blocks) for node in nodes]
+    return _labelled_tree(nodes, [node.text in main_blocks for node in nodes])
+
+
+def _tree_with_marked_article(page: str) -> dict[str, list] | None:
+    nodes = parse_blocks(page)
+    is_main = marked_article(nodes)
+    return _labelled_tree(nodes, is_main) if is_main else None
+
+
+def _by_names_alone(tree: dict) -> dict:
+    """A copy whose named nodes show nothing else, so that their names have to explain them."""
+    names = ([f for f in own if f.startswith("name ")] or own for own in tree["features"])
+    return tree | {"features": list(names)}
+
+
+def _labelled_tree(nodes: list[Node], is_main: list[bool]) -> dict[str, list]:
+    """The frames are the nodes above the smallest element that holds all main blocks."""
+    held = list(map(int, is_main))
     for index in range(len(nodes) - 1, 0, -1):
         held[nodes[index].parent] += held[index]
     states = [CONTENT if count else BOILERPLATE for count in held]

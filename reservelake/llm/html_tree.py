@@ -103,10 +103,7 @@ BOILERPLATE_MARKS = {
 
 def describe(nodes: list[Node]) -> list[tuple[str, ...]]:
     """The features of each node: its markup, what that hints at, its text, and where it lies."""
-    names = [
-        name_parts(" ".join(NAMING_ATTRIBUTE.findall(node.attributes))) if node.attributes else []
-        for node in nodes
-    ]
+    names = list(map(_names, nodes))
     hints = [_hint(node.tag, own) for node, own in zip(nodes, names)]
     holds = [set() for _ in nodes]
     for node, inner in zip(nodes[:0:-1], holds[:0:-1]):
@@ -134,6 +131,29 @@ def voices(nodes: list[Node]) -> list[float]:
     return shares
 
 
+def marked_article(nodes: list[Node]) -> list[bool] | None:
+    """Which nodes are main text, if one ``article`` holds the title and most of the prose."""
+    articles = [at for at, node in enumerate(nodes) if node.tag == "article"]
+    if len(articles) != 1:
+        return None
+    inside = set(articles)
+    for at, node in enumerate(nodes):
+        is_title = node.tag == "header" and nodes[at + 1].tag in HEADINGS
+        if node.parent in inside and (is_title or _hint(node.tag, _names(node)) != "boilerplate"):
+            inside.add(at)
+    blocks = {at for at in inside if len(nodes[at].text) > 2 * nodes[at].link_chars}
+    prose = sum(nodes[at].chars for at in blocks)
+    if 2 * prose < nodes[0].chars or all(nodes[at].tag != "h1" for at in inside):
+        return None
+    return [at in blocks for at in range(len(nodes))]
+
+
+def _names(node: Node) -> list[str]:
+    if not node.attributes:
+        return []
+    return name_parts(" ".join(NAMING_ATTRIBUTE.findall(node.attributes)))
+
+
 def _hint(tag: str, names: list[str]) -> str:
     if tag in BOILERPLATE_TAGS or not BOILERPLATE_MARKS.isdisjoint(names):
         return "boilerplate"

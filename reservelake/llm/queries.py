@@ -138,7 +138,8 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
-    extracted = ContentModel.for_common_layouts().extract(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
+    extracted = ContentModel.fit_to_markup(pages).extract(pages)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "confidence")
 

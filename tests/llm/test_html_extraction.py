@@ -42,9 +42,10 @@ LAYOUTS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def model():
-    return ContentModel.for_common_layouts()
+@pytest.fixture(scope="module", params=["no pages", "given pages"])
+def model(spark, data_dir, request):
+    pages = queries.read_table(spark, data_dir, "pages")
+    return ContentModel.fit_to_markup(pages.limit(0) if request.param == "no pages" else pages)
 
 
 def extracted(spark, model, pages):
@@ -126,6 +127,16 @@ def test_a_model_learns_the_conventions_of_its_labelled_pages(spark):
     assert extracted(spark, ContentModel.fit(labelled.limit(0)), [page(99)]) == [""]
 
 
+def test_pages_that_mark_their_article_teach_the_names_of_those_that_do_not(spark):
+    def page(number, tag, times):
+        story = f"<{tag} class=inhalt>{STORY * times}</{tag}>"
+        return f"{story}<div class=meinungen><p>{number} {OTHER}</p></div>"
+
+    marked = frame(spark, "html string", [(None,), *((page(n, "article", 9),) for n in range(60))])
+    found = extracted(spark, ContentModel.fit_to_markup(marked), [page(99, "div", 1)])
+    assert found == [f"Flood\n\n{FIRST}\n\nYes.\n\n{SECOND}"]
+
+
 def test_the_query_returns_the_article_of_every_page(spark, data_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
