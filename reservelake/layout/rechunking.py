@@ -60,7 +60,7 @@ def _write_pieces(lines: DataFrame, target: Stage, lines_per_piece: int) -> Data
         "file_path AS source_path",
         f"{piece_no} AS piece_no",
     )
-    return write_text_files(pieces, target).selectExpr(
+    return write_text_files(pieces, target, are_short=True).selectExpr(
         "source_path AS file_path",
         "piece_no",
         "header",

@@ -26,6 +26,7 @@ WHOLE_PACKED_BYTES = 128 * KB
 LARGE_GZIP_BYTES = 250 * MB
 LINE_ROW_GROUP_BYTES = 2 * MB
 COMPARED_BYTES = 256
+ROWS_PER_SLICE = 10_000
 
 
 def is_short(file: StagedFile) -> bool:
@@ -95,11 +96,30 @@ def with_line_numbers(some: DataFrame, all_lines: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.expr("serial + shift")).drop("block", "serial", "shift")
 
 
-def write_text_files(lines: DataFrame, target: Stage) -> DataFrame:
+def in_file_order(rows: DataFrame, number: str) -> DataFrame:
+    """Bring the rows of each ``file_path`` together, ordered by their unique ``number``.
+
+    A file has one writer, but that task need not sort it: all but the start of a long file is
+    sorted in slices by many tasks, and arrives as one row per slice.
+    """
+    row = F.struct(number, *(name for name in rows.columns if name not in ("file_path", number)))
+    starts = rows.where(F.col(number) < ROWS_PER_SLICE).select("file_path", number, F.array(row))
+    slices = (
+        rows.where(F.col(number) >= ROWS_PER_SLICE)
+        .groupBy("file_path", F.col(number) - F.col(number) % ROWS_PER_SLICE)
+        .agg(F.sort_array(F.collect_list(row)))
+    )
+    together = starts.union(slices).toDF("file_path", "first", "rows").repartition("file_path")
+    ordered = together.sortWithinPartitions("file_path", "first")
+    return ordered.select("file_path", F.inline_outer("rows")).select(*rows.columns)
+
+
+def write_text_files(lines: DataFrame, target: Stage, *, are_short: bool = False) -> DataFrame:
     """Write each ``file_path`` of ``lines`` under exactly that name, which Spark's writer can't.
 
     If a file's first line has a ``header``, the file starts with it. Returns one row per file: its
     first line without the text, and the ``line_count``, ``last_line_no`` and ``text_bytes`` of all.
+    If the files ``are_short``, each is sorted by the task that writes it.
     """
     root = target.root
     extent = dict.fromkeys(("line_count", "last_line_no", "text_bytes"), COUNT)
@@ -128,7 +148,10 @@ def write_text_files(lines: DataFrame, target: Stage) -> DataFrame:
                 written = write_file(stream, pieces)
             yield pa.RecordBatch.from_pylist([written], arrow_schema)
 
-    in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    if are_short:
+        in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    else:
+        in_order = in_file_order(lines, "line_no")
     return materialize(in_order.mapInArrow(write_all, schema), "written-files")
 
 

@@ -3,6 +3,7 @@
 All file contents, the deliberately corrupted ones included, are made up for these tests.
 """
 
+import gzip
 import json
 import math
 import re
@@ -241,6 +242,23 @@ def test_lines_of_large_files_are_numbered_across_tasks(stage, configure, monkey
     ]
 
 
+def test_a_long_file_is_written_in_order_from_sorted_slices(spark, stage, monkeypatch):
+    monkeypatch.setattr(text_files, "ROWS_PER_SLICE", 7)
+    numbers = spark.range(1, 100).repartition(5)
+    lines = numbers.selectExpr("'a.csv' AS file_path", "id AS line_no", "string(id) AS line_text")
+    text_files.write_text_files(lines, stage)
+    assert stage.contents() == {"a.csv": "".join(f"{n}\n" for n in range(1, 100)).encode()}
+
+
+def test_spark_notices_every_cut_in_a_gzip_file(stage, configure):
+    first, second = gzip.compress(b"a\nb\n"), gzip.compress(b"c\n")
+    for size in range(1, len(first + second) + 1):
+        stage.put(f"{size}.gz", (first + second)[:size])
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    lines = text_files.read_short_files(stage, next(file_groups(stage.files())))
+    assert set(values(lines, "file_path")) == {f"{len(first)}.gz", f"{len(first + second)}.gz"}
+
+
 @pytest.mark.parametrize("feed", [feeds.RUN_METADATA, feeds.RUN_METADATA_BY_HEADER])
 def test_long_csv_files_load_in_one_pass_like_short_ones(stage, configure, monkeypatch, feed):
     def outcome():
