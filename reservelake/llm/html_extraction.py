@@ -6,6 +6,7 @@ node's state to its parent's, so a short line in the article stays and a long on
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import starmap
 
 import numpy as np
@@ -26,6 +27,7 @@ WEIGHT_DECAY = 0.05
 # Larger pages are extracted like any other, but are not learned from.
 MAX_EXAMPLE_NODES = 5000
 MAX_EXAMPLE_DEPTH = 100
+EXTRACT_TYPE = "text string, confidence double"
 TREE_TYPE = """parents array<long>, depths array<long>, voices array<double>,
     features array<array<string>>, states array<long>"""
 
@@ -77,24 +79,21 @@ class ContentModel:
         The confidence is the mean probability of the decisions on the page's characters. Null html
         is empty, and gives an empty text with confidence 1. Repeated rows get equal results.
         """
-        result = batches.map_texts(self._extract, "html", "text string, confidence double")
-        return with_fields(pages, result)
-
-    def content_marginals(self, trees: list[list[Node]]) -> list[np.ndarray]:
-        """For each tree, the probability that each of its nodes is content."""
-        forest = _forest(list(map(_observed, trees)), self.numbers)
-        marginals = forest.edge_marginals(self.weights)[:, :, CONTENT].sum(axis=1)
-        return np.split(marginals, np.cumsum([len(nodes) for nodes in trees])[:-1])
-
-    def _extract(self, pages: pa.Array) -> pa.Array:
-        trees = [parse_blocks(page) for page in pages.to_pylist()]
-        texts, confidences = [], []
-        for nodes, marginals in zip(trees, self.content_marginals(trees)):
-            blocks = [(node.text, p) for node, p in zip(nodes, marginals.tolist()) if node.text]
-            texts.append(BLOCK_SEPARATOR.join(text for text, p in blocks if p > 0.5))
-            doubt = sum(len(text) * min(p, 1 - p) for text, p in blocks)
-            confidences.append(1 - doubt / max(nodes[0].chars, 1))
-        return batches.struct_of(text=texts, confidence=confidences)
+        extract = partial(_extract, self.numbers, self.weights)
+        return with_fields(pages, batches.map_texts(extract, "html", EXTRACT_TYPE))
+
+
+def _extract(numbers: dict[str, int], weights: np.ndarray, pages: pa.Array) -> pa.Array:
+    trees = [parse_blocks(page) for page in pages.to_pylist()]
+    edges = _forest(list(map(_observed, trees)), numbers).edge_marginals(weights)
+    marginals = iter(edges[:, :, CONTENT].sum(axis=1).tolist())
+    texts, confidences = [], []
+    for nodes in trees:
+        blocks = [(node.text, p) for node, p in zip(nodes, marginals) if node.text]
+        texts.append(BLOCK_SEPARATOR.join(text for text, p in blocks if p > 0.5))
+        doubt = sum(len(text) * min(p, 1 - p) for text, p in blocks)
+        confidences.append(1 - doubt / max(nodes[0].chars, 1))
+    return batches.struct_of(text=texts, confidence=confidences)
 
 
 def _observed(nodes: list[Node]) -> dict[str, list]:
