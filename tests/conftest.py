@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            # As on a cluster, tasks can't import the library from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
