@@ -13,7 +13,7 @@ from reservelake.llm import batches
 from reservelake.llm.frames import attach, join_counted
 from reservelake.llm.kneser_ney import PAIR, STEM, WORD, ClassModels, Counts, Tokens
 from reservelake.llm.minhash import MinHash
-from reservelake.session import materialize
+from reservelake.session import materialize, scratch_area
 
 COUNT_COLUMNS = ("uses_0", "uses_1", "texts_0", "texts_1")
 MIN_TEXTS = 3
@@ -41,16 +41,10 @@ class ToxicityModel:
         ones make up the model, which bounds its size. Without any, each text that has words gets
         the smoothed share of toxic examples as its score, or almost 0 if there are no examples.
         """
-        examples = _without_copies(labelled.where("toxic IN (0, 1)"))
-        counted = examples.mapInArrow(
-            _count_expressions, f"kind int, key long, {' int, '.join(COUNT_COLUMNS)} int"
-        )
-        sums = [F.sum(name).alias(name) for name in COUNT_COLUMNS]
-        counts = counted.groupBy("kind", "key").agg(*sums)
-        counts = counts.withColumn("is_common", F.col("texts_0") + F.col("texts_1") >= MIN_TEXTS)
-        counts = materialize(counts.where(f"is_common OR kind = {WORD}"), "expression-counts")
-        models = _pruned_models(counts, examples, max_expressions, discount)
-        return cls(models, *_calibrate(models, examples))
+        with scratch_area(labelled.sparkSession):
+            examples = _without_copies(labelled.where("toxic IN (0, 1)"))
+            models = _pruned_models(_counts(examples), examples, max_expressions, discount)
+            return cls(models, *_calibrate(models, examples))
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add ``log_ratio`` per word, a ``score`` up to 1, and ``predicted``, 1 from ``threshold``.
@@ -89,6 +83,15 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return originals.select("text", "toxic")
 
 
+def _counts(examples: DataFrame) -> DataFrame:
+    """All words, and the other expressions that are common enough to be telling."""
+    schema = ", ".join(["kind int", "key long", *(f"{name} int" for name in COUNT_COLUMNS)])
+    sums = [F.sum(name).alias(name) for name in COUNT_COLUMNS]
+    counts = examples.mapInArrow(_count_expressions, schema).groupBy("kind", "key").agg(*sums)
+    counts = counts.withColumn("is_common", F.col("texts_0") + F.col("texts_1") >= MIN_TEXTS)
+    return materialize(counts.where(f"is_common OR kind = {WORD}"), "expression-counts")
+
+
 def _count_expressions(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of texts, how often and in how many texts each class uses each expression."""
     for batch in examples:
