@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservelake.llm.frames import boxed, constant, join_counted, unboxed
+from reservelake.llm.frames import boxed, constant, join_counted, let, unboxed
 from reservelake.session import materialize, shuffle_partitions
 
 COPIES_PER_BLOCK = 64
@@ -37,7 +37,7 @@ def mix_sources(
     text, and repeated rows draw alike. No documents, or none with a weight, give no rows.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in (epochs, *(weights or {}).values())):
-        raise ValueError("Weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError("Weights and epochs can't be negative, and temperature must be positive")
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     rows = boxed(docs, origin=F.struct("source"), identity=identity, bytes=size)
@@ -78,7 +78,7 @@ def poisson_quantile(uniform: Column, rate: Column) -> Column:
 
         return F.aggregate(counts, _walk_state(first, F.lit(1.0), F.lit(1.0)), step)
 
-    return sum_until(uniform * sum_until(F.lit(math.inf))["mass"])["reached"]
+    return let(uniform * sum_until(F.lit(math.inf))["mass"], sum_until)["reached"]
 
 
 def _walk_state(reached: Column, term: Column, mass: Column) -> Column:
