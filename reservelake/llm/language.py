@@ -1,6 +1,6 @@
 """Identify languages with a string kernel.
 
-The kernel of two texts is the number of byte n-grams, of all lengths up to four, that are present in
+The kernel of two texts is the number of byte n-grams, of all lengths up to four, that occur in
 both, scaled to be 1 for a text and itself. Each language has a kernel ridge regression against the
 rest, restricted to the span of some landmark texts (the Nyström method).
 """
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reservelake.llm import batches
-from reservelake.llm.frames import attach, with_fields
-from reservelake.session import materialize
+from reservelake.llm.frames import attach, join_counted, with_fields
+from reservelake.session import materialize, scratch_area
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -29,6 +29,7 @@ GRAM_BITS = 20
 GRAM_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 GRAMS_PER_PRODUCT = 4096
 EXAMPLES_PER_PRODUCT = 512
+MAX_FITTING_TASKS = 64
 EXCERPT_CHARS = 40
 
 
@@ -108,12 +109,13 @@ class LanguageModel:
         passed over. Tasks sum the normal equations, and only those and the landmarks' n-grams
         leave them.
         """
-        examples = _sample(labelled, examples_per_language, max_examples)
-        languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
-        if not languages:
-            return cls([UNDETERMINED], np.zeros(0, np.uint32), np.zeros((1, 1)))
-        basis = _landmarks(examples.orderBy("turn", "lang").limit(landmarks))
-        gram_matrix, moments = _normal_equations(examples, languages, basis)
+        with scratch_area(labelled.sparkSession):
+            examples = _sample(labelled, examples_per_language, max_examples)
+            languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
+            if not languages:
+                return cls([UNDETERMINED], np.zeros(0, np.uint32), np.zeros((1, 1)))
+            basis = _landmarks(examples.orderBy("turn", "lang").limit(landmarks))
+            gram_matrix, moments = _normal_equations(examples, languages, basis)
         penalty = ridge * basis.kernel(basis) + 1e-8 * np.eye(len(basis.counts))
         coefficients = np.linalg.solve(gram_matrix + penalty, moments)
         vocabulary = batches.distinct(basis.grams)
@@ -130,7 +132,8 @@ class LanguageModel:
         every text if there was nothing to learn from. Repeated rows get equal results.
         """
         predict = partial(_predict, self.languages, self.vocabulary, self.weights)
-        return with_fields(docs, batches.map_texts(predict, "text", "lang_pred string, score double"))
+        prediction = batches.map_texts(predict, "text", "lang_pred string, score double")
+        return with_fields(docs, prediction)
 
 
 def _predict(
@@ -158,7 +161,11 @@ def _sample(labelled: DataFrame, per_language: int, most: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw").distinct().withColumn("turn", turn)
+    draws = materialize(usable.select("lang", "draw").distinct(), "language-texts")
+    sizes = materialize(draws.groupBy("lang").count(), "language-sizes")
+    # Only about twice as many texts as are wanted of a language meet in the task that ranks them.
+    has_a_chance = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * per_language + 20
+    drawn = join_counted(draws, sizes, "lang", "draw").where(has_a_chance).withColumn("turn", turn)
     drawn = drawn.where(F.col("turn") <= per_language).orderBy("turn", "lang").limit(most)
     drawn = materialize(drawn, "language-draws")
     examples = attach(usable, drawn, ["lang", "draw"], "inner").dropDuplicates(["lang", "draw"])
@@ -198,7 +205,7 @@ def _normal_equations(
             yield pa.record_batch({"sums": [sums.tobytes()]})
 
     texts = examples.select("lang", _with_excerpt(batches.clean_text("text")).alias("text"))
-    tasks = -(-examples.count() // EXAMPLES_PER_PRODUCT)
+    tasks = min(examples.count() // EXAMPLES_PER_PRODUCT + 1, MAX_FITTING_TASKS)
     parts = texts.repartition(tasks).mapInArrow(sum_up, "sums binary").collect()
     sums = sum(np.frombuffer(part.sums) for part in parts).reshape(size, -1)
     return sums[:, :size], sums[:, size:]
