@@ -105,7 +105,12 @@ class ClassModels:
         return result
 
     def log_ratios(self, texts: pa.Array) -> pa.Array:
-        """Each text's log-likelihood per word in class 1 less that in class 0, if it has words."""
+        """For each text that has words, its ``log_ratio`` and ``excess``.
+
+        The first is its log-likelihood per word in class 1 less that in class 0. The second is how
+        far that lies above the ratio of a text without telling expressions, times the root of its
+        length, since a mean over more words strays less by chance.
+        """
         split = Tokens.of(texts)
         word, stem = _places(split.words, self.words), _places(split.stems, self.stems)
         tokens = np.where(word >= 0, word + 1 + len(self.stems), stem + 1)[split.index]
@@ -113,7 +118,12 @@ class ClassModels:
         likelihoods = self.probabilities(previous, tokens)
         sums = np.bincount(split.owners, np.log(likelihoods[:, 1] / likelihoods[:, 0]), len(texts))
         lengths = np.bincount(split.owners, minlength=len(texts))
-        return pa.array(sums / lengths.clip(min=1), mask=lengths == 0)
+        ratios = sums / lengths.clip(min=1)
+        neutral = np.log(self.lower_order[0, 1] / self.lower_order[0, 0])
+        return batches.struct_of(
+            log_ratio=pa.array(ratios, mask=lengths == 0),
+            excess=pa.array((ratios - neutral) * np.sqrt(lengths), mask=lengths == 0),
+        )
 
 
 def _places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.llm import batches
-from reservelake.llm.frames import attach, join_counted
+from reservelake.llm.frames import attach, boxed, join_counted, unboxed
 from reservelake.llm.kneser_ney import PAIR, STEM, WORD, ClassModels, Counts, Tokens
 from reservelake.llm.minhash import MinHash
 from reservelake.session import materialize, scratch_area
@@ -19,7 +19,9 @@ COUNT_COLUMNS = ("uses_0", "uses_1", "texts_0", "texts_1")
 MIN_TEXTS = 3
 CHANCE_FINDS = 8
 COPY_RULE = MinHash(shingle_words=5, coordinates=8)
-RATIO_DIGITS, LARGEST_RATIO = 3, 20.0
+EXCESS_DIGITS = 2
+LARGEST_EXCESS = 100.0
+LEAST_LOG_ODDS = -20.0
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class ToxicityModel:
         Copies and near copies count once, so that a much copied text doesn't make its ordinary
         words telling. Spark counts every stem, word and pair. The ``max_expressions`` most telling
         ones make up the model, which bounds its size. Without any, each text that has words gets
-        the smoothed share of toxic examples as its score, or almost 0 if there are no examples.
+        the share of toxic examples as its score, or almost 0 if there are no examples.
         """
         with scratch_area(labelled.sparkSession):
             examples = _without_copies(labelled.where("toxic IN (0, 1)"))
@@ -49,19 +51,19 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add ``log_ratio`` per word, a ``score`` up to 1, and ``predicted``, 1 from ``threshold``.
 
-        They depend on the whole ``text`` and on nothing else, so repeated rows get equal results.
+        The score rises with the ratio, and the longer the text, the more sharply. All three depend
+        on the whole ``text`` and on nothing else, so repeated rows get equal results.
         A text that is null or has no words has no ratio and the score 0.
         """
-        log_odds = self.intercept + self.slope * F.col("log_ratio")
-        return (
-            docs.withColumn("log_ratio", _log_ratio(self.models))
-            .withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-        )
+        compared = boxed(docs, compared=_compared(self.models))
+        log_odds = self.intercept + self.slope * F.col("compared.excess")
+        score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+        results = {"log_ratio": F.col("compared.log_ratio"), "score": score}
+        return unboxed(compared, **results, predicted=(score >= threshold).cast("int"))
 
 
-def _log_ratio(models: ClassModels) -> Column:
-    return batches.map_texts(models.log_ratios, "text", "double")
+def _compared(models: ClassModels) -> Column:
+    return batches.map_texts(models.log_ratios, "text", "log_ratio double, excess double")
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
@@ -155,25 +157,23 @@ def _evidence(least_share: float, greatest_share: float) -> Column:
 
 
 def _calibrate(models: ClassModels, examples: DataFrame) -> tuple[float, float]:
-    """Platt scaling, fitted by Newton's method to a histogram of all examples' ratios."""
-    ratios = examples.select("toxic", _log_ratio(models).alias("ratio")).dropna()
-    bounded = F.least(F.greatest("ratio", F.lit(-LARGEST_RATIO)), F.lit(LARGEST_RATIO))
-    cells = ratios.groupBy(F.round(bounded, RATIO_DIGITS), "toxic").count().collect()
-    ratio, toxic, count = np.array(sorted(cells), float).reshape(-1, 3).T
-    positives, negatives = count @ toxic, count @ (1 - toxic)
-    if not positives:
-        return -LARGEST_RATIO, 0.0
-    targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, ridge = np.stack([np.ones_like(ratio), ratio], axis=1), np.diag([1e-6, 1e-5])
+    """A logistic curve, fitted by Newton's method to a bounded histogram of all examples."""
+    excesses = examples.select("toxic", _compared(models)["excess"].alias("excess")).dropna()
+    bounded = F.least(F.greatest("excess", F.lit(-LARGEST_EXCESS)), F.lit(LARGEST_EXCESS))
+    cells = excesses.groupBy(F.round(bounded, EXCESS_DIGITS), "toxic").count().collect()
+    excess, toxic, count = np.array(sorted(cells), float).reshape(-1, 3).T
+    if not toxic.any():
+        return LEAST_LOG_ODDS, 0.0
+    inputs, ridge = np.stack([np.ones_like(excess), excess], axis=1), np.diag([1e-3, 1e-2])
 
     def loss(curve: np.ndarray) -> float:
         log_odds = inputs @ curve
-        return count @ (np.logaddexp(0, log_odds) - targets * log_odds) + curve @ ridge @ curve / 2
+        return count @ (np.logaddexp(0, log_odds) - toxic * log_odds) + curve @ ridge @ curve / 2
 
     curve = np.zeros(2)
     for _ in range(50):
         scores = np.exp(-np.logaddexp(0, -inputs @ curve))
-        gradient = inputs.T @ (count * (scores - targets)) + ridge @ curve
+        gradient = inputs.T @ (count * (scores - toxic)) + ridge @ curve
         curvature = (inputs.T * count * scores * (1 - scores)) @ inputs + ridge
         step = np.linalg.solve(curvature, gradient)
         curve = min([curve, *(curve - step / 4**shortened for shortened in range(5))], key=loss)
