@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reservelake.llm import batches
 from reservelake.llm.components import DisjointSets
 
-PARITY_BITS = 4096
+PARITY_BITS = 2048
 PAIRS_PER_STEP = 1 << 15
 SHINGLES_PER_STEP = 1 << 14
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -110,8 +110,7 @@ class MinHash:
                 if spanning:
                     left, right = _spanning_pairs(left, right, components, presumed)
                 if len(left):
-                    ends = np.sort([keys[left], keys[right]], axis=0)
-                    yield pa.record_batch({"left": ends[0], "right": ends[1]})
+                    yield pa.record_batch({"left": keys[left], "right": keys[right]})
 
     def _full_set(self, text: pa.Scalar) -> set[tuple[bytes, ...]]:
         words = text.as_py().lower().split()

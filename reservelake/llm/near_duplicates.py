@@ -12,17 +12,20 @@ joins a tight group of any size in linear time. The prefix lists then yield just
 span what is still apart. Only if one of those fails are the remaining matches confirmed as well.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.llm.components import connected_components
 from reservelake.llm.frames import attach, boxed, join_counted, let, unboxed
 from reservelake.llm.minhash import MinHash
-from reservelake.session import materialize
+from reservelake.session import materialize, scratch_area
 
-CHUNK_ROWS = 1024
+CHUNK_ROWS = 4096
 # In lists up to this length, confirming a false match costs less than shipping parities.
 SHORT_LIST = 16
+PAIR_TYPE = "left long, right long"
 
 
 def find_near_duplicates(
@@ -37,12 +40,15 @@ def find_near_duplicates(
     id, which is kept. Repeated rows get equal results. If different texts share an id, the near
     copies of each count as those of the id.
     """
-    return _grouped(docs, rule, chunk_rows).select("doc_id", "n_shingles", "component_id", "kept")
+    with scratch_area(docs.sparkSession) as keep:
+        groups = _grouped(docs, rule, chunk_rows)
+        return keep(groups.select("doc_id", "n_shingles", "component_id", "kept"), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: MinHash = MinHash()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps; of a repeated one that has words, only one."""
-    groups = materialize(_grouped(docs, rule, CHUNK_ROWS).where("is_copy OR NOT kept"), "surplus")
+    with scratch_area(docs.sparkSession) as keep:
+        groups = keep(_grouped(docs, rule, CHUNK_ROWS).where("is_copy OR NOT kept"), "surplus")
     rows = boxed(docs, key=_key())
     remaining = attach(rows, groups.select("key"), "key", "left_anti")
     repeated = groups.where("kept AND key = original_key").select("key")
@@ -104,36 +110,59 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _link(texts: DataFrame, signed: DataFrame, rule: MinHash, chunk_rows: int) -> DataFrame:
     """The components that all confirmed matches form."""
     prefixes = _prefixes(signed, rule)
-    tried = prefixes.select(F.col("key").alias("left"), F.explode("ends").alias("right"))
-    tried = tried.select(F.least("left", "right"), F.greatest("left", "right")).distinct()
-    tried = materialize(tried.toDF("left", "right").where("left != right"), "matches")
-    components = connected_components(_confirmed(tried, texts, rule))
-    for spanning in (True, False):
-        tiles = _tiles(_prefix_postings(prefixes, signed, components), signed, chunk_rows)
-        found = tiles.mapInArrow(lambda rows: rule.matches(rows, spanning), "left long, right long")
-        found = materialize(found.distinct(), "matches")
-        untried = materialize(found.join(tried, ["left", "right"], "left_anti"), "matches")
-        links = _confirmed(untried, texts, rule)
-        if confirmed := links.count():
-            components = connected_components(components.union(links))
-        if confirmed == found.count():
-            break
-        # Any match that was passed over is between documents that have been in some pair by now.
-        tried = tried.union(untried)
-        prefixes = prefixes.join(_ends(tried), "key", "left_semi")
-    return components
+
+    def merge_lists(keys: DataFrame, components: DataFrame, spanning: bool) -> DataFrame:
+        members = attach(signed, keys.select("key"), "key", "left_semi")
+        tiles = _tiles(_prefix_postings(prefixes, members, components), members, chunk_rows)
+        return _stored(tiles.mapInArrow(lambda rows: rule.matches(rows, spanning), PAIR_TYPE))
+
+    with_ends = _stored(prefixes.select("key", F.explode("ends")).toDF("left", "right"))
+    end_texts = _texts_in(with_ends, texts)
+    components = connected_components(_confirmed(with_ends, end_texts, rule))
+
+    spanning = merge_lists(prefixes, components, spanning=True)
+    spanning_texts = _texts_in(spanning, texts)
+    links = _confirmed(spanning, spanning_texts, rule)
+    components = connected_components(components.union(links))
+    if links.count() == spanning.count():
+        return components
+
+    # Any match that was passed over is between documents that have been in some pair by now.
+    texts = end_texts.union(spanning_texts).drop("count")
+    paired = materialize(texts.select("key"), "paired")
+    others = merge_lists(paired, components, spanning=False).subtract(with_ends.union(spanning))
+    others = materialize(others, "matches")
+    if others.isEmpty():
+        return components
+    links = _confirmed(others, _texts_in(others, texts), rule)
+    return connected_components(components.union(links))
 
 
 def _prefixes(signed: DataFrame, rule: MinHash) -> DataFrame:
-    """For each document that may have a match, its ``prefix`` and the list ``ends`` it matches."""
+    """For each document that may have a match, its ``prefix`` and the list ``ends`` it matches.
+
+    Near copies lie in the same or adjacent classes of size. A document skips the lists in which
+    provably no other does.
+    """
     needed = rule.min_collisions
-    postings = signed.select("key", F.explode("tokens").alias("token"))
+    size_class = (F.ln("size") / math.log(100.1 / rule.percent)).cast("int").alias("size_class")
+    postings = signed.select("key", size_class, F.explode("tokens").alias("token"))
     lists = postings.groupBy("token").agg(
-        F.count("*").alias("count"), F.min("key").alias("head"), F.max("key").alias("tail")
+        F.count("*").alias("count"),
+        F.min("key").alias("head"),
+        F.max("key").alias("tail"),
+        F.expr("bit_or(1L << size_class) AS classes"),
     )
     lists = materialize(lists.where("count > 1"), "posting-lists")
-    entries = F.sort_array(F.collect_list(F.struct("count", "token", "head", "tail")))
-    shared = join_counted(postings, lists, "token", "key").groupBy("key").agg(entries.alias("lists"))
+    entry = F.struct("count", "token", "head", "tail")
+    entries = F.sort_array(F.collect_list(entry)).alias("lists")
+    adjacent = "(1L << (size_class - 1)) | (1L << (size_class + 1))"
+    shared = (
+        join_counted(postings, lists, "token", "key")
+        .where(f"bit_count(classes) < count OR (classes & ({adjacent})) != 0")
+        .groupBy("key")
+        .agg(entries)
+    )
     ends = [_occurring(F.col("lists")[end], needed) for end in ("head", "tail")]
     prefixes = shared.where(F.size("lists") >= needed).select(
         "key",
@@ -207,18 +236,22 @@ def _tiles(postings: DataFrame, signed: DataFrame, chunk_rows: int) -> DataFrame
     )
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("left", "right")).alias("key")).groupBy("key").count()
+def _stored(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.select(F.least("left", "right"), F.greatest("left", "right"))
+    return materialize(ordered.toDF("left", "right").where("left != right").distinct(), "matches")
+
+
+def _texts_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that occur in stored pairs, each with the ``count`` of its pairs."""
+    ends = pairs.select(F.explode(F.array("left", "right")).alias("key")).groupBy("key").count()
+    needed = attach(texts, materialize(ends, "match-ends"), "key", "inner")
+    return materialize(needed.dropDuplicates(["key"]), "match-texts")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
     """The ids of the pairs whose texts are near copies."""
-    if pairs.isEmpty():
-        return pairs
-    needed = attach(texts, materialize(_ends(pairs), "match-ends"), "key", "inner")
-    needed = materialize(needed.dropDuplicates(["key"]), "match-texts")
     for side, other in (("left", "right"), ("right", "left")):
         names = {"key": side, "doc_id": f"{side}_id", "text": f"{side}_text"}
-        pairs = join_counted(pairs, needed.withColumnsRenamed(names), side, other).drop("count")
+        pairs = join_counted(pairs, texts.withColumnsRenamed(names), side, other).drop("count")
     judged = pairs.withColumn("is_link", rule.are_near_copies("left_text", "right_text"))
     return materialize(judged.where("is_link").select("left_id", "right_id"), "links")
