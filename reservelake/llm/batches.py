@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 12
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 5 << 20
 
 
 def clean_text(column: str) -> Column:
@@ -25,7 +27,13 @@ def map_texts(
     result_type: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """The column that ``function`` computes from slices of a text column, one value per text."""
+    """The column that ``function`` computes from slices of a text column, one value per text.
+
+    Unless the user has chosen a size for the session's Arrow batches, they are made small too.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         cuts = text_spans(texts, slice_bytes)
