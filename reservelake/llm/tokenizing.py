@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 from reservelake.llm import batches
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_CHUNKS = 300_000
-CHUNKS_PER_CALL = 4096
+SLICE_BYTES = 3 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
+CHUNKS_PER_CALL = 256
 PIECE_TYPE = "array<struct<piece:int,start:long,length:long,ids:binary>>"
 
 
@@ -33,6 +35,7 @@ def tokenize_pieces(
     A document is its ids followed by ``end_id``. Only one longer than ``max_length`` is cut, and
     only its first piece may be shorter than that. ``ids`` are little-endian 32-bit numbers.
     A null text is empty, so its one piece is the end id. Repeated rows each give their pieces.
+    The string of a special token in a text becomes that token, as ``tokenizers`` has it by default.
     The tokenizer file need only be readable where the job is submitted.
     """
     encoder = ChunkEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -51,7 +54,7 @@ def tokenize_pieces(
         pieces = [list(cut(ids + end)) for ids in encoder.encode(texts)]
         return pa.array(pieces, pa.list_(piece_type))
 
-    pieces = batches.map_texts(pieces_of, "text", PIECE_TYPE).alias("pieces")
+    pieces = batches.map_texts(pieces_of, "text", PIECE_TYPE, SLICE_BYTES).alias("pieces")
     return docs.select("doc_id", pieces).select("doc_id", F.inline("pieces"))
 
 
@@ -67,7 +70,7 @@ class ChunkEncoder:
         self.definition = definition
         self.cuts_safely = _cuts_safely(json.loads(definition))
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, without special tokens added."""
@@ -77,23 +80,31 @@ class ChunkEncoder:
             return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
         chunks, bounds = _chunks(texts)
         encoded = chunks.dictionary_encode()
-        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_REMEMBERED_CHUNKS:
-            self._known = {chunk: self._known[chunk] for chunk in vocabulary if chunk in self._known}
-        unknown = [chunk for chunk in vocabulary if chunk not in self._known]
-        for start in range(0, len(unknown), CHUNKS_PER_CALL):
-            self._learn(unknown[start : start + CHUNKS_PER_CALL])
-        ids = pa.array(map(self._known.get, vocabulary), pa.large_binary()).take(encoded.indices)
+        ids = self._recall(encoded.dictionary).take(encoded.indices)
         content, offsets = batches.utf8_bytes(ids)
         ends = offsets[bounds].tolist()
         return [content[start:stop].tobytes() for start, stop in zip(ends, ends[1:])]
 
-    def _learn(self, chunks: list[str]) -> None:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        lengths = np.bincount(encoding.word_ids, minlength=len(chunks)) * ID_TYPE.itemsize
-        ends = [0, *np.cumsum(lengths).tolist()]
-        self._known.update(zip(chunks, (ids[start:stop] for start, stop in zip(ends, ends[1:]))))
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of different chunks. Common ones come early, so a full memory takes no more."""
+        found = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(unknown))
+        starts = range(0, len(unknown), CHUNKS_PER_CALL)
+        calls = (unknown[start : start + CHUNKS_PER_CALL] for start in starts)
+        ids = pa.concat_arrays([self._ids, *map(self._ask, calls)])
+        if self._chunks.nbytes + unknown.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, unknown]), ids
+        return ids.take(places)
+
+    def _ask(self, chunks: pa.Array) -> pa.Array:
+        words = chunks.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
 def _byte_class(members: bytes) -> np.ndarray:
