@@ -20,12 +20,14 @@ WINDOW_WORDS = 8
 # Log ratios are summed as whole numbers of this part of a nat, which makes the sums exact.
 UNITS_PER_NAT = 1000
 
+Join = Callable[[Column, Column, int], Column]
+
 
 @dataclass(frozen=True)
 class NgramRatios:
     """For each bucket of hashed n-grams, log(trusted share / raw share).
 
-    The n-grams are words, pairs of words, and the last two characters of words. Those endings give
+    The n-grams are words, pairs of words, and the last two bytes of words. Those endings give
     away shouting and markup even in words too rare to have been counted.
     """
 
@@ -41,9 +43,8 @@ class NgramRatios:
         corpus leads one to expect. A bucket that the trusted corpus is too small to speak on thus
         stays neutral, and without any trusted text all do.
         """
-        grams = F.explode(_with_hashes(lambda words, pairs, all_grams: all_grams)).alias("gram")
         sides = [
-            corpus.select(grams).select(F.pmod("gram", F.lit(buckets)) + side * buckets)
+            _ngram_rows(corpus).select(F.pmod("gram", F.lit(buckets)) + side * buckets)
             for side, corpus in enumerate((raw, trusted))
         ]
         counts = [0] * (2 * buckets)
@@ -107,31 +108,58 @@ def judge_quality(
     return with_fields(docs, let(_with_hashes(measure), decide))
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
+
+
+def _ending_hash(word: Column) -> Column:
+    return F.crc32(F.substring(word.cast("binary"), -2, 2))
+
+
+def _joined_hash(first: Column, second: Column, width: int) -> Column:
+    """The hash of two adjacent windows of ``width`` words, from the hash of each."""
+    return first.bitwiseXOR(F.shiftrightunsigned(second, width))
+
+
+def _joined_text(first: Column, second: Column, width: int) -> Column:
+    return F.concat_ws(" ", first, second)
+
+
+def _ngram_rows(corpus: DataFrame) -> DataFrame:
+    """A row per n-gram. Unlike functions on arrays, this runs in generated code throughout."""
+    texts = corpus.select(_words().alias("words"))
+    words = texts.select("words", F.posexplode_outer("words").alias("at", "word"))
+    own, following = F.xxhash64("word"), F.get("words", F.col("at") + 1)
+    pair = F.when(following.isNotNull(), _joined_hash(own, F.xxhash64(following), 1))
+    grams = F.explode(F.array(own, pair, _ending_hash(F.col("word")))).alias("gram")
+    return words.where("at IS NOT NULL").select(grams).where("gram IS NOT NULL")
+
+
 def _with_hashes(use: Callable[[Column, Column, Column], Column]) -> Column:
     """``use`` applied to the words of ``text``, and the hashes of its pairs and of all n-grams."""
 
     def with_words(words: Column) -> Column:
-        endings = F.transform(words, lambda word: F.xxhash64(F.substring(word, -2, 2), F.lit(0)))
+        endings = F.transform(words, _ending_hash)
 
         def with_word_hashes(hashes: Column) -> Column:
-            pair_hashes = _doubled(hashes, 1, F.xxhash64)
             return let(
-                pair_hashes, lambda pairs: use(words, pairs, F.concat(hashes, pairs, endings))
+                _doubled(hashes, 1, _joined_hash),
+                lambda pairs: use(words, pairs, F.concat(hashes, pairs, endings)),
             )
 
         return let(F.transform(words, lambda word: F.xxhash64(word)), with_word_hashes)
 
-    return let(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0), with_words)
+    return let(_words(), with_words)
 
 
-def _doubled(windows: Column, width: int, join: Callable[[Column, Column], Column]) -> Column:
+def _doubled(windows: Column, width: int, join: Join) -> Column:
     """From all windows of ``width`` words, those of twice as many."""
     count = F.greatest(F.size(windows) - width, F.lit(0))
     firsts, seconds = F.slice(windows, 1, count), F.slice(windows, width + 1, count)
-    return F.zip_with(firsts, seconds, lambda first, second: join(first, second))
+    return F.zip_with(firsts, seconds, lambda first, second: join(first, second, width))
 
 
-def _widened(windows: Column, width: int, join: Callable[[Column, Column], Column]) -> Column:
+def _widened(windows: Column, width: int, join: Join) -> Column:
     if width == WINDOW_WORDS:
         return windows
     return let(_doubled(windows, width, join), lambda wider: _widened(wider, 2 * width, join))
@@ -143,8 +171,8 @@ def _surplus(items: Column) -> Column:
 
 def _repeat_words(words: Column, pair_hashes: Column) -> Column:
     """Hashes prove that most texts repeat no window. The others are measured on their words."""
-    may_repeat = let(_widened(pair_hashes, 2, F.xxhash64), _surplus) > 0
-    windows = _widened(words, 1, lambda first, second: F.concat_ws(" ", first, second))
+    may_repeat = let(_widened(pair_hashes, 2, _joined_hash), _surplus) > 0
+    windows = _widened(words, 1, _joined_text)
     placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
     starts = F.sort_array(let(F.sort_array(placed), _starts_of_repeats))
     return F.when(may_repeat, let(starts, _covered_words)).otherwise(0)
