@@ -18,7 +18,7 @@ from reservelake.llm import batches
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 3 << 20
 MAX_REMEMBERED_BYTES = 32 << 20
-CHUNKS_PER_CALL = 256
+CHUNKS_PER_CALL = 1024
 PIECE_TYPE = "array<struct<piece:int,start:long,length:long,ids:binary>>"
 
 
@@ -70,6 +70,7 @@ class ChunkEncoder:
         self.definition = definition
         self.cuts_safely = _cuts_safely(json.loads(definition))
         self._tokenizer: Tokenizer | None = None
+        self._token_bytes = _token_bytes(definition) if self.cuts_safely else None
         self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -100,11 +101,28 @@ class ChunkEncoder:
         return ids.take(places)
 
     def _ask(self, chunks: pa.Array) -> pa.Array:
-        words = chunks.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
-        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        """Chunks that start a pre-token anyway are sent as one text, which is twice as fast."""
+        content, bounds = batches.utf8_bytes(chunks)
+        seconds = np.minimum(bounds[:-1] + 1, bounds[1:] - 1)
+        follows_on = IS_SPACE[content[bounds[:-1]]] & STARTS_WORD[content[seconds]]
+        runs = batches.from_utf8_bytes(content, bounds[np.r_[True, ~follows_on[1:], True]])
+        # A task has one core, so the tokenizer's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        (encoding,) = self._tokenizer.encode_batch_fast([runs.to_pylist()], **options)
+        ids = np.array(encoding.ids, ID_TYPE)
+        offsets = np.cumsum(self._token_bytes[ids]).searchsorted(bounds, side="right")
+        buffers = [None, pa.py_buffer(offsets * ID_TYPE.itemsize), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(chunks), buffers)
+
+
+def _token_bytes(definition: str) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token has a character for each."""
+    tokenizer = Tokenizer.from_str(definition)
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
 def _byte_class(members: bytes) -> np.ndarray:
