@@ -21,6 +21,7 @@ STEM_CHARS = 5
 OUTER_MARKS = "«»‹›“”„‘’‚¡¿…–—·、。！？ "
 LOW_HALF = np.uint64(2**32 - 1)
 HALF_BITS = np.uint64(32)
+LEAST_BACKOFF = 1e-9
 
 
 class Tokens(NamedTuple):
@@ -98,7 +99,7 @@ class ClassModels:
 
     def probabilities(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """For each token, its probability after the previous one in each class."""
-        result = self.backoff_weights[previous].clip(min=1e-9) * self.lower_order[tokens]
+        result = self.backoff_weights[previous].clip(min=LEAST_BACKOFF) * self.lower_order[tokens]
         known = np.flatnonzero((previous > 0) & (tokens > 0))
         pair = _places(previous[known] * self.size + tokens[known], self.pairs)
         result[known[pair >= 0]] += self.pair_shares[pair[pair >= 0]]

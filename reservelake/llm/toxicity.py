@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.llm import batches
-from reservelake.llm.frames import attach, boxed, join_counted, unboxed
+from reservelake.llm.frames import BOX_PREFIX, attach, boxed, join_counted, unboxed
+from reservelake.llm.joined_models import JoinedModels
 from reservelake.llm.kneser_ney import PAIR, STEM, WORD, ClassModels, Counts, Tokens
 from reservelake.llm.minhash import MinHash
+from reservelake.operators.joins import fits_broadcast
 from reservelake.session import materialize, scratch_area
 
 COUNT_COLUMNS = ("uses_0", "uses_1", "texts_0", "texts_1")
@@ -28,24 +30,30 @@ LEAST_LOG_ODDS = -20.0
 class ToxicityModel:
     """Kneser-Ney models of both classes, and the logistic curve from their ratio to a score."""
 
-    models: ClassModels
+    models: ClassModels | JoinedModels
     intercept: float
     slope: float
 
     @classmethod
-    def fit(
-        cls, labelled: DataFrame, *, max_expressions: int = 100_000, discount: float = 0.75
-    ) -> "ToxicityModel":
+    def fit(cls, labelled: DataFrame, *, discount: float = 0.75) -> "ToxicityModel":
         """Learn from the ``text`` of all rows whose ``toxic`` is 0 or 1.
 
         Copies and near copies count once, so that a much copied text doesn't make its ordinary
-        words telling. Spark counts every stem, word and pair. The ``max_expressions`` most telling
-        ones make up the model, which bounds its size. Without any, each text that has words gets
-        the share of toxic examples as its score, or almost 0 if there are no examples.
+        words telling. Spark counts every stem, word and pair, and all telling ones make up the
+        model. Without any, each text that has words gets the share of toxic examples as its score,
+        or almost 0 if there are no examples.
+
+        A model whose stored counts are within the session's broadcast limit is sent to the tasks.
+        A larger one stays a table in the work area and is joined. Both give the same scores.
         """
-        with scratch_area(labelled.sparkSession):
+        with scratch_area(labelled.sparkSession) as keep:
             examples = _without_copies(labelled.where("toxic IN (0, 1)"))
-            models = _pruned_models(_counts(examples), examples, max_expressions, discount)
+            kept, totals = _kept_counts(_counts(examples), examples)
+            if fits_broadcast(kept):
+                models = _collected_models(kept, totals, discount)
+            else:
+                weights, neutral = JoinedModels.of(kept, totals, discount)
+                models = JoinedModels(keep(weights, "toxicity-weights"), neutral)
             return cls(models, *_calibrate(models, examples))
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -55,15 +63,19 @@ class ToxicityModel:
         on the whole ``text`` and on nothing else, so repeated rows get equal results.
         A text that is null or has no words has no ratio and the score 0.
         """
-        compared = boxed(docs, compared=_compared(self.models))
+        compared = _compared(self.models, docs)
         log_odds = self.intercept + self.slope * F.col("compared.excess")
         score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
         results = {"log_ratio": F.col("compared.log_ratio"), "score": score}
         return unboxed(compared, **results, predicted=(score >= threshold).cast("int"))
 
 
-def _compared(models: ClassModels) -> Column:
-    return batches.map_texts(models.log_ratios, "text", "log_ratio double, excess double")
+def _compared(models: ClassModels | JoinedModels, docs: DataFrame) -> DataFrame:
+    """The boxed rows, with the ``log_ratio`` and ``excess`` of their text in ``compared``."""
+    if isinstance(models, JoinedModels):
+        return models.compare(boxed(docs), BOX_PREFIX + "text")
+    ratios = batches.map_texts(models.log_ratios, "text", "log_ratio double, excess double")
+    return boxed(docs, compared=ratios)
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
@@ -112,10 +124,11 @@ def _count_expressions(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 )
 
 
-def _pruned_models(
-    counts: DataFrame, examples: DataFrame, max_expressions: int, discount: float
-) -> ClassModels:
-    """An expression is telling if chance gives fewer than ``CHANCE_FINDS`` such among its kind."""
+def _kept_counts(counts: DataFrame, examples: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """All telling expressions and the words of the telling pairs, and each class's total of words.
+
+    An expression is telling if chance gives fewer than ``CHANCE_FINDS`` such among its kind.
+    """
     kinds = counts.groupBy("kind").agg(F.sum("uses_0"), F.sum("uses_1"), F.count_if("is_common"))
     kinds = {kind: figures for kind, *figures in kinds.collect()}
     totals = np.array(kinds.get(WORD, [0, 0])[:2])
@@ -123,19 +136,21 @@ def _pruned_models(
     rivals = [kinds.get(kind, [0])[-1] for kind in (STEM, WORD, PAIR)]
     needed = F.lit([math.log(CHANCE_FINDS + count / CHANCE_FINDS) for count in rivals])
     evidence = _evidence(*sorted(map(float, usual_shares)))
-    surplus = (evidence - needed[F.col("kind")]).alias("surplus")
-    telling = counts.where("is_common").select("kind", "key", "uses_0", "uses_1", surplus)
-    telling = telling.where("surplus > 0").orderBy(F.desc("surplus"), "kind", "key")
-    telling = materialize(telling.limit(max_expressions).drop("surplus"), "telling-expressions")
+    is_telling = F.col("is_common") & (evidence > needed[F.col("kind")])
+    counts = counts.select("kind", "key", "uses_0", "uses_1", is_telling.alias("telling"))
+    telling = materialize(counts.where("telling"), "telling-expressions")
 
     low_half = F.col("key").bitwiseAND(2**32 - 1)
     halves = F.explode(F.array(F.shiftrightunsigned("key", 32), low_half)).alias("word")
-    in_pairs = F.broadcast(telling.where(F.col("kind") == PAIR).select(halves))
-    words = counts.where(F.col("kind") == WORD)
+    in_pairs = telling.where(F.col("kind") == PAIR).select(halves).distinct()
+    words = counts.where(f"kind = {WORD} AND NOT telling")
     words = words.join(in_pairs, low_half == F.col("word"), "left_semi")
-    entries = dict.fromkeys(words.select(*telling.columns).collect(), False)
-    entries |= dict.fromkeys(telling.collect(), True)
-    table = np.array(sorted((*row, flag) for row, flag in entries.items()), np.int64).reshape(-1, 5)
+    return materialize(telling.union(words), "kept-expressions"), totals
+
+
+def _collected_models(kept: DataFrame, totals: np.ndarray, discount: float) -> ClassModels:
+    columns = kept.toArrow().sort_by("key").columns
+    table = np.column_stack([column.to_numpy().astype(np.int64) for column in columns])
     parts = [table[table[:, 0] == kind] for kind in (STEM, WORD, PAIR)]
     parts = [Counts(part[:, 1].astype(np.uint64), part[:, 2:4], part[:, 4] > 0) for part in parts]
     return ClassModels(*parts, totals, discount)
@@ -156,9 +171,10 @@ def _evidence(least_share: float, greatest_share: float) -> Column:
     return term("texts_1", share, usual) + term("texts_0", 1 - share, 1 - usual)
 
 
-def _calibrate(models: ClassModels, examples: DataFrame) -> tuple[float, float]:
+def _calibrate(models: ClassModels | JoinedModels, examples: DataFrame) -> tuple[float, float]:
     """A logistic curve, fitted by Newton's method to a bounded histogram of all examples."""
-    excesses = examples.select("toxic", _compared(models)["excess"].alias("excess")).dropna()
+    excesses = unboxed(_compared(models, examples), excess=F.col("compared.excess"))
+    excesses = excesses.select("toxic", "excess").dropna()
     bounded = F.least(F.greatest("excess", F.lit(-LARGEST_EXCESS)), F.lit(LARGEST_EXCESS))
     cells = excesses.groupBy(F.round(bounded, EXCESS_DIGITS), "toxic").count().collect()
     excess, toxic, count = np.array(sorted(cells), float).reshape(-1, 3).T

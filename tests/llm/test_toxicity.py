@@ -3,12 +3,14 @@
 The insults are made up for these tests.
 """
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from reservelake.llm import queries
+from reservelake.llm.joined_models import JoinedModels
 from reservelake.llm.toxicity import ToxicityModel
 from tests.building import frame, values
 from tests.llm.corpus import (
@@ -71,6 +73,40 @@ def test_without_two_classes_all_texts_score_alike(spark, labels, predicted):
     assert values(model.score(documents(spark, ["a", prose(0)])), "predicted") == [predicted] * 2
 
 
+def test_a_rare_insult_is_learned_beside_any_number_of_more_telling_words(spark):
+    draw, rows = random.Random(0), []
+    for label in (0, 1):
+        frequent = [f"{label}{number:04x}" for number in range(26_000)]
+        rows += [(" ".join(draw.sample(frequent, len(frequent))), label) for _ in range(20)]
+    rows += [(f"to{n} blorg from{n}", 1) for n in range(16)]
+    rows += [(f"by{n} for{n} at{n}", 0) for n in range(16)]
+
+    model = ToxicityModel.fit(frame(spark, LABELLED, rows))
+
+    found = model.score(documents(spark, ["you blorg you", "you there you"]))
+    assert values(found, "text", "predicted") == [("you blorg you", 1), ("you there you", 0)]
+    assert model.models.size > 104_000
+
+
+def test_a_model_too_large_to_broadcast_scores_alike(spark, configure):
+    rows = [(prose(n, *["go home", "far away"][n % 5 :][:1]), 0) for n in range(300)]
+    rows += [(prose(-n, ("blorg", "go away", f"snarfl{n}")[n % 3]), 1) for n in range(1, 90)]
+    texts = [text for text, _ in rows[::5]] + ["go", "away go", "go away " * 900, "snarfling"]
+    docs = with_clashing_columns(documents(spark, [*texts, "unseen", "?!", "", None] * 2))
+    sent = ToxicityModel.fit(frame(spark, LABELLED, rows))
+    expected = sent.score(docs).orderBy("doc_id").collect()
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = ToxicityModel.fit(frame(spark, LABELLED, rows))
+    found = joined.score(docs).orderBy("doc_id").collect()
+
+    assert isinstance(joined.models, JoinedModels) and len(sent.models.pairs)
+    for row, other in zip(found, expected, strict=True):
+        assert row.asDict() == pytest.approx(other.asDict(), abs=1e-10)
+    assert len({(row.text, row.score) for row in found}) == len(found) // 2
+    assert joined.score(documents(spark, [])).isEmpty()
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     larger = data_dir.replace("sf0.01", "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(larger, "labels")}
