@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservelake.llm import batches
-from reservelake.llm.frames import BOX_PREFIX, attach, boxed, join_counted, unboxed
+from reservelake.llm.frames import BOX_PREFIX, boxed, unboxed
 from reservelake.llm.joined_models import JoinedModels
 from reservelake.llm.kneser_ney import PAIR, STEM, WORD, ClassModels, Counts, Tokens
 from reservelake.llm.minhash import MinHash
+from reservelake.llm.near_duplicates import drop_near_duplicates
 from reservelake.operators.joins import fits_broadcast
 from reservelake.session import materialize, scratch_area
 
 COUNT_COLUMNS = ("uses_0", "uses_1", "texts_0", "texts_1")
 MIN_TEXTS = 3
 CHANCE_FINDS = 8
-COPY_RULE = MinHash(shingle_words=5, coordinates=8)
+COPY_RULE = MinHash(shingle_words=5, percent=80)
 EXCESS_DIGITS = 2
 LARGEST_EXCESS = 100.0
 LEAST_LOG_ODDS = -20.0
@@ -79,22 +80,17 @@ def _compared(models: ClassModels | JoinedModels, docs: DataFrame) -> DataFrame:
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """The different texts, less those that share two MinHash values with another of their class."""
+    """One text of each group of confirmed near copies within a class.
+
+    Each word gets its class's punctuation mark, which the models ignore. Texts of one class stay as
+    similar as they were, and texts of different classes share no shingle.
+    """
     toxic = F.col("toxic").cast("int")
-    rows = labelled.select(batches.clean_text("text").alias("text"), toxic).where("text != ''")
-    rows = rows.withColumns(
-        {"draw": F.xxhash64("text"), "serial": F.monotonically_increasing_id()}
-    ).withColumn("tokens", COPY_RULE.signature("text")["tokens"])
-    rows = materialize(rows, "toxicity-examples")
-    postings = rows.select("serial", "draw", "toxic", F.explode("tokens").alias("token"))
-    postings = postings.withColumn("token", F.xxhash64("token", "toxic"))
-    first = F.min(F.struct("draw", "serial")).alias("first")
-    lists = postings.groupBy("token").agg(first, F.count("*").alias("count"))
-    lists = materialize(lists.where("count > 1"), "shared-tokens")
-    followers = join_counted(postings, lists, "token", "serial").where("serial != first.serial")
-    copies = followers.groupBy("serial").count().where("count > 1").select("serial")
-    originals = attach(rows, materialize(copies, "copies"), "serial", "left_anti")
-    return originals.select("text", "toxic")
+    marked_word = F.when(toxic == 1, "$0!").otherwise("$0.")
+    text = F.regexp_replace(batches.clean_text("text"), F.lit(r"\S+"), marked_word)
+    rows = labelled.where(F.col("text").rlike(r"\S")).select(text.alias("text"), toxic)
+    rows = materialize(rows.withColumn("doc_id", F.xxhash64("text")), "toxicity-examples")
+    return drop_near_duplicates(rows, COPY_RULE).select("text", "toxic")
 
 
 def _counts(examples: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from reservelake.llm import queries
 from reservelake.llm.joined_models import JoinedModels
-from reservelake.llm.toxicity import ToxicityModel
+from reservelake.llm.toxicity import ToxicityModel, _without_copies
 from tests.building import frame, values
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -107,6 +107,16 @@ def test_a_model_too_large_to_broadcast_scores_alike(spark, configure):
     assert joined.score(documents(spark, [])).isEmpty()
 
 
+def test_only_confirmed_near_copies_within_a_class_count_once(spark):
+    passage = words("passage", 60)
+    rows = [(" ".join(passage + words(n, 40)), 1) for n in range(50)]
+    rows += [(f"{prose('copied')} {n // 2}", label) for n in range(10) for label in (0, 1)]
+
+    examples = _without_copies(frame(spark, LABELLED, rows))
+
+    assert Counter(values(examples, "toxic")) == {0: 1, 1: 51}
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     larger = data_dir.replace("sf0.01", "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(larger, "labels")}
