@@ -13,7 +13,9 @@ from reservelake.llm.language import UNDETERMINED
 from reservelake.llm.minhash import MinHash
 from reservelake.llm.mixing import mix_sources
 from reservelake.llm.near_duplicates import drop_near_duplicates
-from reservelake.llm.queries import packed_pieces, read_table, with_languages, with_toxicity
+from reservelake.llm.packing import pack_pieces
+from reservelake.llm.queries import SEQUENCE_TOKENS, read_table, with_languages, with_toxicity
+from reservelake.llm.tokenizing import default_tokenizer_file, tokenize_pieces
 from reservelake.session import materialize
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -44,8 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a training sequence."""
-    return packed_pieces(docs)
+    """Give every piece of every copy its token ``ids`` and its place in a training sequence."""
+    pieces = tokenize_pieces(docs, default_tokenizer_file(), max_length=SEQUENCE_TOKENS, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -1,15 +1,20 @@
 """Each stage of the corpus pipeline takes effect, and leaves clean documents alone."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from reservelake.llm.packing import assemble_sequences
 from reservelake.llm.queries import read_table
+from reservelake.llm.tokenizing import ID_TYPE, default_tokenizer_file
 from reservelake.session import materialize
 from tests.building import values
-from tests.llm.corpus import table_rows
+from tests.llm.corpus import documents, table_rows
 
 
 def test_each_stage_drops_what_it_is_there_for(spark, data_dir, tmp_path):
@@ -46,6 +51,21 @@ def test_each_stage_drops_what_it_is_there_for(spark, data_dir, tmp_path):
     assert Counter(values(pieces.where("piece = 0"), "doc_id")) == kept
 
 
+def test_the_packed_pieces_assemble_into_the_tokens_of_the_texts(spark, data_dir):
+    texts = ["A short text.", "A longer one that fills several sequences. " * 600]
+    packed = corpus_pipeline.pack(spark, documents(spark, texts), data_dir)
+
+    sequences = dict(values(assemble_sequences(packed), "sequence_id", "ids"))
+
+    found = [[] for _ in texts]
+    for piece in packed.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], ID_TYPE)[piece.offset :][: piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found[piece.doc_id] += ids.tolist()
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+    assert found == [[*tokenizer.encode(text).ids, 0] for text in texts]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
