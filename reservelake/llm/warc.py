@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reservelake.llm.batches import SLICE_BYTES, SLICE_ROWS, clean_text, text_spans
 from reservelake.llm.frames import attach, join_counted
-from reservelake.llm.warc_records import Salvager, Stretch, encode_record, sha1_label
+from reservelake.llm.warc_records import TOO_LARGE, Salvager, Stretch, encode_record, sha1_label
 from reservelake.operators.joins import join_lookup
 from reservelake.session import materialize, size_setting
 from reservelake.sources.arrow_io import creating, open_folder
@@ -100,16 +100,17 @@ def scan_archives(
     A record is sound if its gzip checksum, header, length and digests hold. After a failed check
     the reader searches for the next gzip member or version line that starts a sound record. The
     bytes passed over are a gap: a row with only ``path``, ``offset``, ``length`` and its ``fault``.
-    A member that unpacks to more than ``max_record_bytes`` is a gap too. An archive larger than
-    ``split_bytes`` is read by several tasks. An empty archive gives no rows.
+    A record of more than ``max_record_bytes`` is a gap too. A gzip member may hold any number of
+    records, whose rows all have the member's place. An archive larger than ``split_bytes`` is read
+    by several tasks. An empty archive gives no rows.
     """
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held_bytes = [], 0
         for part, stretches in _walks(parts, max_record_bytes):
-            for stretch in stretches:
-                rows += _rows_of(part["path"], stretch)
-                held_bytes += sum(len(record.payload) for record in stretch.records)
+            for row in chain.from_iterable(_rows_of(part["path"], one) for one in stretches):
+                rows.append(row)
+                held_bytes += len(row.get("payload", b""))
                 if held_bytes >= SLICE_BYTES or len(rows) >= SLICE_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, SCAN_SCHEMA)
                     rows, held_bytes = [], 0
@@ -209,14 +210,15 @@ def _walks(
             yield part, Salvager(file, max_record_bytes).stretches(part["start"], part["stop"])
 
 
-def _rows_of(path: str, stretch: Stretch) -> list[dict]:
+def _rows_of(path: str, stretch: Stretch) -> Iterator[dict]:
     place = {"path": path, "offset": stretch.start, "length": stretch.stop - stretch.start}
     if stretch.fault:
-        return [place | {"fault": stretch.fault}]
-    return [
-        place | {"payload": payload} | {name: fields.get(key) for name, key in TEXT_FIELDS.items()}
-        for fields, payload in stretch.records
-    ]
+        yield place | {"fault": stretch.fault}
+    for fields, payload in stretch.records:
+        texts = {name: fields.get(key) for name, key in TEXT_FIELDS.items()}
+        yield place | {"payload": payload} | texts
+    for _ in range(stretch.oversized):
+        yield place | {"fault": TOO_LARGE}
 
 
 def _split(archives: DataFrame, split_bytes: int, max_record_bytes: int, tasks: int) -> DataFrame:

@@ -4,7 +4,9 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ REQUIRED_FIELDS = {"warc-record-id", "warc-type", "warc-date", "content-length"}
 DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 READ_BYTES = 1 << 20
 STEP_BYTES = 1 << 13
+TOO_LARGE = "record too large"
 
 
 class Damage(Exception):
@@ -34,12 +37,17 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """Bytes of a file: a sound gzip member or plain record, or else a gap with its first fault."""
+    """Bytes of a file: a sound gzip member or plain record, or else a gap with its first fault.
+
+    The ``records`` of a large member can be gone through once, while the file is open. Those over
+    the size limit are not among them, and are counted as ``oversized``.
+    """
 
     start: int
     stop: int
-    records: list[Record]
+    records: Iterable[Record]
     fault: str | None = None
+    oversized: int = 0
 
 
 def sha1_label(content: bytes) -> str:
@@ -55,7 +63,95 @@ def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, wbits=GZIP_WINDOW) if compress else record
 
 
-class Salvager:
+class _RecordReader(ABC):
+    """Parses and checks the records in some bytes."""
+
+    max_record_bytes: int
+
+    @abstractmethod
+    def _read(self, start: int, length: int) -> bytes:
+        """So many bytes from ``start``, or fewer at the end."""
+
+    def _header(self, start: int) -> tuple[dict[str, str], int, int]:
+        """A record's fields, and the start and length of its block."""
+        if not VERSION_LINE.match(self._read(start, LONGEST_MARK)):
+            raise Damage("no record starts here")
+        header_end = self._find(HEADER_END, start, start + self.max_record_bytes + 1)
+        if header_end - start > self.max_record_bytes or not self._has_blank_line(header_end):
+            raise Damage("header has no end")
+        fields = _parse_fields(self._read(start, header_end - start))
+        return fields, header_end + len(BLANK_LINE), int(fields["content-length"])
+
+    def _record_end(self, block_end: int) -> int:
+        if not self._has_blank_line(block_end):
+            raise Damage("record does not end at its length")
+        return block_end + len(BLANK_LINE)
+
+    def _has_blank_line(self, position: int) -> bool:
+        return self._read(position, len(BLANK_LINE)) == BLANK_LINE
+
+    def _find(self, mark: re.Pattern, start: int, stop: int) -> int:
+        for position in range(start, stop, STEP_BYTES):
+            if not (content := self._read(position, STEP_BYTES + LONGEST_MARK)):
+                break
+            if found := mark.search(content):
+                return position + found.start()
+        return stop
+
+
+class _Member(_RecordReader):
+    """A gzip member, unpacked record by record. Positions count from the first byte still held."""
+
+    def __init__(self, read_packed: Callable[[int, int], bytes], start: int, max_record_bytes: int):
+        self.read_packed, self.stop, self.max_record_bytes = read_packed, start, max_record_bytes
+        self.passed_bytes, self.oversized = 0, 0
+        self._inflater, self._held = zlib.decompressobj(GZIP_WINDOW), bytearray()
+
+    def records(self) -> Iterator[Record]:
+        """The records within the size limit. The member's checksum is known only after the last."""
+        try:
+            while self._read(0, 1):
+                fields, block_start, length = self._header(0)
+                fits = length <= self.max_record_bytes
+                block = self._read(block_start, length) if fits else b""
+                self._pass(block_start + length)
+                end = self._record_end(0)
+                if fits:
+                    yield _checked_record(fields, block)
+                else:
+                    self.oversized += 1
+                self._pass(end)
+        except Damage:
+            # A fault of the gzip stream explains any other, so it is the one to report.
+            while not self._inflater.eof:
+                self._inflate()
+            raise
+
+    def _read(self, start: int, length: int) -> bytes:
+        while len(self._held) < start + length and not self._inflater.eof:
+            self._held += self._inflate()
+        return bytes(memoryview(self._held)[start : start + length])
+
+    def _pass(self, length: int) -> None:
+        self.passed_bytes += length
+        while len(self._held) < length and not self._inflater.eof:
+            length -= len(self._held)
+            self._held = bytearray(self._inflate())
+        del self._held[:length]
+
+    def _inflate(self) -> bytes:
+        packed = self.read_packed(self.stop, STEP_BYTES)
+        if not packed:
+            raise Damage("gzip member cut off")
+        try:
+            content = self._inflater.decompress(packed)
+        except zlib.error as error:
+            raise Damage("gzip member corrupt") from error
+        self.stop += len(packed) - len(self._inflater.unused_data)
+        return content
+
+
+class Salvager(_RecordReader):
     """Reads an archive through a small window, and takes up the thread again after damage."""
 
     def __init__(self, file: pa.NativeFile, max_record_bytes: int):
@@ -70,7 +166,7 @@ class Salvager:
                 sound = self._sound_stretch(position)
             except Damage as damage:
                 fault = fault or str(damage)
-                position = self._find(POSSIBLE_START, position + 1)
+                position = self._find(POSSIBLE_START, position + 1, self.size)
                 continue
             if position >= stop:
                 break
@@ -83,59 +179,26 @@ class Salvager:
 
     def _sound_stretch(self, start: int) -> Stretch:
         if self._read(start, len(GZIP_START)) != GZIP_START:
-            record, stop = self._plain_record(start)
-            return Stretch(start, stop, [record])
-        content, stop = self._inflate(start)
-        member, records, position = Salvager(pa.BufferReader(content), len(content)), [], 0
-        while position < len(content):
-            record, position = member._plain_record(position)
+            return self._plain_stretch(start)
+        member, records = _Member(self._read, start, self.max_record_bytes), []
+        checked = member.records()
+        for record in checked:
+            if records and member.passed_bytes > READ_BYTES:
+                # Too much to hold: check the rest now, and unpack the member again on demand.
+                records = _Member(self._read, start, self.max_record_bytes).records()
+                deque(checked, maxlen=0)
+                break
             records.append(record)
-        return Stretch(start, stop, records)
-
-    def _inflate(self, start: int) -> tuple[bytearray, int]:
-        inflater, content, position = zlib.decompressobj(GZIP_WINDOW), bytearray(), start
-        while not inflater.eof:
-            packed = self._read(position, STEP_BYTES)
-            if not packed:
-                raise Damage("gzip member cut off")
-            position += len(packed)
-            try:
-                content += inflater.decompress(packed)
-            except zlib.error as error:
-                raise Damage("gzip member corrupt") from error
-            if len(content) > self.max_record_bytes:
-                raise Damage("record too large")
-        return content, position - len(inflater.unused_data)
-
-    def _plain_record(self, start: int) -> tuple[Record, int]:
-        if not VERSION_LINE.match(self._read(start, LONGEST_MARK)):
-            raise Damage("no record starts here")
-        header_end = self._find(HEADER_END, start)
-        if not self._has_blank_line(header_end) or header_end - start > self.max_record_bytes:
-            raise Damage("header has no end")
-        fields = _parse_fields(self._read(start, header_end - start))
-        block_start, length = header_end + len(BLANK_LINE), int(fields["content-length"])
-        if not self._has_blank_line(block_start + length):
-            raise Damage("record does not end at its length")
-        if length > self.max_record_bytes:
-            raise Damage("record too large")
-        block = self._read(block_start, length)
-        is_http = fields.get("content-type", "").lower().startswith("application/http")
-        payload = block.partition(BLANK_LINE)[2] if is_http else block
-        if "warc-block-digest" in fields:
-            _check_digest(fields["warc-block-digest"], block)
-        if "warc-payload-digest" in fields and fields["warc-type"] != "revisit":
-            _check_digest(fields["warc-payload-digest"], payload)
-        return Record(fields, payload), block_start + length + len(BLANK_LINE)
-
-    def _has_blank_line(self, position: int) -> bool:
-        return self._read(position, len(BLANK_LINE)) == BLANK_LINE
+        if member.oversized and not records:
+            raise Damage(TOO_LARGE)
+        return Stretch(start, member.stop, records, oversized=member.oversized)
 
-    def _find(self, mark: re.Pattern, start: int) -> int:
-        for position in range(start, self.size, STEP_BYTES):
-            if found := mark.search(self._read(position, STEP_BYTES + LONGEST_MARK)):
-                return position + found.start()
-        return self.size
+    def _plain_stretch(self, start: int) -> Stretch:
+        fields, block_start, length = self._header(start)
+        stop = self._record_end(block_start + length)
+        if length > self.max_record_bytes:
+            raise Damage(TOO_LARGE)
+        return Stretch(start, stop, [_checked_record(fields, self._read(block_start, length))])
 
     def _read(self, start: int, length: int) -> bytes:
         length, offset = min(length, self.size - start), start - self._window_start
@@ -147,6 +210,16 @@ class Salvager:
         return self._window[offset : offset + length]
 
 
+def _checked_record(fields: dict[str, str], block: bytes) -> Record:
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    payload = block.partition(BLANK_LINE)[2] if is_http else block
+    if "warc-block-digest" in fields:
+        _check_digest(fields["warc-block-digest"], block)
+    if "warc-payload-digest" in fields and fields["warc-type"] != "revisit":
+        _check_digest(fields["warc-payload-digest"], payload)
+    return Record(fields, payload)
+
+
 def _parse_fields(header: bytes) -> dict[str, str]:
     fields = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")[1:]:

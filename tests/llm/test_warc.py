@@ -109,6 +109,23 @@ def test_a_split_archive_reads_like_a_whole_one_and_its_gaps_are_logged(spark, t
     assert values(gaps, "length") == [4, *(36 * n for n in range(5, 41, 5))]
 
 
+def test_the_size_limit_holds_for_each_record_of_a_member(spark, tmp_path):
+    contents = [random.Random(n).randbytes(200_000 if n == 7 else 50_000) for n in range(60)]
+    member = gzip.compress(b"".join(record(n, one, False) for n, one in enumerate(contents)))
+    (tmp_path / "one.warc.gz").write_bytes(member + record(60, b"next", True))
+
+    scan = warc.scan_archives(warc.list_archives(spark, str(tmp_path)), max_record_bytes=100_000)
+
+    rows = scan.collect()
+    assert [row.fault for row in rows if row.fault] == ["record too large"]
+    assert [row.payload for row in rows if not row.fault] == [*contents[:7], *contents[8:], b"next"]
+
+
+def test_a_large_member_with_a_wrong_checksum_gives_no_records():
+    member = gzip.compress(record(1, bytes(50_000), False) * 60)
+    assert [s.fault for s in walk(member[:-8] + bytes(8))] == ["gzip member corrupt"]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archives = warc.write_archives(frame(spark, PAGES, []), str(tmp_path / "crawl"))
     assert warc.scan_archives(archives).isEmpty()
