@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reservelake.llm.batches import rebatched
 from reservelake.llm.frames import join_counted
 from reservelake.session import materialize
 
@@ -37,15 +38,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` holds two columns of ids. Alternating large-star and small-star steps (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014) turn each component into a star in few
-    steps, even if it is a long chain. A graph within ``links_per_task`` is finished by one task.
+    steps, even if it is a long chain. Before that, each task contracts the links of its own
+    partition, ``links_per_task`` at a time.
     """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars_of, rebatched(batches, links_per_task))
+
     ends = [F.col(name).cast("long") for name in links.columns]
-    edges = _stored(links.select(F.greatest(*ends), F.least(*ends)))
-    while edges.count() > links_per_task:
-        if _all_stars(edges):
-            return edges
+    stars = links.select(*ends).dropna().mapInArrow(contract, "node long, component long")
+    edges = _stored(stars.distinct())
+    while not _all_stars(edges):
         edges = _small_star(_large_star(edges))
-    return _stored(edges.coalesce(1).mapInArrow(_stars_of_task, "node long, component long"))
+    return edges
 
 
 def _stored(edges: DataFrame) -> DataFrame:
@@ -77,10 +82,10 @@ def _all_stars(edges: DataFrame) -> bool:
     return roles.groupBy("node").count().where("count > 1").isEmpty()
 
 
-def _stars_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars_of(links: pa.RecordBatch) -> pa.RecordBatch:
     sets = DisjointSets()
-    for batch in batches:
-        for first, second in zip(*(column.to_pylist() for column in batch.columns)):
-            sets.merge(first, second)
-    if nodes := list(sets.parents):
-        yield pa.record_batch({"node": nodes, "component": [sets.least(node) for node in nodes]})
+    for first, second in zip(*(column.to_pylist() for column in links.columns)):
+        sets.merge(first, second)
+    nodes = list(sets.parents)
+    columns = [pa.array(ids, pa.int64()) for ids in (nodes, map(sets.least, nodes))]
+    return pa.record_batch(columns, names=["node", "component"])

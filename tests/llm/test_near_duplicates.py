@@ -2,13 +2,14 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reservelake.llm import queries
+from reservelake.llm import components, queries
 from reservelake.llm.components import connected_components
 from reservelake.llm.minhash import MinHash
 from reservelake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -112,3 +113,14 @@ def test_star_steps_find_the_components_of_chains_and_hubs(spark):
 
     expected = least_reachable(nodes, links).items()
     assert values(found, "node", "component") == sorted((a, b) for a, b in expected if a != b)
+
+
+def test_star_steps_join_the_partitions_of_a_small_graph_too(spark):
+    links = [*pairwise(range(12)), (20, 20), (21, None)]
+    spread = frame(spark, "a long, b long", links).repartition(4, "a")
+
+    with patch.object(components, "_large_star", wraps=components._large_star) as step:
+        found = connected_components(spread)
+
+    assert step.called
+    assert values(found, "node", "component") == [(node, 0) for node in range(1, 12)]
