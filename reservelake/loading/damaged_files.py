@@ -3,7 +3,7 @@
 import zlib
 from collections.abc import Sequence
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -92,4 +92,5 @@ class Screened:
             frames.append(self.file_format.read(stage, intact, schema))
         if damaged := [file for file in screened if file.problem is not None]:
             frames.append(reject_files(stage.spark, damaged, schema))
-        return reduce(DataFrame.unionByName, frames)
+        # Records of long text files carry their place in the file, which a rejected file lacks.
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

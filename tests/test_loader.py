@@ -16,6 +16,7 @@ from reservelake.queries.inputs import TABLES
 from reservelake.schemas import LOAD_LEDGER, RESULT_KEY, STAGE_LISTING
 from reservelake.sources.stage import file_groups
 from reservelake.sources.tables import Draft
+from reservelake.sources.text_files import WHOLE_PACKED_BYTES
 from reservelake.streaming.pipes import Pipe
 from tests.building import RESULT, SimulatedStop, StageFolder, frame, stop, values
 
@@ -145,6 +146,28 @@ def test_no_cut_or_altered_gzip_file_leaves_a_row(stage, lake):
     assert lake.raw(feeds.RESULTS).read().count() == 2
 
 
+@pytest.mark.parametrize("is_suspect", [True, False])
+def test_a_long_gzip_file_loads_beside_a_damaged_one(stage, lake, table, is_suspect):
+    lines = b"R1,BASE,P1,C1,2025-12-31,IFRS17\n" * 2500
+    whole = gzip.compress(b"header\n" + lines + b"bad\n" + lines, compresslevel=0)
+    assert len(whole) > WHOLE_PACKED_BYTES
+    stage.put("long_results.csv.gz", whole)
+    stage.put("cut_results.csv.gz", whole[:1000])
+    stage.put("long_cut_results.csv.gz", whole[:-20])
+
+    if is_suspect:
+        flows.load_suspect_results(stage, lake)
+    else:
+        Loader(stage, feeds.LEGACY_RESULTS, table).load()
+
+    assert values(table.ledger(), "file_path", "status", "row_count", "first_error_line") == [
+        ("cut_results.csv.gz", "LOAD_FAILED", 0, None),
+        ("long_cut_results.csv.gz", "LOAD_FAILED", 0, None),
+        ("long_results.csv.gz", "PARTIALLY_LOADED", 5000, 2502),
+    ]
+    assert values(table.read(), "file_path") == ["long_results.csv.gz"] * 5000
+
+
 def test_a_forced_reload_takes_known_files_only_and_counts_what_it_repeats(stage, table):
     bulk = Loader(stage, feeds.RESULTS, table)
     stage.put_results("loaded", {}, {})
