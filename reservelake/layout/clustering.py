@@ -1,11 +1,13 @@
 """Sorting a table across its files, so that a filter on the sort key skips most of them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reservelake.functions.arithmetic import MB
 from reservelake.layout.file_size import RECOMMENDED_SIZE, FileSize
 from reservelake.schemas import CASHFLOWS_RAW, RESULTS_RAW
 from reservelake.session import estimated_bytes
@@ -16,17 +18,29 @@ SORT_KEYS = {
     RESULTS_RAW: ("valuation_date", "reporting_standard", "cohort_id", "run_id"),
     CASHFLOWS_RAW: ("run_id", "model_point_id", "projection_month"),
 }
+# How much one task sorts. In memory, rows take many times the room that they do in a file.
+SLICE_BYTES = 128 * MB
+# What a sort holds for each row and each value, besides the bytes of texts.
+ROW_OVERHEAD, VALUE_OVERHEAD = 64, 8
 
 
 def cluster(
-    rows: DataFrame, path: str, keys: Sequence[str], size: FileSize = RECOMMENDED_SIZE
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    size: FileSize = RECOMMENDED_SIZE,
+    slice_bytes: int = SLICE_BYTES,
 ) -> SnapshotTable:
     """Make the stored ``rows`` the next version of the table at ``path``, one key range per file.
 
     The rows of a frequent key spread over neighbouring files by their content, and exact copies by
     the input partition they come from. Sorting changes how well rows compress, so a first result
     whose files miss the size band is cut once more by its measured size.
+
+    A file has one writer, but that task need not sort it: its key range is sorted by many tasks, in
+    slices that take about ``slice_bytes`` of memory.
     """
+    slices = math.ceil(_bytes_in_memory(rows) / slice_bytes)
 
     def files_for(stored: DataFrame) -> int:
         # Key ranges differ in size, so where there are several they aim at the middle of the band.
@@ -34,8 +48,11 @@ def cluster(
         return max(1, math.ceil(total / size.aim), 2 * total // (size.least + size.most))
 
     def in_key_ranges(stored: DataFrame) -> DataFrame:
+        files = files_for(stored)
+        per_file = max(1, math.ceil(slices / files))
         tied = stored.withColumn("_tie", F.xxhash64(*stored.columns, F.spark_partition_id()))
-        return tied.repartitionByRange(files_for(stored), *keys, "_tie").sortWithinPartitions(*keys)
+        ranges = tied.repartitionByRange(files * per_file, *keys, "_tie").drop("_tie")
+        return _concatenated(ranges.sortWithinPartitions(*keys), files, per_file)
 
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     with table.committing() as draft, draft.workspace() as trial:
@@ -47,3 +64,45 @@ def cluster(
         else:
             draft.write(in_key_ranges(written))
     return table
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    texts = (F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    fixed = F.lit(ROW_OVERHEAD + VALUE_OVERHEAD * len(rows.columns))
+    width = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)
+    return rows.select(F.zeroifnull(F.sum(width))).first()[0]
+
+
+def _concatenated(slices: DataFrame, files: int, per_file: int) -> DataFrame:
+    """Make one partition of every ``per_file`` neighbouring ones, keeping the order of all rows.
+
+    A shuffle loses that order, and ``coalesce`` picks partitions by where they lie. So rows travel
+    in compressed batches, and putting those in order takes about as much memory as the file's size.
+    """
+    if per_file == 1:
+        return slices
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch["packed"]:
+                yield from pa.ipc.open_stream(packed.as_buffer())
+
+    places = {
+        "file_no": F.expr(f"int(spark_partition_id() div {per_file})"),
+        "batch_no": F.monotonically_increasing_id(),
+    }
+    return (
+        slices.mapInArrow(pack, "packed binary")
+        .withColumns(places)
+        .repartitionById(files, "file_no")
+        .sortWithinPartitions("batch_no")
+        .mapInArrow(unpack, slices.schema)
+    )

@@ -19,7 +19,7 @@ from reservelake.queries import files
 from reservelake.queries.inputs import read_table
 from reservelake.reports.storage import clustering_depth
 from reservelake.schemas import CASHFLOWS_RAW, RESULTS_RAW
-from reservelake.session import estimated_bytes
+from reservelake.session import estimated_bytes, materialize
 from tests.building import StageFolder, cashflows, values
 from tests.comparing import assert_same_rows
 
@@ -34,6 +34,26 @@ def assert_files_do_not_interleave(rows, keys):
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
 
+def assert_files_are_sorted(folder, keys):
+    for file in ds.dataset(folder / "commit_no=0/part=rows").get_fragments():
+        found = file.to_table(columns=list(keys))
+        assert found.equals(found.sort_by([(key, "ascending") for key in keys]))
+
+
+@pytest.fixture
+def largest_sorts(spark, monkeypatch):
+    """For each sort within partitions that a test causes, the most rows that one task gets."""
+    frame_type, found = type(spark.range(0)), []
+    sort = frame_type.sortWithinPartitions
+
+    def counting_sort(rows, *keys):
+        found.append(max(values(rows.groupBy(F.spark_partition_id()).count(), "count")))
+        return sort(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "sortWithinPartitions", counting_sort)
+    return found
+
+
 def put_cashflows(stage, path, count, **more):
     draw = random.Random(path)
     table = pa.table({"net_cashflow": [draw.random() for _ in range(count)], **more})
@@ -77,6 +97,31 @@ def test_copies_of_one_row_spread_and_other_keys_can_skip_their_files(spark, tmp
     assert (sum(may_match), len(may_match)) == (1, 8)
 
 
+def test_a_small_file_that_is_large_in_memory_is_sorted_by_many_tasks(
+    spark, tmp_path, largest_sorts
+):
+    keys = SORT_KEYS[CASHFLOWS_RAW]
+    rows = spark.range(0, 150_000, 1, 4).selectExpr(
+        "'R1' AS run_id",
+        "string(id % 1000) AS model_point_id",
+        "int(id div 1000) AS projection_month",
+        "repeat('x', 2000) AS note",
+    )
+    rows = materialize(rows, "wide-rows")
+
+    table = cluster(rows, str(tmp_path), keys)
+
+    assert max(largest_sorts) < 90_000
+    assert len(list(tmp_path.glob("commit_no=0/part=rows/*.parquet"))) == 1
+    assert_files_are_sorted(tmp_path, keys)
+    shown = (*keys, F.crc32("note").alias("note"))
+    assert_same_rows(table.read().select(*shown), rows.select(*shown))
+
+
+def test_an_empty_table_can_be_clustered(spark, tmp_path):
+    assert cluster(cashflows(spark), str(tmp_path), SORT_KEYS[CASHFLOWS_RAW]).read().isEmpty()
+
+
 @pytest.mark.parametrize("page", [25, 10_000])
 def test_compaction_fills_the_size_band_and_touches_no_value(spark, stage, tmp_path, page):
     for number in range(60):
