@@ -34,8 +34,8 @@ def cluster(
     """Make the stored ``rows`` the next version of the table at ``path``, one key range per file.
 
     The rows of a frequent key spread over neighbouring files by their content, and exact copies by
-    the input partition they come from. Sorting changes how well rows compress, so a first result
-    whose files miss the size band is cut once more by its measured size.
+    their place in the input. Sorting changes how well rows compress, so a first result whose files
+    miss the size band is cut once more by its measured size.
 
     A file has one writer, but that task need not sort it: its key range is sorted by many tasks, in
     slices that take about ``slice_bytes`` of memory.
@@ -50,9 +50,12 @@ def cluster(
     def in_key_ranges(stored: DataFrame) -> DataFrame:
         files = files_for(stored)
         per_file = max(1, math.ceil(slices / files))
-        tied = stored.withColumn("_tie", F.xxhash64(*stored.columns, F.spark_partition_id()))
-        ranges = tied.repartitionByRange(files * per_file, *keys, "_tie").drop("_tie")
-        return _concatenated(ranges.sortWithinPartitions(*keys), files, per_file)
+        ties = {
+            "_tie": F.xxhash64(*stored.columns, F.spark_partition_id()),
+            "_place": F.monotonically_increasing_id(),
+        }
+        ranges = stored.withColumns(ties).repartitionByRange(files * per_file, *keys, *ties)
+        return _concatenated(ranges.drop(*ties).sortWithinPartitions(*keys), files, per_file)
 
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     with table.committing() as draft, draft.workspace() as trial:

@@ -118,6 +118,32 @@ def test_a_small_file_that_is_large_in_memory_is_sorted_by_many_tasks(
     assert_same_rows(table.read().select(*shown), rows.select(*shown))
 
 
+def test_results_that_are_cut_a_second_time_are_sorted_in_slices_again(
+    spark, tmp_path, largest_sorts
+):
+    keys = SORT_KEYS[RESULTS_RAW]
+    rows = spark.range(0, 12_000, 1, 4).selectExpr(
+        "date_add(DATE '2025-12-31', int(id % 2)) AS valuation_date",
+        "'IFRS17' AS reporting_standard",
+        "IF(id % 10 > 0, 'LARGE-COHORT', 'É' || id % 7) AS cohort_id",
+        "'RUN-' || id % 3 AS run_id",
+        "IF(id % 9 > 0, CAST(xxhash64(id) / 1e4 AS decimal(18,2)), NULL) AS risk_adjustment",
+        "TIMESTAMP_NTZ '2026-01-01 00:00:00.000001' AS loaded_at",
+    )
+    # Stored without any compression, the rows seem to need more files than they do.
+    rows = materialize(rows, "bulky", compression="none", **{"parquet.enable.dictionary": False})
+
+    table = cluster(rows, str(tmp_path), keys, SMALL_BAND, slice_bytes=50_000)
+
+    assert max(largest_sorts) < 800
+    sizes = [file.stat().st_size for file in tmp_path.glob("commit_no=0/part=rows/*.parquet")]
+    assert len(sizes) < estimated_bytes(rows) / SMALL_BAND.most
+    assert all(SMALL_BAND.least <= size <= SMALL_BAND.most for size in sizes)
+    assert_files_do_not_interleave(table.read().select("*", "_metadata.file_name"), keys)
+    assert_files_are_sorted(tmp_path, keys)
+    assert_same_rows(table.read(), rows)
+
+
 def test_an_empty_table_can_be_clustered(spark, tmp_path):
     assert cluster(cashflows(spark), str(tmp_path), SORT_KEYS[CASHFLOWS_RAW]).read().isEmpty()
 
