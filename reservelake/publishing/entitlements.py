@@ -1,5 +1,7 @@
 """Row-level access: a mapping table grants consumers reporting standards and cohorts."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from reservelake.session import materialize
 
 GRANT_SCOPE = ("reporting_standard", "cohort_id")
 ANY = "*"
+# How many rows a task of a delivery gets on average, counting each once per consumer.
+ROWS_PER_PORTION = 500_000
+# Pieces are dealt out by hash, so it takes several for a portion to make portions even.
+PIECES_PER_PORTION = 8
 
 
 def live_grants(entitlements: DataFrame) -> DataFrame:
@@ -46,6 +52,25 @@ def entitled_rows(view: DataFrame, scopes: DataFrame, *also: str) -> DataFrame:
     return covered.select("consumer_id", *also, *view.columns)
 
 
+def entitled_portions(view: DataFrame, scopes: DataFrame, *also: str) -> DataFrame:
+    """The ``entitled_rows`` of a large ``view``, in partitions of about ``ROWS_PER_PORTION``.
+
+    A task that writes to several folders first sorts all its rows. Each scope is therefore cut into
+    pieces by its rows times its consumers. Rows move once, and are only then copied per consumer.
+    """
+    holders = F.collect_list(F.struct("consumer_id", *also)).alias("_holders")
+    counts = view.groupBy(*GRANT_SCOPE).agg(F.count("*").alias("_rows"))
+    sized = scopes.groupBy(*GRANT_SCOPE).agg(holders).join(counts, list(GRANT_SCOPE))
+    portions = F.col("_rows") * F.size("_holders") / ROWS_PER_PORTION
+    plan = materialize(sized.withColumn("_portions", portions).drop("_rows"), "portions")
+    needed = math.ceil(plan.select(F.zeroifnull(F.sum("_portions"))).first()[0])
+    tasks = max(needed, view.sparkSession.sparkContext.defaultParallelism)
+    piece = F.pmod(F.xxhash64(*view.columns), F.ceil(F.col("_portions") * PIECES_PER_PORTION))
+    covered = join_lookup(view, plan, GRANT_SCOPE, "inner", spread_by=view.columns)
+    dealt = covered.repartition(tasks, *GRANT_SCOPE, piece)
+    return dealt.select(F.inline("_holders"), *view.columns)
+
+
 def view_for_consumer(view: DataFrame, entitlements: DataFrame, consumer: str) -> DataFrame:
     """Any published ``view`` as ``consumer`` sees it; empty without a live grant."""
     scopes = granted_scopes(view, entitlements.where(F.col("consumer_id") == consumer))

@@ -24,6 +24,7 @@ from reservelake.operators.joins import restrict_to
 from reservelake.operators.summary import SUMMARY_COLUMNS, combine, summarize, summary_schema
 from reservelake.publishing.entitlements import (
     GRANT_SCOPE,
+    entitled_portions,
     entitled_rows,
     granted_scopes,
     live_grants,
@@ -149,13 +150,13 @@ class Share:
 
     def _detail(self, new_rows: DataFrame, earlier_commits: range, held: DataFrame) -> DataFrame:
         """New rows for all scopes, and earlier rows only for those that a consumer has just got."""
-        rows = entitled_rows(new_rows.select(*DETAIL_COLUMNS), held, "lot")
+        rows = entitled_portions(new_rows.select(*DETAIL_COLUMNS), held, "lot")
         fresh = held.where("is_fresh").join(self._latest(TOTALS), list(GRANT_SCOPE), "left_semi")
         if earlier_commits and not fresh.isEmpty():
             earlier = self._additions(earlier_commits).select(*DETAIL_COLUMNS)
             cohorts = fresh.select("cohort_id").distinct()
             earlier = restrict_to(earlier, cohorts, "cohort_id", spread_by=DETAIL_COLUMNS)
-            rows = rows.union(entitled_rows(earlier, held.where("is_fresh"), "lot"))
+            rows = rows.union(entitled_portions(earlier, held.where("is_fresh"), "lot"))
         return rows
 
     def _per_view(self, consumers: DataFrame, *counts: DataFrame) -> DataFrame:

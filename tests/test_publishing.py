@@ -149,6 +149,27 @@ def test_a_refresh_writes_only_changes_and_survives_a_stop(spark, lake, enriched
     assert_same_rows(share.audit(manifest), manifest)
 
 
+@pytest.mark.parametrize("granted_later", [False, True])
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_the_detail_of_one_large_file_is_delivered_by_many_tasks(
+    spark, lake, tmp_path, monkeypatch, configure, granted_later, broadcast_limit
+):
+    monkeypatch.setattr("reservelake.publishing.entitlements.ROWS_PER_PORTION", 300)
+    rows = results(spark, *({"bel": number} for number in range(2000)), {"cohort": "C2"})
+    lake.enriched.write(enrich(rows, metadata(spark, {})).coalesce(1))
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    share, consumers = Share(lake.enriched, str(tmp_path), [DETAIL_VIEW]), ("a", "b", "c")
+    if granted_later:
+        share.refresh(frame(spark, ENTITLEMENTS, []))
+
+    share.refresh(frame(spark, ENTITLEMENTS, [(name, "*", "C1", False) for name in consumers]))
+
+    # A task writes one file for each consumer.
+    files = (tmp_path / "live").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) * len(consumers) < 900
+    assert all(amounts(share, name) == list(range(2000)) for name in consumers)
+
+
 def test_a_share_follows_results_metadata_and_grants_by_itself(
     spark, lake, raw_results, raw_metadata, tmp_path
 ):
