@@ -89,11 +89,14 @@ def load_and_publish(stage: Stage, lake: Lake, metadata: DataFrame | None = None
     return lake.publish_summary()
 
 
-def derived_tables(results: AppendOnlySource, metadata: AppendOnlySource, lake: Lake) -> Flow:
+def derived_tables(
+    results: AppendOnlySource, metadata: AppendOnlySource, lake: Lake, *, with_totals: bool = False
+) -> Flow:
     """The refreshes of the derived enriched table and of the summary on top of it."""
+    silver = lake.derived_enriched
     return Flow(
-        EnrichedRefresh(results, metadata, lake.job_log, lake.derived_enriched),
-        SummaryRefresh(lake.derived_enriched, lake.job_log, lake.derived_summary),
+        EnrichedRefresh(results, metadata, lake.job_log, silver, with_totals=with_totals),
+        SummaryRefresh(silver, lake.job_log, lake.derived_summary),
     )
 
 
@@ -104,8 +107,11 @@ def shared_tables(
     lake: Lake,
     share: Share,
 ) -> Flow:
-    """The ``derived_tables``, followed by a ``share`` of the enriched one."""
-    refreshes = derived_tables(results, metadata, lake)
+    """The ``derived_tables``, followed by a ``share`` of the enriched one.
+
+    New rows are totalled once, for both the summary and the share.
+    """
+    refreshes = derived_tables(results, metadata, lake, with_totals=True)
     return Flow(*refreshes, ShareRefresh(share, entitlements, lake.job_log))
 
 

@@ -52,14 +52,17 @@ def entitled_rows(view: DataFrame, scopes: DataFrame, *also: str) -> DataFrame:
     return covered.select("consumer_id", *also, *view.columns)
 
 
-def entitled_portions(view: DataFrame, scopes: DataFrame, *also: str) -> DataFrame:
+def entitled_portions(
+    view: DataFrame, sizes: DataFrame, scopes: DataFrame, *also: str
+) -> DataFrame:
     """The ``entitled_rows`` of a large ``view``, in partitions of about ``ROWS_PER_PORTION``.
 
     A task that writes to several folders first sorts all its rows. Each scope is therefore cut into
     pieces by its rows times its consumers. Rows move once, and are only then copied per consumer.
+    ``sizes`` must hold one row for every scope that occurs in ``view``, with its ``row_count``.
     """
     holders = F.collect_list(F.struct("consumer_id", *also)).alias("_holders")
-    counts = view.groupBy(*GRANT_SCOPE).agg(F.count("*").alias("_rows"))
+    counts = sizes.select(*GRANT_SCOPE, F.col("row_count").alias("_rows"))
     sized = scopes.groupBy(*GRANT_SCOPE).agg(holders).join(counts, list(GRANT_SCOPE))
     portions = F.col("_rows") * F.size("_holders") / ROWS_PER_PORTION
     plan = materialize(sized.withColumn("_portions", portions).drop("_rows"), "portions")

@@ -21,7 +21,8 @@ from reservelake.functions.measures import NET_LIABILITY
 from reservelake.functions.times import moment, utc_now
 from reservelake.operators.enrichment import IS_ADDITION, EnrichedTable
 from reservelake.operators.joins import restrict_to
-from reservelake.operators.summary import SUMMARY_COLUMNS, combine, summarize, summary_schema
+from reservelake.operators.run_totals import TOTALS_KEY, added_totals, totals_schema
+from reservelake.operators.summary import SUMMARY_COLUMNS, combine
 from reservelake.publishing.entitlements import (
     GRANT_SCOPE,
     entitled_portions,
@@ -52,7 +53,6 @@ MANIFEST = columns(
 )
 # The parts of a delivery besides its manifest.
 TOTALS, HELD, WITHDRAWN, OUTBOX = "totals", "held", "withdrawn", "outbox"
-TOTALS_KEY = (*COHORT_KEY, "run_id", "is_primary")
 HELD_KEY = ["consumer_id", *GRANT_SCOPE]
 
 
@@ -77,7 +77,7 @@ class Share:
         self._file_system.make_folder(self.live)
         self._file_system.make_private_folder(f"{self.path}/provider")
         parts = {
-            TOTALS: columns(summary_schema(silver.rounded), run_id=TEXT, is_primary=FLAG),
+            TOTALS: columns(totals_schema(silver), new_count=COUNT),
             HELD: columns(**dict.fromkeys(HELD_KEY, TEXT), lot=LongType(), is_fresh=FLAG),
             WITHDRAWN: columns(lot=LongType()),
         }
@@ -88,22 +88,21 @@ class Share:
         """Deliver what is new in the rows and in the grants, and return the manifest."""
         self._hand_over()
         done, newest = self.deliveries.followed("silver"), self.silver.last_commit()
-        with self.deliveries.committing(f"silver@{newest}") as draft:
-            new_rows = self._additions(range(done + 1, newest + 1))
-            all_totals = self._latest(TOTALS).unionByName(summarize(new_rows, TOTALS_KEY))
-            draft.write(combine(all_totals, TOTALS_KEY), TOTALS)
-            totals = draft.read(TOTALS)
-            held = self._settle_scopes(draft, granted_scopes(totals, entitlements))
+        with self.deliveries.committing(f"silver@{newest}") as draft, draft.workspace() as work:
+            new_commits = range(done + 1, newest + 1)
+            totals = self._update_totals(draft, new_commits)
+            scopes = work.hold(_per_scope(totals), "scopes")
+            held = self._settle_scopes(draft, granted_scopes(scopes, entitlements))
 
             self._file_system.make_folder(draft.folder(OUTBOX))
             figures = []
             for view in self.views:
                 if view == DETAIL_VIEW:
-                    rows = self._detail(new_rows, range(done + 1), held)
-                    counted = entitled_rows(totals, held)
+                    rows = self._detail(new_commits, range(done + 1), scopes, held)
+                    counted = entitled_rows(scopes, held)
                     figures.append((view, counted, "model_point_count", "total_net_liability"))
                 else:
-                    rows = entitled_rows(_from_totals(view, totals), held)
+                    rows = entitled_rows(work.hold(_from_totals(view, totals), view), held)
                     rows = rows.withColumn("lot", F.lit(0))
                     figures.append((view, rows, "1", AMOUNTS[view]))
                 writer = rows.withColumn("view_name", F.lit(view)).write.mode("append")
@@ -134,6 +133,14 @@ class Share:
         """Late metadata only ever adds rows to the views, since they show none of it."""
         return self.silver.history(ROWS, commits).where(IS_ADDITION)
 
+    def _update_totals(self, draft: Draft, commits: range) -> DataFrame:
+        """Store and return the totals after ``commits``, whose rows make up the ``new_count``."""
+        before = self._latest(TOTALS).withColumn("new_count", F.lit(0))
+        added = added_totals(self.silver, commits, TOTALS_KEY)
+        both = before.unionByName(added.withColumn("new_count", F.col("model_point_count")))
+        draft.write(combine(both, TOTALS_KEY, F.sum("new_count").alias("new_count")), TOTALS)
+        return draft.read(TOTALS)
+
     def _settle_scopes(self, draft: Draft, granted: DataFrame) -> DataFrame:
         """Store and return the scopes that consumers will hold, marking those they lack so far.
 
@@ -148,15 +155,19 @@ class Share:
         draft.write(held.withColumns(settled), HELD)
         return draft.read(HELD)
 
-    def _detail(self, new_rows: DataFrame, earlier_commits: range, held: DataFrame) -> DataFrame:
+    def _detail(
+        self, new_commits: range, earlier_commits: range, scopes: DataFrame, held: DataFrame
+    ) -> DataFrame:
         """New rows for all scopes, and earlier rows only for those that a consumer has just got."""
-        rows = entitled_portions(new_rows.select(*DETAIL_COLUMNS), held, "lot")
-        fresh = held.where("is_fresh").join(self._latest(TOTALS), list(GRANT_SCOPE), "left_semi")
+        new_rows = self._additions(new_commits).select(*DETAIL_COLUMNS)
+        rows = entitled_portions(new_rows, _sizes(scopes, "new_count"), held, "lot")
+        sizes = _sizes(scopes, "model_point_count - new_count")
+        fresh = held.where("is_fresh").join(sizes, list(GRANT_SCOPE), "left_semi")
         if earlier_commits and not fresh.isEmpty():
             earlier = self._additions(earlier_commits).select(*DETAIL_COLUMNS)
             cohorts = fresh.select("cohort_id").distinct()
             earlier = restrict_to(earlier, cohorts, "cohort_id", spread_by=DETAIL_COLUMNS)
-            rows = rows.union(entitled_portions(earlier, held.where("is_fresh"), "lot"))
+            rows = rows.union(entitled_portions(earlier, sizes, held.where("is_fresh"), "lot"))
         return rows
 
     def _per_view(self, consumers: DataFrame, *counts: DataFrame) -> DataFrame:
@@ -193,6 +204,15 @@ class Share:
         self._file_system.rename(folder, archived)
 
 
+def _per_scope(totals: DataFrame) -> DataFrame:
+    figures = ("model_point_count", "new_count", "total_net_liability")
+    return totals.groupBy(*GRANT_SCOPE).agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def _sizes(scopes: DataFrame, count: str) -> DataFrame:
+    return scopes.selectExpr(*GRANT_SCOPE, f"{count} AS row_count").where("row_count > 0")
+
+
 def _from_totals(view: str, totals: DataFrame) -> DataFrame:
     if view == SUMMARY_VIEW:
         return combine(totals, COHORT_KEY).select(*SUMMARY_COLUMNS)

@@ -187,6 +187,10 @@ class Table:
         """Where one commit keeps the files of ``part``."""
         return f"{self.path}/commit_no={commit}/part={part}"
 
+    def commit_of(self, file: str) -> int:
+        """The number of the commit that holds one of the table's files."""
+        return int(file.rpartition("/commit_no=")[2].partition("/")[0])
+
     def select_sql(self, columns: Sequence[str]) -> str:
         """A query for a view. Unlike a DataFrame, it looks for new commits each time it is run."""
         return f"SELECT {_column_list(columns)} FROM {self._files_sql(f'part={ROWS}')}"

@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from reservelake.operators.enrichment import (
-    IS_ADDITION,
-    EnrichedTable,
-    enrich,
-    pair_with_late,
-    run_details,
-)
+from reservelake.operators.enrichment import EnrichedTable, enrich, pair_with_late, run_details
 from reservelake.operators.joins import restrict_to
-from reservelake.operators.summary import SummaryTable, summarize
-from reservelake.schemas import RESULTS, RUN_METADATA, TIME, columns
+from reservelake.operators.run_totals import added_totals, store_totals
+from reservelake.operators.summary import SummaryTable
+from reservelake.schemas import COHORT_KEY, RESULTS, RUN_METADATA, TIME, columns
 from reservelake.sources.datasets import AppendOnlySource, read_files
 from reservelake.streaming.job import Intake, StreamJob
 from reservelake.streaming.job_log import (
@@ -38,6 +33,8 @@ class EnrichedRefresh(StreamJob):
 
     Metadata can come months after its results. A stream-stream join would have to hold every
     result in its state for that long, whereas the table has them anyway.
+
+    ``with_totals`` commits the totals of the new rows too, which pays if several jobs need them.
     """
 
     interval_sec = TARGET_LAG_SEC[ENRICHED_REFRESH]
@@ -48,11 +45,14 @@ class EnrichedRefresh(StreamJob):
         metadata: AppendOnlySource,
         log: JobLog,
         table: DerivedEnrichedTable,
+        *,
+        with_totals: bool = False,
     ):
         super().__init__(ENRICHED_REFRESH, table)
         self.results = results
         self.metadata = metadata
         self.log = log
+        self.with_totals = with_totals
 
     def source(self) -> DataFrame:
         # A stream of rows would have to be read twice to tell the two inputs apart; names needn't.
@@ -79,6 +79,8 @@ class EnrichedRefresh(StreamJob):
                 stored = restrict_to(table.results(runs), runs, "run_id", spread_by=table.spread_by)
                 rows = rows.unionByName(pair_with_late(stored, run_details(new_metadata)))
             draft.write(rows)
+            if self.with_totals:
+                store_totals(table, draft)
 
     def intake(self, batch: DataFrame, earlier_commit: int) -> Intake:
         return _intake_of(batch.collect(), self.results)
@@ -101,8 +103,8 @@ class SummaryRefresh(StreamJob):
 
     def process(self, batch: DataFrame, step: str) -> None:
         with self.log.execution(REFRESH, self.name, "CURATED"):
-            new_rows = read_files(self.enriched, [file.path for file in batch.collect()])
-            self.table.add_increment(summarize(new_rows.where(IS_ADDITION)), step)
+            commits = sorted({self.enriched.commit_of(file.path) for file in batch.collect()})
+            self.table.add_increment(added_totals(self.enriched, commits, COHORT_KEY), step)
 
     def intake(self, batch: DataFrame, earlier_commit: int) -> Intake:
         return _intake_of(batch.collect(), self.enriched)

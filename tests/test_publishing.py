@@ -5,10 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from reservelake.operators.enrichment import enrich
 from reservelake.operators.summary import SUMMARY_COLUMNS
-from reservelake.plans.flows import shared_tables
+from reservelake.plans.flows import derived_tables, shared_tables
 from reservelake.plans.layer_catalog import LayerCatalog
 from reservelake.publishing.entitlements import view_for_consumer
 from reservelake.publishing.shares import AMOUNTS, Share
@@ -16,7 +17,16 @@ from reservelake.publishing.views import COMPARISON_VIEW, DETAIL_COLUMNS, DETAIL
 from reservelake.schemas import CASHFLOWS_RAW, ENTITLEMENTS, RESULTS_RAW, RUN_METADATA_RAW
 from reservelake.sources.filesystem import FileSystem
 from reservelake.sources.tables import SnapshotTable
-from tests.building import SimulatedStop, cashflows, frame, metadata, results, stop, values
+from tests.building import (
+    SimulatedStop,
+    cashflows,
+    frame,
+    metadata,
+    physical_plan,
+    results,
+    stop,
+    values,
+)
 from tests.comparing import assert_same_rows
 
 # Made-up consumers: consumer, standard, cohort, revoked.
@@ -193,6 +203,40 @@ def test_a_share_follows_results_metadata_and_grants_by_itself(
     ]
 
 
+def test_a_shared_flow_totals_new_rows_once_and_compares_runs_once(
+    spark, lake, raw_results, raw_metadata, tmp_path, monkeypatch
+):
+    silver, write, scans, plans = lake.derived_enriched, DataFrameWriter.parquet, [], []
+
+    def record(writer, path):
+        scans.append(any("_dt/commit_no=1/part=rows" in file for file in writer._df.inputFiles()))
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    # The first commit is from before the share, and so carries no totals.
+    raw_results.add(results(spark, {"bel": 1}, {"bel": 1}, {"cohort": None, "bel": 100}))
+    derived_tables(raw_results, raw_metadata, lake).catch_up()
+    raw_results.add(results(spark, {"run": "R2", "bel": 10}, {"run": "R2"}, {"cohort": None}))
+    entitlements = SnapshotTable(spark, str(tmp_path / "grants"), ENTITLEMENTS)
+    entitlements.write(frame(spark, ENTITLEMENTS, GRANTS[:1]))
+    share = Share(silver, str(tmp_path / "share"), views=list(AMOUNTS))
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+
+    shared_tables(raw_results, raw_metadata, entitlements, lake, share).catch_up()
+
+    summary = values(lake.derived_summary.read(), "cohort", "model_point_count", "total_bel")
+    assert summary == [(None, 2, 100), ("C1", 4, 12)]
+    assert values(share.manifest(), "view_name", "row_count", "total_net_liability") == [
+        (SUMMARY_VIEW, 1, 12),
+        (DETAIL_VIEW, 4, 12),
+        (COMPARISON_VIEW, 1, 8),
+    ]
+    assert_same_rows(share.audit(share.manifest()), share.manifest())
+    # Once committed, the new rows are read only to be delivered.
+    assert sum(scans) == 1
+    assert sum("lag(" in plan for plan in plans) == 1
+
+
 def test_the_layer_catalog_is_documented_and_can_be_built_again(spark, lake):
     catalog = LayerCatalog(lake, prefix="documented_")
     raw_tables = {
