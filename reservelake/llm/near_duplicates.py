@@ -4,7 +4,8 @@
 2. Each is posted under its *tokens*, the pairs of a signature coordinate and its value. Two
    documents *match* if they share ``min_collisions`` tokens. With tokens ordered from rare to
    common, they then also share one before the last ``min_collisions - 1`` of either. Only the lists
-   of these *prefixes* are merged, which skips the long lists of common phrases.
+   of these *prefixes* are merged, which skips the long lists of common phrases. Near copies
+   fill many lists with the same members, which are merged as one.
 3. Matches are confirmed on the full sets, and confirmed links are joined into components.
 
 No step lists all pairs of a group. Documents are first tried against the ends of their lists, which
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from reservelake.llm.components import connected_components
 from reservelake.llm.frames import attach, boxed, join_counted, let, unboxed
 from reservelake.llm.minhash import MinHash
-from reservelake.session import materialize, scratch_area
+from reservelake.operators.joins import join_lookup
+from reservelake.session import half_size_partitions, materialize, scratch_area
 
 CHUNK_ROWS = 4096
 # In lists up to this length, confirming a false match costs less than shipping parities.
@@ -109,14 +111,15 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _link(texts: DataFrame, signed: DataFrame, rule: MinHash, chunk_rows: int) -> DataFrame:
     """The components that all confirmed matches form."""
-    prefixes = _prefixes(signed, rule)
+    with half_size_partitions(signed.sparkSession):
+        prefixes = _prefixes(signed, rule)
 
     def merge_lists(keys: DataFrame, components: DataFrame, spanning: bool) -> DataFrame:
         members = attach(signed, keys.select("key"), "key", "left_semi")
         tiles = _tiles(_prefix_postings(prefixes, members, components), members, chunk_rows)
         return _stored(tiles.mapInArrow(lambda rows: rule.matches(rows, spanning), PAIR_TYPE))
 
-    with_ends = _stored(prefixes.select("key", F.explode("ends")).toDF("left", "right"))
+    with_ends = _stored(_pairs_with_ends(prefixes))
     end_texts = _texts_in(with_ends, texts)
     components = connected_components(_confirmed(with_ends, end_texts, rule))
 
@@ -143,33 +146,49 @@ def _prefixes(signed: DataFrame, rule: MinHash) -> DataFrame:
 
     Near copies lie in the same or adjacent classes of size. A document skips the lists in which
     provably no other does.
+
+    The larger the corpus, the more of a document's tokens are shared by chance, so a shared token
+    is kept small: the length of its list and the serial numbers at its ends, which unlike hashes
+    compress well. Lists that agree in all three become one in the prefixes. If their other members
+    differ, that adds pairs to compare and loses none.
     """
     needed = rule.min_collisions
     size_class = (F.ln("size") / math.log(100.1 / rule.percent)).cast("int").alias("size_class")
-    postings = signed.select("key", size_class, F.explode("tokens").alias("token"))
+    postings = signed.select("serial", size_class, F.explode("tokens").alias("token"))
     lists = postings.groupBy("token").agg(
         F.count("*").alias("count"),
-        F.min("key").alias("head"),
-        F.max("key").alias("tail"),
+        F.min("serial").alias("head"),
+        F.max("serial").alias("tail"),
         F.expr("bit_or(1L << size_class) AS classes"),
     )
     lists = materialize(lists.where("count > 1"), "posting-lists")
-    entry = F.struct("count", "token", "head", "tail")
+    entry = F.struct("count", "head", "tail")
     entries = F.sort_array(F.collect_list(entry)).alias("lists")
     adjacent = "(1L << (size_class - 1)) | (1L << (size_class + 1))"
     shared = (
-        join_counted(postings, lists, "token", "key")
+        join_counted(postings, lists, "token", "serial")
         .where(f"bit_count(classes) < count OR (classes & ({adjacent})) != 0")
-        .groupBy("key")
+        # A task holds hardly two tokens of one document, so collecting them there saves nothing.
+        .repartition("serial")
+        .groupBy("serial")
         .agg(entries)
     )
     ends = [_occurring(F.col("lists")[end], needed) for end in ("head", "tail")]
+    rarest = F.slice("lists", 1, F.size("lists") - needed + 1)
     prefixes = shared.where(F.size("lists") >= needed).select(
-        "key",
-        F.slice("lists.token", 1, F.size("lists") - needed + 1).alias("prefix"),
+        "serial",
+        F.array_distinct(F.transform(rarest, lambda one: F.xxhash64(one))).alias("prefix"),
         F.array_union(*ends).alias("ends"),
     )
-    return materialize(prefixes, "prefixes")
+    return materialize(prefixes.join(signed.select("serial", "key"), "serial"), "prefixes")
+
+
+def _pairs_with_ends(prefixes: DataFrame) -> DataFrame:
+    """The keys of documents and of their ``ends``. An end without a prefix has no near copy."""
+    ends = prefixes.selectExpr("key AS left", "explode(array_remove(ends, serial)) AS serial")
+    keys = prefixes.selectExpr("serial", "key AS right")
+    pairs = join_lookup(ends, keys, ["serial"], "inner", spread_by=["left"])
+    return materialize(pairs.select("left", "right"), "end-pairs")
 
 
 def _occurring(values: Column, times: int) -> Column:

@@ -17,6 +17,7 @@ from reservelake.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -117,6 +118,23 @@ def size_setting(spark: SparkSession, key: str) -> int:
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(text)
 
 
+@contextmanager
+def half_size_partitions(spark: SparkSession) -> Iterator[None]:
+    """For a block, merge small shuffle partitions only up to half the session's target size.
+
+    Spark goes by compressed bytes, so it gives a task too many rows if they compress very well.
+    """
+    chosen = spark.conf.get(PARTITION_BYTES, None)
+    spark.conf.set(PARTITION_BYTES, max(size_setting(spark, PARTITION_BYTES) // 2, 1))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(PARTITION_BYTES)
+        else:
+            spark.conf.set(PARTITION_BYTES, chosen)
+
+
 def batch_file_listings(spark: SparkSession) -> None:
     """Have Spark look up many paths per task instead of one, unless the user chose a value."""
     if spark.conf.get(LISTING_TASKS, None) is None:

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reservelake.llm import components, queries
+from reservelake.llm import components, near_duplicates, queries
 from reservelake.llm.components import connected_components
 from reservelake.llm.minhash import MinHash
 from reservelake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from reservelake.session import PARTITION_BYTES, half_size_partitions, size_setting
 from tests.building import frame, values
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import (
@@ -75,6 +76,54 @@ def test_loose_groups_chains_and_shared_passages(spark, no_broadcast, width, chu
     assert values(found, *found.columns) == by_all_pairs(texts, width)
 
 
+def test_lists_with_the_same_members_are_merged_once(spark, monkeypatch):
+    tiles, posted = near_duplicates._tiles, []
+
+    def counting(postings, *others):
+        posted.append(postings.count())
+        return tiles(postings, *others)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    texts = [" ".join(words(pair, length)) for pair in range(10) for length in (100, 101)]
+
+    found = find_near_duplicates(documents(spark, texts), MinHash(2))
+
+    assert values(found, *found.columns) == by_all_pairs(texts, 2)
+    assert posted == [len(texts)]
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark, no_broadcast):
+    first, second = (" ".join(words(seed, 50)) for seed in "ab")
+    rows = [(1, first), (1, first), (5, f"{first} x"), (5, second), (7, f"{second} x")]
+    rows += [(None, f"{first} y"), (8, None), (9, "")]
+
+    found = find_near_duplicates(frame(spark, DOCUMENTS, rows), MinHash(2))
+
+    assert values(found, *found.columns) == [
+        (None, 50, None, True),
+        (1, 49, 1, True),
+        (1, 49, 1, True),
+        (5, 49, 1, False),
+        (5, 50, 1, False),
+        (7, 50, 1, False),
+        (8, 0, 8, True),
+        (9, 0, 9, True),
+    ]
+
+
+@pytest.mark.parametrize("chosen", [None, "8m"])
+def test_the_partition_size_is_halved_only_for_a_block(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(PARTITION_BYTES, chosen)
+    usual = size_setting(session, PARTITION_BYTES)
+
+    with half_size_partitions(session):
+        assert size_setting(session, PARTITION_BYTES) == usual // 2
+
+    assert session.conf.get(PARTITION_BYTES, None) == chosen
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     found = queries.group_near_duplicates(spark, data_dir)
     assert_matches_sql(found, queries.GROUP_NEAR_DUPLICATES_SQL, data_dir)
