check_key_uniqueness: compare only rows whose key may repeat

Symptom: The check shuffled 286 MB for 99 MB of input.
Evidence: Every row was shuffled whole (209 MB) and again by key (76 MB), though only 2 percent of the rows have a repeated key.
Fix: A pass over the key columns finds the hash buckets that hold a repeat, and only their rows go on to the exact comparison. At most a million bucket numbers are broadcast per table, whatever its size; the filter saves less as the repeated keys approach that number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 534 -> 345 s, shuffle 3.71 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.03 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 604 -> 134 MB; at 6 GB of input CPU 2025 -> 1363 s, shuffle 22.68 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 6.16 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 738 -> 573 MB; with hot keys, at 1 GB of input CPU 529 -> 515 s, shuffle 3.68 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.08 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -5,16 +5,20 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reservelake import schemas
 from reservelake.functions.arithmetic import total
 from reservelake.functions.measures import discount_factor, net_liability
+from reservelake.functions.sql_text import identifier
 from reservelake.operators.deduplication import latest_results
 from reservelake.operators.joins import join_lookup
 from reservelake.schemas import COHORT_KEY, PROJECTION_KEY, PROJECTION_MONTHS, TOTAL
 
 DISCOUNT_TOLERANCE = 1e-8
 MONTHS_PER_MASK = 60
+# The search for repeated keys broadcasts at most so many numbers, however large the table.
+KEY_BUCKETS = 1_000_000
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,10 +71,29 @@ def cashflow_parity(cashflows: DataFrame) -> DataFrame:
     )
 
 
+def _possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of the repeated keys and of some others, found without shuffling whole rows.
+
+    A pass over the key columns finds the hash buckets that hold a repeat. Keys that differ only in
+    a final number, such as a month, are counted in groups with a bit for each number.
+    """
+    *series, last = key
+    group, different = F.xxhash64(*key), F.lit(1)
+    if isinstance(rows.schema[last].dataType, IntegralType):
+        group = F.xxhash64(*series, F.floor(F.col(last) / MONTHS_PER_MASK))
+        bit = F.expr(f"shiftleft(1L, pmod({identifier(last)}, {MONTHS_PER_MASK}))")
+        different = F.zeroifnull(F.bit_count(F.bit_or(bit)))
+    groups = rows.groupBy(group.alias("group")).agg((F.count("*") > different).alias("repeats"))
+    buckets = groups.where("repeats").select(F.pmod("group", KEY_BUCKETS).alias("_bucket"))
+    is_in_bucket = F.pmod(group, KEY_BUCKETS) == F.col("_bucket")
+    return rows.join(F.broadcast(buckets.distinct()), is_in_bucket, "left_semi")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], content: Sequence[str]) -> DataFrame:
     """Keys with several rows, and how many ``variants`` those are in the columns ``content``."""
     return (
-        rows.groupBy(*content)
+        _possible_repeats(rows, key)
+        .groupBy(*content)
         .count()
         .groupBy(*key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))

@@ -3,11 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from reservelake.queries import monitoring
 from reservelake.reports import capacity, credits, loads, movements, quality, storage
-from reservelake.schemas import LOAD_LEDGER, METERING, STAGE_LISTING
+from reservelake.schemas import CASHFLOW_KEY, CASHFLOWS, LOAD_LEDGER, METERING, STAGE_LISTING
 from tests.building import at, cashflows, frame, physical_plan, results, values
 
 
@@ -97,3 +98,32 @@ def test_filters_and_column_choice_reach_the_scan(spark, data_dir, configure):
     assert "StringStartsWith(service_name,ACTUARIAL)" in pushed
     assert "GreaterThanOrEqual(start_time," in pushed
     assert "bytes_inserted" not in plan
+
+
+@pytest.mark.parametrize("buckets", [2, 1_000_000])
+@pytest.mark.parametrize("key", [("a", "b", "n"), ("n", "a", "b")])
+def test_repeated_keys_are_exact_with_nulls_and_shared_buckets(spark, monkeypatch, key, buckets):
+    monkeypatch.setattr(quality, "KEY_BUCKETS", buckets)
+    numbers = (None, -(2**31), -1, 0, 1, 59, 60, 61, 2**31 - 1)
+    rows = [(a, b, n, None) for a, b in (("x", None), (None, "x"), ("X", "")) for n in numbers]
+    rows += [("x", None, None, None), ("x", None, -1, ""), (None, "x", 2**31 - 1, None)]
+    rows += [(None, None, None, value) for value in ("v", "v", "V")]
+    table = frame(spark, "a string, b string, n int, value string", rows)
+
+    found = quality.repeated_keys(table, key, table.columns)
+
+    assert values(found, "a", "b", "n", "row_count", "variants") == [
+        (None, None, None, 3, 2),
+        (None, "x", 2**31 - 1, 2, 1),
+        ("x", None, None, 2, 1),
+        ("x", None, -1, 2, 2),
+    ]
+    assert quality.repeated_keys(table.limit(0), key, table.columns).isEmpty()
+
+
+def test_only_rows_near_a_repeated_key_are_compared_in_full(spark):
+    months = [{"point": point, "month": month} for point in "AB" for month in range(1, 361)]
+    rows = cashflows(spark, *months, {"point": "A", "month": 100})
+
+    assert "LeftSemi" in physical_plan(quality.repeated_keys(rows, CASHFLOW_KEY, CASHFLOWS.names))
+    assert quality._possible_repeats(rows, CASHFLOW_KEY).count() == quality.MONTHS_PER_MASK + 1
